@@ -1,0 +1,19 @@
+"""Small tables of values that a job already holds, such as the lines of its own report."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from smeltery.warehouse.table import struct_of
+
+
+def literal_rows(
+    spark: SparkSession, columns: Mapping[str, DataType], rows: Iterable[Sequence]
+) -> DataFrame:
+    """A DataFrame of `rows`. They go through Arrow, so reading them starts no Python worker."""
+    schema = struct_of(columns)
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
