@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.rows import stacked
 from smeltery.schemas import REJECTED_LINES, SOURCE_COLUMNS
 from smeltery.sources.extracts import line_table_extracts, source_name
 from smeltery.warehouse.table import BIGINT, DATE, INT, LOCAL_TIME, TEXT
@@ -89,7 +90,7 @@ def numbered_rejects(parsed: DataFrame) -> DataFrame:
         .select(*place, (F.sum("count").over(so_far) - F.col("count")).alias("lines_before"))
     )
     return (
-        lookup(parsed.dropna(subset="reason"), blocks, place)
+        lookup(parsed.filter(F.isnotnull("reason")), blocks, place)
         .withColumn("line_no", F.col("lines_before") + F.col("position"))
         .select(*REJECTED_LINES.columns)
     )
@@ -97,11 +98,10 @@ def numbered_rejects(parsed: DataFrame) -> DataFrame:
 
 def line_table_rejects(lines: DataFrame) -> DataFrame:
     """The lines that a load would refuse, from a delivery that came as a table of lines."""
-    per_source = [
+    return stacked(
         parse_lines(extract, name)
         .filter(F.col("verdict") == REJECTED)
         .withColumnRenamed("position", "line_no")
         .select(*REJECTED_LINES.columns)
         for name, extract in line_table_extracts(lines).items()
-    ]
-    return reduce(DataFrame.unionByName, per_source)
+    )

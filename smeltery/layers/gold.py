@@ -1,21 +1,15 @@
 """Gold: a star of customers, products and sales, joined across the CRM and the ERP."""
 
-from dataclasses import dataclass
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.concurrency import side_by_side
 from smeltery.functions.codes import agreed_gender
 from smeltery.functions.dates import FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY, code_from_day
 from smeltery.functions.keys import match_key
-from smeltery.layers.silver import SALES_DATES, snapshot_silver
+from smeltery.layers.silver import SALES_DATES
 from smeltery.operators.joins import attach_all, lookup
 from smeltery.operators.ordering import number_rows
-from smeltery.schemas import FACT_SALES, STAR, SourceTables
-from smeltery.sources.snapshot import DEFAULT_LOAD_DATE
-from smeltery.warehouse.store import Warehouse
+from smeltery.schemas import SourceTables
 
 # The business names that the source columns carry in the star.
 CUSTOMER_NAMES = {
@@ -128,39 +122,3 @@ def date_dimension(sales: DataFrame) -> DataFrame:
         F.dayofmonth(day).alias("day_of_month"),
         (F.weekday(day) + 1).alias("iso_weekday"),
     )
-
-
-@dataclass(frozen=True)
-class Star:
-    """The two dimensions and the sales that refer to them, published or freshly built."""
-
-    customers: DataFrame
-    products: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def build(cls, silver: SourceTables) -> "Star":
-        """Number both dimensions now; the sales are joined only when they are read."""
-        customers, products = side_by_side(
-            silver.categories.sparkSession,
-            [lambda: customer_dimension(silver), lambda: product_dimension(silver)],
-        )
-        return cls(customers, products, keyed_sales(silver.sales, customers, products))
-
-    @classmethod
-    def published(cls, warehouse: Warehouse) -> "Star":
-        return cls(*warehouse.read_together(*STAR))
-
-    def sales(self, *attributes: str) -> DataFrame:
-        """The fact with the named attributes of its dimensions, joining only what it lacks."""
-        lines = self.lines
-        for key, dimension in (("product_key", self.products), ("customer_key", self.customers)):
-            lacking = sorted(set(attributes) & set(dimension.columns) - set(lines.columns))
-            if lacking:
-                lines = lookup(lines, dimension.select(key, *lacking), key)
-        return lines.select(*FACT_SALES.columns, *attributes)
-
-
-def snapshot_star(spark: SparkSession, folder: str, load_date: date = DEFAULT_LOAD_DATE) -> Star:
-    """The star computed straight from a snapshot, without publishing it."""
-    return Star.build(snapshot_silver(spark, folder, load_date))

@@ -39,7 +39,7 @@ def clean_customer_fields(records: DataFrame) -> DataFrame:
 def clean_customers(records: DataFrame, **aggregates: Column) -> DataFrame:
     """The latest record of each customer id, cleaned, with `aggregates` over all its records."""
     latest = latest_per_key(
-        records.dropna(subset="cst_id"),
+        records.filter(F.isnotnull("cst_id")),
         ["cst_id"],
         ["cst_create_date", *CUSTOMER_ATTRIBUTES],
         **aggregates,

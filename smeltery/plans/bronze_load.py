@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.layers.bronze import LOADED, REJECTED, numbered_rejects, parse_lines
-from smeltery.operators.literals import literal_rows
+from smeltery.operators.rows import literal_rows
 from smeltery.schemas import BRONZE, REJECTED_LINES
 from smeltery.sources.extracts import Extracts, source_name
 from smeltery.warehouse.journal import Load

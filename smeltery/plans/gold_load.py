@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
-from smeltery.layers.gold import (
-    Star,
-    customer_dimension,
-    date_dimension,
-    keyed_sales,
-    product_dimension,
-)
+from smeltery.layers.gold import customer_dimension, date_dimension, keyed_sales, product_dimension
+from smeltery.layers.star import PublishedStar, Star
 from smeltery.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, SourceTables
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Draft, Warehouse
@@ -70,7 +65,7 @@ def load_star(load: Load, silver: SourceTables) -> Star:
         customers, products = map(warehouse.read_draft, dimensions)
         fact = draft_table(load, FACT_SALES, lambda: keyed_sales(silver.sales, customers, products))
         load.publish(*dimensions, fact)
-    return Star.published(warehouse)
+    return PublishedStar(warehouse)
 
 
 def load_calendar(load: Load, silver: SourceTables) -> None:
@@ -80,5 +75,5 @@ def load_calendar(load: Load, silver: SourceTables) -> None:
 
 def export_sales(warehouse: Warehouse, star: Star) -> DataFrame:
     """Replace the flat export: each fact row with its attributes, in one folder per order year."""
-    flat = star.sales(*EXPORTED_ATTRIBUTES).withColumn("order_year", F.year("order_date"))
-    return warehouse.replace(SALES_EXPORT, flat)
+    flat = star.sales(*(name for name in SALES_EXPORT.columns if name != "order_year"))
+    return warehouse.replace(SALES_EXPORT, flat.withColumn("order_year", F.year("order_date")))

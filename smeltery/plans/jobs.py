@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.layers.bronze import line_table_rejects
-from smeltery.layers.gold import customer_dimension, product_dimension, snapshot_star
+from smeltery.layers.gold import customer_dimension, product_dimension
 from smeltery.layers.silver import snapshot_silver
+from smeltery.layers.star import snapshot_star
 from smeltery.plans.gold_load import draft_table, export_sales, load_calendar, load_star
 from smeltery.plans.refresh import refine
 from smeltery.plans.silver_load import load_silver

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.layers.silver import clean_sources, impossible_date_lines
+from smeltery.operators.rows import stacked
 from smeltery.schemas import SALES, SILVER, SOURCE_COLUMNS, SourceTables
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Draft, Warehouse
@@ -33,7 +34,7 @@ class SilverResult:
 
     def report(self) -> DataFrame:
         """Per table: the rows read and written, the null values left and the seconds it took."""
-        lines = [
+        return stacked(
             self.bronze[name].agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("rows_in"),
@@ -42,8 +43,7 @@ class SilverResult:
                 F.lit(seconds).alias("seconds"),
             )
             for name, (draft, seconds) in self.tables.items()
-        ]
-        return reduce(DataFrame.unionByName, lines)
+        )
 
 
 def load_silver(

@@ -13,6 +13,7 @@ from smeltery.functions.dates import FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY, da
 from smeltery.functions.keys import match_key
 from smeltery.functions.text import is_padded
 from smeltery.layers.silver import SALES_AMOUNTS, SALES_DATES
+from smeltery.operators.rows import stacked
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SourceTables
 
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
@@ -33,10 +34,6 @@ DOMAINS = {
 }
 
 
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
 def broken_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of `key` that are null or repeated, with their number of rows."""
     counted = rows.groupBy(key).agg(F.count("*").alias("row_count"))

@@ -9,7 +9,7 @@ from smeltery.functions.dates import day_from_code, month_of
 from smeltery.functions.keys import match_key
 from smeltery.layers.gold import current_products
 from smeltery.operators.joins import flag_missing, lacking_key, lookup
-from smeltery.quality.checks import stacked
+from smeltery.operators.rows import stacked
 from smeltery.schemas import SourceTables
 
 

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.layers.gold import customer_profiles, keyed_sales, product_profiles
+from smeltery.layers.gold import customer_profiles, product_profiles
 from smeltery.layers.silver import SALES_AMOUNTS, snapshot_silver
+from smeltery.layers.star import DerivedStar
+from smeltery.operators.rows import stacked
 from smeltery.plans.gold_load import load_star
 from smeltery.quality import checks, integrity, sales_audit
 from smeltery.quality.suites import check_gold, check_silver
@@ -34,7 +36,7 @@ def dq_gold_suite(
 def dq_customer_pk(spark: SparkSession, folder: str) -> DataFrame:
     """Null or repeated customer ids, before cleaning (bronze) and after it (silver)."""
     layers = {"bronze": read_sources(spark, folder), "silver": snapshot_silver(spark, folder)}
-    return checks.stacked(
+    return stacked(
         checks.broken_keys(tables.customers, "cst_id").select(F.lit(layer).alias("layer"), "*")
         for layer, tables in layers.items()
     )
@@ -119,8 +121,7 @@ def dq_customer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def dq_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines and revenue per month in bronze, silver and gold, side by side."""
     silver = snapshot_silver(spark, folder)
-    # Counting the fact's rows needs its joins but not its keys, so the numbering is left out.
-    fact = keyed_sales(silver.sales, customer_profiles(silver), product_profiles(silver))
+    fact = DerivedStar(silver).sales("order_date", "sales_amount")
     return integrity.layer_reconciliation(read_sources(spark, folder).sales, silver.sales, fact)
 
 

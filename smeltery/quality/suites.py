@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.functions.keys import match_key
-from smeltery.layers.gold import Star
+from smeltery.layers.star import Star
 from smeltery.operators.joins import lacking_key
-from smeltery.operators.literals import literal_rows
+from smeltery.operators.rows import literal_rows
 from smeltery.quality import checks
 from smeltery.quality.integrity import repeated_keys
-from smeltery.schemas import CATEGORIES, CUSTOMERS, PRODUCTS, SourceTables
+from smeltery.schemas import CATEGORIES, CUSTOMERS, FACT_SALES, PRODUCTS, SourceTables
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Draft
 from smeltery.warehouse.table import BIGINT, BOOLEAN, TEXT, Table
@@ -84,12 +84,11 @@ def check_silver(load: Load, bronze: SourceTables, silver: SourceTables) -> Data
 
 def check_gold(load: Load, star: Star) -> DataFrame:
     """Assert that the star holds together: unique keys, no fan-out, and sales that find both."""
-
-    def uses(key: str) -> DataFrame:
-        return star.sales().groupBy(key).agg(F.count("*").alias("line_count"))
+    fact = star.sales(*FACT_SALES.columns)
 
     def dangling(key: str, dimension: DataFrame) -> DataFrame:
-        return lacking_key(uses(key).filter(F.isnotnull(key)), dimension.select(key))
+        used = fact.filter(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("line_count"))
+        return lacking_key(used, dimension.select(key))
 
     assertions = {
         "customer_key_unique": lambda: checks.broken_keys(star.customers, "customer_key"),
@@ -97,8 +96,8 @@ def check_gold(load: Load, star: Star) -> DataFrame:
         "customer_fanout": lambda: repeated_keys(star.customers, F.col("customer_id")),
         "product_fanout": lambda: repeated_keys(star.products, match_key("product_number")),
         "product_has_category": lambda: star.products.filter(F.isnull("category")),
-        "sale_has_customer": lambda: star.sales().filter(F.isnull("customer_key")),
-        "sale_has_product": lambda: star.sales().filter(F.isnull("product_key")),
+        "sale_has_customer": lambda: fact.filter(F.isnull("customer_key")),
+        "sale_has_product": lambda: fact.filter(F.isnull("product_key")),
         "customer_key_exists": partial(dangling, "customer_key", star.customers),
         "product_key_exists": partial(dangling, "product_key", star.products),
     }

@@ -4,8 +4,10 @@ import functools
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,3 +37,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, also returning the number of `rows` and the named aggregates over them."""
+    observed, observation = observe(rows, **metrics)
+    return materialize(observed), observation.get
+
+
+def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the job that writes `rows` count them, as `rows`, and compute the named aggregates."""
+    observation = Observation()
+    measures = [each.alias(name) for name, each in {"rows": F.count("*"), **metrics}.items()]
+    return rows.observe(observation, *measures), observation

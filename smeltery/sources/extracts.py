@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from smeltery.files import Folder
 from smeltery.operators.ordering import position_in_task
 from smeltery.schemas import SOURCE_COLUMNS
+from smeltery.session import session_with
 
 # The lines of a delivery, by the name of the table they are meant for.
 Extracts = Mapping[str, DataFrame]
@@ -61,7 +62,8 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True
     )
     depth = urlsplit(folder).path.count("/")
-    escaped_name = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    scheme_host_and_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
+    escaped_name = F.regexp_replace("_metadata.file_path", scheme_host_and_folder, "")
     return text.select(
         F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -75,9 +77,8 @@ def _one_block_per_task(spark: SparkSession) -> SparkSession:
 
     A line's place in its task is then its place in its block, without a shuffle or Python.
     """
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    block_size = session.conf.get("spark.sql.files.maxPartitionBytes")
-    session.conf.set("spark.sql.files.openCostInBytes", block_size)
+    block_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session = session_with(spark, {"spark.sql.files.openCostInBytes": block_size})
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session
 

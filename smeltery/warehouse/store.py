@@ -16,14 +16,14 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.files import Folder
 from smeltery.operators.joins import having_key, lacking_key
 from smeltery.schemas import SourceTables
-from smeltery.scratch import scratch_path
+from smeltery.scratch import observe, scratch_path
 from smeltery.warehouse.table import Table
 
 
@@ -92,13 +92,11 @@ class Warehouse:
         return SourceTables(lambda name: self.read(tables[name]))
 
     def write(self, table: Table, rows: DataFrame, **metrics: Column) -> Draft:
-        """Draft `table` with `rows` alone. `rows` and the named aggregates are measured en route."""
-        version, observation = new_version(), Observation()
-        measures = [each.alias(name) for name, each in {"rows": F.count("*"), **metrics}.items()]
+        """Draft `table` with `rows` alone, measuring their number and the named aggregates."""
+        version = new_version()
+        observed, observation = observe(table.conform(rows), **metrics)
         (
-            table.conform(rows)
-            .observe(observation, *measures)
-            .withColumns({name: F.expr(sql) for name, sql in table.folders.items()})
+            observed.withColumns({name: F.expr(sql) for name, sql in table.folders.items()})
             .write.partitionBy(*table.folders)
             .parquet(f"{self.folder_of(table)}/{version}")
         )

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from smeltery.operators.literals import literal_rows
+from smeltery.operators.rows import literal_rows
 from smeltery.sources.snapshot import SNAPSHOT_COLUMNS
 from smeltery.warehouse.table import struct_of
 
