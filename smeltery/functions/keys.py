@@ -14,6 +14,14 @@ def match_key(key: Column | str) -> Column:
     return F.upper(F.rtrim(key))
 
 
+def version_group(product_key: Column | str) -> Column:
+    """What the versions of one product share: the match key of their whole CRM key.
+
+    Versions without a key are one group too. It is named by a space, which no match key ends in.
+    """
+    return F.coalesce(match_key(product_key), F.lit(" "))
+
+
 def category_id(product_key: Column | str) -> Column:
     """The ERP category id within a CRM product key: `NV-CP-XA-01` gives `NV_CP`."""
     return F.translate(F.substring(product_key, 1, CATEGORY_CODE_LENGTH), "-", "_")

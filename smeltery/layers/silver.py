@@ -51,10 +51,11 @@ def clean_products(versions: DataFrame) -> DataFrame:
     """Every product version, with its key split and its validity closed by the next version.
 
     The CRM's own end dates are unusable, so they are replaced. The version left open is current.
+    The added `version_group` lets a later merge find the versions whose validity it changes.
     """
     closed = close_intervals(
-        versions,
-        key=keys.match_key("prd_key"),
+        versions.withColumn("version_group", keys.version_group("prd_key")),
+        key="version_group",
         start="prd_start_dt",
         ties=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"],
         end="prd_end_dt",

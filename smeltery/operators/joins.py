@@ -6,7 +6,7 @@ Nothing here forces a broadcast. Spark broadcasts a side when its measured size
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.scratch import materialize
@@ -16,35 +16,40 @@ MATCHES_PER_TASK = 1_000_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on equally named columns, so that Spark can split hot keys of `rows`.
 
+    `where` is a further condition that a match must meet.
+
     Adaptive execution spreads an oversized partition over many tasks only if both sides come
     straight out of a shuffle and nothing later counts on the join's partitioning. It gives up when
     `table` was just grouped by the key, or when the result is about to be. Joining on the key's
     hash as well matches the same rows, but gives the join shuffles of its own in every case.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    for name in key:
+    twins = {name: f"_other_{name}" for name in ([on] if isinstance(on, str) else on)}
+    for name in twins:
         if rows.schema[name].dataType.simpleString() != table.schema[name].dataType.simpleString():
             raise TypeError(f"join column {name} has different types on the two sides")
-    digest = F.hash(*key)
-    return (
-        rows.withColumn("_digest", digest)
-        .join(table.withColumn("_digest", digest), [*key, "_digest"], how)
-        .drop("_digest")
-    )
+    conditions = [F.col(name) == F.col(twin) for name, twin in twins.items()]
+    conditions.append(F.hash(*twins) == F.hash(*twins.values()))
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` that equal some row of `keys` in all of its columns. Null equals nothing."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` that `having_key` leaves out."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
+    return lookup(rows, keys.distinct(), keys.columns, "left_anti")
 
 
 def flag_missing(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

@@ -28,24 +28,27 @@ def number_rows(
     """Put a column `name` in front that numbers the rows by `order`, gapless from `after` + 1."""
     slices = _sorted_slices(rows, order)
     (rows_before,) = _totals_before_slice(slices, F.count("*"))
-    return slices.select((rows_before + F.col("_position") + after).alias(name), *rows.columns)
+    number = _of_own_slice(rows_before) + F.col("_position") + after
+    return slices.select(number.alias(name), *rows.columns)
 
 
 def rank_with_running_total(
-    rows: DataFrame, order: Sequence[Column | str], value: str, rank: str, running_total: str
+    rows: DataFrame, order: Sequence[Column | str], value: str
 ) -> DataFrame:
-    """Add each row's place by `order` and the sum of the integer `value` up to and including it."""
+    """Add each row's `rank` by `order`, and the `running_total` and `grand_total` of an integer."""
     slices = _sorted_slices(rows, order)
-    rows_before, sum_before = _totals_before_slice(slices, F.count("*"), F.sum(value))
+    rows_before, sums_before = _totals_before_slice(slices, F.count("*"), F.sum(value))
     so_far = (
         Window.partitionBy("_slice")
         .orderBy("_position")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    within_slice = F.zeroifnull(F.sum(value).over(so_far))
     return slices.select(
         *rows.columns,
-        (rows_before + F.col("_position")).alias(rank),
-        (sum_before + F.coalesce(F.sum(value).over(so_far), F.lit(0))).alias(running_total),
+        (_of_own_slice(rows_before) + F.col("_position")).alias("rank"),
+        (_of_own_slice(sums_before) + within_slice).alias("running_total"),
+        F.lit(sums_before[-1]).cast("bigint").alias("grand_total"),
     )
 
 
@@ -68,14 +71,13 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def _totals_before_slice(slices: DataFrame, *aggregates: Column) -> list[Column]:
-    """For each integer aggregate, a column with its sum over all earlier slices."""
+def _totals_before_slice(slices: DataFrame, *aggregates: Column) -> list[list[int]]:
+    """For each integer aggregate, its sum before each slice and, last, over all of them."""
     totals = {row[0]: row[1:] for row in slices.groupBy("_slice").agg(*aggregates).collect()}
     empty = [0] * len(aggregates)
     in_order = [totals.get(index, empty) for index in range(max(totals, default=0) + 1)]
-    columns = []
-    for values in zip(*in_order):
-        starts = accumulate((value or 0 for value in values), initial=0)
-        lookup = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
-        columns.append(lookup[F.col("_slice")])
-    return columns
+    return [list(accumulate((each or 0 for each in sums), initial=0)) for sums in zip(*in_order)]
+
+
+def _of_own_slice(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")[F.col("_slice")]

@@ -30,7 +30,7 @@ def latest_per_key(
 
 
 def close_intervals(
-    rows: DataFrame, key: Column, start: str, ties: Sequence[str], end: str
+    rows: DataFrame, key: str, start: str, ties: Sequence[str], end: str
 ) -> DataFrame:
     """Set `end` to the day before the next version of the same `key` starts; null for the last.
 
@@ -42,15 +42,13 @@ def close_intervals(
     """
     order = [start, *ties]
     salt = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(RUNS_PER_DAY))
-    in_runs = rows.withColumns({"_key": key, "_day": F.col(start).cast("date"), "_salt": salt})
+    in_runs = rows.withColumns({"_day": F.col(start).cast("date"), "_salt": salt})
 
-    run = Window.partitionBy("_key", "_day", "_salt").orderBy(*order)
+    run = Window.partitionBy(key, "_day", "_salt").orderBy(*order)
     flagged = in_runs.withColumn("_superseded", F.lead("_salt").over(run).isNotNull())
 
     superseded = F.col("_superseded")
     own_run = F.when(superseded, F.struct("_day", "_salt"))
-    chain = Window.partitionBy("_key", own_run).orderBy(*order)
+    chain = Window.partitionBy(key, own_run).orderBy(*order)
     next_start = F.when(superseded, F.col("_day")).otherwise(F.lead("_day").over(chain))
-    return flagged.withColumn(end, F.date_sub(next_start, 1)).drop(
-        "_key", "_day", "_salt", "_superseded"
-    )
+    return flagged.withColumn(end, F.date_sub(next_start, 1)).drop("_day", "_salt", "_superseded")

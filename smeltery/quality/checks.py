@@ -68,7 +68,7 @@ def bad_costs(products: DataFrame) -> DataFrame:
 
 def backward_intervals(products: DataFrame) -> DataFrame:
     """The product versions that end before they start: a later one began on the same day."""
-    return products.filter(F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return products.filter(F.col("prd_end_dt") < F.col("prd_start_dt")).drop("version_group")
 
 
 def is_out_of_range(code: Column) -> Column:

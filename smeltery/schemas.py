@@ -61,6 +61,12 @@ REJECTED_LINES = Table(
     {"file_name": TEXT, "line_no": BIGINT, "source_name": TEXT, "reason": TEXT, "line_text": TEXT},
 )
 
+# Rows that arrived without the key by which they would be merged.
+KEYLESS_ROWS = {
+    name: Table("quarantine", name, SOURCE_COLUMNS[name], tracking={"extract_date": DATE})
+    for name in (CUSTOMERS, PRODUCTS, SALES)
+}
+
 
 def _silver(name: str, columns: dict | None = None, **tracking) -> Table:
     return Table(
@@ -84,6 +90,7 @@ SILVER = {
             "prd_start_dt": DATE,
             "prd_end_dt": DATE,
         },
+        version_group=TEXT,
         extract_date=DATE,
     ),
     SALES: _silver(
@@ -180,6 +187,10 @@ class SourceTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def with_table(self, name: str, rows: DataFrame) -> "SourceTables":
+        """The same tables, with `rows` standing in for one of them."""
+        return SourceTables(lambda each: rows if each == name else self[each])
+
     customers = property(lambda self: self[CUSTOMERS])
     products = property(lambda self: self[PRODUCTS])
     sales = property(lambda self: self[SALES])

@@ -39,18 +39,45 @@ class Step:
     error: str | None = None
 
 
-class Load:
-    """One load of a warehouse, which may take several attempts.
+class Run:
+    """Work on a warehouse whose steps are timed and journalled under one id."""
+
+    def __init__(self, warehouse: Warehouse, load_id: str | None = None):
+        self.warehouse = warehouse
+        self.load_id = load_id or uuid.uuid4().hex
+        self._journal = Folder(warehouse.spark, f"{warehouse.root.path}/{JOURNAL_FOLDER}")
+
+    @contextmanager
+    def step(self, layer: str, table_name: str | None = None) -> Iterator[Step]:
+        """Time the enclosed work and journal it. An error is recorded and raised again.
+
+        Entries are written as plain files, not by Spark jobs, so that a failure is recorded even
+        when the cluster can no longer run any.
+        """
+        step = Step(self.load_id, layer, table_name, datetime.now(UTC).isoformat())
+        started = time.monotonic()
+        try:
+            yield step
+            step.status = "succeeded"
+        except Exception as error:
+            step.error = f"{type(error).__name__}: {error}"
+            raise
+        finally:
+            step.seconds = time.monotonic() - started
+            self._journal.create_text(f"{uuid.uuid4().hex}.json", json.dumps(asdict(step)))
+            log.info("%s %s %s in %.1f s", layer, table_name or "layer", step.status, step.seconds)
+
+
+class Load(Run):
+    """One full load of a warehouse, which may take several attempts.
 
     Every table is published together with the id of its load. A later attempt therefore needs
     nothing but the warehouse to know which tables are still to do.
     """
 
     def __init__(self, warehouse: Warehouse, load_id: str, load_date: date):
-        self.warehouse = warehouse
-        self.load_id = load_id
+        super().__init__(warehouse, load_id)
         self.load_date = load_date
-        self._journal = Folder(warehouse.spark, f"{warehouse.root.path}/{JOURNAL_FOLDER}")
 
     @classmethod
     def begin(cls, warehouse: Warehouse, load_date: date) -> "Load":
@@ -74,26 +101,6 @@ class Load:
         marks = {draft.table.full_name: self.load_id for draft in drafts}
         self.warehouse.publish(*drafts, marks=marks)
 
-    @contextmanager
-    def step(self, layer: str, table_name: str | None = None) -> Iterator[Step]:
-        """Time the enclosed work and journal it. An error is recorded and raised again.
-
-        Entries are written as plain files, not by Spark jobs, so that a failure is recorded even
-        when the cluster can no longer run any.
-        """
-        step = Step(self.load_id, layer, table_name, datetime.now(UTC).isoformat())
-        started = time.monotonic()
-        try:
-            yield step
-            step.status = "succeeded"
-        except Exception as error:
-            step.error = f"{type(error).__name__}: {error}"
-            raise
-        finally:
-            step.seconds = time.monotonic() - started
-            self._journal.create_text(f"{uuid.uuid4().hex}.json", json.dumps(asdict(step)))
-            log.info("%s %s %s in %.1f s", layer, table_name or "layer", step.status, step.seconds)
-
 
 def read_journal(warehouse: Warehouse) -> DataFrame:
     """One row per step of every attempt at every load."""

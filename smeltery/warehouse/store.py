@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.files import Folder
-from smeltery.operators.joins import having_key, lacking_key
+from smeltery.operators.joins import having_key, lookup
 from smeltery.schemas import SourceTables
 from smeltery.scratch import observe, scratch_path
 from smeltery.warehouse.table import Table
@@ -64,6 +64,10 @@ class Warehouse:
             found.append(Table(*full_name.split("."), columns))
         return found
 
+    def has(self, table: Table) -> bool:
+        """Whether `table` was ever published, with or without rows."""
+        return table.full_name in self._release()["tables"]
+
     def paths_of(self, table: Table) -> list[str]:
         """The folders and files, within the table's folder, that hold its published rows."""
         return _paths_in(self._release(), table)
@@ -78,33 +82,36 @@ class Warehouse:
         A table that was never published is empty. The result keeps showing the same rows when the
         table changes later.
         """
-        return self._scan(table, self.paths_of(table)).select(*table.columns, *tracking)
+        return self.read_draft(Draft(table, self.paths_of(table)), *tracking)
 
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables from one and the same release, even while a load publishes new ones."""
         release = self._release()
         return [self.read_draft(Draft(table, _paths_in(release, table))) for table in tables]
 
-    def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan(draft.table, draft.paths).select(*draft.table.columns)
+    def read_draft(self, draft: Draft, *tracking: str) -> DataFrame:
+        return self._scan(draft.table, draft.paths).select(*draft.table.columns, *tracking)
 
     def read_layer(self, tables: Mapping[str, Table]) -> SourceTables:
         return SourceTables(lambda name: self.read(tables[name]))
 
     def write(self, table: Table, rows: DataFrame, **metrics: Column) -> Draft:
         """Draft `table` with `rows` alone, measuring their number and the named aggregates."""
-        version = new_version()
-        observed, observation = observe(table.conform(rows), **metrics)
+        version, rows = new_version(), table.conform(rows)
+        if table.clustered_by:
+            rows = rows.hint("rebalance", *table.clustered_by)
+        observed, observation = observe(rows, **metrics)
         (
             observed.withColumns({name: F.expr(sql) for name, sql in table.folders.items()})
             .write.partitionBy(*table.folders)
             .parquet(f"{self.folder_of(table)}/{version}")
         )
-        return Draft(table, [version], observation.get)
+        measured = observation.get
+        return Draft(table, [version] if measured["rows"] else [], measured)
 
     def appended(self, draft: Draft) -> Draft:
         """Turn a draft that replaces the published rows into one that adds to them."""
-        return replace(draft, paths=[*self.paths_of(draft.table), *draft.paths])
+        return _on_top_of(self.paths_of(draft.table), draft)
 
     def rewrite(
         self, table: Table, outdated: DataFrame, rows: DataFrame, where: Column | None = None
@@ -114,21 +121,18 @@ class Warehouse:
         The columns of `outdated` are the key. `where` limits which stored rows may go. Only files
         that lose a row are written again; the others carry over untouched.
         """
-        replaceable = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
         paths = self.paths_of(table)
-        stored = self._scan(table, paths)
-        touched = set()
-        if paths:
-            located = stored.filter(replaceable).select(*outdated.columns, "_metadata.file_path")
-            files = having_key(located, outdated).select("file_path").distinct()
-            touched = {self._relative(table, row.file_path) for row in files.collect()}
-        if touched:
-            paths = sorted({self._relative(table, uri) for uri in stored.inputFiles()} - touched)
-            old = self._scan(table, sorted(touched)).withColumn("_replaceable", replaceable)
-            kept = lacking_key(old, outdated.withColumn("_replaceable", F.lit(True)))
-            rows = table.conform(kept).unionByName(table.conform(rows))
-        draft = self.write(table, rows)
-        return replace(draft, paths=[*paths, *draft.paths] if draft.metrics["rows"] else paths)
+        if not paths:
+            return self.write(table, rows)
+        stored, replaceable = self._scan(table, paths), F.lit(True) if where is None else where
+        located = stored.filter(replaceable).select(*outdated.columns, "_metadata.file_path")
+        files = having_key(located, outdated).select("file_path").distinct()
+        if touched := {_relative(table, row.file_path) for row in files.collect()}:
+            paths = sorted({_relative(table, uri) for uri in stored.inputFiles()} - touched)
+            old = self._scan(table, sorted(touched))
+            kept = lookup(old, outdated.distinct(), outdated.columns, "left_anti", replaceable)
+            rows = kept.unionByName(table.conform(rows))
+        return _on_top_of(paths, self.write(table, rows))
 
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Make `drafts` and `marks` visible, all in one step."""
@@ -171,8 +175,13 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.folder_of(table)}/{path}" for path in paths))
 
-    def _relative(self, table: Table, uri: str) -> str:
-        return unquote(uri).rpartition(f"/{table.layer}/{table.name}/")[2]
+
+def _relative(table: Table, uri: str) -> str:
+    return unquote(uri).rpartition(f"/{table.layer}/{table.name}/")[2]
+
+
+def _on_top_of(paths: Sequence[str], draft: Draft) -> Draft:
+    return replace(draft, paths=[*paths, *draft.paths])
 
 
 def _paths_in(release: dict, table: Table) -> list[str]:

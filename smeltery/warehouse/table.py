@@ -1,6 +1,6 @@
 """The declaration of a table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,8 @@ class Table:
         tracking: bookkeeping columns, such as the load time. A writer may leave them out.
         defaults: SQL for tracking columns that are left out; the others become null.
         folders: SQL, by folder name, for the values that split the files into subfolders.
+        clustered_by: columns whose equal values are gathered into few files before a write. Spark
+            still splits a value that is too large for one task.
     """
 
     layer: str
@@ -43,6 +45,7 @@ class Table:
     tracking: Mapping[str, T.DataType] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     folders: Mapping[str, str] = field(default_factory=dict)
+    clustered_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, layer: str, name: str, rows: DataFrame) -> "Table":
