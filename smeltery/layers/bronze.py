@@ -40,15 +40,14 @@ def parse_lines(lines: DataFrame, table_name: str) -> DataFrame:
     text, rejected = F.col("line_text"), F.col("reason").isNotNull()
     without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     fields = {name: F.get("_fields", index) for index, name in enumerate(columns)}
-    verdict = (
-        F.when(F.col("is_header") | (text == ""), SKIPPED).when(rejected, REJECTED).otherwise(LOADED)
-    )
+    has_data = ~F.col("is_header") & (text != "")
+    verdict = F.when(rejected, REJECTED).when(has_data, LOADED).otherwise(SKIPPED)
     return (
         lines.withColumn("line_text", without_cr)
         # Through a generator, so that a later filter cannot repeat the split for every field.
         .withColumn("_fields", F.explode(F.array(F.split(text, SEPARATOR))))
         .withColumns({name: _typed(fields[name], kind) for name, kind in columns.items()})
-        .withColumn("reason", _reason(fields, columns))
+        .withColumn("reason", F.when(has_data, _reason(fields, columns)))
         .select(
             verdict.alias("verdict"),
             F.lit(source_name(table_name)).alias("source_name"),

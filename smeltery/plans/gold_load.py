@@ -47,6 +47,17 @@ def draft_table(load: Load, table: Table, build: Callable[[], DataFrame]) -> Dra
     return draft
 
 
+def draft_dimensions(load: Load, silver: SourceTables) -> list[Draft]:
+    """Build and write the customer and the product dimension, side by side."""
+    return side_by_side(
+        load.warehouse.spark,
+        [
+            lambda: draft_table(load, DIM_CUSTOMER, lambda: customer_dimension(silver)),
+            lambda: draft_table(load, DIM_PRODUCT, lambda: product_dimension(silver)),
+        ],
+    )
+
+
 def load_star(load: Load, silver: SourceTables) -> Star:
     """Replace both dimensions and the fact, and return them as published.
 
@@ -55,13 +66,7 @@ def load_star(load: Load, silver: SourceTables) -> Star:
     """
     warehouse = load.warehouse
     with load.step("gold"):
-        dimensions = side_by_side(
-            warehouse.spark,
-            [
-                lambda: draft_table(load, DIM_CUSTOMER, lambda: customer_dimension(silver)),
-                lambda: draft_table(load, DIM_PRODUCT, lambda: product_dimension(silver)),
-            ],
-        )
+        dimensions = draft_dimensions(load, silver)
         customers, products = map(warehouse.read_draft, dimensions)
         fact = draft_table(load, FACT_SALES, lambda: keyed_sales(silver.sales, customers, products))
         load.publish(*dimensions, fact)

@@ -25,7 +25,7 @@ SNAPSHOT_COLUMNS = {
 }
 
 # How much input one micro-batch takes; a backlog is worked off in several.
-BYTES_PER_BATCH = "64g"
+BYTES_PER_BATCH = 512 * 2**30
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def read_sources(spark: SparkSession, folder: str) -> SourceTables:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: str = BYTES_PER_BATCH
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files, including those that are added later."""
     reader = spark.readStream.schema(struct_of(SNAPSHOT_COLUMNS[name]))
