@@ -3,18 +3,36 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "quality")
+PACKAGES = (
+    "plans",
+    "quality",
+    "incremental",
+    "history",
+    "streaming",
+    "reports",
+    "baskets",
+    "identity",
+    "profiling",
+    "models",
+)
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's `jobs` module. All take `(spark, folder)` first."""
-    modules = [importlib.import_module(f"smeltery.{package}.jobs") for package in PACKAGES]
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that `module` defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """The functions in the `jobs` module of each package. All take `(spark, folder)` first."""
+    modules = [importlib.import_module(f"smeltery.{package}.jobs") for package in PACKAGES]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}

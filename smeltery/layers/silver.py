@@ -24,16 +24,50 @@ SALES_AMOUNTS = ("sls_sales", "sls_quantity", "sls_price")
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
+def _customer_rules() -> dict[str, Column]:
+    return {
+        "cst_firstname": F.trim("cst_firstname"),
+        "cst_lastname": F.trim("cst_lastname"),
+        "cst_marital_status": codes.marital_status("cst_marital_status"),
+        "cst_gndr": codes.crm_gender("cst_gndr"),
+    }
+
+
+def _product_rules() -> dict[str, Column]:
+    return {
+        "cat_id": keys.category_id("prd_key"),
+        "prd_key": keys.product_number("prd_key"),
+        "prd_cost": F.zeroifnull("prd_cost"),
+        "prd_line": codes.product_line("prd_line"),
+        "prd_start_dt": F.col("prd_start_dt").cast("date"),
+    }
+
+
+def _demographic_rules(load_date: date) -> dict[str, Column]:
+    return {
+        "cid": keys.without_erp_prefix(F.col("cid")),
+        "bdate": dates.not_after(F.col("bdate"), load_date),
+        "gen": codes.erp_gender("gen"),
+    }
+
+
+def _location_rules() -> dict[str, Column]:
+    return {"cid": keys.without_hyphens("cid"), "cntry": codes.country("cntry")}
+
+
+def field_rules(load_date: date) -> dict[str, dict[str, Column]]:
+    """For each table of master data, the columns that are cleaned from their own row's values."""
+    return {
+        CUSTOMERS: _customer_rules(),
+        PRODUCTS: _product_rules(),
+        DEMOGRAPHICS: _demographic_rules(load_date),
+        LOCATIONS: _location_rules(),
+    }
+
+
 def clean_customer_fields(records: DataFrame) -> DataFrame:
     """Trim the names and spell out the codes of every record."""
-    return records.withColumns(
-        {
-            "cst_firstname": F.trim("cst_firstname"),
-            "cst_lastname": F.trim("cst_lastname"),
-            "cst_marital_status": codes.marital_status("cst_marital_status"),
-            "cst_gndr": codes.crm_gender("cst_gndr"),
-        }
-    )
+    return records.withColumns(_customer_rules())
 
 
 def clean_customers(records: DataFrame, **aggregates: Column) -> DataFrame:
@@ -60,15 +94,7 @@ def clean_products(versions: DataFrame) -> DataFrame:
         ties=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"],
         end="prd_end_dt",
     )
-    cleaned = closed.withColumns(
-        {
-            "cat_id": keys.category_id("prd_key"),
-            "prd_key": keys.product_number("prd_key"),
-            "prd_cost": F.coalesce("prd_cost", F.lit(0)),
-            "prd_line": codes.product_line("prd_line"),
-            "prd_start_dt": F.col("prd_start_dt").cast("date"),
-        }
-    )
+    cleaned = closed.withColumns(_product_rules())
     return cleaned.select("prd_id", "cat_id", *closed.drop("prd_id").columns)
 
 
@@ -98,18 +124,12 @@ def impossible_date_lines(lines: DataFrame) -> DataFrame:
 
 def clean_demographics(people: DataFrame, load_date: date) -> DataFrame:
     """Every ERP demographics row under its CRM key, without births after `load_date`."""
-    return people.withColumns(
-        {
-            "cid": keys.without_erp_prefix(F.col("cid")),
-            "bdate": dates.not_after(F.col("bdate"), load_date),
-            "gen": codes.erp_gender("gen"),
-        }
-    )
+    return people.withColumns(_demographic_rules(load_date))
 
 
 def clean_locations(places: DataFrame) -> DataFrame:
     """Every ERP location row under its CRM key, with one spelling per country."""
-    return places.withColumns({"cid": keys.without_hyphens("cid"), "cntry": codes.country("cntry")})
+    return places.withColumns(_location_rules())
 
 
 def clean_sources(bronze: SourceTables, load_date: date) -> SourceTables:

@@ -100,8 +100,11 @@ def customer_conflicts(silver: SourceTables) -> DataFrame:
     repeated listings multiply nothing.
     """
     number = match_key("cid").alias("_number")
-    claims = silver.demographics.select(number, if_known("gen").alias("gender"), "bdate").unionByName(
-        silver.locations.select(number, if_known("cntry").alias("country")), allowMissingColumns=True
+    claims = stacked(
+        [
+            silver.demographics.select(number, if_known("gen").alias("gender"), "bdate"),
+            silver.locations.select(number, if_known("cntry").alias("country")),
+        ]
     )
     per_key = claims.groupBy("_number").agg(
         F.collect_set("gender").alias("gender"),

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.layers.gold import customer_profiles, product_profiles
-from smeltery.layers.silver import SALES_AMOUNTS, snapshot_silver
+from smeltery.layers.silver import (
+    SALES_AMOUNTS,
+    clean_sources,
+    impossible_date_lines,
+    snapshot_silver,
+)
 from smeltery.layers.star import DerivedStar
 from smeltery.operators.rows import stacked
 from smeltery.plans.gold_load import load_star
-from smeltery.quality import checks, integrity, sales_audit
+from smeltery.quality import checks, integrity, rule_audit, sales_audit
 from smeltery.quality.suites import check_gold, check_silver
 from smeltery.sources.snapshot import DEFAULT_LOAD_DATE, read_sources
 from smeltery.warehouse.journal import Load
@@ -22,7 +27,8 @@ def dq_silver_suite(
 ) -> DataFrame:
     """Run the eleven silver assertions, keep their offending rows and report which pass."""
     load = Load.begin(Warehouse.at(spark, root), load_date)
-    return check_silver(load, read_sources(spark, folder), snapshot_silver(spark, folder, load_date))
+    bronze = read_sources(spark, folder)
+    return check_silver(load, bronze, clean_sources(bronze, load_date))
 
 
 def dq_gold_suite(
@@ -138,3 +144,25 @@ def dq_order_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def dq_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines priced far from their product's median price of the year."""
     return sales_audit.price_outliers(snapshot_silver(spark, folder).sales)
+
+
+def dq_impossible_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines with a date code like 20230229, on which a strict load would stop."""
+    return impossible_date_lines(read_sources(spark, folder).sales)
+
+
+def dq_code_translations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw spelling of a marital status, gender, product line or country, with its label."""
+    return rule_audit.code_translations(read_sources(spark, folder))
+
+
+def dq_rule_effects(
+    spark: SparkSession, folder: str, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
+    """How many customer and product values each cleaning rule changes, fills in or blanks."""
+    return rule_audit.rule_effects(read_sources(spark, folder), load_date)
+
+
+def dq_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each join of the star matches exactly, loosely, several times or not at all."""
+    return rule_audit.join_coverage(snapshot_silver(spark, folder))

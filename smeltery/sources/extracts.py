@@ -33,12 +33,19 @@ def source_name(table_name: str) -> str:
     return table_name.partition("_")[2]
 
 
-def csv_extracts(spark: SparkSession, folder: str) -> Extracts:
-    """The CSV files anywhere under `folder`, found by source name in any case; also compressed."""
-    return {
+def csv_extracts(spark: SparkSession, folder: str, complete: bool = False) -> Extracts:
+    """The CSV files anywhere under `folder`, found by source name in any case; also compressed.
+
+    A source without files has no lines. Ask for a `complete` delivery to make that an error, so
+    that a file which failed to arrive does not empty its table.
+    """
+    extracts = {
         name: read_lines(spark, folder, _in_any_case(f"{source_name(name)}*.csv*"))
         for name in SOURCE_COLUMNS
     }
+    if complete and (missing := [name for name in extracts if not extracts[name].inputFiles()]):
+        raise FileNotFoundError(f"{folder} has no files of {', '.join(map(source_name, missing))}")
+    return extracts
 
 
 def line_table_extracts(lines: DataFrame) -> Extracts:

@@ -75,14 +75,14 @@ class Load(Run):
     nothing but the warehouse to know which tables are still to do.
     """
 
-    def __init__(self, warehouse: Warehouse, load_id: str, load_date: date):
+    def __init__(self, warehouse: Warehouse, load_date: date, load_id: str | None = None):
         super().__init__(warehouse, load_id)
         self.load_date = load_date
 
     @classmethod
     def begin(cls, warehouse: Warehouse, load_date: date) -> "Load":
         """Start a load. `load_date` is "today" for its rules, in later attempts as well."""
-        load = cls(warehouse, uuid.uuid4().hex, load_date)
+        load = cls(warehouse, load_date)
         warehouse.publish(marks={LAST_LOAD: {"id": load.load_id, "date": load_date.isoformat()}})
         return load
 
@@ -92,7 +92,7 @@ class Load(Run):
         last = warehouse.mark(LAST_LOAD)
         if last is None:
             raise LookupError(f"no load was ever begun in {warehouse.root.path}")
-        return cls(warehouse, last["id"], date.fromisoformat(last["date"]))
+        return cls(warehouse, date.fromisoformat(last["date"]), last["id"])
 
     def has_published(self, table: Table) -> bool:
         return self.warehouse.mark(table.full_name) == self.load_id
