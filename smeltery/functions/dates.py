@@ -16,15 +16,12 @@ MINUS_AND_SEVEN_DIGITS = (-9_999_999, -1_000_000)
 def day_from_code(code: Column) -> Column:
     """The day that an eight-digit code names; null for any other code.
 
-    This runs three times per order line, so it takes the number apart by arithmetic, which is
-    several times cheaper than printing and parsing it.
+    This runs three times per order line. Arithmetic is cheaper than printing and parsing, and using
+    each part only once keeps the generated code small enough for the JVM to compile.
     """
-    year, month, day = (code / 10_000).cast("int"), (code / 100).cast("int") % 100, code % 100
-    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(
-        code.between(*EIGHT_DIGITS) & month.between(1, 12) & (day >= 1),
-        F.when((day <= 28) | (day <= month_length), F.make_date(year, month, day)),
-    )
+    year, months = (F.call_function("div", code, F.lit(unit)).cast("int") for unit in (10_000, 100))
+    midnight = F.try_make_timestamp_ntz(year, months % 100, code % 100, *[F.lit(0)] * 3)
+    return F.when(code.between(*EIGHT_DIGITS), midnight.cast("date"))
 
 
 def code_from_day(day: Column | str) -> Column:

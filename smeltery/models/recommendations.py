@@ -6,7 +6,6 @@ customer against every product, the work grows only with the number of purchases
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     PCA,
     CountVectorizerModel,
@@ -18,7 +17,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.models.training import SEED, in_fixed_order
+from smeltery.models.training import in_fixed_order, k_means
 from smeltery.operators.joins import lookup
 from smeltery.operators.ordering import number_rows
 from smeltery.scratch import materialize, materialize_measured
@@ -30,6 +29,7 @@ BEST_SELLERS = 256
 TASTE_AXES = 6
 # How much a product's share within the taste counts, against its share among all customers.
 TASTE_WEIGHT = 0.6
+# The ranking of a customer who owns very many products is searched in stretches of this length.
 PLACES_PER_ROW = 10_000
 
 
@@ -50,10 +50,10 @@ def recommend(orders: DataFrame, list_length: int = 10) -> DataFrame:
         depth.alias("depth"),
         F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW))).alias("start"),
     )
-    end = F.least(F.col("start") + PLACES_PER_ROW - 1, "depth")
-    places = spans.repartition("customer_id", "start").select(
-        "customer_id",
-        F.explode(F.sequence(F.col("offset") + F.col("start"), F.col("offset") + end)).alias("place"),
+    offset, start = F.col("offset"), F.col("start")
+    end = F.least(start + PLACES_PER_ROW - 1, "depth")
+    places = spans.repartition("customer_id", start).select(
+        "customer_id", F.explode(F.sequence(offset + start, offset + end)).alias("place")
     )
     offers = lookup(places, ranking.select("place", "product_number"), "place", "inner")
     list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
@@ -75,8 +75,9 @@ def _with_tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
         ),
         telling=F.count_if(telling),
     )
+    undecided = ["customer_id", "owned", F.lit(NO_TASTE).alias("taste")]
     if len(best) <= TASTE_AXES or found["telling"] <= TASTES:
-        return customers.select("customer_id", "owned", F.lit(NO_TASTE).alias("taste"))
+        return customers.select(*undecided)
 
     rarity = Vectors.dense([buyers**-0.5 for buyers in best.values()])
     steps = [
@@ -86,12 +87,14 @@ def _with_tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
         # The first axis only tells how much someone buys, not what.
         VectorSlicer(indices=list(range(1, TASTE_AXES + 1)), inputCol="axes", outputCol="leaning"),
         Normalizer(inputCol="leaning", outputCol="features"),
-        KMeans(k=TASTES, maxIter=12, tol=1e-2, seed=SEED),
     ]
     examples = in_fixed_order(customers.filter(telling), "customer_id", found["telling"])
-    clustered = Pipeline(stages=steps).fit(examples).transform(customers)
-    taste = F.when(telling, F.col("prediction")).otherwise(NO_TASTE)
-    return materialize(clustered.select("customer_id", "owned", taste.alias("taste")))
+    points = Pipeline(stages=steps).fit(examples).transform(examples)
+    clustered, _ = k_means(
+        points.select("customer_id", "owned", "features"), "customer_id", k=TASTES, tol=2e-2
+    )
+    tastes = clustered.select("customer_id", "owned", "prediction")
+    return materialize(customers.filter(~telling).select(*undecided).union(tastes))
 
 
 def _rankings(

@@ -7,6 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.models.training import in_fixed_order
 from smeltery.reports.customers import purchases
 from smeltery.scratch import materialize, materialize_measured
 
@@ -24,20 +25,19 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int = 184
     """
     history = purchases(sales).filter(F.col("order_date") <= cutoff)
     visits = materialize(history.select("customer_id", "order_date").distinct())
-    current = _rhythms(visits, cutoff, horizon_days)
+    scored = _scored(_rhythms(visits, cutoff, horizon_days), visits, cutoff, horizon_days)
+    return scored.select("customer_id", "last_order", F.round("prediction", 8).alias("probability"))
+
 
+def _scored(current: DataFrame, visits: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     for days_back in (max(SAME_SEASON, horizon_days), horizon_days):
-        examples, found = materialize_measured(
-            _rhythms(visits, cutoff - timedelta(days_back), horizon_days), returned=F.count_if("label")
-        )
+        earlier = _rhythms(visits, cutoff - timedelta(days_back), horizon_days)
+        examples, found = materialize_measured(earlier, returned=F.count_if(F.col("label") == 1))
         if min(found["returned"], found["rows"] - found["returned"]) >= MIN_EXAMPLES_PER_OUTCOME:
             learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-            model = learner.fit(examples.withColumn("label", F.col("label").cast("double")))
-            scored = model.transform(current)
-            break
-    else:
-        scored = current.withColumn("prediction", F.lit((found["returned"] + 1) / (found["rows"] + 2)))
-    return scored.select("customer_id", "last_order", F.round("prediction", 8).alias("probability"))
+            model = learner.fit(in_fixed_order(examples, "customer_id", found["rows"]))
+            return model.transform(current)
+    return current.withColumn("prediction", F.lit((found["returned"] + 1) / (found["rows"] + 2)))
 
 
 def _rhythms(visits: DataFrame, today: date, horizon_days: int) -> DataFrame:
@@ -55,7 +55,7 @@ def _rhythms(visits: DataFrame, today: date, horizon_days: int) -> DataFrame:
         .agg(
             F.date_sub(F.lit(today), idle).alias("last_order"),
             features.alias("features"),
-            F.bool_or(days_ago.between(-horizon_days, -1)).alias("label"),
+            F.bool_or(days_ago.between(-horizon_days, -1)).cast("double").alias("label"),
         )
         .filter(F.isnotnull("last_order"))
         .withColumn("features", array_to_vector(F.col("features")))

@@ -1,11 +1,10 @@
 """Customer segments: k-means over recency, frequency and money spent."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.models.training import SEED, in_fixed_order
+from smeltery.models.training import k_means
 from smeltery.scratch import materialize_measured
 
 # The measures, each with the sign that makes a higher value a better customer.
@@ -23,15 +22,14 @@ def segmented(measures: DataFrame, segments: int = 5) -> DataFrame:
         **{f"mean_{name}": F.avg(value) for name, value in logs.items()},
         **{f"spread_{name}": F.stddev_pop(value) for name, value in logs.items()},
     )
-    if not found["rows"]:
-        return measures.withColumn("segment", F.lit(0))
-
-    scaled = [(logs[name] - found[f"mean_{name}"]) / (found[f"spread_{name}"] or 1) for name in logs]
+    scaled = [
+        (value - found[f"mean_{name}"]) / (found[f"spread_{name}"] or 1)
+        for name, value in logs.items()
+    ]
     points = measures.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, maxIter=100, tol=5e-3, seed=SEED).fit(
-        in_fixed_order(points, "customer_id", found["rows"])
-    )
-    worth = [centre @ list(MEASURES.values()) for centre in model.clusterCenters()]
+    clustered, centres = k_means(points, "customer_id", k=segments, maxIter=100, tol=5e-3)
+
+    worth = [centre @ list(MEASURES.values()) for centre in centres] or [0]
     by_worth = sorted(range(len(worth)), key=worth.__getitem__)
     segment = F.array_position(F.lit(by_worth), F.col("prediction")).cast("int") - 1
-    return model.transform(points).select(*measures.columns, segment.alias("segment"))
+    return clustered.select(*measures.columns, segment.alias("segment"))

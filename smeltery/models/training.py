@@ -1,11 +1,16 @@
-"""Preparing rows for MLlib."""
+"""Training MLlib models repeatably."""
 
 from math import ceil
 
+from numpy import ndarray
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from smeltery.scratch import materialize_measured
 
 SEED = 7
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 50_000
 
 
 def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
@@ -13,5 +18,19 @@ def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
 
     MLlib draws its starting points by position, so a seed repeats a result only in a fixed order.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_TASK))
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most, 1 + ceil(row_count / ROWS_PER_TASK))
     return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
+def k_means(points: DataFrame, key: str, **settings) -> tuple[DataFrame, list[ndarray]]:
+    """`points` with the cluster of their `features` as `prediction`, and the cluster centres.
+
+    MLlib fails unless there are two different points. With fewer, all are in cluster 0.
+    """
+    digest = F.hash("features")
+    points, found = materialize_measured(points, varied=F.min(digest) < F.max(digest))
+    if not found["varied"]:
+        return points.withColumn("prediction", F.lit(0)), []
+    model = KMeans(seed=SEED, **settings).fit(in_fixed_order(points, key, found["rows"]))
+    return model.transform(points), model.clusterCenters()

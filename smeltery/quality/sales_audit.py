@@ -53,10 +53,11 @@ def _change(name: str) -> Column:
 def inconsistent_orders(sales: DataFrame) -> DataFrame:
     """The orders with repeated lines, or whose lines disagree on the customer or the order date.
 
-    Nearly every order has one customer and one date, so the lines are reduced to that grain before
-    the distinct counts, which multiply their input.
+    Distinct counts take several shuffles, so they are made only for the few orders that one cheap
+    aggregate cannot clear.
     """
-    copies = sales.filter(F.isnotnull("sls_ord_num")).groupBy(*sales.columns).count()
+    doubtful = lookup(sales, materialize(_doubtful_orders(sales)), "sls_ord_num", "left_semi")
+    copies = doubtful.groupBy(*sales.columns).count()
     headers = copies.groupBy("sls_ord_num", "sls_cust_id", "sls_order_dt").agg(
         F.sum("count").alias("lines"), F.sum(F.col("count") - 1).alias("repeats")
     )
@@ -72,13 +73,35 @@ def inconsistent_orders(sales: DataFrame) -> DataFrame:
     )
 
 
+def _doubtful_orders(sales: DataFrame) -> DataFrame:
+    """The numbers of all inconsistent orders, and of a few sound ones.
+
+    Each line sets one of 64 bits, chosen by its hash. An order with as many bits as lines cannot
+    have two equal lines. A second choice of bits clears most of those that collided by chance.
+    """
+    masks = [
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright("_hash", skip)))
+        for skip in (0, 6)
+    ]
+    may_repeat = F.greatest(*map(F.bit_count, masks)) < F.count("*")
+    varies = [F.min(name) != F.max(name) for name in ("sls_cust_id", "sls_order_dt")]
+    return (
+        sales.withColumn("_hash", F.hash(*sales.columns))
+        .groupBy("sls_ord_num")
+        .agg(F.greatest(may_repeat, *varies).alias("doubtful"))
+        .filter("doubtful")
+        .select("sls_ord_num")
+    )
+
+
 def price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
     """The lines priced over `factor` times above or below their product's median of the year.
 
     A price with a slipped digit passes the amount check as long as the amount follows it. Products
     with fewer than `min_lines` lines in a year have no usual price.
     """
-    group, price, median = ["product_number", "order_year"], F.col("sls_price"), F.col("median_price")
+    group = ["product_number", "order_year"]
+    price, median = F.col("sls_price"), F.col("median_price")
     priced = sales.select(
         "sls_ord_num",
         match_key("sls_prd_key").alias("product_number"),
@@ -91,7 +114,7 @@ def price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> Dat
     def stands_out(value: Column) -> Column:
         return (value > median * factor) | (value * factor < median)
 
-    # Few groups have any outlier. Stored first, they can be broadcast and spare the lines a shuffle.
+    # Few groups have any outlier. Once stored, Spark sees that and spares the lines a shuffle.
     suspects = usual.filter(
         (F.col("count") >= min_lines) & (stands_out(F.col("min")) | stands_out(F.col("max")))
     )

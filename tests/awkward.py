@@ -65,7 +65,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return customer_id(highest), key, *names, pick(CODES), pick(CODES), pick(SAVED_ON)
 
     def product(highest: int) -> tuple:
-        key = pick([spelled(f"{pick(CATEGORY_CODES)}P{generator.randrange(highest)}")] * 15 + ["AA"])
+        whole_key = spelled(f"{pick(CATEGORY_CODES)}P{generator.randrange(highest)}")
+        key = pick([whole_key] * 15 + ["AA"])
         name = pick(["Tent", " Tent", "Big tent ", "Stove", "  ", "", None])
         cost = pick([1, 30, 0, -4, 2**31 - 1, None])
         return pick([*range(40), None]), key, name, cost, pick(CODES), pick(STARTS), pick(STARTS)

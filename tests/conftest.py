@@ -1,6 +1,6 @@
 import pytest
 
-from smeltery.session import build_session
+from smeltery.session import build_session, session_with
 from smeltery.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import sample_folder, write_snapshot
@@ -23,6 +23,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark):
+    """A session that plans as it would for huge tables, in a time zone that once skipped a day."""
+    return session_with(
+        spark,
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.session.timeZone": "Pacific/Apia",
+        },
+    )
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "the warehouse"))
@@ -46,9 +60,3 @@ def empty(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     return sample_folder("sf0.01")
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def snapshot(request):
-    """Each kind of snapshot folder in turn: realistic, full of edge cases, and without rows."""
-    return request.getfixturevalue(request.param)

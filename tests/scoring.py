@@ -71,4 +71,5 @@ def forecast_errors(forecast: pd.DataFrame, folder: str) -> tuple[float, float]:
         folder,
     )
     both = forecast.merge(actual, how="left").fillna({"units": 0})
-    return (both.forecast_units - both.units).abs().sum(), (both.baseline_units - both.units).abs().sum()
+    errors = both[["forecast_units", "baseline_units"]].sub(both.units, axis=0).abs().sum()
+    return errors.forecast_units, errors.baseline_units

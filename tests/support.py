@@ -3,8 +3,8 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from smeltery.operators.rows import literal_rows
 from smeltery.sources.snapshot import SNAPSHOT_COLUMNS
+from smeltery.specs import spec_sql
 from smeltery.warehouse.table import struct_of
 
 SPARK_TYPE_OF = {
@@ -86,7 +87,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
     extra = sorted((actual - expected).elements(), key=exact_part)
     missing = sorted((expected - actual).elements(), key=exact_part)
-    same = len(extra) == len(missing) and all(all(map(close, *pair)) for pair in zip(extra, missing))
+    same = len(extra) == len(missing) and all(all(map(close, *two)) for two in zip(extra, missing))
     assert same, f"{len(extra)} unexpected: {extra[:5]}; {len(missing)} missing: {missing[:5]}"
 
 
@@ -102,17 +103,15 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a test."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def write_csv_files(folder: Path, lines: Iterable[Sequence]) -> str:
+    """Write rows of file name, source name, line number and text as the files they describe."""
+    for file_name, rows in groupby(sorted(lines), key=lambda row: row[0]):
+        path = folder / file_name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(f"{row[3]}\n" for row in rows).encode())
+    return str(folder)
+
+
+def expected_rows(name: str, folder: str) -> list[tuple]:
+    """The rows of the SQL statement `name` over a snapshot."""
+    return run_sql(spec_sql(name), folder)[1]

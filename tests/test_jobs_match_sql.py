@@ -1,4 +1,9 @@
-"""Every job that has a SQL statement returns exactly the columns and rows of that statement."""
+"""Every job that has a SQL statement returns exactly the columns and rows of that statement.
+
+Each runs on three snapshots: a realistic one, one full of edge cases and one without rows.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +14,26 @@ from tests.support import assert_matches_sql
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shuffling, sample, awkward, empty):
+    """The selected comparisons. They run several at a time, since each leaves most cores idle."""
+    setups = {"sample": (spark, sample), "awkward": (shuffling, awkward), "empty": (spark, empty)}
+
+    def compare(name: str, snapshot: str) -> None:
+        session, folder = setups[snapshot]
+        assert_matches_sql(JOBS[name](session, folder), spec_sql(name), folder)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["snapshot"])
+        for item in request.session.items
+        if item.function is test_job_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("snapshot", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in spec_files()])
-def test_job_matches_its_sql(spark, snapshot, name):
-    assert_matches_sql(JOBS[name](spark, snapshot), spec_sql(name), snapshot)
+def test_job_matches_its_sql(comparisons, name, snapshot):
+    comparisons[name, snapshot].result()
