@@ -45,8 +45,8 @@ def product_pairs(
 
     pairs = pairs.filter(F.col("pair_orders") >= min_orders)
     popularity = contents.groupBy("product").count()
-    for side in "ab":
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    for product, orders in zip(PAIR, ["orders_a", "orders_b"]):
+        pairs = lookup(pairs, popularity.toDF(product, orders), product)
     confidence = F.col("pair_orders") / F.col("orders_a")
     lift = confidence * (ordinary["rows"] + bulk["rows"]) / F.col("orders_b")
     return pairs.withColumns({"confidence": confidence, "lift": lift})

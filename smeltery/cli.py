@@ -67,7 +67,9 @@ def _init(args: Arguments) -> None:
     create_layers(_warehouse(args))
 
 
-@command("refresh", "warehouse", "extracts", "--date", "--resume", "--max-rejects", "--strict-dates")
+@command(
+    "refresh", "warehouse", "extracts", "--date", "--resume", "--max-rejects", "--strict-dates"
+)
 def _refresh(args: Arguments) -> None:
     """Rebuild bronze, silver and gold from CSV extracts, and run the silver checks."""
     load = Load.resume(_warehouse(args)) if args.resume else _new_load(args)
@@ -209,7 +211,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (function, options) in COMMANDS.items():
-        subparser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        purpose = function.__doc__
+        subparser = subcommands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(run=function)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])

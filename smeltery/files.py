@@ -23,6 +23,13 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         return f"{self.path}/{name}"
 
+    def discard_at_exit(self) -> None:
+        """Delete this folder when the application ends. Only for one that the caller just made."""
+        self._fs.deleteOnExit(self._location)
+
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def last_match(self, pattern: str) -> str | None:
         """The path of the last file, by name, that matches the glob `pattern`."""
         matches = self._fs.globStatus(self._child(pattern))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.layers.gold import SALES_NAMES
-from smeltery.operators.joins import lacking_key, lookup
+from smeltery.operators.joins import lacking_key, lookup, salted_lookup
 from smeltery.operators.ordering import number_rows
 from smeltery.operators.rows import with_known
 from smeltery.schemas import FACT_SALES
@@ -57,8 +57,8 @@ def add_customer_keys(warehouse: Warehouse, records: DataFrame) -> None:
 def write_stable_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the fact with silver `sales`. A line whose buyer has no key yet keeps a null."""
     names = {**SALES_NAMES, "sls_prd_key": "product_number", "sls_cust_id": "customer_id"}
-    keyed = lookup(sales.withColumnsRenamed(names), warehouse.read(CUSTOMER_KEYS), "customer_id")
-    warehouse.replace(STABLE_FACT, keyed)
+    lines, keys = sales.withColumnsRenamed(names), warehouse.read(CUSTOMER_KEYS)
+    warehouse.replace(STABLE_FACT, salted_lookup(lines, keys, "customer_id"))
 
 
 def repair_late_customers(warehouse: Warehouse) -> None:
@@ -74,10 +74,7 @@ def repair_late_customers(warehouse: Warehouse) -> None:
 
 def late_customer_lines(warehouse: Warehouse) -> DataFrame:
     """The stored lines that came before their customer, whether or not that one came since."""
-    return (
-        warehouse.read(STABLE_FACT, "resolved_on")
-        .filter(F.expr(AWAITS_CUSTOMER) | F.isnotnull("resolved_on"))
-        .select(
-            "order_number", "customer_id", "order_date", "sales_amount", "customer_key", "resolved_on"
-        )
+    fact = warehouse.read(STABLE_FACT, "resolved_on")
+    return fact.filter(F.expr(AWAITS_CUSTOMER) | F.isnotnull("resolved_on")).select(
+        "order_number", "customer_id", "order_date", "sales_amount", "customer_key", "resolved_on"
     )

@@ -1,5 +1,7 @@
 """Gold: a star of customers, products and sales, joined across the CRM and the ERP."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from smeltery.functions.codes import agreed_gender
 from smeltery.functions.dates import FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY, code_from_day
 from smeltery.functions.keys import match_key
 from smeltery.layers.silver import SALES_DATES
-from smeltery.operators.joins import attach_all, lookup
+from smeltery.operators.joins import attach_all, salted_lookup
 from smeltery.operators.ordering import number_rows
-from smeltery.schemas import SourceTables
+from smeltery.schemas import FACT_SALES, SourceTables
 
 # The business names that the source columns carry in the star.
 CUSTOMER_NAMES = {
@@ -91,16 +93,26 @@ def product_dimension(silver: SourceTables) -> DataFrame:
     return number_rows(profiles, "product_key", order)
 
 
-def keyed_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every silver order line with the keys, and all attributes, of its customer and product.
+def keyed_sales(
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    columns: Collection[str] = tuple(FACT_SALES.columns),
+) -> DataFrame:
+    """Every silver order line with the keys of its customer and its current product: the fact.
 
-    A line without a match stays, with nulls. Spark drops the attributes that a caller does not
-    select, so selecting the fact's columns moves nothing but keys through the joins.
+    A line without a match stays, with nulls. `columns` may name attributes of the dimensions too.
     """
-    lines = _matched_by(sales, "sls_prd_key").withColumnsRenamed(SALES_NAMES)
-    lines = lookup(lines, _matched_by(products, "product_number"), "_match")
-    lines = lookup(lines, customers.withColumn("sls_cust_id", F.col("customer_id")), "sls_cust_id")
-    return lines.drop("_match", "sls_prd_key", "sls_cust_id")
+    own = _matched_by(sales, "sls_prd_key").withColumnsRenamed(SALES_NAMES)
+    dimensions = {
+        "_match": _matched_by(products, "product_number"),
+        "sls_cust_id": customers.withColumn("sls_cust_id", F.col("customer_id")),
+    }
+    lines = own
+    for key, dimension in dimensions.items():
+        wanted = dimension.select(key, *(name for name in dimension.columns if name in columns))
+        lines = salted_lookup(lines, wanted, key, keys_from=own)
+    return lines.select(*columns)
 
 
 def date_dimension(sales: DataFrame) -> DataFrame:

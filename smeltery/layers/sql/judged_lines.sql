@@ -5,7 +5,8 @@ WITH layouts(source_name, layout) AS (
            ('cust_az12', 'SDS'), ('loc_a101', 'SS'), ('px_cat_g1v2', 'SSSS')
 ),
 data_lines AS (
-    SELECT file_name, line_no, source_name, layout, bare AS line_text, string_split(bare, ',') AS parts
+    SELECT file_name, line_no, source_name, layout, bare AS line_text,
+           string_split(bare, ',') AS parts
     FROM (SELECT *, regexp_replace(line_text, '\r\z', '') AS bare FROM extract_lines)
     JOIN layouts USING (source_name)
     WHERE line_no <> 1 AND bare <> ''

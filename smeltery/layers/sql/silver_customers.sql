@@ -2,4 +2,6 @@
 SELECT * EXCLUDE (extract_date, raw)
 FROM customer_records
 WHERE extract_date IS NULL
-QUALIFY row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, raw DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, raw DESC
+) = 1

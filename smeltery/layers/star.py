@@ -11,7 +11,7 @@ from smeltery.concurrency import side_by_side
 from smeltery.functions.keys import match_key
 from smeltery.layers import gold
 from smeltery.layers.silver import snapshot_silver
-from smeltery.operators.joins import having_key, lookup
+from smeltery.operators.joins import having_key, salted_lookup
 from smeltery.schemas import DIM_CUSTOMER, DIM_PRODUCT, STAR, SourceTables
 from smeltery.scratch import materialize
 from smeltery.sources.snapshot import DEFAULT_LOAD_DATE
@@ -38,7 +38,8 @@ class PublishedStar:
         lines = self._fact
         for key, dimension in (("product_key", self.products), ("customer_key", self.customers)):
             if attributes := [name for name in dimension.drop(key).columns if name in columns]:
-                lines = lookup(lines, dimension.select(key, *attributes), key)
+                wanted = dimension.select(key, *attributes)
+                lines = salted_lookup(lines, wanted, key, keys_from=self._fact)
         return lines.select(*columns)
 
 
@@ -70,7 +71,7 @@ class DerivedStar:
                 lambda: self._products_with(DIM_PRODUCT.columns.keys() & columns),
             ],
         )
-        return gold.keyed_sales(lines, *dimensions).select(*columns)
+        return gold.keyed_sales(lines, *dimensions, columns)
 
     def _customers_with(self, columns: set[str]) -> DataFrame:
         if "customer_key" in columns:

@@ -28,7 +28,9 @@ def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     ).select("prd_id", "prd_key", "prd_nm", "listed_id")
     # Products with the same name and label get the same suggestion: they are one case.
     case = F.unhex(F.md5(F.to_json(F.struct("prd_nm", "listed_id"))))
-    rows, found = materialize_measured(labelled.withColumn("case", case), labels=F.count("listed_id"))
+    rows, found = materialize_measured(
+        labelled.withColumn("case", case), labels=F.count("listed_id")
+    )
     if found["labels"] < MIN_LABELLED:
         return rows.drop("case").withColumn("suggested_id", F.lit(None).cast("string"))
 

@@ -25,7 +25,7 @@ def demand_forecast(star: Star, first_week: date, weeks: int = 12) -> DataFrame:
     """Units per category for `weeks` weeks from the Monday `first_week`, from earlier sales only.
 
     `baseline_units` is the plain mean of the last `LEVEL_WEEKS`, for comparison. The model counts
-    order lines and converts them at the usual units per line, so one huge quantity does not sway it.
+    order lines and converts them at the usual units per line, so a huge quantity does not sway it.
     """
     if not 0 < weeks <= WEEKS_PER_YEAR // 2 - SMOOTHING_WEEKS:
         raise ValueError(f"cannot forecast {weeks} weeks; the limit is just under half a year")
@@ -70,7 +70,8 @@ def _weekly_demand(star: Star, first_week: date) -> DataFrame:
     comparable = (F.col("years_back") > 0) & (F.min("week").over(same_year) <= -LEVEL_WEEKS)
     return (
         star.sales("category", "order_date", "quantity")
-        .filter(F.isnotnull("category") & (F.col("quantity") > 0) & (F.col("order_date") < first_week))
+        .filter(F.isnotnull("category") & (F.col("quantity") > 0))
+        .filter(F.col("order_date") < first_week)
         .groupBy(F.trim("category").alias("category"), weeks_since.alias("week"))
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
         .withColumns(

@@ -7,6 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.sizing import shuffle_partitions
 from smeltery.scratch import materialize_measured
 
 SEED = 7
@@ -18,8 +19,7 @@ def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
 
     MLlib draws its starting points by position, so a seed repeats a result only in a fixed order.
     """
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most, 1 + ceil(row_count / ROWS_PER_TASK))
+    tasks = min(shuffle_partitions(rows), 1 + ceil(row_count / ROWS_PER_TASK))
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 

@@ -1,9 +1,9 @@
 """Joining each row to the version of a record that was in force on the row's day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import salted_lookup
 from smeltery.operators.rows import with_known
 from smeltery.operators.versions import latest_per_key
 from smeltery.scratch import materialize, materialize_measured
@@ -40,18 +40,18 @@ def join_as_of(
         ),
         last_page=F.max("_page"),
     )
+    covers = (F.col("_from") <= F.col(day)) & (F.isnull("_until") | (F.col(day) < F.col("_until")))
+
+    def in_force(lines: DataFrame, periods: DataFrame, *key: str) -> DataFrame:
+        return salted_lookup(lines, periods, key, where=covers).drop("_from", "_until")
+
     if measured["last_page"]:
         later_pages = (
             timeline.filter(F.col("_page") > 0)
             .groupBy(on, "_page")
             .agg(F.min("_from").alias("_from"), F.max_by("_until", "_from").alias("_until"))
         )
-        paged = _in_force(rows, materialize(later_pages), [on], F.col(day)).fillna({"_page": 0})
+        paged = in_force(rows, materialize(later_pages), on).fillna({"_page": 0})
     else:
         paged = rows.withColumn("_page", F.lit(0).cast("bigint"))
-    return _in_force(paged, timeline, [on, "_page"], F.col(day)).drop("_page")
-
-
-def _in_force(rows: DataFrame, periods: DataFrame, on: list[str], day: Column) -> DataFrame:
-    covers = (F.col("_from") <= day) & (F.isnull("_until") | (day < F.col("_until")))
-    return lookup(rows, periods, on, where=covers).drop("_from", "_until")
+    return in_force(paged, timeline, on, "_page").drop("_page")

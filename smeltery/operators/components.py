@@ -1,5 +1,4 @@
-"""Connected components, by the alternating algorithm of Kiveris et al. (2014),
-"Connected Components in MapReduce and Beyond".
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Every edge points from a `node` to a smaller `root`. Two steps rewire edges toward smaller roots
 without changing what is connected and without adding edges, until each component is a star. A pass
@@ -38,7 +37,8 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the lowest root of its root."""
     shortcuts = _lowest_roots(edges).withColumnRenamed("node", "root")
-    return lookup(edges, shortcuts, "root").select("node", F.coalesce("lowest", "root").alias("root"))
+    lowest = F.coalesce("lowest", "root").alias("root")
+    return lookup(edges, shortcuts, "root").select("node", lowest)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -9,10 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.scratch import materialize
+from smeltery.operators.sizing import can_broadcast, fits_one_task, shuffle_partitions
+from smeltery.scratch import materialize_measured
 
-# The matches of one key that a single task may join.
-MATCHES_PER_TASK = 1_000_000
+# The rows of one key that a single task may join.
+ROWS_PER_TASK = 1_000_000
+# Hot keys are recognised in a sample that holds about this many rows of each.
+SAMPLED_PER_HOT_KEY = 1_000
+MAX_SALTED_KEYS = 1_000
 
 
 def lookup(
@@ -31,7 +35,7 @@ def lookup(
     `table` was just grouped by the key, or when the result is about to be. Joining on the key's
     hash as well matches the same rows, but gives the join shuffles of its own in every case.
     """
-    twins = {name: f"_other_{name}" for name in ([on] if isinstance(on, str) else on)}
+    twins = {name: f"_other_{name}" for name in _listed(on)}
     for name in twins:
         if rows.schema[name].dataType.simpleString() != table.schema[name].dataType.simpleString():
             raise TypeError(f"join column {name} has different types on the two sides")
@@ -42,6 +46,32 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    keys_from: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """`lookup` for the largest tables, which splits the hottest keys without waiting for Spark to.
+
+    Unless `table` is small enough to be broadcast, a sample shows which keys have more than
+    `rows_per_task` rows. Their rows are spread over all tasks, and their matches are repeated for
+    each. The sample decides only where a row is joined, never whether. It is drawn from
+    `keys_from`, if that has the same keys as `rows` and is cheaper to read.
+    """
+    key = _listed(on)
+    hot = [] if can_broadcast(table) else _hot_hashes(keys_from or rows, key, rows_per_task)
+    if not hot:
+        return lookup(rows, table, key, how, where)
+    salts = F.when(F.hash(*key).isin(hot), shuffle_partitions(rows)).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, repeated, [*key, "_salt"], how, where).drop("_salt")
+
+
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` that equal some row of `keys` in all of its columns. Null equals nothing."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
@@ -59,7 +89,7 @@ def flag_missing(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 
 
 def attach_all(
-    rows: DataFrame, details: DataFrame, on: str, matches_per_task: int = MATCHES_PER_TASK
+    rows: DataFrame, details: DataFrame, on: str, matches_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Left-join `details`, in which a single key may stand any number of times.
 
@@ -67,15 +97,14 @@ def attach_all(
     details are therefore salted: their details are dealt out to several shares, and the rows with
     such a key are repeated once per share.
     """
-    if _fits_one_task(details):
+    if fits_one_task(details):
         return lookup(rows, details, on)
-    crowded = (
+    crowded, found = materialize_measured(
         details.groupBy(on)
         .agg(F.ceil(F.count(on) / matches_per_task).alias("_shares"))
         .filter(F.col("_shares") > 1)
     )
-    crowded = materialize(crowded)
-    if crowded.isEmpty():
+    if not found["rows"]:
         return lookup(rows, details, on)
 
     shares = F.coalesce("_shares", F.lit(1))
@@ -95,7 +124,12 @@ def attach_all(
     )
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which costs no job, is within one input split."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _hot_hashes(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> list[int]:
+    share = min(1.0, SAMPLED_PER_HOT_KEY / rows_per_task)
+    counts = rows.select(*key).sample(share, seed=0).groupBy(F.hash(*key)).count()
+    hottest = counts.filter(F.col("count") > share * rows_per_task).orderBy(F.desc("count"))
+    return [row[0] for row in hottest.take(MAX_SALTED_KEYS)]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.sizing import shuffle_partitions
 
 MEMBERS_PER_TILE = 256
 
@@ -34,10 +35,9 @@ def member_pairs(
     within_group = F.col("group_a") == F.col("group_b")
     within_tile = within_group & (F.col("tile_a") == F.col("tile_b"))
     one, other = F.col("_one"), F.col("_other")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         paired.filter(~within_group | (F.col("tile_a") <= F.col("tile_b")))
-        .repartition(tasks, "group_a", "tile_a", "group_b", "tile_b")
+        .repartition(shuffle_partitions(members), "group_a", "tile_a", "group_b", "tile_b")
         .withColumn("_one", F.explode("members_a"))
         .withColumn("_other", F.explode("members_b"))
         .filter((one < other) | (~within_tile & (one != other)))

@@ -17,7 +17,7 @@ _DECLARED = {"table_name": TEXT, "column_name": TEXT, "padded_count": BIGINT, "m
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: exact rows and nulls, estimated distinct values and, for text, padding and length.
+    """Per column: rows, nulls, estimated distinct values and, for text, padding and length.
 
     Each table is read once, and only one small row per task and column is shuffled.
     """

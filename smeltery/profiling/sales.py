@@ -45,11 +45,14 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(sales: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Per month: its orders, and quantiles of their value that are off by 1 / `accuracy` in rank."""
+    """Per month: its orders, and quantiles of their value to within 1 / `accuracy` of the ranks."""
     orders = (
         with_known(sales, "sls_ord_num")
         .groupBy("sls_ord_num")
-        .agg(month_of(F.min("sls_order_dt")).alias("order_month"), F.sum("sls_sales").alias("value"))
+        .agg(
+            month_of(F.min("sls_order_dt")).alias("order_month"),
+            F.sum("sls_sales").alias("value"),
+        )
     )
     quantiles = F.percentile_approx("value", list(ORDER_VALUE_QUANTILES.values()), accuracy)
     return (

@@ -1,16 +1,20 @@
 """Checks across tables: keys that match nothing, match twice, or lead to contradictions."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.functions.amounts import total
 from smeltery.functions.codes import if_known
 from smeltery.functions.dates import day_from_code, month_of
 from smeltery.functions.keys import match_key
 from smeltery.layers.gold import current_products
-from smeltery.operators.joins import flag_missing, lacking_key, lookup
+from smeltery.operators.joins import lacking_key, lookup, salted_lookup
 from smeltery.operators.rows import stacked
 from smeltery.schemas import SourceTables
+from smeltery.scratch import materialize
 
 
 def repeated_keys(dimension: DataFrame, key: Column) -> DataFrame:
@@ -46,22 +50,26 @@ def dimension_fanout(customers: DataFrame, products: DataFrame, sales: DataFrame
 
 
 def orphan_lines(silver: SourceTables) -> DataFrame:
-    """The order lines that will reach the fact without a customer or a product, and which."""
-    customers = silver.customers.select(F.col("cst_id").alias("sls_cust_id"))
-    products = current_products(silver.products).select(match_key("prd_key").alias("_product"))
-    lines = silver.sales.withColumn("_product", match_key("sls_prd_key"))
-    return (
-        flag_missing(flag_missing(lines, customers, "no_customer"), products, "no_product")
-        .filter(F.col("no_customer") | F.col("no_product"))
-        .select(
-            "sls_ord_num",
-            "sls_prd_key",
-            "sls_cust_id",
-            "sls_order_dt",
-            "sls_sales",
-            "no_customer",
-            "no_product",
-        )
+    """The order lines that will reach the fact without a customer or a product, and which.
+
+    The lines are joined to the keys that match nothing. Those are usually few enough to be
+    broadcast, even when the dimensions are not.
+    """
+    own = silver.sales.withColumn("_product", match_key("sls_prd_key"))
+    products = current_products(silver.products)
+    known = {
+        "no_customer": silver.customers.select(F.col("cst_id").alias("sls_cust_id")),
+        "no_product": products.select(match_key("prd_key").alias("_product")),
+    }
+    searches = [lacking_key(own.select(*keys.columns).distinct(), keys) for keys in known.values()]
+    strays = side_by_side(own.sparkSession, [partial(materialize, each) for each in searches])
+    lines = own
+    for flag, keys in zip(known, strays):
+        (key,) = keys.columns
+        lines = salted_lookup(lines, keys.withColumn(flag, F.lit(True)), key, keys_from=own)
+        lines = lines.withColumn(flag, F.isnull(key) | F.isnotnull(flag))
+    return lines.filter(F.col("no_customer") | F.col("no_product")).select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", *known
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
 from smeltery.layers.silver import SALES_DATES, sales_repairs
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import salted_lookup
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.scratch import materialize
 
@@ -56,7 +56,8 @@ def inconsistent_orders(sales: DataFrame) -> DataFrame:
     Distinct counts take several shuffles, so they are made only for the few orders that one cheap
     aggregate cannot clear.
     """
-    doubtful = lookup(sales, materialize(_doubtful_orders(sales)), "sls_ord_num", "left_semi")
+    orders = materialize(_doubtful_orders(sales))
+    doubtful = salted_lookup(sales, orders, "sls_ord_num", "left_semi")
     copies = doubtful.groupBy(*sales.columns).count()
     headers = copies.groupBy("sls_ord_num", "sls_cust_id", "sls_order_dt").agg(
         F.sum("count").alias("lines"), F.sum(F.col("count") - 1).alias("repeats")
@@ -119,7 +120,7 @@ def price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> Dat
         (F.col("count") >= min_lines) & (stands_out(F.col("min")) | stands_out(F.col("max")))
     )
     return (
-        lookup(priced, materialize(suspects.select(*group, median)), group, "inner")
+        salted_lookup(priced, materialize(suspects.select(*group, median)), group, "inner")
         .filter(stands_out(price))
         .select("sls_ord_num", "product_number", "sls_order_dt", price, median)
     )

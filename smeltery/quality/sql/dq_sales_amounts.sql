@@ -1,6 +1,7 @@
 -- uses: silver_sales
 SELECT sls_sales, sls_quantity, sls_price, count(*) AS line_count
 FROM silver_sales
-WHERE (least(sls_sales, sls_quantity, sls_price) > 0 AND sls_sales = sls_quantity * sls_price) IS NOT TRUE
+WHERE (least(sls_sales, sls_quantity, sls_price) > 0
+       AND sls_sales = sls_quantity * sls_price) IS NOT TRUE
 GROUP BY ALL
 ORDER BY ALL NULLS FIRST

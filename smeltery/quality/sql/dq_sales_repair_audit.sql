@@ -16,7 +16,9 @@ WHERE code IS NOT NULL AND cleaned IS NULL
 GROUP BY ALL
 UNION ALL
 SELECT column_name,
-       CASE WHEN stated IS NULL THEN 'missing' WHEN stated <= 0 THEN 'not_positive' ELSE 'mismatch' END,
+       CASE WHEN stated IS NULL THEN 'missing'
+            WHEN stated <= 0 THEN 'not_positive'
+            ELSE 'mismatch' END,
        count(*), count(*) - count(cleaned), sum(coalesce(cleaned, 0) - coalesce(stated, 0))::BIGINT
 FROM money
 WHERE stated IS DISTINCT FROM cleaned

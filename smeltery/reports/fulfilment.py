@@ -51,7 +51,7 @@ def lead_times(star: Star) -> DataFrame:
 
 
 def backlog(sales: DataFrame, through: date) -> DataFrame:
-    """For every day, the silver lines ordered but not yet shipped, their value and those overdue."""
+    """For every day: the lines ordered but not yet shipped, their value and those overdue."""
     ordered, shipped, due = map(F.col, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
     overdue_from = F.when(due < shipped, F.greatest(ordered, F.date_add(due, 1))).otherwise(shipped)
     waits = (

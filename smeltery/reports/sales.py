@@ -49,8 +49,9 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 def country_category_cube(star: Star) -> DataFrame:
     """Lines, revenue, orders and buyers by year, country and category, with every subtotal."""
     dimensions = ["order_year", "country", "category"]
+    counted = {"order_number": "order_count", "customer_key": "customer_count"}
     lines = materialize(
-        star.sales("order_number", "customer_key", "order_date", "country", "category", "sales_amount")
+        star.sales(*counted, "order_date", "country", "category", "sales_amount")
         .withColumns({"order_year": F.year("order_date"), "category": F.trim("category")})
         .drop("order_date")
     )
@@ -64,11 +65,10 @@ def country_category_cube(star: Star) -> DataFrame:
             F.sum("amount").alias("revenue"),
         )
     )
-    orders = cube_distinct(lines, dimensions, "order_number", "order_count")
-    buyers = cube_distinct(lines, dimensions, "customer_key", "customer_count")
-    measures = ["line_count", "revenue", "order_count", "customer_count"]
+    distinct = [cube_distinct(lines, dimensions, value, name) for value, name in counted.items()]
+    measures = ["line_count", "revenue", *counted.values()]
     return (
-        stacked([sums, orders, buyers])
+        stacked([sums, *distinct])
         .groupBy("rollup_level", *dimensions)
         .agg(*(total(name).alias(name) for name in measures))
     )

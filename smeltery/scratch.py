@@ -1,7 +1,6 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import functools
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -9,34 +8,42 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="smeltery-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="smeltery-", ignore_cleanup_errors=True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return named
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _single_machine_folder().name
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach and that outlives any of them."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = _single_machine_folder()
-    application = spark.sparkContext.applicationId
-    return f"{shared.rstrip('/')}/smeltery-{application}/{purpose}-{uuid.uuid4().hex}"
+    shared, application = _shared_folder(spark).rstrip("/"), spark.sparkContext.applicationId
+    return f"{shared}/smeltery-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a shared Parquet table and return that table.
+    """Compute `rows` once into a shared Parquet table, which lasts until the application ends.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     table can be read column by column and has a true size, by which Spark picks its joins.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    # The write fails if the folder exists, so only a folder made right here is ever discarded.
+    rows.write.mode("errorifexists").parquet(path)
+    Folder(spark, path).discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

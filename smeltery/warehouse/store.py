@@ -26,6 +26,8 @@ from smeltery.schemas import SourceTables
 from smeltery.scratch import observe, scratch_path
 from smeltery.warehouse.table import Table
 
+_NO_RELEASE = {"number": 0, "tables": {}, "marks": {}}
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -46,7 +48,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self._releases = Folder(spark, f"{self.root.path}/releases")
-        self._publishing = threading.Lock()
+        self._lock = threading.RLock()
+        self._seen: dict | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
@@ -136,16 +139,18 @@ class Warehouse:
 
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Make `drafts` and `marks` visible, all in one step."""
-        with self._publishing:
-            release = self._release()
-            release["number"] += 1
-            release["marks"].update(marks or {})
-            for draft in drafts:
-                release["tables"][draft.table.full_name] = {
-                    "schema": draft.table.schema.jsonValue(),
-                    "paths": list(draft.paths),
-                }
-            self._releases.create_text(f"{release['number']:012d}.json", json.dumps(release))
+        entries = {
+            draft.table.full_name: {"schema": draft.table.schema.jsonValue(), "paths": draft.paths}
+            for draft in drafts
+        }
+        with self._lock:
+            last = self._release()
+            release = {
+                "number": last["number"] + 1,
+                "tables": {**last["tables"], **entries},
+                "marks": {**last["marks"], **(marks or {})},
+            }
+            self._releases.create_text(_file_name(release["number"]), json.dumps(release))
 
     def create(self, tables: Iterable[Table]) -> None:
         """Publish those of `tables` that are missing, empty and in their declared schema."""
@@ -163,10 +168,14 @@ class Warehouse:
         self.publish(self.write(table, self.read(table, *table.tracking).hint("rebalance")))
 
     def _release(self) -> dict:
-        newest = self._releases.last_match("*.json")
-        if newest is None:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(self._releases.read_text(newest))
+        """The newest release. The folder is listed once; later calls only look for successors."""
+        with self._lock:
+            if self._seen is None:
+                newest = self._releases.last_match("*.json")
+                self._seen = json.loads(self._releases.read_text(newest)) if newest else _NO_RELEASE
+            while self._releases.holds(successor := _file_name(self._seen["number"] + 1)):
+                self._seen = json.loads(self._releases.read_text(successor))
+            return self._seen
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -176,6 +185,10 @@ class Warehouse:
         return reader.parquet(*(f"{self.folder_of(table)}/{path}" for path in paths))
 
 
+def _file_name(release_number: int) -> str:
+    return f"{release_number:012d}.json"
+
+
 def _relative(table: Table, uri: str) -> str:
     return unquote(uri).rpartition(f"/{table.layer}/{table.name}/")[2]
 

@@ -27,9 +27,9 @@ def support(baskets, size: int) -> Counter:
 def test_pairs_are_exact_when_many_orders_are_bulk_orders(shuffling, min_orders):
     chance, products = random.Random(2), [f"P{number}" for number in range(70)]
     baskets = [chance.choices(products, k=size) for size in [1, 2, 4, 6] * 25 + [7, 12, 30, 90] * 2]
-    orders = support(baskets, 1)
+    orders = Counter(product for basket in baskets for product in set(basket))
     expected = [
-        (a, b, n, orders[a,], orders[b,], n / orders[a,], n * len(baskets) / orders[a,] / orders[b,])
+        (a, b, n, orders[a], orders[b], n / orders[a], n * len(baskets) / orders[a] / orders[b])
         for (a, b), n in support(baskets, 2).items()
         if n >= min_orders
     ]

@@ -65,7 +65,8 @@ def test_the_mart_follows_an_order_that_moves_away_and_back(spark, warehouse):
     stored = table_of(spark, SALES, [line("A", 20240115), line("B", 20240215)])
     warehouse.replace(SILVER[SALES], clean_sales(stored))
     build_mart(warehouse)
-    (january,) = [path for path in warehouse.read(MONTHLY_PRODUCTS).inputFiles() if "=2024-01" in path]
+    files = warehouse.read(MONTHLY_PRODUCTS).inputFiles()
+    (january,) = [path for path in files if "month=2024-01" in path]
 
     assert_same_rows(merge(*line("B", 20240315), FIRST), [totals(1, False), totals(3, True)])
     moved_back = merge(*line("B", 20240220), SECOND)

@@ -54,7 +54,8 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, sample, period
     assert ranks == dict.fromkeys(history.customer_id, list(range(1, 11)))
     assert not lists.duplicated(["customer_id", "product_number"]).any()
     assert scoring.hits(lists, history) == 0
-    assert scoring.hits(lists, later) > 1.1 * scoring.hits(scoring.best_seller_lists(history), later)
+    best_sellers = scoring.best_seller_lists(history)
+    assert scoring.hits(lists, later) > 1.1 * scoring.hits(best_sellers, later)
 
 
 def test_those_who_own_nearly_everything_get_what_is_left(shuffling, monkeypatch):
@@ -111,7 +112,7 @@ def test_a_misfiled_product_does_not_vouch_for_itself(spark, tmp_path):
         (jobs.category_demand_forecast, 20251005),
     ],
 )
-def test_later_sales_do_not_sway_a_prediction(spark, awkward, awkward_rows, tmp_path, job, last_code):
+def test_later_sales_change_no_prediction(spark, awkward, awkward_rows, tmp_path, job, last_code):
     earlier = [line for line in awkward_rows[SALES] if line[3] and line[3] <= last_code]
     without_later = write_snapshot(tmp_path, {**awkward_rows, SALES: earlier[::-1]})
     full, cut = side_by_side(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.asof import join_as_of
 from smeltery.operators.components import connected_components
-from smeltery.operators.joins import attach_all, lookup
+from smeltery.operators.joins import attach_all, lookup, salted_lookup
 from smeltery.operators.ordering import number_rows, rank_with_running_total
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.rows import literal_rows
@@ -51,7 +51,8 @@ def test_running_totals_carry_over_between_slices(shuffling, chance):
 
 def test_intervals_close_as_under_one_window_per_key(shuffling, chance):
     days = [None, *(date(2024, 2, 27) + timedelta(step) for step in (0, 1, 5))]
-    versions = [(chance.choice(["hot"] * 8 + ["b", None]), chance.choice(days), n) for n in range(900)]
+    keys = ["hot"] * 8 + ["b", None]
+    versions = [(chance.choice(keys), chance.choice(days), n) for n in range(900)]
     rows = literal_rows(shuffling, {"key": TEXT, "start": DATE, "id": BIGINT}, versions * 2)
     next_start = F.lead("start").over(Window.partitionBy("key").orderBy("start", "id"))
     assert_same_rows(
@@ -82,7 +83,27 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(shuffling):
     rows = session.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 1, id) AS key", "id")
     table = rows.groupBy("key").agg(F.min("id").alias("first"))
     summed = lookup(rows, table, "key").groupBy("key").agg(F.sum(F.col("id") - F.col("first")))
-    assert "skew=true" in final_plan(summed.filter("key + `sum((id - first))` = 0"))
+    assert "skew=true" in final_plan(summed)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_a_lookup_does_not_change_its_result(shuffling, how):
+    keys = "CASE id % 5 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"
+    rows = shuffling.range(500, numPartitions=7).selectExpr(keys, "id")
+    table = numbers(shuffling, "key detail", [(1, 10), (1, 11), (3, 30), (None, 0)])
+    assert_same_rows(
+        salted_lookup(rows, table, "key", how, rows_per_task=20), rows.join(table, "key", how)
+    )
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(shuffling):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    session = session_with(shuffling, settings)
+    rows = session.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, 1, id) AS id")
+    table = session.range(90_000).withColumn("detail", F.lit("x"))
+    joined = salted_lookup(rows, table, "id", rows_per_task=10_000)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("detail")).collect()
+    assert max(count for _, count in per_task) < 9_000
 
 
 def test_lookup_refuses_keys_of_different_types(spark):

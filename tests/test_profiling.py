@@ -31,7 +31,8 @@ def test_column_profile(spark, snapshot):
             values = [row[place] for row in rows if row[place] is not None]
             text = [None, None]
             if kind == TEXT:
-                text = [sum(each != each.strip(" ") for each in values), max([0, *map(len, values)])]
+                padded = sum(each != each.strip(" ") for each in values)
+                text = [padded, max(map(len, values), default=0)]
             nulls = len(rows) - len(values)
             expected[table, column] = (len(rows), nulls, *text, near(len(set(values))))
     assert profile == expected
@@ -51,12 +52,11 @@ def test_distinct_buyers(spark, snapshot):
 
 
 def test_heavy_keys(spark, snapshot):
-    _, lines = run_sql(
-        "SELECT sls_cust_id::VARCHAR, upper(rtrim(sls_prd_key, ' ')) FROM crm_sales_details", snapshot
-    )
+    keys = "sls_cust_id::VARCHAR, upper(rtrim(sls_prd_key, ' '))"
+    _, lines = run_sql(f"SELECT {keys} FROM crm_sales_details", snapshot)
     exact = Counter(pair for line in lines for pair in zip(["sls_cust_id", "sls_prd_key"], line))
     found = {row[:2]: row[2] for row in jobs.approx_heavy_keys(spark, snapshot).collect()}
-    heavy = {key for key, count in exact.items() if key[1] is not None and count >= len(lines) / 100}
+    heavy = {key for key in exact if key[1] is not None and exact[key] >= len(lines) / 100}
     assert heavy <= found.keys()
     for key, estimate in found.items():
         assert key[1] is not None and exact[key] >= len(lines) / 200
@@ -72,7 +72,8 @@ def test_order_value_quantiles(spark, snapshot):
             WHERE month IS NOT NULL AND value IS NOT NULL GROUP BY month""",
         snapshot,
     )
-    found = {row[0]: row[1:] for row in jobs.approx_order_value_quantiles(spark, snapshot).collect()}
+    rows = jobs.approx_order_value_quantiles(spark, snapshot).collect()
+    found = {row[0]: row[1:] for row in rows}
     assert found.keys() == dict(months).keys()
     for month, values in months:
         count, *estimates = found[month]
