@@ -15,6 +15,11 @@ class Folder:
         self._location = self._fs.makeQualified(location)
         self.path: str = self._location.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with special characters escaped, as Spark spells it in `_metadata.file_path`."""
+        return self._hadoop_path(self.path).toUri().toString()
+
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 

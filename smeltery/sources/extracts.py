@@ -14,7 +14,6 @@ All readers here return the same columns:
 """
 
 from collections.abc import Mapping
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,15 +63,15 @@ def line_table_extracts(lines: DataFrame) -> Extracts:
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The lines of the files under `folder` whose name matches the glob `pattern`."""
-    folder = Folder(spark, folder).path
+    delivery = Folder(spark, folder)
     text = _one_block_per_task(spark).read.text(
-        folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True
+        delivery.path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True
     )
-    depth = urlsplit(folder).path.count("/")
-    scheme_host_and_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
-    escaped_name = F.regexp_replace("_metadata.file_path", scheme_host_and_folder, "")
+    # This is computed for every line, so the costly decoding is kept for names that need it.
+    escaped = F.substr("_metadata.file_path", F.lit(len(delivery.uri.rstrip("/")) + 2))
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.when(escaped.contains("%"), decoded).otherwise(escaped).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         position_in_task().alias("position"),
         F.col("value").alias("line_text"),

@@ -174,7 +174,7 @@ def test_a_broken_check_does_not_stop_the_others(spark, warehouse):
 
 def test_compressed_files_load_unless_they_have_too_many_bad_lines(spark, warehouse, tmp_path):
     # Made up for the test: a byte order mark, one malformed line and no final line break.
-    content = "﻿CID,CNTRY\r\nKV-1,DE\r\nKV-2;FR\r\nKV-3,"
+    content = "\ufeffCID,CNTRY\r\nKV-1,DE\r\nKV-2;FR\r\nKV-3,"
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "LOC_A101.csv.gz").write_bytes(gzip.compress(content.encode()))
     extracts = csv_extracts(spark, str(tmp_path / "in"))
