@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.incremental.daily import merge_extracts
 from smeltery.incremental.mart import build_mart
+from smeltery.incremental.star import extend_star
 from smeltery.jobs import all_jobs
 from smeltery.layers.star import PublishedStar
 from smeltery.operators.rows import stacked
@@ -23,7 +24,7 @@ from smeltery.schemas import BRONZE, SILVER
 from smeltery.session import build_session
 from smeltery.sources.extracts import csv_extracts
 from smeltery.warehouse.catalog import register_tables
-from smeltery.warehouse.inventory import row_counts
+from smeltery.warehouse.inventory import obsolete_folders, row_counts
 from smeltery.warehouse.journal import Load, read_journal
 from smeltery.warehouse.store import Warehouse
 
@@ -119,9 +120,11 @@ def _check(args: Arguments) -> int:
 
 @command("merge", "warehouse", "extracts", "--date")
 def _merge(args: Arguments) -> None:
-    """Merge one day's customer, product and sales extracts into silver."""
+    """Merge one day's customer, product and sales extracts into silver, and extend the star."""
     warehouse = _warehouse(args)
     merge_extracts(warehouse, csv_extracts(warehouse.spark, args.extracts), _today(args))
+    extend_star(warehouse)
+    load_calendar(Load(warehouse, _today(args)), warehouse.read_layer(SILVER))
 
 
 @command("mart", "warehouse")
@@ -160,6 +163,13 @@ def _tables(args: Arguments) -> None:
     _deliver(row_counts(warehouse, warehouse.tables()).orderBy("layer", "table_name"), args)
 
 
+@command("obsolete", "warehouse")
+def _obsolete(args: Arguments) -> None:
+    """List the folders of old table versions. Delete them only while no load is running."""
+    for folder in obsolete_folders(_warehouse(args)):
+        print(folder)
+
+
 @command("journal", "warehouse", *OUTPUT)
 def _journal(args: Arguments) -> None:
     """Show the steps of all loads and merges, the latest first, with durations and errors."""

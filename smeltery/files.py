@@ -35,6 +35,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match the glob `pattern`."""
+        return [each.getPath().toString() for each in self._fs.globStatus(self._child(pattern))]
+
     def last_match(self, pattern: str) -> str | None:
         """The path of the last file, by name, that matches the glob `pattern`."""
         matches = self._fs.globStatus(self._child(pattern))

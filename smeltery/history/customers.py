@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.layers.silver import CUSTOMER_ATTRIBUTES, clean_customer_fields
+from smeltery.operators.asof import join_as_of
 from smeltery.operators.rows import with_known
 from smeltery.operators.versions import latest_per_key
 from smeltery.warehouse.table import BIGINT, DATE, INT, TEXT, Table
@@ -43,3 +44,12 @@ def customer_history(records: DataFrame) -> DataFrame:
             F.date_sub(F.lead("cst_create_date").over(in_order), 1).alias("valid_to"),
         )
     )
+
+
+def sales_with_buyer(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Every silver order line with the version of its buyer that held on the order date, if any."""
+    versions = history.withColumnRenamed("cst_id", "sls_cust_id").select(
+        "sls_cust_id", "valid_from", "version_no", "cst_marital_status", "cst_gndr"
+    )
+    lines = sales.select("sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales")
+    return join_as_of(lines, versions, on="sls_cust_id", day="sls_order_dt", start="valid_from")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.concurrency import side_by_side
-from smeltery.history.customers import CUSTOMER_HISTORY, customer_history
+from smeltery.history.customers import CUSTOMER_HISTORY, customer_history, sales_with_buyer
 from smeltery.history.products import costed_sales, dimension_changes
 from smeltery.incremental.deltas import with_delta_applied
 from smeltery.layers.gold import product_dimension
@@ -36,3 +36,9 @@ def fact_sales_asof_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Cost every order line with the product version of its order date, and give its margin."""
     silver = snapshot_silver(spark, folder)
     return costed_sales(silver.sales, silver.products)
+
+
+def fact_sales_asof_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Show every order line with its buyer as they were on the order date, not as they are now."""
+    history = customer_history(read_table(spark, folder, CUSTOMERS))
+    return sales_with_buyer(snapshot_silver(spark, folder).sales, history)

@@ -4,19 +4,34 @@ Each works in the warehouse at `root`, or in a new one in the shared scratch spa
 is skipped where the warehouse already has the table, so a second run only applies what is new.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.concurrency import side_by_side
 from smeltery.incremental import stable_keys
-from smeltery.incremental.mart import MONTHLY_PRODUCTS, build_mart
+from smeltery.incremental.mart import MONTHLY_PRODUCTS, ensure_mart
 from smeltery.incremental.merges import KEPT, merge_delta
+from smeltery.incremental.star import extend_star
 from smeltery.layers.silver import snapshot_silver
-from smeltery.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES, SILVER
-from smeltery.sources.snapshot import CUSTOMER_DELTA, PRODUCT_DELTA, SALES_DELTA, read_table
+from smeltery.plans.refresh import refine
+from smeltery.schemas import BRONZE, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SILVER
+from smeltery.sources.snapshot import (
+    CUSTOMER_DELTA,
+    DEFAULT_LOAD_DATE,
+    DELTAS,
+    read_sources,
+    read_table,
+)
+from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Warehouse
 from smeltery.warehouse.table import Table
 
 
+def _merge(warehouse: Warehouse, folder: str, name: str) -> None:
+    merge_delta(warehouse, name, read_table(warehouse.spark, folder, DELTAS[name]))
+
+
 def _load_once(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     if not warehouse.paths_of(table):
         warehouse.replace(table, rows)
@@ -26,7 +41,7 @@ def merge_customers(spark: SparkSession, folder: str, root: str | None = None) -
     """Upsert the daily customer extracts into silver; mark rows inserted, updated or kept."""
     warehouse = Warehouse.at(spark, root)
     _load_once(warehouse, SILVER[CUSTOMERS], snapshot_silver(spark, folder).customers)
-    merge_delta(warehouse, CUSTOMERS, read_table(spark, folder, CUSTOMER_DELTA))
+    _merge(warehouse, folder, CUSTOMERS)
     return warehouse.read(SILVER[CUSTOMERS], "extract_date", "outcome").fillna({"outcome": KEPT})
 
 
@@ -41,7 +56,7 @@ def merge_product_versions(spark: SparkSession, folder: str, root: str | None =
             lambda: _load_once(warehouse, SILVER[PRODUCTS], cleaned),
         ],
     )
-    merge_delta(warehouse, PRODUCTS, read_table(spark, folder, PRODUCT_DELTA))
+    _merge(warehouse, folder, PRODUCTS)
     return warehouse.read(SILVER[PRODUCTS], "extract_date")
 
 
@@ -49,7 +64,7 @@ def merge_sales_orders(spark: SparkSession, folder: str, root: str | None = None
     """Add new and late orders to silver sales, and replace re-sent ones whole."""
     warehouse = Warehouse.at(spark, root)
     _load_once(warehouse, SILVER[SALES], snapshot_silver(spark, folder).sales)
-    merge_delta(warehouse, SALES, read_table(spark, folder, SALES_DELTA))
+    _merge(warehouse, folder, SALES)
     return warehouse.read(SILVER[SALES], "extract_date")
 
 
@@ -59,12 +74,22 @@ def monthly_mart_incremental(
     """Keep stored monthly product totals correct as new, late and re-sent orders arrive."""
     warehouse = Warehouse.at(spark, root)
     _load_once(warehouse, SILVER[SALES], snapshot_silver(spark, folder).sales)
-    if not warehouse.has(MONTHLY_PRODUCTS):
-        build_mart(warehouse)
-    merge_delta(warehouse, SALES, read_table(spark, folder, SALES_DELTA))
+    ensure_mart(warehouse)
+    _merge(warehouse, folder, SALES)
     return warehouse.read(MONTHLY_PRODUCTS)
 
 
+def gold_fact_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge all daily extracts and carry them into the star, leaving its keys as they are."""
+    warehouse, sources = Warehouse.at(spark, root), read_sources(spark, folder)
+    if not warehouse.paths_of(FACT_SALES):
+        refine(Load.begin(warehouse, DEFAULT_LOAD_DATE), sources)
+    _load_once(warehouse, BRONZE[PRODUCTS], sources.products)
+    side_by_side(spark, [partial(_merge, warehouse, folder, name) for name in DELTAS])
+    extend_star(warehouse)
+    return warehouse.read(FACT_SALES)
+
+
 def dim_customer_stable_keys(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:

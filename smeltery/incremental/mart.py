@@ -24,13 +24,23 @@ MONTHLY_PRODUCTS = Table(
 )
 # Every change to a total since the mart was built. A total is restated unless its changes cancel.
 RESTATEMENTS = Table("mart", "monthly_product_restatements", {**GRAIN, **MEASURES})
+# The full load of the silver sales from which the mart was built.
+BUILT_FROM = "mart_built_from"
 
 
 def build_mart(warehouse: Warehouse) -> None:
     """Total the published silver sales afresh. Sales merges keep the mart current from then on."""
     totals = _totals(_contributions(warehouse.read(SILVER[SALES]), sign=1))
     mart = warehouse.write(MONTHLY_PRODUCTS, totals.withColumn("restated", F.lit(False)))
-    warehouse.publish(mart, Draft(RESTATEMENTS, []))
+    load_id = warehouse.mark(SILVER[SALES].full_name)
+    warehouse.publish(mart, Draft(RESTATEMENTS, []), marks={BUILT_FROM: load_id})
+
+
+def ensure_mart(warehouse: Warehouse) -> None:
+    """Build the mart if it is missing, or if a full load has replaced the sales under it."""
+    reloaded = warehouse.mark(BUILT_FROM) != warehouse.mark(SILVER[SALES].full_name)
+    if reloaded or not warehouse.has(MONTHLY_PRODUCTS):
+        build_mart(warehouse)
 
 
 def draft_restatement(warehouse: Warehouse, added: DataFrame, removed: DataFrame) -> list[Draft]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.concurrency import side_by_side
 from smeltery.functions.keys import version_group
 from smeltery.incremental.deltas import superseding_rows
-from smeltery.incremental.mart import MONTHLY_PRODUCTS, draft_restatement
+from smeltery.incremental.mart import MONTHLY_PRODUCTS, draft_restatement, ensure_mart
 from smeltery.layers import silver
 from smeltery.operators.joins import having_key
 from smeltery.operators.rows import stacked, with_known
@@ -73,6 +73,7 @@ def _draft_sales(warehouse: Warehouse, delta: DataFrame) -> list[Draft]:
     orders = added.select("sls_ord_num")
     tasks = [lambda: [warehouse.rewrite(SILVER[SALES], orders, added)]]
     if warehouse.has(MONTHLY_PRODUCTS):
+        ensure_mart(warehouse)
         tasks.append(lambda: draft_restatement(warehouse, added, having_key(stored, orders)))
     return [draft for drafts in side_by_side(warehouse.spark, tasks) for draft in drafts]
 

@@ -26,6 +26,7 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 # How a field of each type must be written. The cast then checks ranges and the calendar.
 SPELLINGS = {INT: r"-?\d+", BIGINT: r"-?\d+", DATE: _DAY, LOCAL_TIME: f"{_DAY}(?: {_CLOCK})?"}
+WRONG_FIELD_COUNT = "field_count"
 # The reason given for an invalid field of each type. A line gets the first that applies.
 REASONS = {"bad_integer": (INT, BIGINT), "bad_date": (DATE, LOCAL_TIME), "too_long": (TEXT,)}
 
@@ -69,7 +70,7 @@ def _typed(field: Column, kind: DataType) -> Column:
 
 
 def _reason(fields: Mapping[str, Column], columns: Mapping[str, DataType]) -> Column:
-    reason = F.when(F.size("_fields") != len(columns), "field_count")
+    reason = F.when(F.size("_fields") != len(columns), WRONG_FIELD_COUNT)
     for label, kinds in REASONS.items():
         invalid = [
             F.isnull(name) & (fields[name] != "") for name in columns if columns[name] in kinds
@@ -95,6 +96,29 @@ def numbered_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def faulty_fields(rejects: DataFrame) -> DataFrame:
+    """Per source and column: how many rejected lines have an invalid value there, and one such."""
+    per_source = []
+    for name, columns in SOURCE_COLUMNS.items():
+        judged = []
+        for index, (column, kind) in enumerate(columns.items()):
+            field = F.get("_fields", index)
+            fault = F.when((field != "") & _typed(field, kind).isNull(), field)
+            judged.append(F.struct(F.lit(column).alias("column_name"), fault.alias("fault")))
+        per_source.append(
+            rejects.filter(F.col("source_name") == source_name(name))
+            .filter(F.col("reason") != WRONG_FIELD_COUNT)
+            .withColumn("_fields", F.split("line_text", SEPARATOR))
+            .select("source_name", F.inline(F.array(*judged)))
+        )
+    return (
+        stacked(per_source)
+        .filter(F.isnotnull("fault"))
+        .groupBy("source_name", "column_name")
+        .agg(F.count("*").alias("line_count"), F.min("fault").alias("example"))
+    )
+
+
 def line_table_rejects(lines: DataFrame) -> DataFrame:
     """The lines that a load would refuse, from a delivery that came as a table of lines."""
     return stacked(

@@ -68,10 +68,10 @@ def customer_profiles(silver: SourceTables) -> DataFrame:
     return _renamed(profiles, CUSTOMER_NAMES)
 
 
-def customer_dimension(silver: SourceTables) -> DataFrame:
-    """The customer profiles, numbered 1 to n by customer id; the same keys on every run."""
+def customer_dimension(silver: SourceTables, after: int = 0) -> DataFrame:
+    """The customer profiles, numbered by id from `after` + 1; the same keys on every run."""
     order = ["customer_id", "country", "birthdate", "gender"]
-    return number_rows(customer_profiles(silver), "customer_key", order)
+    return number_rows(customer_profiles(silver), "customer_key", order, after)
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -86,11 +86,11 @@ def product_profiles(silver: SourceTables) -> DataFrame:
     return _renamed(listed, PRODUCT_NAMES)
 
 
-def product_dimension(silver: SourceTables) -> DataFrame:
-    """The product profiles, numbered 1 to n by start date; the same keys on every run."""
+def product_dimension(silver: SourceTables, after: int = 0) -> DataFrame:
+    """The product profiles, numbered by start date from `after` + 1; the same keys on every run."""
     profiles = product_profiles(silver)
     order = ["start_date", *profiles.drop("start_date").columns]
-    return number_rows(profiles, "product_key", order)
+    return number_rows(profiles, "product_key", order, after)
 
 
 def keyed_sales(

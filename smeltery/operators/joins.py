@@ -4,6 +4,7 @@ Nothing here forces a broadcast. Spark broadcasts a side when its measured size
 `spark.sql.autoBroadcastJoinThreshold`, and shuffles both sides beyond that.
 """
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join `rows` to `table` on equally named columns, so that Spark can split hot keys of `rows`.
 
@@ -39,7 +41,8 @@ def lookup(
     for name in twins:
         if rows.schema[name].dataType.simpleString() != table.schema[name].dataType.simpleString():
             raise TypeError(f"join column {name} has different types on the two sides")
-    conditions = [F.col(name) == F.col(twin) for name, twin in twins.items()]
+    equal = F.equal_null if nulls_match else operator.eq
+    conditions = [equal(F.col(name), F.col(twin)) for name, twin in twins.items()]
     conditions.append(F.hash(*twins) == F.hash(*twins.values()))
     if where is not None:
         conditions.append(where)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.layers.bronze import faulty_fields, line_table_rejects
 from smeltery.layers.gold import customer_profiles, product_profiles
 from smeltery.layers.silver import (
     SALES_AMOUNTS,
@@ -17,7 +18,7 @@ from smeltery.operators.rows import stacked
 from smeltery.plans.gold_load import load_star
 from smeltery.quality import checks, integrity, rule_audit, sales_audit
 from smeltery.quality.suites import check_gold, check_silver
-from smeltery.sources.snapshot import DEFAULT_LOAD_DATE, read_sources
+from smeltery.sources.snapshot import DEFAULT_LOAD_DATE, EXTRACT_LINES, read_sources, read_table
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Warehouse
 
@@ -166,3 +167,8 @@ def dq_rule_effects(
 def dq_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each join of the star matches exactly, loosely, several times or not at all."""
     return rule_audit.join_coverage(snapshot_silver(spark, folder))
+
+
+def dq_rejected_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns whose invalid values get extract lines rejected, to take up with their source."""
+    return faulty_fields(line_table_rejects(read_table(spark, folder, EXTRACT_LINES)))

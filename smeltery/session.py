@@ -31,9 +31,8 @@ def build_session(
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of `spark` with other SQL `settings`, so that the caller's session stays as it is."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
+    # `newSession` would forget the settings that were made after the application started.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session

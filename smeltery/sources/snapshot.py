@@ -14,13 +14,12 @@ CUSTOMER_DELTA = "crm_cust_delta"
 PRODUCT_DELTA = "crm_prd_delta"
 SALES_DELTA = "crm_sales_delta"
 EXTRACT_LINES = "extract_lines"
+DELTAS = {CUSTOMERS: CUSTOMER_DELTA, PRODUCTS: PRODUCT_DELTA, SALES: SALES_DELTA}
 
 # Besides the six sources: the daily extracts that follow them, and a CSV delivery line by line.
 SNAPSHOT_COLUMNS = {
     **SOURCE_COLUMNS,
-    CUSTOMER_DELTA: {**SOURCE_COLUMNS[CUSTOMERS], "extract_date": DATE},
-    PRODUCT_DELTA: {**SOURCE_COLUMNS[PRODUCTS], "extract_date": DATE},
-    SALES_DELTA: {**SOURCE_COLUMNS[SALES], "extract_date": DATE},
+    **{delta: {**SOURCE_COLUMNS[name], "extract_date": DATE} for name, delta in DELTAS.items()},
     EXTRACT_LINES: {"file_name": TEXT, "source_name": TEXT, "line_no": BIGINT, "line_text": TEXT},
 }
 

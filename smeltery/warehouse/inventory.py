@@ -30,3 +30,13 @@ def row_counts(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
         .groupBy("layer", "table_name")
         .agg(F.count("stored").alias("row_count"))
     )
+
+
+def obsolete_folders(warehouse: Warehouse) -> list[str]:
+    """The version folders from which the newest release reads nothing. Nothing is deleted."""
+    in_use = {
+        f"{warehouse.folder_of(table)}/{path.partition('/')[0]}"
+        for table in warehouse.tables()
+        for path in warehouse.paths_of(table)
+    }
+    return [folder for folder in warehouse.root.matches("*/*/v-*") if folder not in in_use]

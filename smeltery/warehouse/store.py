@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.files import Folder
-from smeltery.operators.joins import having_key, lookup
+from smeltery.operators.joins import lookup
 from smeltery.schemas import SourceTables
 from smeltery.scratch import observe, scratch_path
 from smeltery.warehouse.table import Table
@@ -121,19 +121,21 @@ class Warehouse:
     ) -> Draft:
         """Draft `table` with `rows` in place of the stored rows that have an `outdated` key.
 
-        The columns of `outdated` are the key. `where` limits which stored rows may go. Only files
-        that lose a row are written again; the others carry over untouched.
+        The columns of `outdated` are the key, in which null is a value like any other. `where`
+        limits which stored rows may go. Only files that lose a row are written again.
         """
         paths = self.paths_of(table)
         if not paths:
             return self.write(table, rows)
-        stored, replaceable = self._scan(table, paths), F.lit(True) if where is None else where
-        located = stored.filter(replaceable).select(*outdated.columns, "_metadata.file_path")
-        files = having_key(located, outdated).select("file_path").distinct()
-        if touched := {_relative(table, row.file_path) for row in files.collect()}:
+        stored, keys = self._scan(table, paths), outdated.distinct()
+        replaceable = F.lit(True) if where is None else where
+        located = stored.filter(replaceable).select(*keys.columns, "_metadata.file_path")
+        losses = lookup(located, keys, keys.columns, "left_semi", nulls_match=True)
+        files = losses.select("file_path").distinct().collect()
+        if touched := {_relative(table, row.file_path) for row in files}:
             paths = sorted({_relative(table, uri) for uri in stored.inputFiles()} - touched)
             old = self._scan(table, sorted(touched))
-            kept = lookup(old, outdated.distinct(), outdated.columns, "left_anti", replaceable)
+            kept = lookup(old, keys, keys.columns, "left_anti", replaceable, nulls_match=True)
             rows = kept.unionByName(table.conform(rows))
         return _on_top_of(paths, self.write(table, rows))
 

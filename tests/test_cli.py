@@ -46,7 +46,6 @@ def test_load_check_merge_and_query(spark, tmp_path, capsys):
     trend = result("report", root, "sales_monthly_trend").select("order_month", "ytd_revenue")
     assert_same_rows(trend, [(date(2024, 1, 1), 20), (date(2024, 2, 1), 25)])
 
-    assert main(["gold", root]) == 0
     counts = {row[:2]: row[2] for row in result("tables", root).collect()}
     assert counts["gold", "fact_sales"] == 2 and counts["quarantine", "daily_extract_lines"] == 1
 
@@ -55,6 +54,26 @@ def test_load_check_merge_and_query(spark, tmp_path, capsys):
     assert "|sales_date_order|1|false|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_layer_by_layer(spark, tmp_path, capsys):
+    root, full = str(tmp_path / "warehouse"), write_delivery(tmp_path / "full", FULL_DELIVERY)
+
+    def printed(*arguments: str) -> list[str]:
+        assert main(arguments) == 0
+        return capsys.readouterr().out.replace(" ", "").splitlines()
+
+    printed("init", root)
+    assert any(line.startswith("|erp_loc_a101|1|1|0|") for line in printed("bronze", root, full))
+    for step in ("silver", "gold", "mart"):
+        printed(step, root)
+    assert any("|gold|fact_sales|" in line for line in printed("journal", root))
+
+    (old_export,), (export,) = printed("export", root), printed("export", root)
+    assert_same_rows(spark.read.parquet(export).select("year", "sales_amount"), [(2024, 20)])
+    obsolete = printed("obsolete", root)
+    assert old_export in obsolete and export not in obsolete
+    assert not [folder for folder in obsolete if "/bronze/" in folder or "/gold/" in folder]
+
+
 def test_a_snapshot_job_takes_only_the_options_it_knows(spark, awkward, capsys):
     assert main(["job", "dq_birthdate_range", awkward, "--date", "2025-12-31"]) == 0
     assert "1923-12-31" in capsys.readouterr().out

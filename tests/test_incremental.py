@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.incremental import stable_keys
+from smeltery.incremental.jobs import gold_fact_incremental
 from smeltery.incremental.mart import MONTHLY_PRODUCTS, build_mart
 from smeltery.incremental.merges import KEPT, MERGES, merge_delta
+from smeltery.incremental.star import extend_star
 from smeltery.layers.silver import clean_sales, snapshot_silver
-from smeltery.schemas import BRONZE, CUSTOMERS, KEYLESS_ROWS, PRODUCTS, SALES, SILVER
-from smeltery.sources.snapshot import CUSTOMER_DELTA, PRODUCT_DELTA, SALES_DELTA, read_table
+from smeltery.plans.silver_load import load_silver
+from smeltery.schemas import BRONZE, CUSTOMERS, KEYLESS_ROWS, PRODUCTS, SALES, SILVER, STAR
+from smeltery.sources.snapshot import (
+    CUSTOMER_DELTA,
+    PRODUCT_DELTA,
+    SALES_DELTA,
+    read_sources,
+    read_table,
+)
+from smeltery.warehouse.journal import Load
 from tests.awkward import EXTRACT_DATES
 from tests.support import assert_same_rows, expected_rows, table_of
 
@@ -74,6 +84,21 @@ def test_the_mart_follows_an_order_that_moves_away_and_back(spark, warehouse):
     assert january in moved_back.inputFiles()
 
 
+def test_a_merge_after_a_full_load_does_not_build_on_the_old_mart(spark, warehouse, awkward):
+    build_mart(warehouse)
+    load_silver(Load.begin(warehouse, FIRST), read_sources(spark, awkward), [SALES])
+    merge_delta(warehouse, SALES, read_table(spark, awkward, SALES_DELTA))
+    expected = expected_rows("monthly_mart_incremental", awkward)
+    assert_same_rows(warehouse.read(MONTHLY_PRODUCTS), expected)
+
+
+def test_extending_the_star_again_writes_nothing(spark, warehouse, awkward):
+    gold_fact_incremental(spark, awkward, warehouse.root.path)
+    files = [warehouse.paths_of(table) for table in STAR]
+    extend_star(warehouse)
+    assert [warehouse.paths_of(table) for table in STAR] == files
+
+
 def test_keys_and_repairs_come_out_the_same_day_by_day(spark, warehouse, awkward):
     stable_keys.add_customer_keys(warehouse, read_table(spark, awkward, CUSTOMERS))
     stable_keys.write_stable_fact(warehouse, snapshot_silver(spark, awkward).sales)

@@ -1,11 +1,12 @@
-"""The audits of the cleaning rules, on a few made-up ERP rows."""
+"""The audits of the parsing and cleaning rules, on a few made-up ERP rows."""
 
 from datetime import date
 
 import pytest
 
-from smeltery.quality.jobs import dq_code_translations, dq_rule_effects
+from smeltery.quality.jobs import dq_code_translations, dq_rejected_fields, dq_rule_effects
 from smeltery.schemas import DEMOGRAPHICS
+from smeltery.sources.snapshot import EXTRACT_LINES
 from tests.support import assert_same_rows, write_snapshot
 
 
@@ -34,3 +35,13 @@ def test_changed_filled_and_blanked_values_are_told_apart(spark, snapshot):
         [("cid", 4, 2, 0, 0), ("bdate", 4, 0, 0, 1), ("gen", 4, 2, 1, 0)],
     )
     assert {row[2:] for row in effects if row.table_name != DEMOGRAPHICS} == {(0, 0, 0, 0)}
+
+
+def test_each_invalid_field_of_a_rejected_line_is_counted(spark, tmp_path):
+    too_long = "x" * 51
+    texts = ["CID,BDATE,GEN", f"KV1,5/5/1990,{too_long}\r", "KV2,1990-02-30,", "KV3;?", "KV4,,F"]
+    lines = [("people.csv", "cust_az12", *line) for line in enumerate(texts, start=1)]
+    assert_same_rows(
+        dq_rejected_fields(spark, write_snapshot(tmp_path, {EXTRACT_LINES: lines})),
+        [("cust_az12", "bdate", 2, "1990-02-30"), ("cust_az12", "gen", 1, too_long)],
+    )

@@ -3,9 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from smeltery.operators.rows import literal_rows
 from smeltery.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from smeltery.session import session_with
 from smeltery.warehouse.catalog import register_tables
 from smeltery.warehouse.inventory import row_counts
 from smeltery.warehouse.store import Warehouse
@@ -50,11 +52,11 @@ def test_rows_must_have_the_declared_schema(warehouse, notes, columns):
 
 def test_rewrite_leaves_other_files_alone_and_compact_keeps_the_rows(warehouse, notes):
     before = warehouse.replace(NOTES, notes((1, "a"), (2, "b"), (11, "c"), (None, "d")))
-    changes = notes((2, "B"), (None, "e"))
+    changes = notes((2, "B"), (31, "e"))
     warehouse.publish(warehouse.rewrite(NOTES, changes.select("id"), changes))
 
     after = warehouse.read(NOTES)
-    assert_same_rows(after, [(1, "a"), (2, "B"), (11, "c"), (None, "d"), (None, "e")])
+    assert_same_rows(after, [(1, "a"), (2, "B"), (11, "c"), (None, "d"), (31, "e")])
     (dropped,) = set(before.inputFiles()) - set(after.inputFiles())
     assert "tens=0" in dropped
 
@@ -63,6 +65,13 @@ def test_rewrite_leaves_other_files_alone_and_compact_keeps_the_rows(warehouse,
     assert_same_rows(warehouse.read(NOTES), after)
 
 
+def test_a_null_key_can_be_outdated_too(warehouse, notes):
+    warehouse.replace(DRAFTS, notes((1, "a"), (None, "b"), (None, "c")))
+    changes = notes((None, "d"))
+    warehouse.publish(warehouse.rewrite(DRAFTS, changes.select("id"), changes))
+    assert_same_rows(warehouse.read(DRAFTS), [(1, "a"), (None, "d")])
+
+
 def test_sql_sees_the_release_that_was_last_registered(spark, warehouse, notes):
     warehouse.create([NOTES])
     assert register_tables(warehouse, prefix="test_") == ["test_desk.notes"]
@@ -86,6 +95,14 @@ def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_a_session_copy_keeps_settings_that_cannot_be_set_later(spark):
+    built = session_with(spark, {})
+    SparkSession(spark.sparkContext, built._jsparkSession, {CHECKPOINT_SETTING: "/elsewhere"})
+    copy = session_with(built, {"spark.sql.shuffle.partitions": "77"})
+    assert copy.conf.get(CHECKPOINT_SETTING) == "/elsewhere"
+    assert built.conf.get("spark.sql.shuffle.partitions") != "77"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
