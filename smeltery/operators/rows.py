@@ -21,8 +21,10 @@ def literal_rows(
     They go through Arrow, so reading them starts no Python worker.
     """
     schema = struct_of(columns)
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    if records := [dict(zip(columns, row, strict=True)) for row in rows]:
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    nulls = [f"CAST(NULL AS {kind.simpleString()}) AS `{name}`" for name, kind in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from smeltery.files import Folder
 from smeltery.operators.joins import lookup
+from smeltery.operators.rows import literal_rows
 from smeltery.schemas import SourceTables
 from smeltery.scratch import observe, scratch_path
-from smeltery.warehouse.table import Table
+from smeltery.warehouse.table import Table, struct_of
 
 _NO_RELEASE = {"number": 0, "tables": {}, "marks": {}}
 
@@ -93,7 +94,13 @@ class Warehouse:
         return [self.read_draft(Draft(table, _paths_in(release, table))) for table in tables]
 
     def read_draft(self, draft: Draft, *tracking: str) -> DataFrame:
-        return self._scan(draft.table, draft.paths).select(*draft.table.columns, *tracking)
+        """Like `read`, for a state of a table that need not be published."""
+        table = draft.table
+        columns = {**table.columns, **{name: table.tracking[name] for name in tracking}}
+        if not draft.paths:
+            return literal_rows(self.spark, columns, [])
+        reader = self.spark.read.schema(struct_of(columns)).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.folder_of(table)}/{path}" for path in draft.paths))
 
     def read_layer(self, tables: Mapping[str, Table]) -> SourceTables:
         return SourceTables(lambda name: self.read(tables[name]))
@@ -127,14 +134,14 @@ class Warehouse:
         paths = self.paths_of(table)
         if not paths:
             return self.write(table, rows)
-        stored, keys = self._scan(table, paths), outdated.distinct()
+        stored, keys = self.read_draft(Draft(table, paths), *table.tracking), outdated.distinct()
         replaceable = F.lit(True) if where is None else where
         located = stored.filter(replaceable).select(*keys.columns, "_metadata.file_path")
         losses = lookup(located, keys, keys.columns, "left_semi", nulls_match=True)
         files = losses.select("file_path").distinct().collect()
         if touched := {_relative(table, row.file_path) for row in files}:
             paths = sorted({_relative(table, uri) for uri in stored.inputFiles()} - touched)
-            old = self._scan(table, sorted(touched))
+            old = self.read_draft(Draft(table, sorted(touched)), *table.tracking)
             kept = lookup(old, keys, keys.columns, "left_anti", replaceable, nulls_match=True)
             rows = kept.unionByName(table.conform(rows))
         return _on_top_of(paths, self.write(table, rows))
@@ -179,13 +186,6 @@ class Warehouse:
                 self._seen = json.loads(self._releases.read_text(successor))
             return self._seen
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in table.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.folder_of(table)}/{path}" for path in paths))
-
 
 def _file_name(release_number: int) -> str:
     return f"{release_number:012d}.json"

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -67,12 +66,13 @@ class Table:
         for column in self.schema:
             name, declared = column.name, column.dataType.simpleString()
             if found.get(name) == declared:
-                selected.append(name)
+                selected.append(f"`{name}`")
             elif name in self.tracking and name not in found:
-                selected.append(F.expr(self.defaults.get(name, "NULL")).cast(declared).alias(name))
+                default = self.defaults.get(name, "NULL")
+                selected.append(f"CAST({default} AS {declared}) AS `{name}`")
             else:
                 raise SchemaMismatch(
                     f"{self.full_name}.{name} is declared {declared}, "
                     f"but is {found.get(name, 'missing')}"
                 )
-        return rows.select(*selected)
+        return rows.selectExpr(*selected)

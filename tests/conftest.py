@@ -5,9 +5,6 @@ from smeltery.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import sample_folder, write_snapshot
 
-# Hundreds of tiny queries run faster without the JVM's optimising compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +13,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
