@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ).filter(F.col("node") != F.col("root"))
     # Rewiring only ever lowers the ends of edges, so equal sums and counts mean nothing moved.
     ends = F.sum(F.col("node").cast("decimal(25, 0)") + F.col("root"))
-    edges, state = materialize_measured(edges, ends=ends)
+    edges, state = materialize_measured(edges.distinct(), ends=ends)
     previous = None
     while state["rows"] and state != previous:
         previous = state

@@ -17,24 +17,42 @@ from smeltery.schemas import SourceTables
 from smeltery.scratch import materialize
 
 
-def repeated_keys(dimension: DataFrame, key: Column) -> DataFrame:
-    """Each non-null `business_key` that several rows of a dimension hold."""
+def repeated_keys(rows: DataFrame, key: Column, copies: str | None = None) -> DataFrame:
+    """Each non-null `business_key` that several rows hold. A row may stand for several `copies`."""
     return (
-        dimension.groupBy(key.alias("business_key"))
-        .agg(F.count("*").alias("dimension_rows"))
+        rows.groupBy(key.alias("business_key"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("dimension_rows"))
         .filter(F.isnotnull("business_key") & (F.col("dimension_rows") > 1))
     )
 
 
-def dimension_fanout(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
-    """The business keys that repeat in a dimension, with the silver sales that they multiply."""
+def _with_copies(rows: DataFrame, key: str, *listings: DataFrame) -> DataFrame:
+    """Add the `copies` of each row that left joins to the keys in `listings` would make."""
+    rows = rows.withColumns({"_match": match_key(key), "copies": F.lit(1)})
+    for keys in listings:
+        listed = keys.groupBy(match_key(*keys.columns).alias("_match")).count()
+        rows = lookup(rows, listed.filter(F.col("count") > 1), "_match")
+        rows = rows.withColumn("copies", F.col("copies") * F.nvl("count", F.lit(1))).drop("count")
+    return rows
+
+
+def dimension_fanout(silver: SourceTables) -> DataFrame:
+    """The business keys that will repeat in a dimension, with the sales that they multiply.
+
+    The repeats are counted, not produced, so this also warns of a dimension too large to build.
+    """
+    erp_keys = silver.demographics.select("cid"), silver.locations.select("cid")
+    customers = _with_copies(silver.customers, "cst_key", *erp_keys)
+    category_ids = silver.categories.select("id")
+    products = _with_copies(current_products(silver.products), "cat_id", category_ids)
     sides = {
-        "customer": (repeated_keys(customers, F.col("customer_id")), F.col("sls_cust_id")),
-        "product": (repeated_keys(products, match_key("product_number")), match_key("sls_prd_key")),
+        "customer": (customers, F.col("cst_id"), F.col("sls_cust_id")),
+        "product": (products, match_key("prd_key"), match_key("sls_prd_key")),
     }
     reports = []
-    for dimension, (repeated, sales_key) in sides.items():
-        sold = sales.groupBy(sales_key.alias("business_key")).agg(
+    for dimension, (members, key, sales_key) in sides.items():
+        repeated = repeated_keys(members, key, "copies")
+        sold = silver.sales.groupBy(sales_key.alias("business_key")).agg(
             F.count("*").alias("line_count"), F.sum("sls_sales").alias("revenue")
         )
         reports.append(

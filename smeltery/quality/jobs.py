@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.layers.bronze import faulty_fields, line_table_rejects
-from smeltery.layers.gold import customer_profiles, product_profiles
 from smeltery.layers.silver import (
     SALES_AMOUNTS,
     clean_sources,
@@ -99,10 +98,7 @@ def dq_value_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_dimension_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that repeat in a dimension, and the sales they would multiply in the fact."""
-    silver = snapshot_silver(spark, folder)
-    return integrity.dimension_fanout(
-        customer_profiles(silver), product_profiles(silver), silver.sales
-    )
+    return integrity.dimension_fanout(snapshot_silver(spark, folder))
 
 
 def dq_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
