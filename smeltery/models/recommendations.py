@@ -88,7 +88,7 @@ def _with_tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
         VectorSlicer(indices=list(range(1, TASTE_AXES + 1)), inputCol="axes", outputCol="leaning"),
         Normalizer(inputCol="leaning", outputCol="features"),
     ]
-    examples = in_fixed_order(customers.filter(telling), "customer_id", found["telling"])
+    examples = in_fixed_order(customers.filter(telling), found["telling"], "customer_id")
     points = Pipeline(stages=steps).fit(examples).transform(examples)
     clustered, _ = k_means(
         points.select("customer_id", "owned", "features"), "customer_id", k=TASTES, tol=2e-2

@@ -8,55 +8,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.models.training import in_fixed_order
+from smeltery.operators.rows import stacked
 from smeltery.reports.customers import purchases
 from smeltery.scratch import materialize, materialize_measured
 
-RECENT_PERIODS = (91, 364)
-SAME_SEASON = 364
+QUARTER, YEAR = 91, 364
 MIN_EXAMPLES_PER_OUTCOME = 20
+# A day is a freak if it has this many times the buyers of the last of the busiest days.
+FREAK_DAY, BUSIEST_DAYS = 5, 30
 
 
 def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int = 184) -> DataFrame:
     """Per buyer up to `cutoff`, the probability of another order within `horizon_days`.
 
-    Nothing after `cutoff` is read. The model learns from the same question asked a year earlier,
-    so that it sees the same season. If the history is too short for that, it asks as late as the
-    answer is known; and with too few examples even then, everyone gets the same probability.
+    Nothing after `cutoff` is read. The model learns from the same question asked twice before: as
+    late as the answer is known, and a year ago, in the same season. A freak day, such as a
+    placeholder date, says nothing about anyone's rhythm. Buyers without any other day get the
+    general rate of return, and so do all when there are too few examples to learn from.
     """
     history = purchases(sales).filter(F.col("order_date") <= cutoff)
     visits = materialize(history.select("customer_id", "order_date").distinct())
-    scored = _scored(_rhythms(visits, cutoff, horizon_days), visits, cutoff, horizon_days)
+    visits = visits.withColumn("ordinary", ~F.col("order_date").isin(_freak_days(visits)))
+    has_rhythm = F.isnotnull("rhythm")
+
+    def with_features(rhythms: DataFrame) -> DataFrame:
+        return rhythms.filter(has_rhythm).withColumn("features", array_to_vector(F.col("rhythm")))
+
+    earlier = stacked(
+        _rhythms(visits, cutoff - timedelta(days_back), horizon_days)
+        for days_back in sorted({horizon_days, max(YEAR, horizon_days)})
+    )
+    examples, found = materialize_measured(
+        earlier.filter(has_rhythm), returned=F.count_if(F.col("label") == 1)
+    )
+    current = materialize(_rhythms(visits, cutoff, horizon_days))
+    scored = current.withColumn("prediction", F.lit((found["returned"] + 1) / (found["rows"] + 2)))
+    if min(found["returned"], found["rows"] - found["returned"]) >= MIN_EXAMPLES_PER_OUTCOME:
+        learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+        model = learner.fit(
+            with_features(in_fixed_order(examples, found["rows"], "customer_id", "as_of"))
+        )
+        scored = stacked([model.transform(with_features(current)), scored.filter(~has_rhythm)])
     return scored.select("customer_id", "last_order", F.round("prediction", 8).alias("probability"))
 
 
-def _scored(current: DataFrame, visits: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    for days_back in (max(SAME_SEASON, horizon_days), horizon_days):
-        earlier = _rhythms(visits, cutoff - timedelta(days_back), horizon_days)
-        examples, found = materialize_measured(earlier, returned=F.count_if(F.col("label") == 1))
-        if min(found["returned"], found["rows"] - found["returned"]) >= MIN_EXAMPLES_PER_OUTCOME:
-            learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-            model = learner.fit(in_fixed_order(examples, "customer_id", found["rows"]))
-            return model.transform(current)
-    return current.withColumn("prediction", F.lit((found["returned"] + 1) / (found["rows"] + 2)))
+def _freak_days(visits: DataFrame) -> list[date]:
+    busiest = visits.groupBy("order_date").count().orderBy(F.desc("count")).take(BUSIEST_DAYS)
+    return [day for day, buyers in busiest if buyers > FREAK_DAY * busiest[-1]["count"]]
 
 
-def _rhythms(visits: DataFrame, today: date, horizon_days: int) -> DataFrame:
-    """What was known of each buyer on `today`, and as `label` whether they then came back."""
-    days_ago = F.datediff(F.lit(today), "order_date")
+def _rhythms(visits: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
+    """Each buyer's `rhythm` as it was known on `as_of`, and as `label` whether they came back."""
+    days_ago = F.when(F.col("ordinary"), F.datediff(F.lit(as_of), "order_date"))
     past = days_ago >= 0
     idle, tenure = F.min(F.when(past, days_ago)), F.max(F.when(past, days_ago))
     orders = F.count_if(past)
     # The orders that the customer would have placed while idle, had they kept their pace.
-    missed = idle * orders / (tenure - idle + RECENT_PERIODS[0])
-    recent = [F.count_if(days_ago.between(0, period - 1)) for period in RECENT_PERIODS]
-    features = F.array(*map(F.log1p, [idle, tenure, orders, missed, *recent]))
-    return (
-        visits.groupBy("customer_id")
-        .agg(
-            F.date_sub(F.lit(today), idle).alias("last_order"),
-            features.alias("features"),
-            F.bool_or(days_ago.between(-horizon_days, -1)).cast("double").alias("label"),
-        )
-        .filter(F.isnotnull("last_order"))
-        .withColumn("features", array_to_vector(F.col("features")))
+    missed = idle * orders / (tenure - idle + QUARTER)
+    recent = [F.count_if(days_ago.between(0, period - 1)) for period in (QUARTER, YEAR)]
+    rhythm = F.array(*map(F.log1p, [idle, tenure, orders, missed, *recent]))
+    return visits.groupBy("customer_id").agg(
+        F.lit(as_of).alias("as_of"),
+        F.max("order_date").alias("last_order"),
+        F.when(orders > 0, rhythm).alias("rhythm"),
+        (F.count_if(days_ago.between(-horizon_days, -1)) > 0).cast("double").alias("label"),
     )

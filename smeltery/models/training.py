@@ -14,13 +14,13 @@ SEED = 7
 ROWS_PER_TASK = 50_000
 
 
-def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+def in_fixed_order(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     """Spread `rows` evenly and in an order that depends on their unique `key` alone.
 
     MLlib draws its starting points by position, so a seed repeats a result only in a fixed order.
     """
     tasks = min(shuffle_partitions(rows), 1 + ceil(row_count / ROWS_PER_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
 def k_means(points: DataFrame, key: str, **settings) -> tuple[DataFrame, list[ndarray]]:
@@ -32,5 +32,5 @@ def k_means(points: DataFrame, key: str, **settings) -> tuple[DataFrame, list[nd
     points, found = materialize_measured(points, varied=F.min(digest) < F.max(digest))
     if not found["varied"]:
         return points.withColumn("prediction", F.lit(0)), []
-    model = KMeans(seed=SEED, **settings).fit(in_fixed_order(points, key, found["rows"]))
+    model = KMeans(seed=SEED, **settings).fit(in_fixed_order(points, found["rows"], key))
     return model.transform(points), model.clusterCenters()

@@ -1,13 +1,15 @@
 """The models, judged on a period they have not seen, and on data too odd to learn from."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.jobs import jobs_of
+from smeltery.layers.silver import snapshot_silver
 from smeltery.models import jobs, recommendations
+from smeltery.models.repeat_purchase import repeat_probabilities
 from smeltery.operators.rows import literal_rows
 from smeltery.schemas import CATEGORIES, PRODUCTS, SALES
 from smeltery.warehouse.table import BIGINT, TEXT
@@ -39,6 +41,17 @@ def test_repeat_scores_beat_recency_and_are_calibrated(spark, sample, periods):
     assert scores.probability.mean() == pytest.approx(returned.mean(), abs=0.04)
 
 
+def test_a_placeholder_date_on_which_everyone_orders_changes_no_score(spark, sample):
+    sales = snapshot_silver(spark, sample).sales
+    flooded = sales.union(sales.withColumn("sls_order_dt", F.lit(date(2021, 6, 1))))
+    before, after = (
+        repeat_probabilities(lines, jobs.DEFAULT_CUTOFF).toPandas().set_index("customer_id")
+        for lines in (sales, flooded)
+    )
+    assert (after.probability[before.index] - before.probability).abs().max() < 1e-6
+    assert after.probability.drop(before.index).nunique() == 1
+
+
 def test_the_forecast_beats_the_recent_mean(spark, sample):
     forecast = jobs.category_demand_forecast(spark, sample).toPandas()
     weeks = [jobs.DEFAULT_FIRST_WEEK + timedelta(weeks=step) for step in range(12)]
