@@ -36,6 +36,7 @@ OPTIONS = {
     "snapshot": {"help": "folder with the typed source tables as <name>.parquet"},
     "report": {"choices": REPORT_NAMES, "metavar": "report", "help": "one of %(choices)s"},
     "job": {"choices": all_jobs(), "metavar": "job", "help": "one of those that `jobs` lists"},
+    "table": {"help": "a published table, such as silver.crm_sales_details"},
     "statement": {"help": "a Spark SQL query, such as 'SELECT * FROM gold.fact_sales'"},
     "--date": {"type": date.fromisoformat, "help": "the day that counts as today, as yyyy-mm-dd"},
     "--warehouse": {"help": "the warehouse to write to, instead of a new one in scratch space"},
@@ -163,6 +164,16 @@ def _tables(args: Arguments) -> None:
     _deliver(row_counts(warehouse, warehouse.tables()).orderBy("layer", "table_name"), args)
 
 
+@command("compact", "warehouse", "table")
+def _compact(args: Arguments) -> None:
+    """Rewrite a table that merges or streams have left in many small files."""
+    warehouse = _warehouse(args)
+    published = {table.full_name: table for table in warehouse.tables()}
+    if args.table not in published:
+        raise SystemExit(f"{args.table} is none of {', '.join(published)}")
+    warehouse.compact(published[args.table])
+
+
 @command("obsolete", "warehouse")
 def _obsolete(args: Arguments) -> None:
     """List the folders of old table versions. Delete them only while no load is running."""

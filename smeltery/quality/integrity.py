@@ -30,7 +30,7 @@ def _with_copies(rows: DataFrame, key: str, *listings: DataFrame) -> DataFrame:
     """Add the `copies` of each row that left joins to the keys in `listings` would make."""
     rows = rows.withColumns({"_match": match_key(key), "copies": F.lit(1)})
     for keys in listings:
-        listed = keys.groupBy(match_key(*keys.columns).alias("_match")).count()
+        listed = keys.groupBy(match_key(keys.columns[0]).alias("_match")).count()
         rows = lookup(rows, listed.filter(F.col("count") > 1), "_match")
         rows = rows.withColumn("copies", F.col("copies") * F.nvl("count", F.lit(1))).drop("count")
     return rows

@@ -86,13 +86,12 @@ def summaries(star: Star) -> DataFrame:
             "last_sale",
         )
     )
-    # A join, since a window would gather a category in one task. In a struct, null equals null.
-    products = products.withColumn("_category", F.struct("category"))
-    categories = products.groupBy("_category").agg(F.sum("revenue").alias("_total"))
+    # A join, since a window would gather a whole category in one task.
+    categories = products.groupBy("category").agg(F.sum("revenue").alias("_total"))
     return (
-        lookup(products, categories, "_category")
+        lookup(products, categories, "category", nulls_match=True)
         .withColumn("category_share", F.try_divide("revenue", "_total"))
-        .drop("_category", "_total")
+        .drop("_total")
     )
 
 

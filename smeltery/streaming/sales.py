@@ -73,9 +73,7 @@ def _not_yet_counted(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         return distinct
     quarters = [row.order_quarter for row in batch.select("order_quarter").distinct().collect()]
     counted = warehouse.read(COUNTED_LINES).filter(F.col("order_quarter").isin(quarters))
-    # Compared as structs, in which null equals null.
-    line = F.struct(*COUNTED_LINES.columns).alias("line")
-    return lookup(distinct.select(line), counted.select(line), "line", "left_anti").select("line.*")
+    return lookup(distinct, counted, distinct.columns, "left_anti", nulls_match=True)
 
 
 def monitor_extracts(

@@ -61,11 +61,11 @@ class Warehouse:
         return f"{self.root.path}/{table.layer}/{table.name}"
 
     def tables(self) -> list[Table]:
-        """All published tables, each with the schema it was published in."""
+        """All published tables, each with the schema and the folders it was published in."""
         found = []
         for full_name, entry in sorted(self._release()["tables"].items()):
             columns = {each.name: each.dataType for each in StructType.fromJson(entry["schema"])}
-            found.append(Table(*full_name.split("."), columns))
+            found.append(Table(*full_name.split("."), columns, **entry["layout"]))
         return found
 
     def has(self, table: Table) -> bool:
@@ -148,10 +148,7 @@ class Warehouse:
 
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Make `drafts` and `marks` visible, all in one step."""
-        entries = {
-            draft.table.full_name: {"schema": draft.table.schema.jsonValue(), "paths": draft.paths}
-            for draft in drafts
-        }
+        entries = {draft.table.full_name: _entry(draft) for draft in drafts}
         with self._lock:
             last = self._release()
             release = {
@@ -187,6 +184,12 @@ class Warehouse:
             return self._seen
 
 
+def _entry(draft: Draft) -> dict:
+    table = draft.table
+    layout = {"folders": table.folders, "clustered_by": table.clustered_by}
+    return {"schema": table.schema.jsonValue(), "layout": layout, "paths": draft.paths}
+
+
 def _file_name(release_number: int) -> str:
     return f"{release_number:012d}.json"
 

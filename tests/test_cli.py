@@ -1,10 +1,12 @@
 """A day in the life of a warehouse, through the command line. The extracts are made up."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from smeltery.cli import main
+from smeltery.jobs import all_jobs
 from tests.support import assert_same_rows
 
 FULL_DELIVERY = {
@@ -73,6 +75,18 @@ def test_layer_by_layer(spark, tmp_path, capsys):
     assert old_export in obsolete and export not in obsolete
     assert not [folder for folder in obsolete if "/bronze/" in folder or "/gold/" in folder]
 
+    printed("compact", root, "export.flat_sales")
+    assert export in printed("obsolete", root)
+    assert len(list(tmp_path.glob("warehouse/export/flat_sales/*/year=2024"))) == 3
+
+
+def test_every_job_is_listed_here_and_in_the_readme(capsys):
+    assert main(["jobs"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert listed.keys() == all_jobs().keys()
+    assert [name for name in listed if f"| `{name}` | {listed[name]} |" not in readme] == []
+
 
 def test_a_snapshot_job_takes_only_the_options_it_knows(spark, awkward, capsys):
     assert main(["job", "dq_birthdate_range", awkward, "--date", "2025-12-31"]) == 0

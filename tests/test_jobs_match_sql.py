@@ -28,7 +28,7 @@ def comparisons(request, spark, shuffling, sample, awkward, empty):
         for item in request.session.items
         if item.function is test_job_matches_its_sql
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(compare, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
