@@ -26,7 +26,7 @@ def dq_silver_suite(
     spark: SparkSession, folder: str, root: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Run the eleven silver assertions, keep their offending rows and report which pass."""
-    load = Load.begin(Warehouse.at(spark, root), load_date)
+    load = Load(Warehouse.at(spark, root), load_date)
     bronze = read_sources(spark, folder)
     return check_silver(load, bronze, clean_sources(bronze, load_date))
 
@@ -35,7 +35,7 @@ def dq_gold_suite(
     spark: SparkSession, folder: str, root: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Publish the star, run the nine assertions on its keys and report which pass."""
-    load = Load.begin(Warehouse.at(spark, root), load_date)
+    load = Load(Warehouse.at(spark, root), load_date)
     return check_gold(load, load_star(load, snapshot_silver(spark, folder, load_date)))
 
 

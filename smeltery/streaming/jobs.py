@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.layers.silver import snapshot_silver
 from smeltery.plans.gold_load import draft_dimensions
-from smeltery.schemas import CUSTOMERS, DIM_CUSTOMER, FACT_SALES, SALES
+from smeltery.schemas import CUSTOMERS, FACT_SALES, SALES, STAR
 from smeltery.session import session_with
 from smeltery.sources.snapshot import (
     DEFAULT_LOAD_DATE,
@@ -44,8 +44,8 @@ def stream_customer_upsert(spark: SparkSession, folder: str, root: str | None =
 def stream_fact_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append arriving order lines to the fact. The dimensions are built once, on the first run."""
     warehouse = Warehouse.at(spark, root)
-    if not warehouse.has(DIM_CUSTOMER):
-        load = Load.begin(warehouse, DEFAULT_LOAD_DATE)
+    if not any(map(warehouse.paths_of, STAR)):
+        load = Load(warehouse, DEFAULT_LOAD_DATE)
         load.publish(*draft_dimensions(load, snapshot_silver(spark, folder)))
     catch_up(sales.append_to_fact(stream_table(spark, folder, SALES), warehouse))
     return warehouse.read(FACT_SALES)

@@ -1,6 +1,7 @@
 """Writing a stream into the warehouse exactly once."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,5 +55,6 @@ def catch_up(*writers: DataStreamWriter) -> None:
 def draft_added_up(warehouse: Warehouse, table: Table, key: str, increments: DataFrame) -> Draft:
     """Draft a small table of counters per `key` with `increments` added to them."""
     counters = [total(name).alias(name) for name in table.columns if name != key]
-    entries = warehouse.read(table).unionByName(increments)
-    return warehouse.write(table, entries.groupBy(key).agg(*counters))
+    stored = Draft(table, warehouse.paths_of(table))
+    totals = warehouse.read_draft(stored).unionByName(increments).groupBy(key).agg(*counters)
+    return replace(warehouse.write(table, totals), based_on=stored.paths)

@@ -72,7 +72,8 @@ class Load(Run):
     """One full load of a warehouse, which may take several attempts.
 
     Every table is published together with the id of its load. A later attempt therefore needs
-    nothing but the warehouse to know which tables are still to do.
+    nothing but the warehouse to know which tables are still to do. Work that is not to be resumed,
+    such as checks run on their own, makes a `Load` directly and leaves the last begun one as it is.
     """
 
     def __init__(self, warehouse: Warehouse, load_date: date, load_id: str | None = None):

@@ -34,12 +34,18 @@ _NO_RELEASE = {"number": 0, "tables": {}, "marks": {}}
 class Draft:
     """The next state of a table: written, but unseen until it is published.
 
-    `paths` are relative to the table's folder. `metrics` describe the newly written rows.
+    `paths` are relative to the table's folder. `metrics` describe the newly written rows. A draft
+    that changes the table, rather than replacing it, names the published paths it is `based_on`.
     """
 
     table: Table
     paths: Sequence[str]
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    based_on: Sequence[str] | None = None
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job changed a table after a change to it was drafted."""
 
 
 class Warehouse:
@@ -121,7 +127,8 @@ class Warehouse:
 
     def appended(self, draft: Draft) -> Draft:
         """Turn a draft that replaces the published rows into one that adds to them."""
-        return _on_top_of(self.paths_of(draft.table), draft)
+        published = self.paths_of(draft.table)
+        return replace(draft, paths=[*published, *draft.paths], based_on=published)
 
     def rewrite(
         self, table: Table, outdated: DataFrame, rows: DataFrame, where: Column | None = None
@@ -131,9 +138,9 @@ class Warehouse:
         The columns of `outdated` are the key, in which null is a value like any other. `where`
         limits which stored rows may go. Only files that lose a row are written again.
         """
-        paths = self.paths_of(table)
-        if not paths:
-            return self.write(table, rows)
+        published = paths = self.paths_of(table)
+        if not published:
+            return replace(self.write(table, rows), based_on=published)
         stored, keys = self.read_draft(Draft(table, paths), *table.tracking), outdated.distinct()
         replaceable = F.lit(True) if where is None else where
         located = stored.filter(replaceable).select(*keys.columns, "_metadata.file_path")
@@ -144,13 +151,17 @@ class Warehouse:
             old = self.read_draft(Draft(table, sorted(touched)), *table.tracking)
             kept = lookup(old, keys, keys.columns, "left_anti", replaceable, nulls_match=True)
             rows = kept.unionByName(table.conform(rows))
-        return _on_top_of(paths, self.write(table, rows))
+        draft = self.write(table, rows)
+        return replace(draft, paths=[*paths, *draft.paths], based_on=published)
 
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Make `drafts` and `marks` visible, all in one step."""
         entries = {draft.table.full_name: _entry(draft) for draft in drafts}
         with self._lock:
             last = self._release()
+            for draft in drafts:
+                if draft.based_on not in (None, _paths_in(last, draft.table)):
+                    raise ConcurrentChange(f"{draft.table.full_name} changed; run the job again")
             release = {
                 "number": last["number"] + 1,
                 "tables": {**last["tables"], **entries},
@@ -198,10 +209,6 @@ def _relative(table: Table, uri: str) -> str:
     return unquote(uri).rpartition(f"/{table.layer}/{table.name}/")[2]
 
 
-def _on_top_of(paths: Sequence[str], draft: Draft) -> Draft:
-    return replace(draft, paths=[*paths, *draft.paths])
-
-
 def _paths_in(release: dict, table: Table) -> list[str]:
     return release["tables"].get(table.full_name, {}).get("paths", [])
 

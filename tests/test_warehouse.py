@@ -10,7 +10,7 @@ from smeltery.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 from smeltery.session import session_with
 from smeltery.warehouse.catalog import register_tables
 from smeltery.warehouse.inventory import row_counts
-from smeltery.warehouse.store import Warehouse
+from smeltery.warehouse.store import ConcurrentChange, Warehouse
 from smeltery.warehouse.table import BIGINT, TEXT, SchemaMismatch, Table
 from tests.support import assert_same_rows
 
@@ -72,6 +72,14 @@ def test_a_null_key_can_be_outdated_too(warehouse, notes):
     assert_same_rows(warehouse.read(DRAFTS), [(1, "a"), (None, "d")])
 
 
+def test_a_change_cannot_undo_one_that_was_published_meanwhile(warehouse, notes):
+    first, second = (warehouse.appended(warehouse.write(NOTES, notes((n, "a")))) for n in (1, 2))
+    warehouse.publish(first)
+    with pytest.raises(ConcurrentChange):
+        Warehouse(warehouse.spark, warehouse.root.path).publish(second)
+    assert_same_rows(warehouse.read(NOTES), [(1, "a")])
+
+
 def test_sql_sees_the_release_that_was_last_registered(spark, warehouse, notes):
     warehouse.create([NOTES])
     assert register_tables(warehouse, prefix="test_") == ["test_desk.notes"]
