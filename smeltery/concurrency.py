@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,7 @@ def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
     """
     tasks = list(tasks)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(_inheriting(spark, task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, _inheriting(spark, task)) for task in tasks]
     return [future.result() for future in futures]
 
 

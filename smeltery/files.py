@@ -1,4 +1,4 @@
-"""Folders and small text files on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
 
 import uuid
 
@@ -28,6 +28,10 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         return f"{self.path}/{name}"
 
+    def discard(self) -> None:
+        """Delete this folder. Only for one that the caller made earlier in the same run."""
+        self._fs.delete(self._location, True)
+
     def discard_at_exit(self) -> None:
         """Delete this folder when the application ends. Only for one that the caller just made."""
         self._fs.deleteOnExit(self._location)
@@ -52,11 +56,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create the file `name`. It appears whole or not at all, and must not exist yet."""
         hidden, target = self._child(f".{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(hidden, target):

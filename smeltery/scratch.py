@@ -1,8 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import functools
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,24 +14,23 @@ from smeltery.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="smeltery-", ignore_cleanup_errors=True)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
-        return named
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_folder().name
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach and that outlives any of them."""
-    shared, application = _shared_folder(spark).rstrip("/"), spark.sparkContext.applicationId
-    return f"{shared}/smeltery-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach and that outlives any of them.
+
+    A session that names no checkpoint folder gets one in Spark's SQL warehouse, which executors
+    share as well. That one lasts until the application ends.
+    """
+    own = f"smeltery-{spark.sparkContext.applicationId}"
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if not warehouse.holds(own):
+            Folder(spark, warehouse.make(own)).discard_at_exit()
+        shared = warehouse.path
+    return f"{shared.rstrip('/')}/{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,10 +43,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     # The write fails if the folder exists, so only a folder made right here is ever discarded.
     rows.write.mode("errorifexists").parquet(path)
-    Folder(spark, path).discard_at_exit()
+    if (made := _short_lived.get()) is None:
+        Folder(spark, path).discard_at_exit()
+    else:
+        made.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the tables that `materialize` writes inside this block as soon as it ends.
+
+    Yields a `materialize` for results that must outlive the block.
+    """
+    outside, made = copy_context(), []
+    token = _short_lived.set(made)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning the number of `rows` and the named aggregates over them."""
     observed, observation = observe(rows, **metrics)
