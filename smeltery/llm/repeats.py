@@ -93,17 +93,19 @@ def _places_with_company(texts: DataFrame, gram: int, length: int) -> DataFrame:
         map_texts(
             texts,
             partial(_anchor_suffixes, gram=gram, length=length),
-            "anchor long, piece binary, text_id binary, at long, size int",
+            "anchor long, piece binary, text_id binary, at long, size int, periodic boolean",
             slice_bytes=1 << 16,
         )
     )
-    shared = places.groupBy("anchor").count().filter("count > 1").select("anchor")
+    occurrences = F.sum(F.when(F.col("periodic"), 2).otherwise(1)).alias("occurrences")
+    shared = places.groupBy("anchor").agg(occurrences).filter("occurrences > 1").select("anchor")
     return materialize(lookup(places, shared, "anchor", "left_semi"))
 
 
 def _anchor_suffixes(batch: pa.RecordBatch, gram: int, length: int) -> Columns:
     data, offsets = bytes_of(batch["text"])
-    anchors, covered = gram_hashes(data, gram), gram
+    anchors = grams = gram_hashes(data, gram)
+    covered = gram
     while covered < length:
         step = min(covered - gram + 1, length - covered)
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
@@ -116,6 +118,9 @@ def _anchor_suffixes(batch: pa.RecordBatch, gram: int, length: int) -> Columns:
     runs = np.repeat(runs, parts)
     starts = cuts[runs] + PIECE_SUFFIXES * ranges(0, parts)
     ends = np.minimum(starts + PIECE_SUFFIXES, cuts[runs + 1]) + length - 1
+    # An anchor that outlasts the suffix which starts with it occurs again in the same piece.
+    led_by_anchor = np.flatnonzero(anchors == grams[: len(anchors)])
+    before, until_last = np.searchsorted(led_by_anchor, [starts, ends - length])
     view = memoryview(data)
     return (
         anchors[starts].view(np.int64),
@@ -123,6 +128,7 @@ def _anchor_suffixes(batch: pa.RecordBatch, gram: int, length: int) -> Columns:
         batch["text_id"].take(texts[runs]),
         starts - offsets[texts[runs]],
         ends - starts,
+        until_last > before,
     )
 
 
