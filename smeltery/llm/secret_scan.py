@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from smeltery.llm.tasks import Columns, id_and_text, map_texts, text_function, w
 # Each kind of known secret: its pattern, whose last group is the secret, and its least length.
 PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
         6,
     ),
@@ -36,6 +37,7 @@ MASK = "[SECRET]"
 
 Span = tuple[str, int, int]
 
+_ANY_PATTERN = "|".join(f"(?:{pattern})" for pattern, _ in PATTERNS.values())
 _PADDING = re.compile("={0,2}")
 
 
@@ -112,14 +114,16 @@ def mask_secrets(docs: DataFrame, model: RandomnessModel, mask: str = MASK) -> D
 
 
 def find_secrets(texts: pa.Array, model: RandomnessModel) -> list[list[Span]]:
-    strings = texts.to_pylist()
-    found = [_known_secrets(text) for text in strings]
+    found = [[] for _ in range(len(texts))]
+    # Arrow's automaton rules out the clean texts much faster than `re` can search them.
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_PATTERN)).to_pylist():
+        found[row] = _known_secrets(texts[row].as_py())
     for owner, spans in model.random_spans(texts).items():
-        covered = merge_ranges(span[1:] for span in found[owner])
+        text, covered = texts[owner].as_py(), merge_ranges(span[1:] for span in found[owner])
         for start, end in spans:
             before = bisect_right(covered, start, key=lambda span: span[0])
             if not before or covered[before - 1][1] < end:
-                found[owner].append((RANDOM, start, _PADDING.match(strings[owner], end).end()))
+                found[owner].append((RANDOM, start, _PADDING.match(text, end).end()))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
@@ -127,7 +131,7 @@ def _known_secrets(text: str) -> list[Span]:
     return [
         (kind, *match.span(match.lastindex))
         for kind, (pattern, least) in PATTERNS.items()
-        for match in re.finditer(pattern, text)
+        for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= least
     ]
 
