@@ -33,6 +33,10 @@ BatchFunction = Callable[[pa.RecordBatch], Columns]
 
 _supplied_contexts = WeakSet()
 
+# Until it has once freed a large block, the C allocator hands the arrays of every slice back to the
+# system and must fault their pages in again, which costs up to a third of a task's time.
+np.empty(30 << 20, np.uint8)
+
 
 def whole_text(name: str = "text") -> Column:
     """The column `name`, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
