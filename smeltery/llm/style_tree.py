@@ -199,17 +199,20 @@ def _extract(batch: pa.RecordBatch, trust_markup: bool) -> Columns:
         page = Page(row["html"])
         names = _path_names(page, row["site"] or 0)
         branches, own_texts = set(row["noisy_branches"] or ()), set(row["noisy_texts"] or ())
-        cut = _furniture(page) if trust_markup else set()
+        cut, heads = _furniture(page) if trust_markup else (set(), set())
         for node in page.nodes:
             if node.parent in cut or names[node] in branches:
                 cut.add(node)
-        kept = {node for node in page.nodes if node not in cut and names[node] not in own_texts}
+        kept = {node for node in page.nodes if names[node] not in own_texts} - cut - heads
         texts.append(page.text_of(_article_part(page, kept) if trust_markup else kept))
     return batch["page_id"], batch["url"], texts
 
 
-def _furniture(page: Page) -> set[Node]:
-    """The nodes marked as furniture, but for wrappers of the whole page and the article's title."""
+def _furniture(page: Page) -> tuple[set[Node], set[Node]]:
+    """The branches marked as furniture, and the article's heads, of which only the title counts.
+
+    A mark on a wrapper of the whole page, such as a form, is not believed.
+    """
     prose = _branch_sums(page, {node: n - node.link_chars for node, n in _own_chars(page).items()})
     titles = _branch_sums(page, {node: 1 for node in page.nodes if node.tag in ("h1", "main")})
     marked, in_article, heads = set(), set(), set()
@@ -220,11 +223,9 @@ def _furniture(page: Page) -> set[Node]:
             continue
         if not titles[node]:
             marked.add(node)
-        elif node.tag != "header" and 2 * prose[node] > prose[page.nodes[0]]:
-            continue
-        else:
+        elif node.tag == "header" or 2 * prose[node] <= prose[page.nodes[0]]:
             (heads if node in in_article else marked).add(node)
-    return marked
+    return marked, heads
 
 
 def _article_part(page: Page, kept: set[Node]) -> set[Node]:
