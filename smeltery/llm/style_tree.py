@@ -33,6 +33,7 @@ TEMPLATE_SHARE = 0.005
 # A node starts out as if so many pages had shown it to be important, outside and inside an article.
 DOUBT_PAGES = {False: 0.5, True: 6.0}
 
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/:?#]*)"
 _NODE = ["site", "node", "parent", "depth"]
 
 
@@ -86,9 +87,9 @@ def extract_main_text(
     Character references are decoded, and blocks are joined in page order with single spaces. The
     `templates` are by default learned from `pages`; without `trust_markup`, they alone decide.
 
-    A null or empty page has an empty text. A page whose `url` is null or names no host belongs to no
-    site and is judged by its markup. Copies of a page do not make a template of its text. `page_id`
-    is only passed on, so it may be null or repeat; other columns are ignored.
+    A null or empty page has an empty text. A page whose `url` is null or names no host belongs to
+    no site and is judged by its markup. Copies of a page do not make a template of its text.
+    `page_id` is only passed on, so it may be null or repeat; other columns are ignored.
     """
     templates = site_templates(pages) if templates is None else templates
     return map_texts(
@@ -100,10 +101,13 @@ def extract_main_text(
 
 
 def _by_site(pages: DataFrame) -> DataFrame:
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/:?#]*)", 1)
+    host = F.regexp_extract(F.lower("url"), _HOST, 1)
     site = F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1))
     return pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), site.alias("site"), whole_text("html")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        site.alias("site"),
+        whole_text("html"),
     )
 
 
@@ -142,7 +146,8 @@ def _observe(batch: pa.RecordBatch) -> Columns:
             place = site, names[node], parent, depth + 1, in_article or node.kind.is_article
             places[node] = place
             values = {(False, _hash(text)): len(text) for text in node.texts}
-            values[True, _hash(" ".join(child.kind.signature for child in node.children))] = chars[node]
+            style = " ".join(child.kind.signature for child in node.children)
+            values[True, _hash(style)] = chars[node]
             for value, size in values.items():
                 counts = seen[place + value]
                 counts[0] += 1
@@ -219,7 +224,7 @@ def _furniture(page: Page) -> tuple[set[Node], set[Node]]:
     for node in page.nodes:
         if node.kind.is_article or node.parent in in_article:
             in_article.add(node)
-        if not node.kind.is_furniture and node.parent not in heads:
+        if node.tag == "h1" or not (node.kind.is_furniture or node.parent in heads):
             continue
         if not titles[node]:
             marked.add(node)
