@@ -1,7 +1,6 @@
 """First-order Markov chains over the characters of tokens, trained from labelled samples."""
 
 import string
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import bytes_of, offsets_of, owners_of, ranges
+from smeltery.llm.arrays import bytes_of, distinct, offsets_of, owners_of, ranges
 from smeltery.llm.tasks import Columns, map_texts, whole_text
 
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-/+")
@@ -20,51 +19,59 @@ STATES = len(TOKEN_CHARACTERS) + 1
 CLASS_SHARE = 0.25
 
 _CLASS_OF_STATE = np.repeat(np.arange(5), [1, *map(len, CHARACTER_CLASSES)])
+_STATE_OF_BYTE = bytes(TOKEN_CHARACTERS.find(chr(byte)) + 1 for byte in range(256))
 
+# The steps of words: to a small letter from the start or a letter, and to a capital from the start
+# or a capital.
+WORD_STEPS = np.outer(_CLASS_OF_STATE <= 2, _CLASS_OF_STATE == 1) | np.outer(
+    np.isin(_CLASS_OF_STATE, (0, 2)), _CLASS_OF_STATE == 2
+)
 
-def states_of(data: np.ndarray, characters: str = TOKEN_CHARACTERS) -> np.ndarray:
-    table = bytearray(256)
-    for character in characters:
-        table[ord(character)] = TOKEN_CHARACTERS.index(character) + 1
-    return np.frombuffer(data.tobytes().translate(table), np.uint8)
 
+def states_of(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_STATE_OF_BYTE), np.uint8)
 
-def train_chains(samples: DataFrame, characters: str = TOKEN_CHARACTERS) -> dict[str, np.ndarray]:
-    """For each `label`, the log-probabilities of the steps within runs of `characters` in `text`.
+
+def train_chains(samples: DataFrame, steps: np.ndarray | bool = True) -> dict[str, np.ndarray]:
+    """For each `label`, log-probabilities from the chosen `steps` within the tokens of its `text`.
 
     All samples are counted; only one table of a few thousand counts per label is collected.
     Samples without a label or text count for nothing.
     """
     labelled = samples.select(F.col("label").cast("string"), whole_text()).dropna()
-    counted = map_texts(
-        labelled,
-        partial(_count_steps, characters=characters),
-        "label string, step long, count long",
-        slice_bytes=1 << 21,
-    )
+    schema = "label string, step long, count long"
+    counted = map_texts(labelled, _count_steps, schema, slice_bytes=1 << 21)
     counts: dict[str, np.ndarray] = {}
     for label, step, count in counted.groupBy("label", "step").sum("count").collect():
         counts.setdefault(label, np.zeros((STATES, STATES))).flat[step] = count
-    return {label: _smoothed(counts[label]) for label in sorted(counts)}
+    return {label: _smoothed(counts[label] * steps) for label in sorted(counts)}
 
 
-def best_log_likelihood(
-    chains: np.ndarray, states: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> np.ndarray:
-    """For each token, its log-likelihood under whichever of the stacked `chains` fits it best."""
+def token_steps(
+    states: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The steps that tokens take, and before them the number of each one's token.
+
+    A step that a token repeats counts once, or the evidence of "xxxx" would grow with its length.
+    """
     offsets = offsets_of(ends - starts)
     entered = states[ranges(starts, ends - starts)]
     left = np.roll(entered, 1)
     left[offsets[:-1]] = 0
-    tokens = owners_of(offsets)
-    return np.max([np.bincount(tokens, chain[left, entered], len(starts)) for chain in chains], 0)
+    taken = distinct((owners_of(offsets) * STATES + left) * STATES + entered)
+    return np.divmod(taken, STATES**2)
+
+
+def best_log_likelihood(chains: np.ndarray, tokens: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each token, its log-likelihood under whichever of the stacked `chains` fits it best."""
+    return np.max([np.bincount(tokens, chain.flat[steps]) for chain in chains], 0)
 
 
-def _count_steps(batch: pa.RecordBatch, characters: str) -> Columns:
+def _count_steps(batch: pa.RecordBatch) -> Columns:
     labels, tables = batch["label"].unique(), []
     for label in labels:
         data, offsets = bytes_of(batch["text"].filter(pc.equal(batch["label"], label)))
-        entered = states_of(data, characters)
+        entered = states_of(data)
         left = np.concatenate([np.zeros(1, np.uint16), entered])
         left[offsets] = 0
         tables.append(np.bincount(left[:-1] * STATES + entered, minlength=STATES**2))
@@ -77,7 +84,7 @@ def _count_steps(batch: pa.RecordBatch, characters: str) -> Columns:
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     members = np.eye(5)[_CLASS_OF_STATE]
-    by_class = members.T @ counts @ members + 1
+    by_class = members.T @ counts @ members + 1e-3
     by_class /= by_class.sum(1, keepdims=True) * members.sum(0)
     coarse = members @ by_class @ members.T
     fine = (counts + coarse) / (counts.sum(1, keepdims=True) + 1)

@@ -35,12 +35,12 @@ NAME_WORDS = """
     pool position process product profile project provider public query queue range read record
     request resource response result retry row schema search server service session set size source
     start state status storage stream string style system table task template test text thread
-    timeout total type update user utility validate value version view width window worker write zone
+    timeout total type update user utility validate value version view width window worker write
 """.split()
 
 
 def starter_samples(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """Rows of `label`, `is_secret` and `text`: seeded random keys, and names in the usual styles."""
+    """Rows of `label`, `is_secret` and `text`: seeded random keys, and names in many styles."""
     draw, many = random.Random(seed), range(SAMPLES_PER_LABEL)
     rows = [
         (label, True, " ".join("".join(draw.choices(alphabet, k=32)) for _ in many))

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bytes_of, merge_ranges
 from smeltery.llm.hashing import find_words
-from smeltery.llm.markov import CHARACTER_CLASSES, best_log_likelihood, states_of, train_chains
+from smeltery.llm.markov import (
+    WORD_STEPS,
+    best_log_likelihood,
+    states_of,
+    token_steps,
+    train_chains,
+)
 from smeltery.llm.secret_samples import starter_samples
 from smeltery.llm.tasks import Columns, id_and_text, map_texts, text_function, whole_text
 
@@ -57,9 +63,13 @@ class RandomnessModel:
         starts, ends, _ = find_words(states > 0, offsets)
         long_enough = ends - starts >= self.min_length
         starts, ends = starts[long_enough], ends[long_enough]
-        log_ratio = best_log_likelihood(self.secret, states, starts, ends)
-        log_ratio = log_ratio - best_log_likelihood(self.ordinary, states, starts, ends)
-        starts, ends = (each[log_ratio >= self.min_log_ratio] for each in (starts, ends))
+        tokens, steps = token_steps(states, starts, ends)
+        secret, ordinary = (
+            best_log_likelihood(chains, tokens, steps) for chains in (self.secret, self.ordinary)
+        )
+        is_varied = 2 * np.bincount(tokens) > self.min_length
+        is_random = is_varied & (secret - ordinary >= self.min_log_ratio)
+        starts, ends = starts[is_random], ends[is_random]
 
         owners = np.searchsorted(offsets, starts, "right") - 1
         continuations = np.flatnonzero(data >> 6 == 2)
@@ -82,7 +92,7 @@ def train_randomness_model(docs: DataFrame, samples: DataFrame | None = None) ->
     side = F.when(F.col("is_secret"), "secret ").when(~F.col("is_secret"), "ordinary ")
     chains = train_chains(samples.select(F.concat(side, "label").alias("label"), "text"))
     words = docs.select(F.lit("ordinary corpus words").alias("label"), "text")
-    chains |= train_chains(words, characters="".join(CHARACTER_CLASSES[:2]))
+    chains |= train_chains(words, WORD_STEPS)
     secret = [chain for label, chain in chains.items() if label.startswith("secret ")]
     ordinary = [chain for label, chain in chains.items() if label.startswith("ordinary ")]
     if not secret or not ordinary:
