@@ -41,7 +41,8 @@ class ChainModel:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds of label 1 from the items up to each one, and from those after it.
 
-        All chains take each step together, the longest first, so that those still going are a prefix.
+        All chains take each step together, the longest first, so that those still going are a
+        prefix.
         """
         lengths = np.diff(offsets)
         order = np.argsort(-lengths)

@@ -30,7 +30,8 @@ class FactorizationMachine:
     def log_odds(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log-odds of label 1 for each set. All its pairs are summed in linear time."""
         own = self.factors.take(features, 1)
-        pairs = np.square(_set_sums(own, offsets)).sum(0) - _set_sums(np.square(own).sum(0), offsets)
+        pairs = np.square(_set_sums(own, offsets)).sum(0)
+        pairs -= _set_sums(np.square(own).sum(0), offsets)
         singles = _set_sums(self.weights[features], offsets)
         return self.bias + singles + _pair_weight(offsets) * pairs / 2
 
@@ -67,7 +68,8 @@ def fit_machine(
     stands_for = np.repeat([len(members) / half for members in classes], half)
     for step in range(1, steps + 1):
         sets = np.concatenate([draw.choice(members, half) for members in classes])
-        batch = features[ranges(offsets[sets], sizes[sets])].astype(np.intp), offsets_of(sizes[sets])
+        drawn = features[ranges(offsets[sets], sizes[sets])].astype(np.intp)
+        batch = drawn, offsets_of(sizes[sets])
         gradient = priors * loss_gradient(machine(), *batch, labels[sets], stands_for) + units
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (np.square(gradient) - variance)
@@ -91,7 +93,8 @@ def loss_gradient(
         return np.bincount(features, np.repeat(per_set, sizes), width)
 
     pair_errors = errors * _pair_weight(offsets)
-    totals, own_errors = _set_sums(machine.factors.take(features, 1), offsets), per_feature(pair_errors)
+    totals = _set_sums(machine.factors.take(features, 1), offsets)
+    own_errors = per_feature(pair_errors)
     by_factor = (
         per_feature(pair_errors * total) - own_errors * factor
         for total, factor in zip(totals, machine.factors)

@@ -206,7 +206,8 @@ def _queries(groups: DataFrame, percent: int) -> DataFrame:
     matrix = groups.select("group", F.explode("union").alias("token"))
     spread = matrix.groupBy("token").count().filter("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    shared = lookup(matrix, spread, "token", "inner").groupBy("group").agg(by_rarity.alias("shared"))
+    per_group = lookup(matrix, spread, "token", "inner").groupBy("group")
+    shared = per_group.agg(by_rarity.alias("shared"))
     enough = F.lit(100).cast("long") * F.size("shared") >= percent * F.col("size")
     return (
         groups.join(shared, "group")

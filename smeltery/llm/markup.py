@@ -176,7 +176,8 @@ def child_labels(node: Node) -> list[str]:
 
 
 def _kind_of(tag: str, attributes: str) -> Kind:
-    return _remembered_kind(tag, attributes) if len(attributes) < 256 else _read_kind(tag, attributes)
+    read = _remembered_kind if len(attributes) < 256 else _read_kind
+    return read(tag, attributes)
 
 
 def _read_kind(tag: str, attributes: str) -> Kind:

@@ -50,9 +50,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `count` nearest vectors found for each of `queries` (`vec_id`, `embedding`).
 
-    Returns `query_id`, `rank` from 1, `vec_id` and the exact cosine `score` of the original vectors;
-    ties go to the smaller id. A query never finds its own id. Every block of queries meets every
-    block of the `index`, which is read twice and should be a stored table.
+    Returns `query_id`, `rank` from 1, `vec_id` and the exact cosine `score` of the original
+    vectors; ties go to the smaller id. A query never finds its own id. Every block of queries meets
+    every block of the `index`, which is read twice and should be a stored table.
 
     Rows without an id and vectors that are null, empty or zero, or hold a null or non-finite
     component, take no part. Vectors meet only those of their own length. Of rows with one id, the

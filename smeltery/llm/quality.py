@@ -63,7 +63,9 @@ class QualityModel:
         lines = describe_lines(texts)
         good = self.field.marginals((lines.features - self.mean) / self.spread, lines.offsets)
         good_bytes, all_bytes = (
-            np.add.reduceat(each, lines.offsets[:-1]) for each in (good * lines.lengths, lines.lengths)
+            np.add.reduceat(each, lines.offsets[:-1]) for each in (
+                good * lines.lengths, lines.lengths
+            )
         )
         return np.minimum(good_bytes / np.maximum(all_bytes, 1), 1), as_lists(good, lines.offsets)
 
@@ -104,7 +106,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], *model.judge(batch["text"])
 
-    return map_texts(id_and_text(docs), score, "doc_id long, score double, line_scores array<float>")
+    return map_texts(
+        id_and_text(docs), score, "doc_id long, score double, line_scores array<float>"
+    )
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:

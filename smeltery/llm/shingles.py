@@ -56,7 +56,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_shingle_counts(texts: DataFrame, width: int) -> DataFrame:
-    """Per `doc_id`: its `largest` and `smallest` set that is not empty, and a bound on the `shared`.
+    """Per `doc_id`: its `largest` and `smallest` non-empty set, and a bound on those `shared`.
 
     No more than that many of its shingles stand in any other row. Shingles travel as four bytes,
     once per slice of rows, so one that a third of all documents hold weighs little in its bucket.
@@ -85,7 +85,9 @@ def _deal(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
     ids = batch["doc_id"].to_numpy()
     shingles, rows, shared = _sort(shingles.view(np.uint64) >> _ROW_BITS, owners_of(offsets))
     within = np.bincount(rows[shared], minlength=len(ids))
-    tallies = pa.StructArray.from_arrays([ids, np.diff(offsets), within], ["doc_id", "size", "shared"])
+    tallies = pa.StructArray.from_arrays(
+        [ids, np.diff(offsets), within], ["doc_id", "size", "shared"]
+    )
 
     once = run_starts(shingles)
     shingles, rows = shingles[once], rows[once]

@@ -112,7 +112,7 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 40-bit hash of every lower-cased word and word stem, and the number of its text."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
     in_word = is_between(data, "a", "z") | is_between(data, "0", "9") | (data >= 0x80)
-    # These lead bytes start the Latin-1 signs (U+0080 on) and dashes, quotes and symbols (U+2000 on).
+    # These bytes start the Latin-1 signs (U+0080 on) and dashes, quotes and symbols (U+2000 on).
     for lead, size in ((0xC2, 2), (0xE2, 3)):
         in_word[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
     starts, ends, word_offsets = find_words(in_word, offsets)
