@@ -17,12 +17,12 @@ from smeltery.scratch import short_lived_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, learned from the folder's labels, rejects; null and blank texts too."""
+    """Drop null and blank texts, and what the classifier of the folder's labels rejects."""
     return keep_good(docs, jobs.quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates. Rows without words or an id have no duplicates."""
+    """Keep one row of each class of near duplicates. Rows without words or an id all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents, storing each result in the checkpoint folder."""
+    """Apply the `STAGES` to the folder's documents, storing each result as a shared table."""
     docs = jobs.corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         with short_lived_tables() as keep:
