@@ -46,6 +46,9 @@ SALES_NAMES = {
     "sls_quantity": "quantity",
     "sls_price": "price",
 }
+# The orders in which the rows of the dimensions get their keys.
+CUSTOMER_ORDER = ["customer_id", "country", "birthdate", "gender"]
+PRODUCT_ORDER = ["start_date", *(name for name in PRODUCT_NAMES.values() if name != "start_date")]
 
 
 def _matched_by(rows: DataFrame, key: str) -> DataFrame:
@@ -61,17 +64,17 @@ def customer_profiles(silver: SourceTables) -> DataFrame:
 
     A customer whom the ERP lists twice gets a row per listing; the quality checks report those.
     """
-    profiles = _matched_by(silver.customers, "cst_key")
-    for details in (silver.demographics, silver.locations):
-        profiles = attach_all(profiles, _matched_by(details, "cid").drop("cid"), "_match")
+    listings = [
+        _matched_by(erp, "cid").drop("cid") for erp in (silver.demographics, silver.locations)
+    ]
+    profiles = attach_all(_matched_by(silver.customers, "cst_key"), listings, "_match")
     profiles = profiles.withColumn("cst_gndr", agreed_gender("cst_gndr", "gen"))
     return _renamed(profiles, CUSTOMER_NAMES)
 
 
-def customer_dimension(silver: SourceTables, after: int = 0) -> DataFrame:
-    """The customer profiles, numbered by id from `after` + 1; the same keys on every run."""
-    order = ["customer_id", "country", "birthdate", "gender"]
-    return number_rows(customer_profiles(silver), "customer_key", order, after)
+def customer_dimension(silver: SourceTables) -> DataFrame:
+    """The customer profiles, numbered by id; the same keys on every run."""
+    return number_rows(customer_profiles(silver), "customer_key", CUSTOMER_ORDER)
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -82,15 +85,13 @@ def current_products(products: DataFrame) -> DataFrame:
 def product_profiles(silver: SourceTables) -> DataFrame:
     """Each current product version with its ERP category: the dimension before it is numbered."""
     current = _matched_by(current_products(silver.products), "cat_id")
-    listed = attach_all(current, _matched_by(silver.categories, "id"), "_match")
+    listed = attach_all(current, [_matched_by(silver.categories, "id")], "_match")
     return _renamed(listed, PRODUCT_NAMES)
 
 
-def product_dimension(silver: SourceTables, after: int = 0) -> DataFrame:
-    """The product profiles, numbered by start date from `after` + 1; the same keys on every run."""
-    profiles = product_profiles(silver)
-    order = ["start_date", *profiles.drop("start_date").columns]
-    return number_rows(profiles, "product_key", order, after)
+def product_dimension(silver: SourceTables) -> DataFrame:
+    """The product profiles, numbered by start date; the same keys on every run."""
+    return number_rows(product_profiles(silver), "product_key", PRODUCT_ORDER)
 
 
 def keyed_sales(

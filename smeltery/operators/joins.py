@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.sizing import can_broadcast, fits_one_task, shuffle_partitions
-from smeltery.scratch import materialize_measured
+from smeltery.operators.rows import stacked
+from smeltery.operators.sizing import can_broadcast, shuffle_partitions
+from smeltery.scratch import materialize, materialize_measured
 
 # The rows of one key that a single task may join.
 ROWS_PER_TASK = 1_000_000
 # Hot keys are recognised in a sample that holds about this many rows of each.
 SAMPLED_PER_HOT_KEY = 1_000
-MAX_SALTED_KEYS = 1_000
+# The details of one key that a row meets at a time: the most that a task multiplies its rows.
+MATCHES_PER_SHARE = 32
 
 
 def lookup(
@@ -60,19 +62,24 @@ def salted_lookup(
 ) -> DataFrame:
     """`lookup` for the largest tables, which splits the hottest keys without waiting for Spark to.
 
-    Unless `table` is small enough to be broadcast, a sample shows which keys have more than
-    `rows_per_task` rows. Their rows are spread over all tasks, and their matches are repeated for
-    each. The sample decides only where a row is joined, never whether. It is drawn from
-    `keys_from`, if that has the same keys as `rows` and is cheaper to read.
+    Unless `table` is small enough to be broadcast, a sample shows which keys would give more than
+    `rows_per_task` joined rows. Their rows are spread over all tasks, and their matches are
+    repeated for each. The sample decides only where a row is joined, never whether. It is drawn
+    from `keys_from`, if that has the same keys as `rows` and is cheaper to read.
     """
     key = _listed(on)
-    hot = [] if can_broadcast(table) else _hot_hashes(keys_from or rows, key, rows_per_task)
-    if not hot:
+    if can_broadcast(table):
         return lookup(rows, table, key, how, where)
-    salts = F.when(F.hash(*key).isin(hot), shuffle_partitions(rows)).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(spread, repeated, [*key, "_salt"], how, where).drop("_salt")
+    hot, found = materialize_measured(_hot_keys(keys_from or rows, table, key, rows_per_task))
+    if not found["rows"]:
+        return lookup(rows, table, key, how, where)
+    salts = F.when(F.col("_hot"), shuffle_partitions(rows)).otherwise(1)
+    spread = lookup(rows.withColumn("_salt", F.spark_partition_id()), hot, key, nulls_match=True)
+    spread = spread.withColumn("_salt", F.col("_salt") % salts).drop("_hot")
+    repeated = lookup(table, hot, key).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return lookup(spread, repeated.drop("_hot"), [*key, "_salt"], how, where).drop("_salt")
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -92,38 +99,54 @@ def flag_missing(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 
 
 def attach_all(
-    rows: DataFrame, details: DataFrame, on: str, matches_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    details: Sequence[DataFrame],
+    on: str,
+    matches_per_share: int = MATCHES_PER_SHARE,
 ) -> DataFrame:
-    """Left-join `details`, in which a single key may stand any number of times.
+    """Left-join each table of `details`, in which a single key may stand any number of times.
 
-    Spark cannot split the right side of a left join. Keys with more than `matches_per_task`
-    details are therefore salted: their details are dealt out to several shares, and the rows with
-    such a key are repeated once per share.
+    Spark sizes tasks by what they read, so a key that is frequent on several sides would have its
+    whole product made in one. The details of such a key are dealt out in small shares instead, and
+    each row goes to every share. What a task makes is then in proportion to what it reads.
     """
-    if fits_one_task(details):
-        return lookup(rows, details, on)
+    listings = stacked(each.select(on, F.lit(n).alias("_table")) for n, each in enumerate(details))
     crowded, found = materialize_measured(
-        details.groupBy(on)
-        .agg(F.ceil(F.count(on) / matches_per_task).alias("_shares"))
-        .filter(F.col("_shares") > 1)
+        listings.groupBy(on, "_table")
+        .agg(F.ceil(F.count(on) / matches_per_share).alias("_shares"))
+        .filter(F.col("_shares") > 1),
+        tables=F.collect_set("_table"),
     )
-    if not found["rows"]:
-        return lookup(rows, details, on)
+    for number, table in enumerate(details):
+        if number in found["tables"]:
+            own = crowded.filter(F.col("_table") == number).drop("_table")
+            rows = _attach_in_shares(rows, table, on, own)
+        else:
+            rows = lookup(rows, table, on)
+    return rows
+
 
+def _attach_in_shares(
+    rows: DataFrame, details: DataFrame, on: str, crowded: DataFrame
+) -> DataFrame:
     shares = F.coalesce("_shares", F.lit(1))
-    dealt = (
-        lookup(details.withColumn("_origin", F.spark_partition_id()), crowded, on)
-        .withColumn("_share", F.pmod(F.xxhash64(*details.columns, "_origin"), shares))
+    # Equal details must be dealt out too, so they are numbered, and stored to keep their numbers.
+    numbered = details.withColumn("_number", F.monotonically_increasing_id())
+    dealt = materialize(
+        lookup(numbered, crowded, on)
+        .withColumn("_share", F.pmod(F.xxhash64("_number"), shares))
         .drop("_shares")
     )
     repeated = lookup(rows, crowded, on).withColumn(
         "_share", F.explode(F.sequence(F.lit(0), shares - 1))
     )
-    met_empty_share = F.col("_shares").isNotNull() & F.col("_origin").isNull()
+    # With a fixed number of tasks, Spark does not gather the few rows that make so many.
+    spread = repeated.repartition(shuffle_partitions(rows), on, "_share", F.hash(on, "_share"))
+    met_empty_share = F.col("_shares").isNotNull() & F.col("_number").isNull()
     return (
-        lookup(repeated, dealt, [on, "_share"])
+        lookup(spread, dealt, [on, "_share"])
         .filter(~met_empty_share)
-        .drop("_share", "_shares", "_origin")
+        .drop("_share", "_shares", "_number")
     )
 
 
@@ -131,8 +154,12 @@ def _listed(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _hot_hashes(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> list[int]:
+def _hot_keys(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], rows_per_task: int
+) -> DataFrame:
     share = min(1.0, SAMPLED_PER_HOT_KEY / rows_per_task)
-    counts = rows.select(*key).sample(share, seed=0).groupBy(F.hash(*key)).count()
-    hottest = counts.filter(F.col("count") > share * rows_per_task).orderBy(F.desc("count"))
-    return [row[0] for row in hottest.take(MAX_SALTED_KEYS)]
+    sampled = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
+    matches = table.groupBy(*key).agg(F.count("*").alias("matches")).filter("matches > 1")
+    joined_rows = F.col("count") / share * F.coalesce("matches", F.lit(1))
+    hot = sampled.join(matches, key, "left").filter(joined_rows > rows_per_task)
+    return hot.select(*key, F.lit(True).alias("_hot"))

@@ -2,10 +2,15 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from smeltery.history.jobs import fact_sales_asof_cost
 from smeltery.identity.jobs import customer_identity_clusters
+from smeltery.layers.gold import customer_profiles
+from smeltery.layers.silver import snapshot_silver
 from smeltery.quality.jobs import dq_customer_conflicts, dq_dimension_fanout
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from smeltery.session import session_with
 from tests.support import assert_same_rows, write_snapshot
 
 MANY = 100_000
@@ -40,3 +45,15 @@ def test_a_product_with_all_sales_and_all_versions_is_costed(spark, tmp_path):
     }
     costed = fact_sales_asof_cost(spark, write_snapshot(tmp_path, tables))
     assert_same_rows(costed.groupBy("margin").count(), [(5, MANY)])
+
+
+def test_the_dimension_rows_of_a_key_in_both_erp_tables_are_made_by_many_tasks(spark, tmp_path):
+    tables = {
+        CUSTOMERS: [customer(1)],
+        DEMOGRAPHICS: [("KV1", None, "M")] * 1500,
+        LOCATIONS: [("KV-1", "DE")] * 1500,
+    }
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "16"})
+    profiles = customer_profiles(snapshot_silver(session, write_snapshot(tmp_path, tables)))
+    per_task = [row["count"] for row in profiles.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500**2 and max(per_task) < 1500**2 / 5

@@ -67,7 +67,7 @@ def test_crowded_details_are_salted_without_losing_or_adding_rows(shuffling):
     crowds = [(1, n) for n in range(200)] + [(2, 0)] * 50 + [(None, 0)] * 50
     details = numbers(session, "key detail", [*crowds, (3, None)])
     assert_same_rows(
-        attach_all(rows, details, "key", matches_per_task=10), rows.join(details, "key", "left")
+        attach_all(rows, [details], "key", matches_per_share=10), rows.join(details, "key", "left")
     )
 
 
