@@ -17,8 +17,6 @@ from smeltery.scratch import materialize
 WEEKS_PER_YEAR = 52
 LEVEL_WEEKS = 12
 SMOOTHING_WEEKS = 2
-# A week counts for at most this many usual weeks of its category and year.
-FREAK_WEEK = 4
 
 
 def demand_forecast(star: Star, first_week: date, weeks: int = 12) -> DataFrame:
@@ -81,7 +79,6 @@ def _weekly_demand(star: Star, first_week: date) -> DataFrame:
                 "units_per_line": F.col("units") / F.col("lines"),
             }
         )
-        .withColumn("lines", F.least("lines", F.median("lines").over(same_year) * FREAK_WEEK))
         .withColumn("past_lines", F.when(comparable, F.col("lines")))
     )
 

@@ -1,32 +1,24 @@
 """Recommending what customers of the same taste buy.
 
-Customers are clustered into a few tastes by which best-sellers they own. Each taste ranks all
-products, and a customer gets the first ones of that ranking which they lack. Unlike scoring every
-customer against every product, the work grows only with the number of purchases.
+All purchases are factorised by alternating least squares, and customers are clustered into a few
+tastes by their factors. Each taste ranks all products, and a customer gets the first ones of that
+ranking which they lack. Unlike scoring every customer against every product, the work grows only
+with the number of purchases.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    VectorSlicer,
-)
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.models.training import in_fixed_order, k_means
-from smeltery.operators.joins import lookup
+from smeltery.models.training import SEED, k_means, tasks_for
+from smeltery.operators.joins import lookup, salted_lookup
 from smeltery.operators.ordering import number_rows
 from smeltery.scratch import materialize, materialize_measured
 
 TASTES = 8
-# The taste of customers who own no best-seller, or of all when there is too little to cluster.
-NO_TASTE = TASTES
-BEST_SELLERS = 256
-TASTE_AXES = 6
+TASTE_FACTORS = 6
 # How much a product's share within the taste counts, against its share among all customers.
 TASTE_WEIGHT = 0.6
 # The ranking of a customer who owns very many products is searched in stretches of this length.
@@ -39,7 +31,7 @@ def recommend(orders: DataFrame, list_length: int = 10) -> DataFrame:
     products, found = materialize_measured(
         owned.groupBy("product_number").agg(F.count("*").alias("buyers")), purchases=F.sum("buyers")
     )
-    customers = _with_tastes(owned, products)
+    customers = _with_tastes(owned, found["purchases"])
     ranking = _rankings(owned, customers, products, found["purchases"])
 
     # Even if all they own ranks first, a customer's list is full this far down the ranking.
@@ -55,7 +47,7 @@ def recommend(orders: DataFrame, list_length: int = 10) -> DataFrame:
     places = spans.repartition("customer_id", start).select(
         "customer_id", F.explode(F.sequence(offset + start, offset + end)).alias("place")
     )
-    offers = lookup(places, ranking.select("place", "product_number"), "place", "inner")
+    offers = salted_lookup(places, ranking.select("place", "product_number"), "place", "inner")
     list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return (
         offers.join(owned, owned.columns, "left_anti")
@@ -64,37 +56,25 @@ def recommend(orders: DataFrame, list_length: int = 10) -> DataFrame:
     )
 
 
-def _with_tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
+def _with_tastes(owned: DataFrame, purchases: int | None) -> DataFrame:
     """Each customer's `taste` and the number of products `owned`."""
-    best = dict(products.orderBy(F.desc("buyers"), "product_number").take(BEST_SELLERS))
-    best_seller = F.when(F.col("product_number").isin(*best), F.col("product_number"))
-    telling = F.size("best_sellers") > 0
-    customers, found = materialize_measured(
-        owned.groupBy("customer_id").agg(
-            F.count("*").alias("owned"), F.collect_list(best_seller).alias("best_sellers")
-        ),
-        telling=F.count_if(telling),
+    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    if not purchases:
+        return customers.withColumn("taste", F.lit(0))
+    # MLlib takes 32-bit ids. The few customers or products whose hashes collide share factors.
+    user, item = F.hash("customer_id").alias("id"), F.hash("product_number").alias("item")
+    learner = ALS(
+        rank=TASTE_FACTORS, maxIter=8, implicitPrefs=True, alpha=10, userCol="id", seed=SEED
     )
-    undecided = ["customer_id", "owned", F.lit(NO_TASTE).alias("taste")]
-    if len(best) <= TASTE_AXES or found["telling"] <= TASTES:
-        return customers.select(*undecided)
-
-    rarity = Vectors.dense([buyers**-0.5 for buyers in best.values()])
-    steps = [
-        CountVectorizerModel.from_vocabulary(list(best), "best_sellers", "has"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="has", outputCol="weighted"),
-        PCA(k=TASTE_AXES + 1, inputCol="weighted", outputCol="axes"),
-        # The first axis only tells how much someone buys, not what.
-        VectorSlicer(indices=list(range(1, TASTE_AXES + 1)), inputCol="axes", outputCol="leaning"),
-        Normalizer(inputCol="leaning", outputCol="features"),
-    ]
-    examples = in_fixed_order(customers.filter(telling), found["telling"], "customer_id")
-    points = Pipeline(stages=steps).fit(examples).transform(examples)
-    clustered, _ = k_means(
-        points.select("customer_id", "owned", "features"), "customer_id", k=TASTES, tol=2e-2
+    model = learner.setNumBlocks(tasks_for(owned, purchases)).fit(
+        owned.select(user, item, F.lit(1).alias("rating"))
     )
-    tastes = clustered.select("customer_id", "owned", "prediction")
-    return materialize(customers.filter(~telling).select(*undecided).union(tastes))
+    # The length of a customer's factors only tells how much they buy, not what.
+    factors = model.userFactors.select("id", array_to_vector(F.col("features")).alias("factors"))
+    points = Normalizer(inputCol="factors", outputCol="features").transform(factors)
+    clustered, _ = k_means(points, "id", k=TASTES, tol=2e-2)
+    tastes = clustered.select("id", F.col("prediction").alias("taste"))
+    return materialize(customers.select("*", user).join(tastes, "id").drop("id"))
 
 
 def _rankings(
@@ -105,7 +85,7 @@ def _rankings(
         lookup(owned, customers, "customer_id", "inner").groupBy("taste", "product_number").count()
     )
     sizes = dict(in_taste.groupBy("taste").agg(F.sum("count")).collect())
-    weights = [TASTE_WEIGHT / sizes.get(taste, 1) for taste in range(TASTES)] + [0.0]
+    weights = [TASTE_WEIGHT / sizes.get(taste, 1) for taste in range(TASTES)]
     overall = (1 - TASTE_WEIGHT) * F.col("buyers") / F.lit(purchases)
     scored = (
         products.select("*", F.posexplode(F.lit(weights)).alias("taste", "weight"))

@@ -13,63 +13,71 @@ from smeltery.reports.customers import purchases
 from smeltery.scratch import materialize, materialize_measured
 
 QUARTER, YEAR = 91, 364
-MIN_EXAMPLES_PER_OUTCOME = 20
-# A day is a freak if it has this many times the buyers of the last of the busiest days.
-FREAK_DAY, BUSIEST_DAYS = 5, 30
+RHYTHM_FEATURES = 6
+# Customers lapse, so the odds of another order grow more slowly than the time allowed for it.
+HORIZON_POWER = 0.75
 
 
 def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int = 184) -> DataFrame:
     """Per buyer up to `cutoff`, the probability of another order within `horizon_days`.
 
-    Nothing after `cutoff` is read. The model learns from the same question asked twice before: as
-    late as the answer is known, and a year ago, in the same season. A freak day, such as a
-    placeholder date, says nothing about anyone's rhythm. Buyers without any other day get the
-    general rate of return, and so do all when there are too few examples to learn from.
+    Nothing after `cutoff` is read, and every order before it counts. A buyer's odds start from
+    their pace and the time they have been idle. The regression corrects those by the same question
+    asked twice before: as late as the answer is known, and a year ago, in the same season. A short
+    history is asked about a shorter time, and the less there is to learn from, the less is
+    corrected.
     """
     history = purchases(sales).filter(F.col("order_date") <= cutoff)
-    visits = materialize(history.select("customer_id", "order_date").distinct())
-    visits = visits.withColumn("ordinary", ~F.col("order_date").isin(_freak_days(visits)))
-    has_rhythm = F.isnotnull("rhythm")
-
-    def with_features(rhythms: DataFrame) -> DataFrame:
-        return rhythms.filter(has_rhythm).withColumn("features", array_to_vector(F.col("rhythm")))
-
+    visits, found = materialize_measured(
+        history.select("customer_id", "order_date").distinct(),
+        median_age=F.median(F.datediff(F.lit(cutoff), "order_date")),
+    )
+    # At least half of the history lies before each day that is learned from.
+    reach = max(1, int(found["median_age"] or 0))
     earlier = stacked(
-        _rhythms(visits, cutoff - timedelta(days_back), horizon_days)
-        for days_back in sorted({horizon_days, max(YEAR, horizon_days)})
+        _rhythms(visits, cutoff - timedelta(days_back), min(days_back, horizon_days))
+        for days_back in sorted({min(reach, horizon_days), min(reach, max(YEAR, horizon_days))})
     )
-    examples, found = materialize_measured(
-        earlier.filter(has_rhythm), returned=F.count_if(F.col("label") == 1)
+    examples, found = materialize_measured(stacked([earlier, _neutral_examples(visits)]))
+    learner = GeneralizedLinearRegression(
+        family="binomial", offsetCol="prior_log_odds", regParam=2 / found["rows"], tol=1e-3
     )
-    current = materialize(_rhythms(visits, cutoff, horizon_days))
-    scored = current.withColumn("prediction", F.lit((found["returned"] + 1) / (found["rows"] + 2)))
-    if min(found["returned"], found["rows"] - found["returned"]) >= MIN_EXAMPLES_PER_OUTCOME:
-        learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-        model = learner.fit(
-            with_features(in_fixed_order(examples, found["rows"], "customer_id", "as_of"))
-        )
-        scored = stacked([model.transform(with_features(current)), scored.filter(~has_rhythm)])
+    ordered = in_fixed_order(examples, found["rows"], "customer_id", "as_of")
+    model = learner.fit(_with_features(ordered))
+    scored = model.transform(_with_features(materialize(_rhythms(visits, cutoff, horizon_days))))
     return scored.select("customer_id", "last_order", F.round("prediction", 8).alias("probability"))
 
 
-def _freak_days(visits: DataFrame) -> list[date]:
-    busiest = visits.groupBy("order_date").count().orderBy(F.desc("count")).take(BUSIEST_DAYS)
-    return [day for day, buyers in busiest if buyers > FREAK_DAY * busiest[-1]["count"]]
+def _with_features(rhythms: DataFrame) -> DataFrame:
+    return rhythms.withColumn("features", array_to_vector(F.col("rhythm")))
+
+
+def _neutral_examples(visits: DataFrame) -> DataFrame:
+    """Both outcomes at even odds for two rhythms: a prior that keeps any fit defined."""
+    return visits.sparkSession.range(4, numPartitions=1).select(
+        F.col("id").alias("customer_id"),
+        F.array_repeat((F.col("id") < 2).cast("double"), RHYTHM_FEATURES).alias("rhythm"),
+        F.lit(0.0).alias("prior_log_odds"),
+        (F.col("id") % 2).cast("double").alias("label"),
+    )
 
 
 def _rhythms(visits: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
     """Each buyer's `rhythm` as it was known on `as_of`, and as `label` whether they came back."""
-    days_ago = F.when(F.col("ordinary"), F.datediff(F.lit(as_of), "order_date"))
+    days_ago = F.datediff(F.lit(as_of), "order_date")
     past = days_ago >= 0
     idle, tenure = F.min(F.when(past, days_ago)), F.max(F.when(past, days_ago))
     orders = F.count_if(past)
     # The orders that the customer would have placed while idle, had they kept their pace.
     missed = idle * orders / (tenure - idle + QUARTER)
     recent = [F.count_if(days_ago.between(0, period - 1)) for period in (QUARTER, YEAR)]
-    rhythm = F.array(*map(F.log1p, [idle, tenure, orders, missed, *recent]))
-    return visits.groupBy("customer_id").agg(
+    per_quarter = QUARTER * orders / (tenure + idle + QUARTER)
+    prior_odds = per_quarter * (horizon_days / QUARTER) ** HORIZON_POWER
+    rhythms = visits.groupBy("customer_id").agg(
         F.lit(as_of).alias("as_of"),
         F.max("order_date").alias("last_order"),
-        F.when(orders > 0, rhythm).alias("rhythm"),
+        F.array(*map(F.log1p, [idle, tenure, orders, missed, *recent])).alias("rhythm"),
+        F.log(prior_odds).alias("prior_log_odds"),
         (F.count_if(days_ago.between(-horizon_days, -1)) > 0).cast("double").alias("label"),
     )
+    return rhythms.filter(F.isnotnull("prior_log_odds"))

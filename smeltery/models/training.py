@@ -14,13 +14,16 @@ SEED = 7
 ROWS_PER_TASK = 50_000
 
 
+def tasks_for(rows: DataFrame, row_count: int) -> int:
+    return min(shuffle_partitions(rows), 1 + ceil(row_count / ROWS_PER_TASK))
+
+
 def in_fixed_order(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     """Spread `rows` evenly and in an order that depends on their unique `key` alone.
 
     MLlib draws its starting points by position, so a seed repeats a result only in a fixed order.
     """
-    tasks = min(shuffle_partitions(rows), 1 + ceil(row_count / ROWS_PER_TASK))
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    return rows.repartition(tasks_for(rows, row_count), *key).sortWithinPartitions(*key)
 
 
 def k_means(points: DataFrame, key: str, **settings) -> tuple[DataFrame, list[ndarray]]:

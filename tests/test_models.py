@@ -41,15 +41,30 @@ def test_repeat_scores_beat_recency_and_are_calibrated(spark, sample, periods):
     assert scores.probability.mean() == pytest.approx(returned.mean(), abs=0.04)
 
 
-def test_a_placeholder_date_on_which_everyone_orders_changes_no_score(spark, sample):
-    sales = snapshot_silver(spark, sample).sales
-    flooded = sales.union(sales.withColumn("sls_order_dt", F.lit(date(2021, 6, 1))))
-    before, after = (
-        repeat_probabilities(lines, jobs.DEFAULT_CUTOFF).toPandas().set_index("customer_id")
-        for lines in (sales, flooded)
+def test_repeat_scores_hold_on_half_a_year_of_history(spark, sample, periods):
+    sales = snapshot_silver(spark, sample).sales.filter(F.col("sls_order_dt") >= date(2025, 1, 1))
+    scores = repeat_probabilities(sales, jobs.DEFAULT_CUTOFF).toPandas()
+    returned = scores.customer_id.isin(periods[1].customer_id)
+    by_recency = scoring.area_under_roc(scores.last_order, returned)
+    assert scoring.area_under_roc(scores.probability, returned) > by_recency
+    assert scores.probability.mean() == pytest.approx(returned.mean(), abs=0.08)
+
+
+def test_a_yearly_sale_is_forecast_in_full_and_the_baseline_is_the_recent_mean(spark, tmp_path):
+    def lines(weeks_back: int, count: int) -> list[tuple]:
+        day = int(f"{jobs.DEFAULT_FIRST_WEEK - timedelta(weeks=weeks_back):%Y%m%d}")
+        return [("WO1", "P1", 1, day, 0, 0, 15, 3, 5)] * count
+
+    tables = {
+        SALES: [line for back in range(1, 70) for line in lines(back, 20 if back == 50 else 2)],
+        PRODUCTS: [(1, "AA-BB-P1", "Tent", 1, "M", None, None)],
+        CATEGORIES: [("AA_BB", "Shelter", "Tents", "No")],
+    }
+    forecast = sorted(
+        jobs.category_demand_forecast(spark, write_snapshot(tmp_path, tables)).collect()
     )
-    assert (after.probability[before.index] - before.probability).abs().max() < 1e-6
-    assert after.probability.drop(before.index).nunique() == 1
+    assert [row.baseline_units for row in forecast] == [6] * 12
+    assert [row.forecast_units for row in forecast] == pytest.approx([6, 6, 60] + [6] * 9)
 
 
 def test_the_forecast_beats_the_recent_mean(spark, sample):
@@ -131,7 +146,7 @@ def test_later_sales_change_no_prediction(spark, awkward, awkward_rows, tmp_path
     full, cut = side_by_side(
         spark, [lambda: job(spark, awkward).collect(), lambda: job(spark, without_later).collect()]
     )
-    assert full and not any(None in row for row in full)
+    assert full and not any(None in tuple(row) for row in full)
     assert_same_rows(full, cut)
 
 
