@@ -81,19 +81,24 @@ def clean_customers(records: DataFrame, **aggregates: Column) -> DataFrame:
     return clean_customer_fields(latest)
 
 
+def closed_versions(versions: DataFrame, end: str) -> DataFrame:
+    """Raw product versions with their `version_group` and, as `end`, the day before the next."""
+    return close_intervals(
+        versions.withColumn("version_group", keys.version_group("prd_key")),
+        key="version_group",
+        start="prd_start_dt",
+        ties=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"],
+        end=end,
+    )
+
+
 def clean_products(versions: DataFrame) -> DataFrame:
     """Every product version, with its key split and its validity closed by the next version.
 
     The CRM's own end dates are unusable, so they are replaced. The version left open is current.
     The added `version_group` lets a later merge find the versions whose validity it changes.
     """
-    closed = close_intervals(
-        versions.withColumn("version_group", keys.version_group("prd_key")),
-        key="version_group",
-        start="prd_start_dt",
-        ties=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line"],
-        end="prd_end_dt",
-    )
+    closed = closed_versions(versions, "prd_end_dt")
     cleaned = closed.withColumns(_product_rules())
     return cleaned.select("prd_id", "cat_id", *closed.drop("prd_id").columns)
 

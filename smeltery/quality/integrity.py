@@ -36,15 +36,21 @@ def _with_copies(rows: DataFrame, key: str, *listings: DataFrame) -> DataFrame:
     return rows
 
 
+def dimension_members(silver: SourceTables) -> tuple[DataFrame, DataFrame]:
+    """The silver customers and current products, each with its `copies` in its dimension."""
+    erp_keys = silver.demographics.select("cid"), silver.locations.select("cid")
+    return (
+        _with_copies(silver.customers, "cst_key", *erp_keys),
+        _with_copies(current_products(silver.products), "cat_id", silver.categories.select("id")),
+    )
+
+
 def dimension_fanout(silver: SourceTables) -> DataFrame:
     """The business keys that will repeat in a dimension, with the sales that they multiply.
 
     The repeats are counted, not produced, so this also warns of a dimension too large to build.
     """
-    erp_keys = silver.demographics.select("cid"), silver.locations.select("cid")
-    customers = _with_copies(silver.customers, "cst_key", *erp_keys)
-    category_ids = silver.categories.select("id")
-    products = _with_copies(current_products(silver.products), "cat_id", category_ids)
+    customers, products = dimension_members(silver)
     sides = {
         "customer": (customers, F.col("cst_id"), F.col("sls_cust_id")),
         "product": (products, match_key("prd_key"), match_key("sls_prd_key")),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from smeltery.functions import codes
 from smeltery.functions.keys import match_key
 from smeltery.layers.gold import current_products
-from smeltery.layers.silver import field_rules
+from smeltery.layers.silver import closed_versions, field_rules
 from smeltery.operators.rows import stacked
+from smeltery.quality.integrity import dimension_members
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SourceTables
 
 DECODED_COLUMNS = {
@@ -35,9 +36,17 @@ def code_translations(bronze: SourceTables) -> DataFrame:
 
 
 def rule_effects(bronze: SourceTables, load_date: date) -> DataFrame:
-    """Per cleaned column of the raw master data: the values its rule changes, fills and blanks."""
+    """Per cleaned column of the raw master data: the values its rule changes, fills and blanks.
+
+    The row of `cst_id` counts as `dropped` the records that have no id or are not its latest.
+    """
+    tables = bronze.with_table(PRODUCTS, closed_versions(bronze.products, "closed_on"))
+    rules_by_table = field_rules(load_date)
+    rules_by_table[PRODUCTS]["prd_end_dt"] = F.col("closed_on")
+    rules_by_table[CUSTOMERS]["cst_id"] = F.col("cst_id")
+    superseded = F.count("*") - F.count_distinct("cst_id")
     reports = []
-    for name, rules in field_rules(load_date).items():
+    for name, rules in rules_by_table.items():
         effects = [
             F.struct(
                 F.lit(column).alias("column_name"),
@@ -45,11 +54,12 @@ def rule_effects(bronze: SourceTables, load_date: date) -> DataFrame:
                 F.count_if(F.col(column) != cleaned).alias("changed"),
                 F.count_if(F.isnull(column) & cleaned.isNotNull()).alias("filled"),
                 F.count_if(F.isnotnull(column) & cleaned.isNull()).alias("blanked"),
+                (superseded if column == "cst_id" else F.lit(0).cast("bigint")).alias("dropped"),
             )
             for column, cleaned in rules.items()
             if column in bronze[name].columns
         ]
-        measured = bronze[name].agg(F.array(*effects).alias("effects"))
+        measured = tables[name].agg(F.array(*effects).alias("effects"))
         reports.append(measured.select(F.lit(name).alias("table_name"), F.inline("effects")))
     return stacked(reports)
 
@@ -58,27 +68,29 @@ def join_coverage(silver: SourceTables) -> DataFrame:
     """For each of the five links of the star, the number of silver rows by how their key fares.
 
     A key is `missing` or `unmatched`; or it finds several rows and is `ambiguous`; or it finds one,
-    either `exact` or `loose`, that is, only because case and trailing spaces are ignored.
+    either `exact` or `loose`, that is, only because case and trailing spaces are ignored. Sales
+    meet the dimensions, in which a customer or product stands once per listing in the ERP.
     """
     products = current_products(silver.products)
+    dim_customers, dim_products = dimension_members(silver)
     links = {
         "customer_demographics": (silver.customers, "cst_key", silver.demographics, "cid"),
         "customer_location": (silver.customers, "cst_key", silver.locations, "cid"),
         "product_category": (products, "cat_id", silver.categories, "id"),
-        "sales_customer": (silver.sales, "sls_cust_id", silver.customers, "cst_id"),
-        "sales_product": (silver.sales, "sls_prd_key", products, "prd_key"),
+        "sales_customer": (silver.sales, "sls_cust_id", dim_customers, "cst_id"),
+        "sales_product": (silver.sales, "sls_prd_key", dim_products, "prd_key"),
     }
     mentions = stacked(
         rows.select(
             F.lit(name).alias("link"),
             F.col(key).cast("string").alias("key"),
-            F.lit(is_target).alias("is_target"),
+            (F.col("copies") if "copies" in rows.columns else F.lit(targets)).alias("targets"),
         )
         for name, link in links.items()
-        for (rows, key), is_target in ((link[:2], False), (link[2:], True))
+        for (rows, key), targets in ((link[:2], 0), (link[2:], 1))
     )
     spellings = mentions.groupBy("link", "key").agg(
-        F.count_if(~F.col("is_target")).alias("rows"), F.count_if("is_target").alias("targets")
+        F.count_if(F.col("targets") == 0).alias("rows"), F.sum("targets").alias("targets")
     )
     keys = spellings.groupBy("link", match_key("key").alias("key")).agg(
         F.sum("targets").alias("targets"),

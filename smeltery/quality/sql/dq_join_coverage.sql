@@ -1,4 +1,5 @@
 -- uses: silver_customers, silver_demographics, silver_locations, silver_products, silver_sales
+-- uses: gold_dim_customer, gold_dim_product
 WITH current_products AS (FROM silver_products WHERE prd_end_dt IS NULL),
 sources(link, key) AS (
     SELECT unnest(['customer_demographics', 'customer_location']), cst_key FROM silver_customers
@@ -10,8 +11,8 @@ targets(link, key) AS (
     SELECT 'customer_demographics', cid FROM silver_demographics
     UNION ALL SELECT 'customer_location', cid FROM silver_locations
     UNION ALL SELECT 'product_category', id FROM erp_px_cat_g1v2
-    UNION ALL SELECT 'sales_customer', cst_id::VARCHAR FROM silver_customers
-    UNION ALL SELECT 'sales_product', prd_key FROM current_products
+    UNION ALL SELECT 'sales_customer', customer_id::VARCHAR FROM gold_dim_customer
+    UNION ALL SELECT 'sales_product', product_number FROM gold_dim_product
 )
 SELECT link,
        CASE WHEN key IS NULL THEN 'missing'

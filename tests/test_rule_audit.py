@@ -1,11 +1,18 @@
-"""The audits of the parsing and cleaning rules, on a few made-up ERP rows."""
+"""The audits of the parsing and cleaning rules, on a few made-up rows."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from smeltery.quality.jobs import dq_code_translations, dq_rejected_fields, dq_rule_effects
-from smeltery.schemas import DEMOGRAPHICS
+from smeltery.quality.jobs import (
+    dq_code_translations,
+    dq_dimension_fanout,
+    dq_join_coverage,
+    dq_rejected_fields,
+    dq_rule_effects,
+)
+from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS
 from smeltery.sources.snapshot import EXTRACT_LINES
 from tests.support import assert_same_rows, write_snapshot
 
@@ -32,9 +39,9 @@ def test_changed_filled_and_blanked_values_are_told_apart(spark, snapshot):
     effects = dq_rule_effects(spark, snapshot).collect()
     assert_same_rows(
         [row[1:] for row in effects if row.table_name == DEMOGRAPHICS],
-        [("cid", 4, 2, 0, 0), ("bdate", 4, 0, 0, 1), ("gen", 4, 2, 1, 0)],
+        [("cid", 4, 2, 0, 0, 0), ("bdate", 4, 0, 0, 1, 0), ("gen", 4, 2, 1, 0, 0)],
     )
-    assert {row[2:] for row in effects if row.table_name != DEMOGRAPHICS} == {(0, 0, 0, 0)}
+    assert {row[2:] for row in effects if row.table_name != DEMOGRAPHICS} == {(0, 0, 0, 0, 0)}
 
 
 def test_each_invalid_field_of_a_rejected_line_is_counted(spark, tmp_path):
@@ -45,3 +52,28 @@ def test_each_invalid_field_of_a_rejected_line_is_counted(spark, tmp_path):
         dq_rejected_fields(spark, write_snapshot(tmp_path, {EXTRACT_LINES: lines})),
         [("cust_az12", "bdate", 2, "1990-02-30"), ("cust_az12", "gen", 1, too_long)],
     )
+
+
+def test_closed_versions_and_dropped_records_are_counted(spark, tmp_path):
+    spans = [(2020, datetime(2020, 12, 31)), (2021, datetime(2000, 1, 1)), (2022, None)]
+    spans += [(2023, datetime(2000, 1, 1))]
+    tables = {
+        PRODUCTS: [
+            (year, "AA-BB-P1", "", 1, "M", datetime(year, 1, 1), end) for year, end in spans
+        ],
+        CUSTOMERS: [(cst_id, "KV", "", "", "S", "F", None) for cst_id in (1, 1, 1, 2, None)],
+    }
+    effects = dq_rule_effects(spark, write_snapshot(tmp_path, tables)).drop("table_name")
+    assert_same_rows(
+        effects.filter(F.col("column_name").isin("prd_end_dt", "cst_id")),
+        [("prd_end_dt", 4, 1, 1, 1, 0), ("cst_id", 5, 0, 0, 0, 3)],
+    )
+
+
+def test_ambiguous_sales_are_those_that_the_dimensions_multiply(spark, sample):
+    ambiguous = dq_join_coverage(spark, sample).filter(
+        "outcome = 'ambiguous' AND link LIKE 'sales%'"
+    )
+    multiplied = dq_dimension_fanout(spark, sample).groupBy("dimension").sum("line_count").collect()
+    assert len(multiplied) == 2
+    assert_same_rows(ambiguous.drop("outcome"), [(f"sales_{name}", n) for name, n in multiplied])
