@@ -14,8 +14,12 @@ from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import stacked, with_known
 from smeltery.schemas import SourceTables
+from smeltery.scratch import materialize
 from smeltery.warehouse.table import BIGINT, DATE, TEXT, Table
 
+# Someone may marry and have their name misspelt, but does not go by more names than this.
+NAMES_PER_PERSON = 3
+
 PERSON_IDS = Table("gold", "person_ids", {"customer_id": BIGINT, "master_id": BIGINT})
 PERSONS = Table(
     "gold",
@@ -39,18 +43,45 @@ PERSONS = Table(
 def person_ids(records: DataFrame, silver: SourceTables) -> DataFrame:
     """Every id of the raw CRM `records` with the `master_id` of the person behind it.
 
-    Two ids are one person if they have held the same business key and go by the same first name,
-    or if they are duplicate candidates. Chains of such links count. Asking for the first name keeps
-    a placeholder key from merging strangers.
+    Two ids are one person if they have held the same business key and nothing speaks against it
+    (see `_key_links`), or if they are duplicate candidates. Chains of such links count.
+    """
+    links = _key_links(records, silver).union(name_links(customer_profiles(silver)))
+    return masters(records, connected_components(links))
+
+
+def _key_links(records: DataFrame, silver: SourceTables) -> DataFrame:
+    """Links between the ids that have held one key and go by one first name.
+
+    If those holders differ both in last names and in birth dates, only the ones who share either
+    are linked. A key held under more than `NAMES_PER_PERSON` names is a placeholder and links
+    nobody.
     """
-    first_names = (
+    people = (
         with_known(records, "cst_id")
         .groupBy(F.col("cst_id").alias("customer_id"))
-        .agg(F.lower(_newest(_filled("cst_firstname"))).alias("first_name"))
+        .agg(
+            F.lower(_newest(_filled("cst_firstname"))).alias("first_name"),
+            F.lower(_newest(_filled("cst_lastname"))).alias("last_name"),
+            _newest(match_key("cst_key")).alias("customer_number"),
+        )
+    )
+    births = _erp_consensus(silver).select("customer_number", "birthdate")
+    held = held_keys(records).toDF("customer_id", "key")
+    holders = lookup(held, lookup(people, births, "customer_number"), "customer_id", "inner")
+    holders = materialize(holders)
+
+    names = F.greatest(F.count_distinct("first_name"), F.count_distinct("last_name"))
+    keys = holders.groupBy("key").agg(names.alias("names"))
+    placeholders = keys.filter(F.col("names") > NAMES_PER_PERSON)
+    namesakes, traits = ["key", "first_name"], ("last_name", "birthdate")
+    at_odds = F.least(*(~F.min(trait).eqNullSafe(F.max(trait)) for trait in traits))
+    verdicts = holders.groupBy(*namesakes).agg(F.when(~at_odds, True).alias("all_alike"))
+    judged = lookup(lookup(holders, placeholders, "key", "left_anti"), verdicts, namesakes, "inner")
+    bonds = F.array(
+        *(F.concat(F.lit(name), F.col(name).cast("string")) for name in ("all_alike", *traits))
     )
-    by_key = links_by(lookup(held_keys(records), first_names, "customer_id", "inner"))
-    by_name = name_links(customer_profiles(silver))
-    return masters(records, connected_components(by_key.union(by_name)))
+    return links_by(judged.select("customer_id", *namesakes, F.explode(bonds).alias("bond")))
 
 
 def golden_records(records: DataFrame, silver: SourceTables, ids: DataFrame) -> DataFrame:

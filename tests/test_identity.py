@@ -71,3 +71,21 @@ def test_every_id_belongs_to_exactly_one_golden_record(shuffling, awkward, awkwa
     persons = customer_golden_record(shuffling, awkward).collect()
     assert sum(person.id_count for person in persons) == len(ids) > len(persons)
     assert len({person.master_id for person in persons} & ids) == len(persons)
+
+
+def test_strangers_who_once_held_one_key_stay_apart(spark, warehouse, tmp_path):
+    people = [("GUEST", "Berg", 1950), ("GUEST", "Okafor", 2001)]
+    people += [("NONE", last_name, None) for last_name in ("Diaz", "Diaz", "Ito", "Khan", "Novak")]
+    people += [
+        ("OLD", "Lind", 1980),
+        ("OLD", "Moreau", 1980),
+        ("OLDER", "Rossi", 1970),
+        ("OLDER", "Rosi", None),
+    ]
+    tables = {CUSTOMERS: [], DEMOGRAPHICS: []}
+    for number, (once_held, last_name, born) in enumerate(people):
+        for key, year in ((once_held, 2020), (f"KV{number}", 2024)):
+            tables[CUSTOMERS].append((number, key, "Ann", last_name, None, None, date(year, 1, 1)))
+        tables[DEMOGRAPHICS].append((f"KV{number}", born and date(born, 1, 1), None))
+    customer_golden_record(spark, write_snapshot(tmp_path, tables), warehouse.root.path)
+    assert_same_rows(warehouse.read(PERSON_IDS), enumerate([0, 1, 2, 3, 4, 5, 6, 7, 7, 9, 9]))
