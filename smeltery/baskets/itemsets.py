@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import stacked
+from smeltery.operators.sizing import shuffle_partitions
 from smeltery.scratch import materialize, materialize_measured
 
+# A large basket is expanded in tiles, each of which pairs this many products with the later ones.
+PRODUCTS_PER_TILE = 16
+
 
 def frequent_sets(
     items: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)
@@ -28,35 +32,50 @@ def frequent_sets(
     needed = max(min_orders, ceil(min_share * items.select("basket").distinct().count()))
     # A product is in no more baskets than lines, and lines are cheaper to count.
     common = items.groupBy("product").count().filter(F.col("count") >= needed)
-    baskets = materialize(
+    growing = (
         lookup(items, materialize(common), "product", "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("product")).alias("contents"))
-        .filter(F.size("contents") > 1)
-        .groupBy("contents")
-        .agg(F.count("*").alias("orders"))
-    )
-    growing = baskets.select("*", F.posexplode("contents").alias("place", "product")).select(
-        "contents", "orders", "place", F.array("product").alias("products")
+        .agg(F.sort_array(F.collect_set("product")).alias("endings"))
+        .filter(F.size("endings") > 1)
+        .groupBy("endings")
+        .agg(F.count("*").alias("orders"), F.min("basket").alias("basket"))
+        .withColumn("stem", F.slice("endings", 1, 0))
     )
     found = []
     for size in count(2):
-        grown = _grown(growing)
-        support = grown.groupBy("products").agg(F.sum("orders").alias("order_count"))
+        occurrences = materialize(grown_sets(growing))
+        support = occurrences.groupBy("stem", "ending").agg(F.sum("orders").alias("order_count"))
         frequent, measured = materialize_measured(support.filter(F.col("order_count") >= needed))
-        found.append(frequent.select("products", F.lit(size).alias("set_size"), "order_count"))
+        products = F.array_append("stem", F.col("ending")).alias("products")
+        found.append(frequent.select(products, F.lit(size).alias("set_size"), "order_count"))
         # A frequent set that is one larger would have size + 1 frequent subsets of this size.
         if measured["rows"] <= size:
             return stacked(found)
-        growing = materialize(lookup(grown, frequent, "products", "left_semi"))
+        growing = (
+            lookup(occurrences, frequent, ["stem", "ending"], "left_semi")
+            .groupBy("basket", "orders", "stem")
+            .agg(F.sort_array(F.collect_list("ending")).alias("endings"))
+            .filter(F.size("endings") > 1)
+        )
 
 
-def _grown(occurrences: DataFrame) -> DataFrame:
-    """Add to each set, in turn, every product that follows its last `place` in the basket."""
-    later = F.slice("contents", F.col("place") + 2, F.size("contents"))
-    return occurrences.select("*", F.posexplode(later).alias("skipped", "product")).select(
-        "contents",
-        "orders",
-        (F.col("place") + F.col("skipped") + 1).alias("place"),
-        F.concat("products", F.array("product")).alias("products"),
+def grown_sets(growing: DataFrame) -> DataFrame:
+    """Join each two frequent sets of a basket that share a `stem` and differ in their `endings`.
+
+    Each gives a row with the longer `stem` and its one `ending`. Products that have dropped out of
+    the frequent sets are not tried again, and the tiles of a large basket go to different tasks.
+    """
+    size = F.size("endings")
+    starts = F.explode(F.sequence(F.lit(1), size - 1, F.lit(PRODUCTS_PER_TILE)))
+    return (
+        growing.withColumn("start", starts)
+        .withColumn("endings", F.slice("endings", F.col("start"), size))
+        .repartition(shuffle_partitions(growing), "basket", "stem", "start")
+        .select("*", F.posexplode(F.slice("endings", 1, PRODUCTS_PER_TILE)).alias("place", "next"))
+        .select(
+            "basket",
+            "orders",
+            F.array_append("stem", F.col("next")).alias("stem"),
+            F.explode(F.slice("endings", F.col("place") + 2, size)).alias("ending"),
+        )
     )

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.baskets.itemsets import frequent_sets
+from smeltery.baskets.itemsets import frequent_sets, grown_sets
 from smeltery.baskets.pairs import product_pairs
 from smeltery.operators.rows import literal_rows
 from smeltery.warehouse.table import TEXT
@@ -57,3 +57,11 @@ def test_frequent_sets_of_every_size(shuffling):
     ]
     assert (tuple("ABCDEF"), 6, 5) in expected
     assert_same_rows(frequent_sets(items_of(shuffling, baskets)), expected)
+
+
+def test_a_basket_of_a_thousand_frequent_products_is_expanded_by_all_tasks(spark):
+    columns = "'W1' AS basket", "1 AS orders", "array(0) AS stem", "sequence(1, 1000) AS endings"
+    grown = grown_sets(spark.range(1).selectExpr(*columns))
+    assert grown.columns == ["basket", "orders", "stem", "ending"]
+    per_task = [row["count"] for row in grown.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 499_500 and max(per_task) < 499_500 / 3
