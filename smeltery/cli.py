@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.incremental.daily import merge_extracts
 from smeltery.incremental.mart import build_mart
-from smeltery.incremental.star import extend_star
+from smeltery.incremental.star import update_star
 from smeltery.jobs import all_jobs
 from smeltery.layers.star import PublishedStar
 from smeltery.operators.rows import stacked
@@ -23,7 +23,9 @@ from smeltery.reports.published import REPORT_NAMES, run_report
 from smeltery.schemas import BRONZE, SILVER
 from smeltery.session import build_session
 from smeltery.sources.extracts import csv_extracts
-from smeltery.warehouse.catalog import register_tables
+from smeltery.sources.snapshot import EXTRACT_CORRECTIONS, read_table
+from smeltery.stewardship.erasure import erase_inactive_customers
+from smeltery.stewardship.replay import quarantine_outcomes, replay_corrections
 from smeltery.warehouse.inventory import obsolete_folders, row_counts
 from smeltery.warehouse.journal import Load, read_journal
 from smeltery.warehouse.store import Warehouse
@@ -38,6 +40,8 @@ OPTIONS = {
     "job": {"choices": all_jobs(), "metavar": "job", "help": "one of those that `jobs` lists"},
     "table": {"help": "a published table, such as silver.crm_sales_details"},
     "statement": {"help": "a Spark SQL query, such as 'SELECT * FROM gold.fact_sales'"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day that counts as active"},
+    "--prefix": {"default": "", "help": "put this before the names of the layers' databases"},
     "--date": {"type": date.fromisoformat, "help": "the day that counts as today, as yyyy-mm-dd"},
     "--warehouse": {"help": "the warehouse to write to, instead of a new one in scratch space"},
     "--resume": {"action": "store_true", "help": "finish the last load instead of beginning one"},
@@ -121,13 +125,38 @@ def _check(args: Arguments) -> int:
 
 @command("merge", "warehouse", "extracts", "--date")
 def _merge(args: Arguments) -> None:
-    """Merge one day's customer, product and sales extracts into silver, and extend the star."""
+    """Merge one day's customer, product and sales extracts into silver, and update the star."""
     warehouse = _warehouse(args)
     merge_extracts(warehouse, csv_extracts(warehouse.spark, args.extracts), _today(args))
-    extend_star(warehouse)
+    update_star(warehouse)
     load_calendar(Load(warehouse, _today(args)), warehouse.read_layer(SILVER))
 
 
+@command("replay", "warehouse", "snapshot", *OUTPUT)
+def _replay(args: Arguments) -> None:
+    """Load a snapshot's corrections of quarantined lines into bronze."""
+    warehouse = _warehouse(args)
+    replay_corrections(warehouse, read_table(warehouse.spark, args.snapshot, EXTRACT_CORRECTIONS))
+    _deliver(quarantine_outcomes(warehouse), args)
+
+
+@command("erase", "warehouse", "cutoff", *OUTPUT)
+def _erase(args: Arguments) -> int:
+    """Erase inactive customers. The exit status is 1 while old folders are left to be deleted."""
+    erasure = erase_inactive_customers(_warehouse(args), args.cutoff)
+    _deliver(erasure.report, args)
+    for folder in erasure.folders_to_delete:
+        print(f"still to be deleted: {folder}")
+    return 1 if erasure.folders_to_delete else 0
+
+
+@command("catalog", "warehouse", "--prefix")
+def _catalog(args: Arguments) -> None:
+    """Name the tables in Spark's catalog, and have every later load and merge keep them current."""
+    for name in _warehouse(args).follow_in_catalog(args.prefix):
+        print(name)
+
+
 @command("mart", "warehouse")
 def _mart(args: Arguments) -> None:
     """Build the monthly product totals from silver. Merges then keep them current."""
@@ -153,7 +182,7 @@ def _report(args: Arguments) -> None:
 def _sql(args: Arguments) -> None:
     """Query the published tables, which are named <layer>.<table>."""
     warehouse = _warehouse(args)
-    register_tables(warehouse)
+    warehouse.name_tables()
     _deliver(warehouse.spark.sql(args.statement), args)
 
 

@@ -41,7 +41,8 @@ class Folder:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths that match the glob `pattern`."""
-        return [each.getPath().toString() for each in self._fs.globStatus(self._child(pattern))]
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return [each.getPath().toString() for each in found]
 
     def last_match(self, pattern: str) -> str | None:
         """The path of the last file, by name, that matches the glob `pattern`."""

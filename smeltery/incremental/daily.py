@@ -27,9 +27,12 @@ def merge_extracts(warehouse: Warehouse, extracts: Extracts, extract_date: date)
     def merge_table(name: str) -> DataFrame:
         parsed = materialize(parse_lines(extracts[name], name))
         rows = parsed.filter(F.col("verdict") == LOADED).select(*SOURCE_COLUMNS[name])
+        # Numbering the rejects proves that the headers were told apart, so it precedes the merge.
+        rejected = materialize(numbered_rejects(parsed))
         merge_delta(warehouse, name, rows.withColumn("extract_date", F.lit(extract_date)))
-        return numbered_rejects(parsed).withColumn("extract_date", F.lit(extract_date))
+        return rejected.withColumn("extract_date", F.lit(extract_date))
 
-    rejects = side_by_side(warehouse.spark, [partial(merge_table, name) for name in MERGES])
-    day = literal_rows(warehouse.spark, {"extract_date": DATE}, [(extract_date,)])
-    warehouse.publish(warehouse.rewrite(REJECTED_DAILY_LINES, day, stacked(rejects)))
+    with short_lived_tables():
+        rejects = side_by_side(warehouse.spark, [partial(merge_table, name) for name in MERGES])
+        day = literal_rows(warehouse.spark, {"extract_date": DATE}, [(extract_date,)])
+        warehouse.publish(warehouse.rewrite(REJECTED_DAILY_LINES, day, stacked(rejects)))

@@ -7,19 +7,28 @@ is skipped where the warehouse already has the table, so a second run only appli
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.incremental import stable_keys
+from smeltery.incremental.dimensions import sync_dimensions, synced_rows
 from smeltery.incremental.mart import MONTHLY_PRODUCTS, ensure_mart
 from smeltery.incremental.merges import KEPT, merge_delta
-from smeltery.incremental.star import extend_star
+from smeltery.incremental.star import update_star
 from smeltery.layers.silver import snapshot_silver
-from smeltery.plans.refresh import refine
-from smeltery.schemas import BRONZE, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SILVER
+from smeltery.operators.rows import stacked
+from smeltery.plans.gold_load import draft_dimensions
+from smeltery.plans.refresh import refine, refresh
+from smeltery.plans.silver_load import load_silver
+from smeltery.reports.published import totals_by_name
+from smeltery.schemas import BRONZE, CUSTOMERS, DIM_CUSTOMER, FACT_SALES, PRODUCTS, SALES, SILVER
+from smeltery.scratch import materialize
+from smeltery.sources.extracts import line_table_extracts
 from smeltery.sources.snapshot import (
     CUSTOMER_DELTA,
     DEFAULT_LOAD_DATE,
     DELTAS,
+    EXTRACT_LINES,
     read_sources,
     read_table,
 )
@@ -28,8 +37,18 @@ from smeltery.warehouse.store import Warehouse
 from smeltery.warehouse.table import Table
 
 
-def _merge(warehouse: Warehouse, folder: str, name: str) -> None:
-    merge_delta(warehouse, name, read_table(warehouse.spark, folder, DELTAS[name]))
+def _merge(warehouse: Warehouse, folder: str, *names: str) -> None:
+    deltas = {name: read_table(warehouse.spark, folder, DELTAS[name]) for name in names}
+    side_by_side(
+        warehouse.spark, [partial(merge_delta, warehouse, *each) for each in deltas.items()]
+    )
+
+
+def _load_star_once(warehouse: Warehouse, folder: str) -> None:
+    sources = read_sources(warehouse.spark, folder)
+    if not warehouse.mark(FACT_SALES.full_name):
+        refine(Load.begin(warehouse, DEFAULT_LOAD_DATE), sources)
+    _load_once(warehouse, BRONZE[PRODUCTS], sources.products)
 
 
 def _load_once(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
@@ -79,17 +98,46 @@ def monthly_mart_incremental(
     return warehouse.read(MONTHLY_PRODUCTS)
 
 
-def gold_fact_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge all daily extracts and carry them into the star, leaving its keys as they are."""
+def gold_dimension_sync(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the daily customers and products, and update both dimensions under their old keys."""
     warehouse, sources = Warehouse.at(spark, root), read_sources(spark, folder)
-    if not warehouse.paths_of(FACT_SALES):
-        refine(Load.begin(warehouse, DEFAULT_LOAD_DATE), sources)
+    if not warehouse.mark(DIM_CUSTOMER.full_name):
+        load = Load.begin(warehouse, DEFAULT_LOAD_DATE)
+        load_silver(load, sources, [name for name in SILVER if name != SALES])
+        load.publish(*draft_dimensions(load, warehouse.read_layer(SILVER)))
     _load_once(warehouse, BRONZE[PRODUCTS], sources.products)
-    side_by_side(spark, [partial(_merge, warehouse, folder, name) for name in DELTAS])
-    extend_star(warehouse)
+    _merge(warehouse, folder, CUSTOMERS, PRODUCTS)
+    sync_dimensions(warehouse)
+    return synced_rows(warehouse)
+
+
+def gold_fact_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge all daily extracts and carry them into the star, leaving its keys as they are."""
+    warehouse = Warehouse.at(spark, root)
+    _load_star_once(warehouse, folder)
+    _merge(warehouse, folder, *DELTAS)
+    update_star(warehouse)
     return warehouse.read(FACT_SALES)
 
 
+def catalog_follows_loads(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Load, merge and refresh a new warehouse, and total its star by SQL names after each stage."""
+    warehouse = Warehouse.at(spark, None)
+    warehouse.follow_in_catalog(prefix)
+
+    def totals(stage: int) -> DataFrame:
+        return materialize(totals_by_name(spark, prefix)).select(F.lit(stage).alias("stage"), "*")
+
+    _load_star_once(warehouse, folder)
+    loaded = totals(1)
+    _merge(warehouse, folder, *DELTAS)
+    update_star(warehouse)
+    merged = totals(2)
+    extracts = line_table_extracts(read_table(spark, folder, EXTRACT_LINES))
+    refresh(Load.begin(warehouse, DEFAULT_LOAD_DATE), extracts)
+    return stacked([loaded, merged, totals(3)])
+
+
 def dim_customer_stable_keys(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import month_of
 from smeltery.functions.keys import match_key
-from smeltery.operators.joins import having_key
+from smeltery.operators.joins import lookup
 from smeltery.operators.rows import stacked, with_known
 from smeltery.schemas import SALES, SILVER
 from smeltery.warehouse.store import Draft, Warehouse
@@ -46,19 +46,23 @@ def ensure_mart(warehouse: Warehouse) -> None:
 def draft_restatement(warehouse: Warehouse, added: DataFrame, removed: DataFrame) -> list[Draft]:
     """Draft the mart as it is after silver lines were `added` and `removed`.
 
-    Only months in which a total changes are written again, from their stored totals; the other
-    order lines of those months are not read.
+    Only the totals that change are written again. They are read from the folders of their months,
+    and no other order line is read.
     """
     net = _totals(stacked([_contributions(added, sign=1), _contributions(removed, sign=-1)]))
     booked = warehouse.write(RESTATEMENTS, net.filter(" OR ".join(f"{m} != 0" for m in MEASURES)))
     changes = warehouse.read_draft(booked)
-    months = changes.select("order_month")
+    changed = changes.select(*GRAIN)
+    months = changes.select(F.expr(MONTHLY_PRODUCTS.folders["month"])).distinct().collect()
+
+    def among_changed(rows: DataFrame) -> DataFrame:
+        return lookup(rows, changed, changed.columns, "left_semi", nulls_match=True)
 
     so_far = {name: f"{name}_change" for name in MEASURES}
     entries = stacked(
         [
-            having_key(warehouse.read(MONTHLY_PRODUCTS), months),
-            having_key(warehouse.read(RESTATEMENTS), months).withColumnsRenamed(so_far),
+            among_changed(warehouse.read(MONTHLY_PRODUCTS, month=[row[0] for row in months])),
+            among_changed(warehouse.read(RESTATEMENTS)).withColumnsRenamed(so_far),
             changes.withColumns({change: F.col(name) for name, change in so_far.items()}),
         ]
     )
@@ -68,7 +72,7 @@ def draft_restatement(warehouse: Warehouse, added: DataFrame, removed: DataFrame
         .agg(*(total(name).alias(name) for name in MEASURES), restated.alias("restated"))
         .filter(F.col("line_count") > 0)
     )
-    return [warehouse.rewrite(MONTHLY_PRODUCTS, months, totals), warehouse.appended(booked)]
+    return [warehouse.rewrite(MONTHLY_PRODUCTS, changed, totals), warehouse.appended(booked)]
 
 
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Merging daily extracts into the silver tables.
 
-Each merge publishes all it changes in one step, and rewrites only the files that lose a row. The
+Each merge publishes all it changes in one step, and writes only the rows that change. The
 extracts may be merged one by one, all at once, out of order or twice: the tables end up the same.
 Rows without their key cannot be merged and go to `quarantine.<table>`.
 """
@@ -17,7 +17,7 @@ from smeltery.operators.joins import having_key
 from smeltery.operators.rows import stacked, with_known
 from smeltery.operators.versions import latest_per_key
 from smeltery.schemas import BRONZE, CUSTOMERS, KEYLESS_ROWS, PRODUCTS, SALES, SILVER
-from smeltery.scratch import materialize
+from smeltery.scratch import materialize, short_lived_tables
 from smeltery.warehouse.journal import Run
 from smeltery.warehouse.store import Draft, Warehouse
 
@@ -90,7 +90,7 @@ def merge_delta(warehouse: Warehouse, table_name: str, delta: DataFrame) -> None
     """Merge `delta`, raw rows with their `extract_date`, into one of the tables in `MERGES`."""
     (key, draft_merge), quarantine = MERGES[table_name], KEYLESS_ROWS[table_name]
     keyless = delta.filter(F.isnull(key))
-    with Run(warehouse).step("merge", table_name):
+    with Run(warehouse).step("merge", table_name), short_lived_tables():
         merged, set_aside = side_by_side(
             warehouse.spark,
             [

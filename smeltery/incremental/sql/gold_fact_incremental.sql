@@ -1,28 +1,11 @@
--- uses: merge_customers, merge_sales_orders, product_dimensions
--- uses: gold_dim_customer, gold_dim_product, silver_demographics, silver_locations
--- The merged lines with the keys of the loaded dimensions, to which new members were appended.
-WITH customers AS (
-    SELECT customer_key, customer_id FROM gold_dim_customer
-    UNION ALL
-    SELECT (SELECT count(*) FROM gold_dim_customer) + row_number() OVER (ORDER BY cst_id), cst_id
-    FROM (SELECT *, upper(rtrim(cst_key, ' ')) AS number FROM merge_customers)
-    LEFT JOIN (SELECT upper(rtrim(cid, ' ')) AS number FROM silver_demographics) USING (number)
-    LEFT JOIN (SELECT upper(rtrim(cid, ' ')) AS number FROM silver_locations) USING (number)
-    WHERE outcome = 'inserted'
-),
-numbered AS (SELECT *, upper(rtrim(product_number, ' ')) AS number FROM product_dimensions),
-products AS (
-    SELECT product_key, number FROM numbered WHERE state = 'loaded'
-    UNION ALL
-    SELECT (SELECT count(*) FROM gold_dim_product) + row_number() OVER (ORDER BY product_key),
-           number
-    FROM numbered
-    ANTI JOIN (FROM numbered WHERE state = 'loaded') USING (number)
-    WHERE number IS NOT NULL
-)
-SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date,
+-- uses: merge_sales_orders, gold_dimension_sync
+-- The merged lines with the keys of the dimensions as they are once they have followed silver.
+WITH members AS (FROM gold_dimension_sync WHERE outcome <> 'retired')
+SELECT sls_ord_num AS order_number, products.surrogate_key AS product_key,
+       customers.surrogate_key AS customer_key, sls_order_dt AS order_date,
        sls_ship_dt AS ship_date, sls_due_dt AS due_date, sls_sales AS sales_amount,
        sls_quantity AS quantity, sls_price AS price
 FROM merge_sales_orders
-LEFT JOIN products ON number = upper(rtrim(sls_prd_key, ' '))
-LEFT JOIN customers ON customer_id = sls_cust_id
+LEFT JOIN members AS products
+    ON upper(rtrim(products.product_number, ' ')) = upper(rtrim(sls_prd_key, ' '))
+LEFT JOIN members AS customers ON customers.customer_id = sls_cust_id

@@ -21,7 +21,7 @@ CUSTOMER_KEYS = Table(
 LAST_KEY = "last_customer_key"
 
 AWAITS_CUSTOMER = "customer_key IS NULL AND customer_id IS NOT NULL"
-# Lines that await their customer lie in files of their own, so a repair rewrites only those.
+# Lines that await their customer lie in files of their own, so a repair reads only those.
 STABLE_FACT = Table(
     "gold",
     "fact_sales_stable",
@@ -63,13 +63,11 @@ def write_stable_fact(warehouse: Warehouse, sales: DataFrame) -> None:
 
 def repair_late_customers(warehouse: Warehouse) -> None:
     """Fill in the key on every stored line whose buyer has got one since. Nothing else changes."""
-    awaiting = F.expr(AWAITS_CUSTOMER)
     keys = warehouse.read(CUSTOMER_KEYS).withColumnRenamed("first_extract", "resolved_on")
-    lines = warehouse.read(STABLE_FACT).filter(awaiting).drop("customer_key")
+    lines = warehouse.read(STABLE_FACT, awaiting=["true"]).drop("customer_key")
     resolved = materialize(lookup(lines, keys, "customer_id", "inner"))
-    warehouse.publish(
-        warehouse.rewrite(STABLE_FACT, resolved.select("customer_id"), resolved, where=awaiting)
-    )
+    unkeyed = resolved.select("customer_id", F.lit(None).cast(BIGINT).alias("customer_key"))
+    warehouse.publish(warehouse.rewrite(STABLE_FACT, unkeyed, resolved))
 
 
 def late_customer_lines(warehouse: Warehouse) -> DataFrame:

@@ -1,94 +1,116 @@
 """Carrying merges from silver into the published star, without renumbering or rebuilding it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
-from smeltery.functions.keys import match_key
-from smeltery.layers.gold import customer_dimension, keyed_sales, product_dimension
-from smeltery.operators.joins import lacking_key, lookup
+from smeltery.incremental.dimensions import DIMENSIONS, Sync, draft_syncs
+from smeltery.incremental.merges import INSERTED
+from smeltery.layers.gold import keyed_sales
+from smeltery.operators.joins import having_key, lookup
 from smeltery.operators.rows import stacked, with_known
-from smeltery.schemas import (
-    CUSTOMERS,
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    FACT_SALES,
-    PRODUCTS,
-    SALES,
-    SILVER,
-)
-from smeltery.scratch import materialize, materialize_measured
+from smeltery.schemas import FACT_SALES, SALES, SILVER
+from smeltery.scratch import materialize, materialize_measured, short_lived_tables
 from smeltery.warehouse.journal import Run
-from smeltery.warehouse.store import Draft, Warehouse
+from smeltery.warehouse.store import Warehouse
+from smeltery.warehouse.table import Table
 
+# The silver lines of the orders that stand in the fact with a key missing. A new customer or
+# product is looked for here, instead of among all sales.
+WAITING_ORDERS = Table("gold", "waiting_orders", SILVER[SALES].columns)
+# The full load for whose fact those were collected.
+WAITING_SINCE = "waiting_orders_since"
 # The load time, in microseconds, of the latest merged order line that the fact has taken over.
 CARRIED_THROUGH = "star_carried_through"
 
 
-def extend_star(warehouse: Warehouse) -> None:
-    """Add merged-in customers and products under new keys, and put merged orders into the fact.
+def update_star(warehouse: Warehouse) -> None:
+    """Make the star show what a full load of the merged silver would, but under its present keys.
 
-    Earlier lines that lacked one of these customers or products get its key now. Rows that the
-    dimensions already have keep their key and, until the next full load, their attributes.
+    Known customers and products take their new attributes and new ones get new keys. The fact is
+    written only for orders that were merged, or that waited for one of the new members. All sales
+    are searched only if a known member has gained or lost a row, which changes how often its lines
+    stand in the fact.
     """
-    with Run(warehouse).step("merge", FACT_SALES.name):
-        additions = side_by_side(
+    with Run(warehouse).step("merge", FACT_SALES.name), short_lived_tables():
+        carried = warehouse.mark(CARRIED_THROUGH) or 0
+        syncs, (merged, found), _ = side_by_side(
             warehouse.spark,
-            [lambda: _draft_new_customers(warehouse), lambda: _draft_new_products(warehouse)],
+            [
+                lambda: draft_syncs(warehouse),
+                lambda: _merged_lines(warehouse, carried),
+                lambda: _collect_waiting_orders(warehouse),
+            ],
         )
-        dimensions = [warehouse.appended(draft) for draft in additions]
-
-        carried = warehouse.mark(CARRIED_THROUGH) or 0
-        orders, found = materialize_measured(
-            _affected_orders(warehouse, carried, *map(warehouse.read_draft, additions)),
-            latest=F.unix_micros(F.max("dwh_create_date")),
+        lines = materialize(
+            merged.unionByName(_without(_lines_to_key_anew(warehouse, syncs), merged))
         )
-        sales = warehouse.read(SILVER[SALES])
-        lines = materialize(lookup(sales, orders, "sls_ord_num", "left_semi", nulls_match=True))
-        fact = warehouse.rewrite(
-            FACT_SALES,
-            orders.select(F.col("sls_ord_num").alias("order_number")),
-            keyed_sales(lines, *map(warehouse.read_draft, dimensions)),
+        dimensions = [warehouse.read_draft(sync.drafts[0]) for sync in syncs]
+        keyed, orders = materialize(keyed_sales(lines, *dimensions)), lines.select("sls_ord_num")
+        drafts = side_by_side(
+            warehouse.spark,
+            [
+                lambda: warehouse.rewrite(FACT_SALES, orders.toDF("order_number"), keyed),
+                lambda: warehouse.rewrite(
+                    WAITING_ORDERS, orders, _within(lines, _incomplete(keyed))
+                ),
+            ],
         )
-        warehouse.publish(*dimensions, fact, marks={CARRIED_THROUGH: found["latest"] or carried})
+        drafts += [draft for sync in syncs for draft in sync.drafts]
+        warehouse.publish(*drafts, marks={CARRIED_THROUGH: found["latest"] or carried})
 
 
-def _affected_orders(
-    warehouse: Warehouse, carried: int, new_customers: DataFrame, new_products: DataFrame
-) -> DataFrame:
-    """The orders merged after `carried`, with their load time, and those of the new members."""
+def _merged_lines(warehouse: Warehouse, carried: int) -> tuple[DataFrame, dict]:
+    """The lines merged after `carried`. The filters reach the scan, which skips all other files."""
+    sales = warehouse.read(SILVER[SALES], "extract_date", "dwh_create_date")
     is_recent = F.col("dwh_create_date") > F.timestamp_micros(F.lit(carried))
-    keys = ["customer_key", "product_key"]
-    sales = warehouse.read(SILVER[SALES])
-    completed = (
-        keyed_sales(sales, new_customers, new_products, ["order_number", *keys])
-        .dropna(how="all", subset=keys)
-        .withColumnRenamed("order_number", "sls_ord_num")
-    )
-    return (
-        stacked([_merged_rows(warehouse, SALES).filter(is_recent), completed])
-        .groupBy("sls_ord_num")
-        .agg(F.max("dwh_create_date").alias("dwh_create_date"))
+    lines, found = materialize_measured(
+        with_known(sales, "extract_date").filter(is_recent),
+        latest=F.unix_micros(F.max("dwh_create_date")),
     )
+    return lines.select(*SILVER[SALES].columns), found
+
+
+def _collect_waiting_orders(warehouse: Warehouse) -> None:
+    """Fill `WAITING_ORDERS`, once after each full load."""
+    load_id = warehouse.mark(FACT_SALES.full_name)
+    if not warehouse.has(WAITING_ORDERS) or warehouse.mark(WAITING_SINCE) != load_id:
+        sales, fact = warehouse.read_together(SILVER[SALES], FACT_SALES)
+        waiting = warehouse.write(WAITING_ORDERS, _within(sales, _incomplete(fact)))
+        warehouse.publish(waiting, marks={WAITING_SINCE: load_id})
+
+
+def _lines_to_key_anew(warehouse: Warehouse, syncs: Sequence[Sync]) -> DataFrame:
+    def orders_with(lines: DataFrame, change: Column) -> DataFrame:
+        mentions = stacked(
+            having_key(
+                lines.select("sls_ord_num", dimension.member_of_sale().alias("member")),
+                sync.changes.filter(change).select("member"),
+            ).drop("member")
+            for dimension, sync in zip(DIMENSIONS, syncs)
+        )
+        return _within(lines, mentions)
+
+    completed = orders_with(warehouse.read(WAITING_ORDERS), F.col("outcome") == INSERTED)
+    if not any(sync.reshaped for sync in syncs):
+        return completed
+    reshaped = materialize(orders_with(warehouse.read(SILVER[SALES]), F.col("reshaped")))
+    return reshaped.unionByName(_without(completed, reshaped))
 
 
-def _merged_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    rows = warehouse.read(SILVER[name], "extract_date", "dwh_create_date")
-    return with_known(rows, "extract_date")
+def _incomplete(fact: DataFrame) -> DataFrame:
+    lacking = fact.filter(F.isnull("customer_key") | F.isnull("product_key"))
+    return lacking.select(F.col("order_number").alias("sls_ord_num"))
 
 
-def _draft_new_customers(warehouse: Warehouse) -> Draft:
-    dimension = warehouse.read(DIM_CUSTOMER)
-    known = dimension.select(F.col("customer_id").alias("cst_id"))
-    new = lacking_key(_merged_rows(warehouse, CUSTOMERS), known)
-    silver = warehouse.read_layer(SILVER).with_table(CUSTOMERS, new)
-    return warehouse.write(DIM_CUSTOMER, customer_dimension(silver, after=dimension.count()))
+def _within(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The `lines` of `orders`, whose numbers are stored so that Spark knows their size."""
+    numbers = materialize(orders.select("sls_ord_num").distinct())
+    return lookup(lines, numbers, "sls_ord_num", "left_semi", nulls_match=True)
 
 
-def _draft_new_products(warehouse: Warehouse) -> Draft:
-    dimension = warehouse.read(DIM_PRODUCT)
-    known = dimension.select(match_key("product_number").alias("_number"))
-    numbered = with_known(_merged_rows(warehouse, PRODUCTS), "prd_key")
-    new = lacking_key(numbered.withColumn("_number", match_key("prd_key")), known)
-    silver = warehouse.read_layer(SILVER).with_table(PRODUCTS, new)
-    return warehouse.write(DIM_PRODUCT, product_dimension(silver, after=dimension.count()))
+def _without(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    numbers = orders.select("sls_ord_num").distinct()
+    return lookup(lines, numbers, "sls_ord_num", "left_anti", nulls_match=True)

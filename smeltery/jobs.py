@@ -11,6 +11,7 @@ PACKAGES = (
     "plans",
     "quality",
     "incremental",
+    "stewardship",
     "history",
     "streaming",
     "reports",

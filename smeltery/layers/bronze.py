@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import stacked
 from smeltery.schemas import REJECTED_LINES, SOURCE_COLUMNS
-from smeltery.sources.extracts import line_table_extracts, source_name
+from smeltery.sources.extracts import WHOLE_FILE, line_table_extracts, source_name
 from smeltery.warehouse.table import BIGINT, DATE, INT, LOCAL_TIME, TEXT
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
@@ -31,11 +31,12 @@ WRONG_FIELD_COUNT = "field_count"
 REASONS = {"bad_integer": (INT, BIGINT), "bad_date": (DATE, LOCAL_TIME), "too_long": (TEXT,)}
 
 
-def parse_lines(lines: DataFrame, table_name: str) -> DataFrame:
+def parse_lines(lines: DataFrame, table_name: str, *carried: str) -> DataFrame:
     """Judge each line of an extract against the declared columns of its table.
 
-    Returns one row per line, with its place and its `verdict`. Loaded lines have the typed columns;
-    rejected ones have `position`, `reason` and `line_text`; headers and empty lines are skipped.
+    Returns one row per line, with its place, its `verdict` and the `carried` columns. Loaded lines
+    have the typed columns; rejected ones have `position`, `reason` and `line_text`; headers and
+    empty lines are skipped.
     """
     columns = SOURCE_COLUMNS[table_name]
     text, rejected = F.col("line_text"), F.col("reason").isNotNull()
@@ -54,10 +55,11 @@ def parse_lines(lines: DataFrame, table_name: str) -> DataFrame:
             F.lit(source_name(table_name)).alias("source_name"),
             "file_name",
             "block",
-            F.when(rejected, F.col("position")).alias("position"),
+            F.when(rejected | (F.col("position") == 1), F.col("position")).alias("position"),
             "reason",
             F.when(rejected, text).alias("line_text"),
             *columns,
+            *carried,
         )
     )
 
@@ -81,17 +83,24 @@ def _reason(fields: Mapping[str, Column], columns: Mapping[str, DataType]) -> Co
 
 
 def numbered_rejects(parsed: DataFrame) -> DataFrame:
-    """The rejected ones among all `parsed` lines, each with its line number in its file."""
+    """The rejected ones among all `parsed` lines, each with its line number in its file.
+
+    Computing them fails if a block has no first line. Then it shared a task with another, which
+    happens if the lines are run in another session than their own, and headers may pass as data.
+    """
     place = ["source_name", "file_name", "block"]
     so_far = Window.partitionBy("source_name", "file_name").orderBy("block")
-    blocks = (
-        parsed.groupBy(*place)
-        .count()
-        .select(*place, (F.sum("count").over(so_far) - F.col("count")).alias("lines_before"))
+    counted_from_one = (F.count_if(F.col("position") == 1) > 0) | (F.col("block") == WHOLE_FILE)
+    complaint = F.concat("file_name", F.lit(" was not read in a task of its own"))
+    blocks = parsed.groupBy(*place).agg(
+        F.when(counted_from_one, F.count("*")).otherwise(F.raise_error(complaint)).alias("count")
     )
+    starts = blocks.select(*place, (F.sum("count").over(so_far) - F.col("count")).alias("before"))
+    # First lines stay until after the join, or Spark would skip the blocks if nothing is rejected.
+    rejects = lookup(starts, parsed.filter(F.isnotnull("position")), place, "inner")
     return (
-        lookup(parsed.filter(F.isnotnull("reason")), blocks, place)
-        .withColumn("line_no", F.col("lines_before") + F.col("position"))
+        rejects.filter(F.isnotnull("reason") | F.isnull("before"))
+        .withColumn("line_no", F.col("before") + F.col("position"))
         .select(*REJECTED_LINES.columns)
     )
 

@@ -1,42 +1,4 @@
+-- uses: judged_texts
 -- Every data line of the six extracts with its fields and, if a load refuses it, the reason.
--- Layouts: L 64-bit integer, I 32-bit integer, S text, D date, T date with optional time.
-WITH layouts(source_name, layout) AS (
-    VALUES ('cust_info', 'LSSSSSD'), ('prd_info', 'LSSISTT'), ('sales_details', 'SSLIIIIII'),
-           ('cust_az12', 'SDS'), ('loc_a101', 'SS'), ('px_cat_g1v2', 'SSSS')
-),
-data_lines AS (
-    SELECT file_name, line_no, source_name, layout, bare AS line_text,
-           string_split(bare, ',') AS parts
-    FROM (SELECT *, regexp_replace(line_text, '\r\z', '') AS bare FROM extract_lines)
-    JOIN layouts USING (source_name)
-    WHERE line_no <> 1 AND bare <> ''
-),
-cells AS (
-    SELECT file_name, line_no, unnest(parts) AS cell, unnest(string_split(layout, '')) AS kind
-    FROM data_lines
-),
-faults AS (
-    SELECT file_name, line_no,
-           bool_or(kind IN ('L', 'I') AND NOT regexp_full_match(cell, '-?[0-9]+')
-                   OR kind = 'L' AND try_cast(cell AS BIGINT) IS NULL
-                   OR kind = 'I' AND try_cast(cell AS INTEGER) IS NULL) AS bad_integer,
-           bool_or(kind IN ('D', 'T') AND NOT coalesce(
-                   regexp_matches(cell, '^[0-9]{4}-') AND cell NOT LIKE '0000%'
-                   AND (strftime(try_cast(cell AS TIMESTAMP), '%Y-%m-%d') = cell
-                        OR kind = 'T'
-                        AND strftime(try_cast(cell AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = cell),
-                   false)) AS bad_date,
-           bool_or(kind = 'S' AND length(cell) > 50) AS too_long
-    FROM cells
-    WHERE cell <> ''
-    GROUP BY file_name, line_no
-)
-SELECT file_name, line_no, source_name,
-       CASE WHEN len(parts) <> length(layout) THEN 'field_count'
-            WHEN bad_integer THEN 'bad_integer'
-            WHEN bad_date THEN 'bad_date'
-            WHEN too_long THEN 'too_long' END AS reason,
-       line_text,
-       [nullif(part, '') FOR part IN parts] AS fields
-FROM data_lines
-LEFT JOIN faults USING (file_name, line_no)
+SELECT * EXCLUDE (correction_id, layout) FROM judged_texts
+WHERE correction_id IS NULL AND line_text <> ''

@@ -13,8 +13,8 @@ from smeltery.operators.rows import literal_rows
 from smeltery.schemas import BRONZE, REJECTED_LINES
 from smeltery.sources.extracts import Extracts, source_name
 from smeltery.warehouse.journal import Load
-from smeltery.warehouse.store import Draft, Warehouse, new_version
-from smeltery.warehouse.table import BIGINT, DOUBLE, TEXT
+from smeltery.warehouse.store import Draft, Warehouse
+from smeltery.warehouse.table import BIGINT, DATE, DOUBLE, TEXT
 
 VERDICTS_SCHEMA = (
     "source_name string, file_name string, block bigint, position bigint, "
@@ -44,12 +44,11 @@ class SortedExtract:
 
 def sort_extract(warehouse: Warehouse, table_name: str, lines: DataFrame) -> SortedExtract:
     """Parse an extract once; the subfolder of its good lines is the draft of the bronze table."""
-    table, version, counts = BRONZE[table_name], new_version(), Observation()
+    table, version, counts = BRONZE[table_name], warehouse.new_version(), Observation()
     folder = f"{warehouse.folder_of(table)}/{version}"
     measures = [F.count_if(F.col("verdict") == each).alias(each) for each in (LOADED, REJECTED)]
-    parse_lines(lines, table_name).observe(counts, *measures).write.parquet(
-        folder, partitionBy="verdict"
-    )
+    parsed = parse_lines(lines, table_name).withColumn("extract_date", F.lit(None).cast(DATE))
+    parsed.observe(counts, *measures).write.parquet(folder, partitionBy="verdict")
     rows = counts.get[LOADED]
     loaded = Draft(table, [f"{version}/verdict={LOADED}"] if rows else [], {"rows": rows})
     return SortedExtract(folder, loaded, counts.get[REJECTED])

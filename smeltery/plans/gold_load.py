@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from smeltery.concurrency import side_by_side
 from smeltery.layers.gold import customer_dimension, date_dimension, keyed_sales, product_dimension
 from smeltery.layers.star import PublishedStar, Star
-from smeltery.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, SourceTables
+from smeltery.schemas import (
+    CHANGES,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    RETIRED_ROWS,
+    SourceTables,
+)
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Draft, Warehouse
 from smeltery.warehouse.table import BIGINT, DATE, INT, TEXT, Table
@@ -69,7 +77,8 @@ def load_star(load: Load, silver: SourceTables) -> Star:
         dimensions = draft_dimensions(load, silver)
         customers, products = map(warehouse.read_draft, dimensions)
         fact = draft_table(load, FACT_SALES, lambda: keyed_sales(silver.sales, customers, products))
-        load.publish(*dimensions, fact)
+        by_old_keys = filter(warehouse.has, [*RETIRED_ROWS.values(), *CHANGES.values()])
+        load.publish(*dimensions, fact, *(Draft(table, []) for table in by_old_keys))
     return PublishedStar(warehouse)
 
 

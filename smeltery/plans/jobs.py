@@ -12,7 +12,7 @@ from smeltery.layers.gold import customer_dimension, product_dimension
 from smeltery.layers.silver import snapshot_silver
 from smeltery.layers.star import snapshot_star
 from smeltery.plans.gold_load import draft_table, export_sales, load_calendar, load_star
-from smeltery.plans.refresh import refine
+from smeltery.plans.refresh import refresh
 from smeltery.plans.silver_load import load_silver
 from smeltery.schemas import (
     CATEGORIES,
@@ -28,6 +28,7 @@ from smeltery.schemas import (
     SALES,
     SILVER,
 )
+from smeltery.sources.extracts import line_table_extracts
 from smeltery.sources.snapshot import DEFAULT_LOAD_DATE, EXTRACT_LINES, read_sources, read_table
 from smeltery.warehouse.journal import Load, read_journal
 from smeltery.warehouse.store import Warehouse
@@ -125,10 +126,19 @@ def gold_sales_export(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def load_audit(
-    spark: SparkSession, folder: str, root: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    load_date: date = DEFAULT_LOAD_DATE,
+    max_rejects: int | None = None,
 ) -> DataFrame:
-    """Load silver and the star, and return the journal of it: a row per table and per layer."""
+    """Load all layers from the extract lines; give each step's status, time, rows and error."""
     load = _begin(spark, root, load_date)
-    refine(load, read_sources(spark, folder))
+    extracts = line_table_extracts(read_table(spark, folder, EXTRACT_LINES))
+    try:
+        refresh(load, extracts, max_rejects)
+    except Exception as error:
+        if error not in load.errors:
+            raise
     journal = read_journal(load.warehouse)
     return journal.filter(journal.load_id == load.load_id).drop("load_id", "started_at")

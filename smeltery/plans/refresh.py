@@ -1,8 +1,10 @@
 """The whole load, from CSV extracts to a checked star. It can be resumed where it stopped."""
 
+from functools import partial
+
 from smeltery.concurrency import side_by_side
 from smeltery.plans.bronze_load import load_bronze
-from smeltery.plans.gold_load import load_calendar, load_star
+from smeltery.plans.gold_load import draft_table, load_calendar, load_star
 from smeltery.plans.silver_load import load_silver
 from smeltery.quality.suites import SILVER_RESULTS, check_silver
 from smeltery.schemas import BRONZE, DIM_DATE, FACT_SALES, SILVER, STAR, SourceTables
@@ -49,6 +51,18 @@ def refine(load: Load, bronze: SourceTables, strict_dates: bool = False) -> None
         load_star(load, silver)
 
 
+def load_typed_sources(load: Load, sources: SourceTables) -> None:
+    """`refine`, and store the typed `sources` as the bronze layer meanwhile."""
+
+    def store(name: str) -> None:
+        if not load.has_published(BRONZE[name]):
+            load.publish(draft_table(load, BRONZE[name], lambda: sources[name]))
+
+    create_layers(load.warehouse)
+    tasks = [partial(refine, load, sources), *(partial(store, name) for name in BRONZE)]
+    side_by_side(load.warehouse.spark, tasks)
+
+
 def _complete_silver(load: Load, bronze: SourceTables, strict_dates: bool) -> SourceTables:
     if due := [name for name, table in SILVER.items() if not load.has_published(table)]:
         load_silver(load, bronze, due, strict_dates)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.layers.star import PublishedStar, Star
 from smeltery.reports import customers, fulfilment, products, sales
@@ -38,3 +38,16 @@ def run_report(warehouse: Warehouse, name: str, as_of: date) -> DataFrame:
         return FROM_STAR[name](PublishedStar(warehouse))
     lines = warehouse.read(SILVER[SALES])
     return FROM_SALES[name](lines) if name in FROM_SALES else FROM_SALES_AS_OF[name](lines, as_of)
+
+
+def totals_by_name(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Lines, revenue and cost by marital status and category, by the star's SQL names alone."""
+    return spark.sql(
+        f"""SELECT marital_status, category, count(*) AS line_count,
+                   zeroifnull(sum(sales_amount)) AS revenue,
+                   zeroifnull(sum(bigint(quantity) * product_cost)) AS cost
+            FROM {prefix}gold.fact_sales
+            LEFT JOIN {prefix}gold.dim_customer USING (customer_key)
+            LEFT JOIN {prefix}gold.dim_product USING (product_key)
+            GROUP BY marital_status, category"""
+    )

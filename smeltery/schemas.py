@@ -177,6 +177,17 @@ FACT_SALES = Table(
 
 STAR = (DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES)
 
+# By dimension: the rows that silver no longer gives, for facts that still hold their keys, and what
+# has happened to each changed key. A full load empties both.
+RETIRED_ROWS = {
+    table.name: Table("gold", f"{table.name}_retired", table.columns)
+    for table in (DIM_CUSTOMER, DIM_PRODUCT)
+}
+CHANGES = {
+    table.name: Table("gold", f"{table.name}_changes", {key: BIGINT, "outcome": TEXT})
+    for table, key in ((DIM_CUSTOMER, "customer_key"), (DIM_PRODUCT, "product_key"))
+}
+
 
 class SourceTables:
     """The six source tables as one layer holds them. Each is opened when first used."""

@@ -25,6 +25,8 @@ from smeltery.session import session_with
 
 # The lines of a delivery, by the name of the table they are meant for.
 Extracts = Mapping[str, DataFrame]
+# The one block of a file whose lines came with their numbers.
+WHOLE_FILE = -1
 
 
 def source_name(table_name: str) -> str:
@@ -47,15 +49,16 @@ def csv_extracts(spark: SparkSession, folder: str, complete: bool = False) -> Ex
     return extracts
 
 
-def line_table_extracts(lines: DataFrame) -> Extracts:
+def line_table_extracts(lines: DataFrame, *carried: str) -> Extracts:
     """A delivery that came as one table of file_name, source_name, line_no and line_text."""
     return {
         name: lines.filter(F.col("source_name") == source_name(name)).select(
             "file_name",
-            F.lit(0).cast("bigint").alias("block"),
+            F.lit(WHOLE_FILE).cast("bigint").alias("block"),
             F.col("line_no").alias("position"),
             (F.col("line_no") == 1).alias("is_header"),
             "line_text",
+            *carried,
         )
         for name in SOURCE_COLUMNS
     }

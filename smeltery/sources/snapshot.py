@@ -14,13 +14,21 @@ CUSTOMER_DELTA = "crm_cust_delta"
 PRODUCT_DELTA = "crm_prd_delta"
 SALES_DELTA = "crm_sales_delta"
 EXTRACT_LINES = "extract_lines"
+EXTRACT_CORRECTIONS = "extract_corrections"
 DELTAS = {CUSTOMERS: CUSTOMER_DELTA, PRODUCTS: PRODUCT_DELTA, SALES: SALES_DELTA}
 
-# Besides the six sources: the daily extracts that follow them, and a CSV delivery line by line.
+# Besides the six sources: the daily extracts that follow them, a CSV delivery line by line, and
+# the new texts that were sent for some of its lines.
 SNAPSHOT_COLUMNS = {
     **SOURCE_COLUMNS,
     **{delta: {**SOURCE_COLUMNS[name], "extract_date": DATE} for name, delta in DELTAS.items()},
     EXTRACT_LINES: {"file_name": TEXT, "source_name": TEXT, "line_no": BIGINT, "line_text": TEXT},
+    EXTRACT_CORRECTIONS: {
+        "correction_id": BIGINT,
+        "file_name": TEXT,
+        "line_no": BIGINT,
+        "line_text": TEXT,
+    },
 }
 
 # How much input one micro-batch takes; a backlog is worked off in several.

@@ -9,6 +9,7 @@ from smeltery.layers.gold import keyed_sales
 from smeltery.layers.silver import SALES_DATES, clean_sales, sales_repairs
 from smeltery.operators.joins import flag_missing, lookup
 from smeltery.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, SALES, SOURCE_COLUMNS
+from smeltery.scratch import materialize_measured
 from smeltery.streaming.sink import draft_added_up, warehouse_sink
 from smeltery.warehouse.store import Draft, Warehouse
 from smeltery.warehouse.table import BIGINT, DATE, INT, Table
@@ -54,7 +55,7 @@ def total_by_day(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     lines = lines.withColumn("order_quarter", F.zeroifnull(F.year(day) * 10 + F.quarter(day)))
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        fresh = warehouse.write(COUNTED_LINES, _not_yet_counted(warehouse, batch))
+        fresh = warehouse.write(COUNTED_LINES, not_yet_counted(warehouse, batch))
         increments = clean_sales(warehouse.read_draft(fresh)).select(
             F.col("sls_order_dt").alias("order_date"),
             F.lit(1).alias("line_count"),
@@ -67,13 +68,19 @@ def total_by_day(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return warehouse_sink(lines, warehouse, "daily_revenue", draft_batch)
 
 
-def _not_yet_counted(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def not_yet_counted(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The distinct lines of `batch` that `COUNTED_LINES` lacks.
+
+    The history is first cut down to the batch's own lines. A batch that is small enough to be
+    broadcast therefore only scans its quarters, and shuffles none of them.
+    """
     distinct = batch.select(*COUNTED_LINES.columns).distinct()
     if not warehouse.paths_of(COUNTED_LINES):
         return distinct
-    quarters = [row.order_quarter for row in batch.select("order_quarter").distinct().collect()]
-    counted = warehouse.read(COUNTED_LINES).filter(F.col("order_quarter").isin(quarters))
-    return lookup(distinct, counted, distinct.columns, "left_anti", nulls_match=True)
+    lines, found = materialize_measured(distinct, quarters=F.collect_set("order_quarter"))
+    history = warehouse.read(COUNTED_LINES, quarter=found["quarters"])
+    counted = lookup(history, lines, lines.columns, "left_semi", nulls_match=True)
+    return lookup(lines, counted, lines.columns, "left_anti", nulls_match=True)
 
 
 def monitor_extracts(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery.functions.amounts import total
+from smeltery.scratch import short_lived_tables
 from smeltery.warehouse.store import Draft, Warehouse
 from smeltery.warehouse.table import Table
 
@@ -21,14 +22,15 @@ def warehouse_sink(
 
     After a stop, Spark offers the last batch again. The number of a batch is published in the same
     step as its tables, so the batch is either skipped whole or done again whole. The checkpoint
-    lies in the warehouse, under `name`.
+    lies in the warehouse, under `name`. What a batch stored on the way is freed after it.
     """
     progress = f"stream.{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
         published = warehouse.mark(progress)
         if published is None or number > published:
-            warehouse.publish(*draft_batch(batch), marks={progress: number})
+            with short_lived_tables():
+                warehouse.publish(*draft_batch(batch), marks={progress: number})
         elif number == published:
             # A stream with state must still see the batch through to bring that state up to date.
             batch.write.format("noop").mode("append").save()

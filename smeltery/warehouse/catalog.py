@@ -1,43 +1,54 @@
-"""Making the published tables available to SQL, as `gold.fact_sales` and so on."""
+"""Making published tables available to SQL, as `gold.fact_sales` and so on.
 
-from smeltery.warehouse.store import Warehouse
-from smeltery.warehouse.table import Table
+Each is a view in Spark's catalog over the table's current folders, so dropping one deletes no data
+and replacing one is a single step.
+"""
 
+from collections.abc import Sequence
 
-def register_tables(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Point one catalog table at each published table, and return their names.
-
-    Each layer becomes a database, named with `prefix` in front. The tables are external, so
-    dropping one deletes no data. They show the release that is current now: call this again after
-    a load.
-    """
-    spark = warehouse.spark
-    names = []
-    for table in warehouse.tables():
-        database = f"{prefix}{table.layer}"
-        name = f"{database}.{table.name}"
-        if not spark.catalog.databaseExists(database):
-            folder = warehouse.root.make(table.layer)
-            spark.sql(f"CREATE DATABASE {database} LOCATION {_quoted(folder)}")
-        location = _location(warehouse, table)
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-        else:
-            spark.catalog.createTable(
-                name, location, "parquet", table.schema, recursiveFileLookup="true"
-            )
-        names.append(name)
-    return names
-
-
-def _location(warehouse: Warehouse, table: Table) -> str:
-    paths = warehouse.paths_of(table)
-    if not paths:
-        return warehouse.root.make(f"{table.layer}/{table.name}/empty")
-    pattern = paths[0] if len(paths) == 1 else f"{{{','.join(paths)}}}"
-    return f"{warehouse.folder_of(table)}/{pattern}"
+from pyspark.sql import SparkSession
 
+from smeltery.warehouse.parts import generations, removals
+from smeltery.warehouse.table import Table
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+
+def name_table(
+    spark: SparkSession, prefix: str, table: Table, folder: str, paths: Sequence[str]
+) -> str:
+    """Point the view `<prefix><layer>.<name>` at the `paths` in `folder`, and return its name."""
+    database = f"{prefix}{table.layer}"
+    name = f"{database}.{table.name}"
+    if not spark.catalog.databaseExists(database):
+        location = folder.rpartition("/")[0].replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS {_query(table, folder, paths)}")
+    return name
+
+
+def _query(table: Table, folder: str, paths: Sequence[str]) -> str:
+    """The table's folder names are columns here, so that a filter on them skips whole folders."""
+    kinds = {column.name: column.dataType.simpleString() for column in table.schema}
+    kinds |= dict.fromkeys(table.folders, "string")
+    if not paths:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in kinds.items())
+        return f"SELECT {nulls} WHERE false"
+
+    def files(*some: str) -> str:
+        return "parquet.`{}/{{{}}}`".format(folder.replace("`", "``"), ",".join(some))
+
+    typed = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in kinds.items())
+    # Spark finds folder names only under a single root.
+    rows = " UNION ALL ".join(
+        f"SELECT {typed}, {age} AS _added FROM {source}"
+        for age, some in generations(paths)
+        for source in (map(files, some) if table.folders else [files(*some)])
+    )
+    query = f"SELECT * EXCEPT (_added) FROM ({rows}) AS kept"
+    for key, some in removals(paths).items():
+        keys = " UNION ALL ".join(
+            f"SELECT *, {age} AS _removed FROM {files(path)}" for age, path in some
+        )
+        same = " AND ".join(f"kept.`{name}` <=> gone.`{name}`" for name in key)
+        query += f" ANTI JOIN ({keys}) AS gone ON {same} AND _added < _removed"
+    return query

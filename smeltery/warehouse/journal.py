@@ -45,6 +45,7 @@ class Run:
     def __init__(self, warehouse: Warehouse, load_id: str | None = None):
         self.warehouse = warehouse
         self.load_id = load_id or uuid.uuid4().hex
+        self.errors: list[Exception] = []
         self._journal = Folder(warehouse.spark, f"{warehouse.root.path}/{JOURNAL_FOLDER}")
 
     @contextmanager
@@ -61,6 +62,7 @@ class Run:
             step.status = "succeeded"
         except Exception as error:
             step.error = f"{type(error).__name__}: {error}"
+            self.errors.append(error)
             raise
         finally:
             step.seconds = time.monotonic() - started

@@ -3,7 +3,9 @@
 Emptying a table and filling it again leaves it empty when the load fails. Here a job writes new
 folders beside the old ones and then publishes them with one small release file, which lists the
 paths of every table. Readers follow the newest release, so they see the state before or after a
-change, also when it spans several tables. Nothing is overwritten or deleted.
+change, also when it spans several tables. Nothing is overwritten.
+
+A merge writes only its new rows and the keys that they supersede; readers leave those out.
 
 One process writes to a warehouse at a time; any number may read.
 """
@@ -14,7 +16,6 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,17 @@ from pyspark.sql.types import StructType
 
 from smeltery.files import Folder
 from smeltery.operators.joins import lookup
-from smeltery.operators.rows import literal_rows
+from smeltery.operators.rows import literal_rows, stacked
 from smeltery.schemas import SourceTables
 from smeltery.scratch import observe, scratch_path
+from smeltery.warehouse.catalog import name_table
+from smeltery.warehouse.parts import generations, removal_path, removals
 from smeltery.warehouse.table import Table, struct_of
 
+# A table is written anew by the merge that finds this many before it, so that reads stay cheap.
+MAX_PENDING_MERGES = 24
+
+_CATALOG_PREFIX = "catalog_prefix"
 _NO_RELEASE = {"number": 0, "tables": {}, "marks": {}}
 
 
@@ -57,6 +64,7 @@ class Warehouse:
         self._releases = Folder(spark, f"{self.root.path}/releases")
         self._lock = threading.RLock()
         self._seen: dict | None = None
+        self._own_versions: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
@@ -66,6 +74,12 @@ class Warehouse:
     def folder_of(self, table: Table) -> str:
         return f"{self.root.path}/{table.layer}/{table.name}"
 
+    def new_version(self) -> str:
+        """The name for a new folder within a table's folder."""
+        version = f"v-{uuid.uuid4().hex}"
+        self._own_versions.add(version)
+        return version
+
     def tables(self) -> list[Table]:
         """All published tables, each with the schema and the folders it was published in."""
         found = []
@@ -79,41 +93,60 @@ class Warehouse:
         return table.full_name in self._release()["tables"]
 
     def paths_of(self, table: Table) -> list[str]:
-        """The folders and files, within the table's folder, that hold its published rows."""
+        """The folders, within the table's own, of its published rows and superseded keys."""
         return _paths_in(self._release(), table)
 
     def mark(self, name: str) -> Any:
         """The value last published under `name`, by which a job knows how far it got."""
         return self._release()["marks"].get(name)
 
-    def read(self, table: Table, *tracking: str) -> DataFrame:
+    def read(self, table: Table, *tracking: str, **folders: Iterable) -> DataFrame:
         """The published rows with the table's own columns and the named `tracking` columns.
 
-        A table that was never published is empty. The result keeps showing the same rows when the
-        table changes later.
+        Naming values for the table's `folders`, as in `month=["2024-01"]`, opens only those. A
+        table that was never published is empty. The result keeps its rows when the table changes
+        later.
         """
-        return self.read_draft(Draft(table, self.paths_of(table)), *tracking)
+        return self.read_draft(Draft(table, self.paths_of(table)), *tracking, **folders)
 
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables from one and the same release, even while a load publishes new ones."""
         release = self._release()
         return [self.read_draft(Draft(table, _paths_in(release, table))) for table in tables]
 
-    def read_draft(self, draft: Draft, *tracking: str) -> DataFrame:
+    def read_draft(self, draft: Draft, *tracking: str, **folders: Iterable) -> DataFrame:
         """Like `read`, for a state of a table that need not be published."""
         table = draft.table
-        columns = {**table.columns, **{name: table.tracking[name] for name in tracking}}
-        if not draft.paths:
-            return literal_rows(self.spark, columns, [])
-        reader = self.spark.read.schema(struct_of(columns)).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.folder_of(table)}/{path}" for path in draft.paths))
+        declared = {**table.columns, **table.tracking}
+        wanted, superseded = [*table.columns, *tracking], removals(draft.paths)
+
+        def scan(paths: Sequence[str], names: Iterable[str]) -> DataFrame:
+            columns = {name: declared[name] for name in names}
+            if not paths:
+                return literal_rows(self.spark, columns, [])
+            reader = self.spark.read.schema(struct_of(columns)).option("recursiveFileLookup", True)
+            return reader.parquet(*(f"{self.folder_of(table)}/{path}" for path in paths))
+
+        if not superseded:
+            return scan(self._narrowed(table, draft.paths, folders), wanted)
+        rows = stacked(
+            scan(self._narrowed(table, paths, folders), declared).withColumn("_added", F.lit(age))
+            for age, paths in generations(draft.paths)
+        )
+        for key, paths in superseded.items():
+            keys = stacked(
+                scan([path], key).withColumn("_removed", F.lit(age)) for age, path in paths
+            )
+            older = F.col("_added") < F.col("_removed")
+            rows = lookup(rows, keys, key, "left_anti", older, nulls_match=True)
+        return rows.select(*wanted)
 
     def read_layer(self, tables: Mapping[str, Table]) -> SourceTables:
         return SourceTables(lambda name: self.read(tables[name]))
 
     def write(self, table: Table, rows: DataFrame, **metrics: Column) -> Draft:
         """Draft `table` with `rows` alone, measuring their number and the named aggregates."""
-        version, rows = new_version(), table.conform(rows)
+        version, rows = self.new_version(), table.conform(rows)
         if table.clustered_by:
             rows = rows.hint("rebalance", *table.clustered_by)
         observed, observation = observe(rows, **metrics)
@@ -130,29 +163,23 @@ class Warehouse:
         published = self.paths_of(draft.table)
         return replace(draft, paths=[*published, *draft.paths], based_on=published)
 
-    def rewrite(
-        self, table: Table, outdated: DataFrame, rows: DataFrame, where: Column | None = None
-    ) -> Draft:
+    def rewrite(self, table: Table, outdated: DataFrame, rows: DataFrame) -> Draft:
         """Draft `table` with `rows` in place of the stored rows that have an `outdated` key.
 
-        The columns of `outdated` are the key, in which null is a value like any other. `where`
-        limits which stored rows may go. Only files that lose a row are written again.
+        The columns of `outdated` are the key, in which null is a value like any other. The stored
+        rows are neither read nor written, unless `MAX_PENDING_MERGES` is reached.
         """
-        published = paths = self.paths_of(table)
-        if not published:
-            return replace(self.write(table, rows), based_on=published)
-        stored, keys = self.read_draft(Draft(table, paths), *table.tracking), outdated.distinct()
-        replaceable = F.lit(True) if where is None else where
-        located = stored.filter(replaceable).select(*keys.columns, "_metadata.file_path")
-        losses = lookup(located, keys, keys.columns, "left_semi", nulls_match=True)
-        files = losses.select("file_path").distinct().collect()
-        if touched := {_relative(table, row.file_path) for row in files}:
-            paths = sorted({_relative(table, uri) for uri in stored.inputFiles()} - touched)
-            old = self.read_draft(Draft(table, sorted(touched)), *table.tracking)
-            kept = lookup(old, keys, keys.columns, "left_anti", replaceable, nulls_match=True)
-            rows = kept.unionByName(table.conform(rows))
+        published = self.paths_of(table)
+        paths = list(published)
+        if published:
+            removal = removal_path(self.new_version(), outdated.columns)
+            keys, observation = observe(outdated.distinct())
+            keys.write.parquet(f"{self.folder_of(table)}/{removal}")
+            paths += [removal] if observation.get["rows"] else []
         draft = self.write(table, rows)
-        return replace(draft, paths=[*paths, *draft.paths], based_on=published)
+        draft = replace(draft, paths=[*paths, *draft.paths], based_on=published)
+        pending = sum(map(len, removals(draft.paths).values()))
+        return self._compacted(draft) if pending > MAX_PENDING_MERGES else draft
 
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Make `drafts` and `marks` visible, all in one step."""
@@ -168,6 +195,21 @@ class Warehouse:
                 "marks": {**last["marks"], **(marks or {})},
             }
             self._releases.create_text(_file_name(release["number"]), json.dumps(release))
+            if (prefix := release["marks"].get(_CATALOG_PREFIX)) is not None:
+                self.name_tables(prefix, [draft.table for draft in drafts])
+
+    def name_tables(self, prefix: str = "", tables: Iterable[Table] | None = None) -> list[str]:
+        """Let SQL read `tables`, by default all, as they are now under `<prefix><layer>.<name>`."""
+        return [
+            name_table(self.spark, prefix, table, self.folder_of(table), self.paths_of(table))
+            for table in (self.tables() if tables is None else tables)
+        ]
+
+    def follow_in_catalog(self, prefix: str = "") -> list[str]:
+        """`name_tables`, now and again whenever any job publishes to this warehouse."""
+        with self._lock:
+            self.publish(marks={_CATALOG_PREFIX: prefix})
+            return self.name_tables(prefix)
 
     def create(self, tables: Iterable[Table]) -> None:
         """Publish those of `tables` that are missing, empty and in their declared schema."""
@@ -182,7 +224,39 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Gather a table that merges or streams left in many small files into one even folder."""
-        self.publish(self.write(table, self.read(table, *table.tracking).hint("rebalance")))
+        published = self.paths_of(table)
+        self.publish(self._compacted(Draft(table, published, based_on=published)))
+
+    def discard_superseded(self, table: Table) -> list[str]:
+        """Delete the unused folders of `table` that this object wrote; return the other unused.
+
+        Readers of earlier releases lose their rows, so this is only for data that must not remain.
+        """
+        in_use = {path.partition("/")[0] for path in self.paths_of(table)}
+        foreign = []
+        for folder in Folder(self.spark, self.folder_of(table)).matches("v-*"):
+            version = folder.rpartition("/")[2]
+            if version in self._own_versions - in_use:
+                Folder(self.spark, folder).discard()
+            elif version not in in_use:
+                foreign.append(folder)
+        return foreign
+
+    def _compacted(self, draft: Draft) -> Draft:
+        rows = self.read_draft(draft, *draft.table.tracking).hint("rebalance")
+        return replace(self.write(draft.table, rows), based_on=draft.based_on)
+
+    def _narrowed(self, table: Table, paths: Sequence[str], folders: Mapping) -> Sequence[str]:
+        """The subfolders of `paths` that exist and have the given values."""
+        if unknown := folders.keys() - table.folders.keys():
+            raise KeyError(f"{table.full_name} has no folders by {', '.join(unknown)}")
+        if not folders:
+            return paths
+        choices = {name: ",".join(map(str, folders.get(name, ["*"]))) for name in table.folders}
+        pattern = "/".join(f"{name}={{{values}}}" for name, values in choices.items())
+        home = Folder(self.spark, self.folder_of(table))
+        found = (folder for path in paths for folder in home.matches(f"{path}/{pattern}"))
+        return [folder.removeprefix(f"{home.path}/") for folder in found]
 
     def _release(self) -> dict:
         """The newest release. The folder is listed once; later calls only look for successors."""
@@ -205,14 +279,5 @@ def _file_name(release_number: int) -> str:
     return f"{release_number:012d}.json"
 
 
-def _relative(table: Table, uri: str) -> str:
-    return unquote(uri).rpartition(f"/{table.layer}/{table.name}/")[2]
-
-
 def _paths_in(release: dict, table: Table) -> list[str]:
     return release["tables"].get(table.full_name, {}).get("paths", [])
-
-
-def new_version() -> str:
-    """The name of a new folder within a table's folder."""
-    return f"v-{uuid.uuid4().hex}"

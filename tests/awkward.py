@@ -9,7 +9,13 @@ from datetime import date, datetime
 
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.sources.extracts import source_name
-from smeltery.sources.snapshot import CUSTOMER_DELTA, EXTRACT_LINES, PRODUCT_DELTA, SALES_DELTA
+from smeltery.sources.snapshot import (
+    CUSTOMER_DELTA,
+    EXTRACT_CORRECTIONS,
+    EXTRACT_LINES,
+    PRODUCT_DELTA,
+    SALES_DELTA,
+)
 
 NBSP = "\N{NO-BREAK SPACE}"
 FIRST_NAMES = ["Ann", " ann ", "Zoë", "ЯНА", "яна", "", " ", None]
@@ -108,13 +114,25 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (None, "Samples", "None", "No"),
         ],
     }
-    return {
+    tables = {
         **sources,
         CUSTOMER_DELTA: several(lambda: (*customer(70), pick(EXTRACT_DATES)), 80),
         PRODUCT_DELTA: several(lambda: (*product(15), pick(EXTRACT_DATES)), 30),
         SALES_DELTA: several(lambda: (*order_line(120), pick(EXTRACT_DATES)), 90),
         EXTRACT_LINES: _as_csv_lines(sources, generator),
     }
+    return {**tables, EXTRACT_CORRECTIONS: _corrections(tables[EXTRACT_LINES], generator)}
+
+
+def _corrections(lines: list[tuple], generator: random.Random) -> list[tuple]:
+    """Other lines of the same file, good or broken, sent as corrections, also for wrong places."""
+    sent = []
+    for file_name, _, line_no, _ in generator.choices(lines, k=2 * len(lines)):
+        texts = [line[3] for line in lines if line[0] == file_name]
+        text = generator.choice([*generator.choices(texts, k=6), "", "\r", "still;broken", None])
+        place = [(file_name, line_no)] * 9 + [(file_name.swapcase(), line_no), (file_name, None)]
+        sent.append((len(sent) - 9, *generator.choice(place), text))
+    return generator.sample(sent, len(sent)) + sent[::7]
 
 
 def _as_csv_lines(sources: dict[str, list[tuple]], generator: random.Random) -> list[tuple]:

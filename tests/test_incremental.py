@@ -1,20 +1,33 @@
 """Daily extracts give the same tables whether they come one by one, out of order or twice."""
 
-from datetime import date
+from datetime import date, datetime
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.incremental import stable_keys
-from smeltery.incremental.jobs import gold_fact_incremental
+from smeltery.incremental.dimensions import synced_rows
+from smeltery.incremental.jobs import catalog_follows_loads, gold_fact_incremental
 from smeltery.incremental.mart import MONTHLY_PRODUCTS, build_mart
 from smeltery.incremental.merges import KEPT, MERGES, merge_delta
-from smeltery.incremental.star import extend_star
+from smeltery.incremental.star import update_star
 from smeltery.layers.silver import clean_sales, snapshot_silver
+from smeltery.layers.star import PublishedStar
 from smeltery.plans.silver_load import load_silver
-from smeltery.schemas import BRONZE, CUSTOMERS, KEYLESS_ROWS, PRODUCTS, SALES, SILVER, STAR
+from smeltery.schemas import (
+    BRONZE,
+    CATEGORIES,
+    CUSTOMERS,
+    KEYLESS_ROWS,
+    PRODUCTS,
+    SALES,
+    SILVER,
+    STAR,
+)
 from smeltery.sources.snapshot import (
     CUSTOMER_DELTA,
+    EXTRACT_LINES,
     PRODUCT_DELTA,
     SALES_DELTA,
     read_sources,
@@ -22,7 +35,7 @@ from smeltery.sources.snapshot import (
 )
 from smeltery.warehouse.journal import Load
 from tests.awkward import EXTRACT_DATES
-from tests.support import assert_same_rows, expected_rows, table_of
+from tests.support import assert_same_rows, expected_rows, table_of, write_snapshot
 
 FIRST, SECOND, THIRD = EXTRACT_DATES
 
@@ -92,10 +105,10 @@ def test_a_merge_after_a_full_load_does_not_build_on_the_old_mart(spark, warehou
     assert_same_rows(warehouse.read(MONTHLY_PRODUCTS), expected)
 
 
-def test_extending_the_star_again_writes_nothing(spark, warehouse, awkward):
+def test_updating_the_star_again_writes_nothing(spark, warehouse, awkward):
     gold_fact_incremental(spark, awkward, warehouse.root.path)
     files = [warehouse.paths_of(table) for table in STAR]
-    extend_star(warehouse)
+    update_star(warehouse)
     assert [warehouse.paths_of(table) for table in STAR] == files
 
 
@@ -116,3 +129,80 @@ def test_keys_and_repairs_come_out_the_same_day_by_day(spark, warehouse, awkward
     assert_same_rows(after.drop("customer_key"), before.drop("customer_key"))
     settled = {path for path in before.inputFiles() if "awaiting=false" in path}
     assert settled and settled <= set(after.inputFiles())
+
+
+def test_a_merge_writes_only_the_rows_that_change(spark, warehouse):
+    def records(ids: range, year: int) -> list[tuple]:
+        return [(n, f"KV{n}", "Ann", "Berg", "S", "F", date(year, 1, 1)) for n in ids]
+
+    table = SILVER[CUSTOMERS]
+    before = warehouse.replace(
+        table, table_of(spark, CUSTOMERS, records(range(8000), 2020)).repartition(16)
+    )
+    delta = [(*record, FIRST) for record in records(range(0, 8000, 80), 2021)]
+    merge_delta(warehouse, CUSTOMERS, table_of(spark, CUSTOMER_DELTA, delta))
+
+    after = warehouse.read(table)
+    written = map(unquote, set(after.inputFiles()) - set(before.inputFiles()))
+    # A hundred records, and the hundred ids that they supersede.
+    assert len(before.inputFiles()) == 16 and spark.read.parquet(*written).count() == 200
+    assert_same_rows(after.groupBy(F.year("cst_create_date")).count(), [(2020, 7900), (2021, 100)])
+
+
+@pytest.fixture
+def small_shop(tmp_path) -> str:
+    """Made up: Ann marries, Bo's record comes late, tents get dearer and P2 turns out to be P3."""
+
+    def product(prd_id: int, number: str, cost: int, year: int) -> tuple:
+        return prd_id, f"AA-BB-{number}", "Tent", cost, "M", datetime(year, 1, 1), None
+
+    def line(order: str, number: str, buyer: int, quantity: int) -> tuple:
+        return order, number, buyer, 20240101, 0, 0, 10 * quantity, quantity, 10
+
+    delivery = ["header", "W9,P9,9,20240101,0,0,7,1,7"]
+    tables = {
+        CUSTOMERS: [(5, "KV5", "Ann", "Berg", "S", "F", date(2020, 1, 1))],
+        CUSTOMER_DELTA: [
+            (5, "KV5", "Ann", "Berg", "M", "F", FIRST, FIRST),
+            (3, "KV3", "Bo", "Berg", "M", "M", FIRST, FIRST),
+        ],
+        PRODUCTS: [product(1, "P1", 4, 2020), product(2, "P2", 1, 2021)],
+        PRODUCT_DELTA: [(*product(3, "P1", 6, 2026), FIRST), (*product(2, "P3", 1, 2021), FIRST)],
+        CATEGORIES: [("AA_BB", "Shelter", "Tents", "No")],
+        SALES: [line("W1", "P1", 5, 1), line("W2", "P1", 3, 2), line("W3", "P2", 5, 3)],
+        SALES_DELTA: [(*line("W4", "P3", 5, 4), FIRST)],
+        EXTRACT_LINES: [("sales.csv", "sales_details", *each) for each in enumerate(delivery, 1)],
+    }
+    return write_snapshot(tmp_path / "shop", tables)
+
+
+def test_known_members_take_their_new_attributes_under_their_old_keys(spark, warehouse, small_shop):
+    gold_fact_incremental(spark, small_shop, warehouse.root.path)
+    columns = "order_number customer_key marital_status product_key product_cost".split()
+    assert_same_rows(
+        PublishedStar(warehouse).sales(*columns),
+        [
+            ("W1", 1, "Married", 1, 6),
+            ("W2", 2, "Married", 1, 6),
+            ("W3", 1, "Married", None, None),
+            ("W4", 1, "Married", 3, 1),
+        ],
+    )
+    outcomes = {"customer": ["updated", "inserted"], "product": ["updated", "retired", "inserted"]}
+    assert_same_rows(
+        synced_rows(warehouse).select("dimension", "surrogate_key", "outcome"),
+        [(name, *each) for name in outcomes for each in enumerate(outcomes[name], 1)],
+    )
+
+
+def test_a_reader_of_the_catalog_sees_each_stage(spark, small_shop):
+    assert_same_rows(
+        catalog_follows_loads(spark, small_shop, prefix="shop_"),
+        [
+            (1, None, "Shelter", 1, 20, 8),
+            (1, "Single", "Shelter", 2, 40, 7),
+            (2, "Married", "Shelter", 3, 70, 22),
+            (2, "Married", None, 1, 30, 0),
+            (3, None, None, 1, 7, 0),
+        ],
+    )

@@ -203,10 +203,28 @@ def test_the_silver_report_counts_rows_and_nulls(request, spark, snapshot):
     assert_same_rows(jobs.silver_load(spark, folder).drop("seconds"), expected)
 
 
-def test_the_load_audit_counts_the_rows_of_each_table(spark, awkward):
-    specs = {**SILVER_SPECS, **{table.name: f"gold_{table.name}" for table in schemas.STAR}}
-    audit = jobs.load_audit(spark, awkward).filter(F.isnotnull("table_name"))
+def test_the_load_audit_shows_every_layer_and_the_steps_that_failed(spark, tmp_path):
+    texts = ["CID,CNTRY", "KV-1,DE", "KV-2,US", "broken"]
+    lines = [("places.csv", "loc_a101", *line) for line in enumerate(texts, start=1)]
+    folder = write_snapshot(tmp_path, {EXTRACT_LINES: lines})
+    audit = jobs.load_audit(spark, folder).collect()
+    assert {(row.status, row.error) for row in audit} == {("succeeded", None)}
+    assert {row.layer for row in audit} == {"bronze", "silver", "gold", "quality"}
+    assert [row.row_count for row in audit if row.table_name == LOCATIONS] == [2, 2]
+
+    failed = jobs.load_audit(spark, folder, max_rejects=0).filter(F.col("status") == "failed")
+    error = f"TooManyRejects: {LOCATIONS} has 1 malformed lines"
     assert_same_rows(
-        audit.select("table_name", "status", "row_count"),
-        [(name, "succeeded", len(expected_rows(spec, awkward))) for name, spec in specs.items()],
+        failed.select("layer", "table_name", "error"),
+        [("bronze", LOCATIONS, error), ("bronze", None, error)],
     )
+
+
+def test_files_that_share_a_task_fail_instead_of_loading_their_headers(spark, warehouse, tmp_path):
+    texts = ["CID,CNTRY", "KV-1,DE"]
+    lines = [(f"loc_a101_{n}.csv", "", *line) for n in range(3) for line in enumerate(texts)]
+    extract = csv_extracts(spark, write_csv_files(tmp_path / "delivery", lines))[LOCATIONS]
+    extract.sparkSession.conf.set("spark.sql.files.maxPartitionNum", "1")
+    with pytest.raises(Exception, match="not read in a task of its own"):
+        load_bronze(Load.begin(warehouse, DEFAULT_LOAD_DATE), {LOCATIONS: extract})
+    assert warehouse.read(schemas.BRONZE[LOCATIONS]).isEmpty()

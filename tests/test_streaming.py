@@ -1,15 +1,23 @@
 """Streams give the batch result however their rows are cut up, also across crashes."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from smeltery.schemas import CUSTOMERS, KEYLESS_ROWS, REJECTED_LINES, SALES
-from smeltery.sources.snapshot import EXTRACT_LINES, SALES_DELTA
+from smeltery.scratch import scratch_path
+from smeltery.session import session_with
+from smeltery.sources.snapshot import EXTRACT_LINES, SALES_DELTA, stream_table
 from smeltery.streaming import jobs
+from smeltery.streaming.customers import LIVE_CUSTOMERS, upsert_customers
+from smeltery.streaming.sales import COUNTED_LINES, not_yet_counted
+from smeltery.streaming.sink import catch_up
 from smeltery.warehouse.store import Warehouse
-from tests.support import assert_same_rows, expected_rows, write_rows
+from tests.support import assert_same_rows, expected_rows, final_plan, write_rows
 
 STREAMED_TABLES = {
     jobs.stream_bronze_ingest: EXTRACT_LINES,
@@ -63,3 +71,32 @@ def test_a_stream_survives_crashes_around_publishing(
     if streamed == CUSTOMERS:
         keyless = [row for row in rows if row[0] is None]
         assert_same_rows(warehouse.read(KEYLESS_ROWS[CUSTOMERS]), keyless)
+
+
+def test_a_small_batch_does_not_shuffle_the_counted_lines(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    warehouse = Warehouse(session, str(tmp_path))
+
+    def lines(start: int, end: int):
+        typed = (F.col("id").cast(each.dataType).alias(each.name) for each in COUNTED_LINES.schema)
+        numbers = session.range(start, end, numPartitions=1).select(*typed)
+        return numbers.withColumn("order_quarter", (numbers.order_quarter / 30_000).cast("int"))
+
+    warehouse.replace(COUNTED_LINES, lines(0, 50_000))
+    fresh = not_yet_counted(warehouse, lines(49_990, 50_005))
+    assert_same_rows(fresh, lines(50_000, 50_005))
+    assert not any("quarter=0" in path for path in fresh.inputFiles())
+    (semi_join,) = [line for line in final_plan(fresh).splitlines() if "LeftSemi" in line]
+    assert "BroadcastHashJoin" in semi_join
+
+
+def test_scratch_space_does_not_grow_with_the_batches(shuffling, warehouse, tmp_path):
+    for batch in range(10):
+        record = batch % 2, "KV", "Ann", f"Berg {batch}", "S", "F", None
+        write_rows(tmp_path / f"{CUSTOMERS}.parquet" / f"{batch}.parquet", CUSTOMERS, [record])
+    scratch = Path(urlsplit(scratch_path(shuffling, "rows")).path).parent
+    before = set(scratch.glob("rows-*"))
+    catch_up(upsert_customers(stream_table(shuffling, str(tmp_path), CUSTOMERS, 1), warehouse))
+    assert warehouse.mark("stream.customers") == 9 and set(scratch.glob("rows-*")) == before
+    latest = warehouse.read(LIVE_CUSTOMERS).select("cst_lastname", "records_seen")
+    assert_same_rows(latest, [("Berg 8", 5), ("Berg 9", 5)])

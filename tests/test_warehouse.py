@@ -1,18 +1,20 @@
 """Publishing, rewriting and finding tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import SparkSession
 
 from smeltery.operators.rows import literal_rows
-from smeltery.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from smeltery.scratch import CHECKPOINT_SETTING, materialize, scratch_path, short_lived_tables
 from smeltery.session import session_with
-from smeltery.warehouse.catalog import register_tables
+from smeltery.warehouse import store
 from smeltery.warehouse.inventory import row_counts
 from smeltery.warehouse.store import ConcurrentChange, Warehouse
 from smeltery.warehouse.table import BIGINT, TEXT, SchemaMismatch, Table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 NOTES = Table("desk", "notes", {"id": BIGINT, "note": TEXT}, folders={"tens": "id DIV 10"})
 DRAFTS = Table("desk", "drafts", NOTES.columns)
@@ -50,15 +52,18 @@ def test_rows_must_have_the_declared_schema(warehouse, notes, columns):
         warehouse.write(NOTES, notes((1, "a")).selectExpr(*columns))
 
 
-def test_rewrite_leaves_other_files_alone_and_compact_keeps_the_rows(warehouse, notes):
+def test_rewrite_leaves_the_files_alone_and_compact_keeps_the_rows(warehouse, notes):
     before = warehouse.replace(NOTES, notes((1, "a"), (2, "b"), (11, "c"), (None, "d")))
     changes = notes((2, "B"), (31, "e"))
     warehouse.publish(warehouse.rewrite(NOTES, changes.select("id"), changes))
 
     after = warehouse.read(NOTES)
     assert_same_rows(after, [(1, "a"), (2, "B"), (11, "c"), (None, "d"), (31, "e")])
-    (dropped,) = set(before.inputFiles()) - set(after.inputFiles())
-    assert "tens=0" in dropped
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    one_folder = warehouse.read(NOTES, tens=[0, 7])
+    assert_same_rows(one_folder, [(1, "a"), (2, "B")])
+    assert all("tens=0" in path for path in one_folder.inputFiles() if "tens=" in path)
+    assert warehouse.read(NOTES, tens=[]).isEmpty()
 
     warehouse.compact(NOTES)
     assert len(warehouse.paths_of(NOTES)) == 1
@@ -80,15 +85,41 @@ def test_a_change_cannot_undo_one_that_was_published_meanwhile(warehouse, notes)
     assert_same_rows(warehouse.read(NOTES), [(1, "a")])
 
 
-def test_sql_sees_the_release_that_was_last_registered(spark, warehouse, notes):
+def test_compacting_cannot_undo_an_append_that_lands_meanwhile(warehouse, notes, monkeypatch):
+    warehouse.replace(NOTES, notes((1, "a")))
+    other, publish = Warehouse(warehouse.spark, warehouse.root.path), warehouse.publish
+
+    def overtaken(*drafts):
+        other.publish(other.appended(other.write(NOTES, notes((2, "b")))))
+        publish(*drafts)
+
+    monkeypatch.setattr(warehouse, "publish", overtaken)
+    with pytest.raises(ConcurrentChange):
+        warehouse.compact(NOTES)
+    assert_same_rows(warehouse.read(NOTES), [(1, "a"), (2, "b")])
+
+
+def test_pending_merges_are_folded_in_when_they_get_many(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_MERGES", 2)
+    warehouse.replace(DRAFTS, notes((1, "a"), (2, "b")))
+    for note, parts in zip("cde", (3, 5, 1)):
+        warehouse.publish(warehouse.rewrite(DRAFTS, notes((2, "")).select("id"), notes((2, note))))
+        assert_same_rows(warehouse.read(DRAFTS), [(1, "a"), (2, note)])
+        assert len(warehouse.paths_of(DRAFTS)) == parts
+
+
+def test_sql_names_follow_whoever_publishes(spark, warehouse, notes):
     warehouse.create([NOTES])
-    assert register_tables(warehouse, prefix="test_") == ["test_desk.notes"]
-    assert spark.table("test_desk.notes").isEmpty()
+    assert warehouse.follow_in_catalog(prefix="test_") == ["test_desk.notes"]
+    reader, writer = spark.newSession(), Warehouse(spark, warehouse.root.path)
+    assert reader.table("test_desk.notes").isEmpty()
 
-    warehouse.replace(NOTES, notes((1, "a"), (11, "b")))
-    warehouse.publish(warehouse.rewrite(NOTES, notes((1, "")).select("id"), notes((21, "c"))))
-    register_tables(warehouse, prefix="test_")
-    assert_same_rows(spark.sql("SELECT note FROM test_desk.notes"), [("b",), ("c",)])
+    writer.replace(NOTES, notes((1, "a"), (11, "b")))
+    writer.publish(writer.rewrite(NOTES, notes((1, "")).select("id"), notes((21, "c"))))
+    assert_same_rows(reader.sql("SELECT note FROM test_desk.notes"), [("b",), ("c",)])
+    one_folder = reader.sql("SELECT note FROM test_desk.notes WHERE tens = '1'")
+    assert_same_rows(one_folder, [("b",)])
+    assert "PartitionFilters: [isnotnull(tens" in final_plan(one_folder)
 
 
 def test_a_release_is_never_overwritten(warehouse):
@@ -111,7 +142,19 @@ def test_a_session_copy_keeps_settings_that_cannot_be_set_later(spark):
     assert built.conf.get("spark.sql.shuffle.partitions") != "77"
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
+def test_without_a_checkpoint_folder_the_shared_sql_warehouse_is_used(spark, tmp_path):
+    bare = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": str(tmp_path)},
+        sparkContext=SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None),
+        _jvm=spark._jvm,
+        _jsc=spark._jsc,
+    )
+    assert scratch_path(bare, "rows").startswith(f"file:{tmp_path}/smeltery-app/rows-")
+
+
+def test_short_lived_tables_go_and_kept_ones_stay(spark):
+    with short_lived_tables() as keep:
+        passing = materialize(spark.range(3))
+        kept = keep(passing)
+    assert not any(Path(urlsplit(path).path).exists() for path in passing.inputFiles())
+    assert kept.count() == 3
