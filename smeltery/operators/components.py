@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.scratch import materialize_measured
 
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked integers: each `node` with the smallest `root` that it reaches.
@@ -26,7 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     previous = None
     while state["rows"] and state != previous:
         previous = state
-        edges, state = materialize_measured(_small_star(_large_star(edges)), ends=ends)
+        # Edges are far fewer than the rows they come from, and need fewer tasks than those.
+        tasks = 1 + state["rows"] // EDGES_PER_TASK
+        rewired = _small_star(_large_star(edges.coalesce(tasks)).coalesce(tasks))
+        edges, state = materialize_measured(rewired.coalesce(tasks), ends=ends)
     return edges
 
 
