@@ -24,7 +24,7 @@ BINS = 64
 # Unrelated texts share shorter phrases by chance. They only count in texts too short for others.
 TELLING_CHARS = 12
 
-# Four rounds of coin tossing turn 64-bit names into six colours, so a phrase has at most 13 parts.
+# Four tosses turn 64-bit names into six colours, so a phrase has at most 13 parts.
 _TOSSES = 4
 _WEIGHT_OF_PLACE = scramble(np.arange(16, dtype=np.uint64)) | np.uint64(1)
 _NAME_DIGITS, _BIN_DIGITS = 16, 4

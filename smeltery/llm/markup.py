@@ -7,11 +7,12 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# HTML elements by how they are laid out.
+# HTML elements by how they are laid out. All others run on within a line.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set(
-    """a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr
-    q ruby s samp select small span strike strong sub sup svg time tt u var""".split()
+BLOCKS = set(
+    """address article aside blockquote caption center dd details dialog dir div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
+    search section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Siblings of these kinds are one node of the layout: pages have any number of them.
 RUNNING_TEXT = set("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre tr".split())
@@ -23,7 +24,6 @@ ENDED_BY = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "option": {"option"},
 }
 # Elements, ARIA roles and words in a class or id by which authors mark what is not main text.
 FURNITURE_TAGS = set(
@@ -118,7 +118,7 @@ class Page:
             if tag in ("br", "hr"):
                 self.runs.append((None, " "))
             return
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.runs.append((None, " "))
             ended = ENDED_BY.get(tag, ())
             while (innermost := self._open[self._blocks[-1]][0]) == "p" or innermost in ended:
@@ -126,9 +126,9 @@ class Page:
         elif tag == "a":
             self._end("a")
         kind, node = _kind_of(tag, attributes), self._open[-1][1]
-        if tag not in INLINE or kind.is_furniture:
+        if tag in BLOCKS or kind.is_furniture:
             node = self._child_of(node, tag, kind)
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self._blocks.append(len(self._open))
         self._open_at.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, node))
@@ -146,7 +146,7 @@ class Page:
         return node
 
     def _end(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.runs.append((None, " "))
         if places := self._open_at.get(tag):
             self._close_from(places[-1])

@@ -13,6 +13,7 @@ the doubt.
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -130,6 +131,15 @@ def _branch_sums(page: Page, own: dict[Node, int]) -> dict[Node, int]:
     return sums
 
 
+def _branches(page: Page, is_top: Callable[[Node], bool]) -> set[Node]:
+    """The nodes for which `is_top` holds, and all below them."""
+    found = set()
+    for node in page.nodes:
+        if node.parent in found or is_top(node):
+            found.add(node)
+    return found
+
+
 def _own_chars(page: Page) -> dict[Node, int]:
     return {node: sum(map(len, node.texts)) for node in page.nodes}
 
@@ -199,36 +209,49 @@ def _importance(node: dict, mean_log_pages: float) -> float:
 
 
 def _extract(batch: pa.RecordBatch, trust_markup: bool) -> Columns:
-    texts = []
-    for row in batch.select(["site", "html", "noisy_branches", "noisy_texts"]).to_pylist():
-        page = Page(row["html"])
-        names = _path_names(page, row["site"] or 0)
-        branches, own_texts = set(row["noisy_branches"] or ()), set(row["noisy_texts"] or ())
-        cut, heads = _furniture(page) if trust_markup else (set(), set())
-        for node in page.nodes:
-            if node.parent in cut or names[node] in branches:
-                cut.add(node)
-        kept = {node for node in page.nodes if names[node] not in own_texts} - cut - heads
-        texts.append(page.text_of(_article_part(page, kept) if trust_markup else kept))
-    return batch["page_id"], batch["url"], texts
+    rows = batch.select(["site", "html", "noisy_branches", "noisy_texts"]).to_pylist()
+    return batch["page_id"], batch["url"], [_main_text(row, trust_markup) for row in rows]
+
+
+def _main_text(row: dict, trust_markup: bool) -> str:
+    page = Page(row["html"])
+    names = _path_names(page, row["site"] or 0)
+    noisy, noisy_texts = set(row["noisy_branches"] or ()), set(row["noisy_texts"] or ())
+    marked, heads = _furniture(page) if trust_markup else (set(), set())
+    cut = _branches(page, lambda node: names[node] in noisy or node in marked)
+    kept = {node for node in page.nodes if names[node] not in noisy_texts} - cut - heads
+    return page.text_of(_article_part(page, kept) if trust_markup else kept)
 
 
 def _furniture(page: Page) -> tuple[set[Node], set[Node]]:
     """The branches marked as furniture, and the article's heads, of which only the title counts.
 
-    A mark on a wrapper of the whole page, such as a form, is not believed.
+    A mark is not believed on the article itself, nor on a wrapper of the whole page, such as a
+    form.
     """
-    prose = _branch_sums(page, {node: n - node.link_chars for node, n in _own_chars(page).items()})
+    root, own_prose = page.nodes[0], {
+        node: n - node.link_chars for node, n in _own_chars(page).items()
+    }
+    prose = _branch_sums(page, own_prose)
     titles = _branch_sums(page, {node: 1 for node in page.nodes if node.tag in ("h1", "main")})
-    marked, in_article, heads = set(), set(), set()
+    marks = _branch_sums(
+        page, {node: node.kind.is_furniture + node.kind.is_article for node in page.nodes}
+    )
+    in_article = _branches(page, lambda node: node.kind.is_article)
+    in_furniture = _branches(page, lambda node: node.kind.is_furniture)
+    nothing_else = sum(map(own_prose.get, in_furniture)) == prose[root]
+
+    marked, heads = set(), set()
     for node in page.nodes:
-        if node.kind.is_article or node.parent in in_article:
-            in_article.add(node)
         if node.tag == "h1" or not (node.kind.is_furniture or node.parent in heads):
             continue
+        holds_most = node.tag != "header" and 2 * prose[node] > prose[root]
         if not titles[node]:
-            marked.add(node)
-        elif node.tag == "header" or 2 * prose[node] <= prose[page.nodes[0]]:
+            if not (
+                holds_most and nothing_else and marks[node] > 1 and node.tag in ("div", "form")
+            ):
+                marked.add(node)
+        elif not (holds_most or node.kind.is_article):
             (heads if node in in_article else marked).add(node)
     return marked, heads
 
@@ -240,12 +263,8 @@ def _article_part(page: Page, kept: set[Node]) -> set[Node]:
     articles too.
     """
     chars = _own_chars(page)
-    for outer_too in (False, True):
-        inside = set()
-        for node in page.nodes:
-            if node.parent in inside or node.kind.is_article and (outer_too or node.tag != "main"):
-                inside.add(node)
-        inside &= kept
+    articles = _branches(page, lambda node: node.kind.is_article and node.tag != "main")
+    for inside in (articles & kept, _branches(page, lambda node: node.kind.is_article) & kept):
         has_title = any(node.tag == "h1" for node in inside)
         if has_title or 3 * sum(map(chars.get, inside)) > sum(map(chars.get, kept)):
             return inside

@@ -70,6 +70,10 @@ def test_odd_and_broken_pages(spark):
         "plain  text": "plain text",
         MARKED_PAGE: MARKED_TEXT,
         "<nav>Only a menu</nav>": "",
+        "<div class=cookies><p>Only a notice</div>": "",
+        "<div class=sidebar-left><nav>Menu</nav><p>Wrapped up</div>": "Wrapped up",
+        "<article class=comments-open><h1>A</h1><p>B</article><aside>Much more</aside>": "A B",
+        "<p>In<x-y>line</x-y><select><option>Pick</select><svg><text>Icon</text></svg>": "Inline",
         "<p>kept<script>never closed": "kept",
         "</p></b>kept<!-- never closed": "kept",
         f"&#{'9' * 5000}; &#0;": "� �",
