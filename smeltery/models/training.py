@@ -35,5 +35,7 @@ def k_means(points: DataFrame, key: str, **settings) -> tuple[DataFrame, list[nd
     points, found = materialize_measured(points, varied=F.min(digest) < F.max(digest))
     if not found["varied"]:
         return points.withColumn("prediction", F.lit(0)), []
-    model = KMeans(seed=SEED, **settings).fit(in_fixed_order(points, found["rows"], key))
+    # The block solver fails when there are fewer different points than clusters.
+    learner = KMeans(seed=SEED, solver="row", **settings)
+    model = learner.fit(in_fixed_order(points, found["rows"], key))
     return model.transform(points), model.clusterCenters()
