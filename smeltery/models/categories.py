@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, salted_lookup
 from smeltery.operators.rows import with_known
 from smeltery.scratch import materialize_measured
 
@@ -43,7 +43,7 @@ def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     votes = F.col("votes") - F.col("candidate").eqNullSafe(F.col("listed_id")).cast("int")
     confidence = votes / (F.col("uses") - own + DOUBT)
     suggestions = (
-        lookup(words, _leading_categories(words), "word", "inner")
+        salted_lookup(words, _leading_categories(words), "word", "inner")
         .filter(votes > 0)
         .groupBy("case")
         .agg(F.max(F.struct(confidence, "candidate"))["candidate"].alias("suggested_id"))
