@@ -39,7 +39,7 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _FEATURES = 21
-_TRAINING_CHAIN = 32
+_TRAINING_CHAIN, _RUN_ON_SHARE = 32, 0.1
 
 
 class Lines(NamedTuple):
@@ -78,9 +78,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the field to a `labelled_sample` of `docs`, by `labels` with `doc_id` and `quality`.
 
-    Lines take the label of their document. The training chains run on from one document into the
-    next, so that the field also sees labels change and can find a bad stretch in a good text.
-    Without any label, every line is good with probability one half.
+    Lines take the label of their document. Most training chains end with their document, as they do
+    in scoring. Some run on into the next, so that the field also sees labels change and can find a
+    bad stretch in a good text. Without any label, every line is good with probability one half.
     """
     sample = labelled_sample(docs, labels, "quality", max_documents, max_bytes, 8 * _FEATURES)
     described = map_texts(sample, _training_rows, "draw long, label int, features array<float>")
@@ -92,7 +92,8 @@ def train_quality_model(
     count = max(len(features), 1)
     mean = features.sum(0) / count
     spread = np.sqrt(np.square(features - mean).sum(0) / count) + 0.1
-    chains = np.append(np.arange(0, len(features), _TRAINING_CHAIN), len(features))
+    ends = offsets[: int((1 - _RUN_ON_SHARE) * len(offsets))] // _FEATURES
+    chains = np.union1d(ends, [*range(0, len(features), _TRAINING_CHAIN), len(features)])
     return QualityModel(fit_chains((features - mean) / spread, line_labels, chains), mean, spread)
 
 

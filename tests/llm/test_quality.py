@@ -50,6 +50,11 @@ def test_a_bad_stretch_counts_by_its_length_and_a_short_line_follows_its_neighbo
     assert among_good > among_bad + 0.3
 
 
+def test_good_texts_of_a_single_sentence_pass(model):
+    scores, _ = model.judge(pa.array([prose(1, seed) for seed in range(2000, 2100)]))
+    assert scores.min() >= 0.7
+
+
 def test_odd_rows_get_a_score_and_only_good_ones_are_kept(spark, model):
     good = [(None, prose(5, 1001)), *[(20, prose(20_000, 1002))] * 2]
     docs = documents(spark, [*enumerate(ODD_TEXTS), (21, junk(5, 1003)), *good])
