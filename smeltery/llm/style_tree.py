@@ -216,40 +216,47 @@ def _extract(batch: pa.RecordBatch, trust_markup: bool) -> Columns:
 def _main_text(row: dict, trust_markup: bool) -> str:
     page = Page(row["html"])
     names = _path_names(page, row["site"] or 0)
-    noisy, noisy_texts = set(row["noisy_branches"] or ()), set(row["noisy_texts"] or ())
-    marked, heads = _furniture(page) if trust_markup else (set(), set())
-    cut = _branches(page, lambda node: names[node] in noisy or node in marked)
-    kept = {node for node in page.nodes if names[node] not in noisy_texts} - cut - heads
+    noisy, noisy_texts = (
+        {node for node in page.nodes if names[node] in listed}
+        for listed in (set(row["noisy_branches"] or ()), set(row["noisy_texts"] or ()))
+    )
+    if trust_markup:
+        (marked, heads), story = _furniture(page), _story(page)
+        noisy, noisy_texts = noisy - story | marked, noisy_texts - story | heads
+    kept = set(page.nodes) - _branches(page, noisy.__contains__) - noisy_texts
     return page.text_of(_article_part(page, kept) if trust_markup else kept)
 
 
+def _story(page: Page) -> set[Node]:
+    """A marked article's title, its wrappers and its paragraphs, which stay however common."""
+    in_article = _branches(page, lambda node: node.kind.is_article)
+    titles = _branch_sums(page, {node: 1 for node in in_article if node.tag == "h1"})
+    paragraphs = {node for node in in_article if node.kind.signature == "p" and titles[node.parent]}
+    return paragraphs.union(filter(titles.get, page.nodes))
+
+
 def _furniture(page: Page) -> tuple[set[Node], set[Node]]:
     """The branches marked as furniture, and the article's heads, of which only the title counts.
 
-    A mark is not believed on the article itself, nor on a wrapper of the whole page, such as a
-    form.
+    A mark is not believed on the article itself, nor on a wrapper of the whole page.
     """
-    root, own_prose = page.nodes[0], {
-        node: n - node.link_chars for node, n in _own_chars(page).items()
-    }
-    prose = _branch_sums(page, own_prose)
+    own_prose = {node: chars - node.link_chars for node, chars in _own_chars(page).items()}
+    own_marks = {node: node.kind.is_furniture + node.kind.is_article for node in page.nodes}
+    prose, marks = _branch_sums(page, own_prose), _branch_sums(page, own_marks)
     titles = _branch_sums(page, {node: 1 for node in page.nodes if node.tag in ("h1", "main")})
-    marks = _branch_sums(
-        page, {node: node.kind.is_furniture + node.kind.is_article for node in page.nodes}
-    )
     in_article = _branches(page, lambda node: node.kind.is_article)
     in_furniture = _branches(page, lambda node: node.kind.is_furniture)
-    nothing_else = sum(map(own_prose.get, in_furniture)) == prose[root]
+    all_prose = prose[page.nodes[0]]
+    nothing_else = sum(map(own_prose.get, in_furniture)) == all_prose
 
     marked, heads = set(), set()
     for node in page.nodes:
         if node.tag == "h1" or not (node.kind.is_furniture or node.parent in heads):
             continue
-        holds_most = node.tag != "header" and 2 * prose[node] > prose[root]
+        holds_most = node.tag != "header" and 2 * prose[node] > all_prose
         if not titles[node]:
-            if not (
-                holds_most and nothing_else and marks[node] > 1 and node.tag in ("div", "form")
-            ):
+            wraps_others = marks[node] > 1 and node.tag in ("div", "form")
+            if not (holds_most and nothing_else and wraps_others):
                 marked.add(node)
         elif not (holds_most or node.kind.is_article):
             (heads if node in in_article else marked).add(node)

@@ -62,6 +62,13 @@ def test_a_notice_inside_every_article_goes_but_a_repeated_paragraph_stays(spark
     assert_same_rows(extracted(spark, rows), [(n, f"{sentence(n)} Thanks.") for n in range(40)])
 
 
+def test_a_title_that_most_pages_share_stays(spark):
+    texts = [("News", "Soon.")] * 60 + [(sentence(-n, 3), sentence(n, 200)) for n in range(1, 6)]
+    page = "<article><h1>{}</h1><p>{}</article>"
+    rows = [(n, "http://blog.test/", page.format(*text)) for n, text in enumerate(texts)]
+    assert_same_rows(extracted(spark, rows), enumerate(map(" ".join, texts)))
+
+
 def test_odd_and_broken_pages(spark):
     long = sentence(1, 200_000)
     texts = {
