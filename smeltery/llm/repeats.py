@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bytes_of, merge_ranges, owners_of, ranges, run_starts
@@ -30,7 +30,7 @@ from smeltery.scratch import materialize, materialize_measured
 
 MIN_BYTES = 400
 # The most text of one anchor that is sorted in one shard; sorting needs about 150 times as much.
-ANCHOR_BYTES = 1 << 19
+ANCHOR_BYTES = 1 << 20
 # Shards are filled with whole anchors up to about this size, which the CPU's cache can hold.
 SHARD_BYTES = 1 << 15
 # Periodic text keeps one anchor throughout, so its pieces are cut after this many suffixes.
@@ -78,8 +78,8 @@ def _repeated_ranges(texts: DataFrame, gram: int, length: int, anchor_bytes: int
     if found["crowded"] and gram < length:
         crowd = pieces.filter("crowded").select(F.col("piece").alias("text_id"), "text", "copies")
         twice = crowd.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-        again = _repeated_ranges(twice, length - (length - gram) // 20, length, anchor_bytes)
-        repeats = _search_shards(pieces.filter("NOT crowded"), length).union(again)
+        again = _repeated_ranges(twice, length - (length - gram) // 10, length, anchor_bytes)
+        repeats = _search_shards(pieces.filter("NOT crowded"), length).union(_merged(again))
     else:
         repeats = _search_shards(pieces, length)
     return lookup(places, repeats, "piece", "inner").select(
@@ -87,6 +87,19 @@ def _repeated_ranges(texts: DataFrame, gram: int, length: int, anchor_bytes: int
     )
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    """The maximal ranges of each piece. All places of a piece get each of its ranges."""
+    in_order = Window.partitionBy("text_id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("after_gap", F.col("start") > reach)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy("text_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _places_with_company(texts: DataFrame, gram: int, length: int) -> DataFrame:
     """Where each piece stands whose anchor occurs more than once. No text is shuffled for this."""
     places = materialize(
