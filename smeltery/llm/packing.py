@@ -39,7 +39,7 @@ def pack(
     Returns per piece: `doc_id`, its `start` among the document's `doc_tokens`, its `length`, the
     `ids` as little-endian 32-bit numbers, the `sequence_id` from 0, its `offset` there, and the
     document's `place` on the curve. Every executor must be able to open `vocabulary_path`. Set
-    `by_word` if that vocabulary drops white space; each word is then tokenized only once.
+    `by_word` if `Vocabulary.encode_by_word` suits it; each word is then tokenized only once.
 
     A null or empty text is just `end_id`, and a long one runs through many sequences. Documents at
     the same point go by `doc_id`. Repeated rows and ids, and null ids, are packed as documents of
@@ -83,7 +83,9 @@ def sequences(
     pad = F.lit(pad_id.to_bytes(_ID_BYTES, "little").hex())
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.concat(ids, F.unhex(F.repeat(pad, missing.cast("int"))))
-    return joined.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return joined.select(
+        "sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths")
+    )
 
 
 def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -108,7 +110,8 @@ def _projection() -> np.ndarray:
 def _encode(batch: pa.RecordBatch, path: str, by_word: bool) -> Columns:
     encode = vocabulary(path).encode_by_word if by_word else vocabulary(path).encode
     ids, offsets = encode(batch["text"])
-    return batch["doc_id"], curve_keys(ids, offsets), np.diff(offsets) + 1, as_binaries(ids, offsets)
+    keys = curve_keys(ids, offsets)
+    return batch["doc_id"], keys, np.diff(offsets) + 1, as_binaries(ids, offsets)
 
 
 def _cut(batch: pa.RecordBatch, sequence_length: int, end_id: int) -> Columns:

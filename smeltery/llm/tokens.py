@@ -1,7 +1,6 @@
 """Token ids of many texts, from a vocabulary file of the `tokenizers` library."""
 
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +8,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from smeltery.llm.arrays import bytes_of, offsets_of, ranges
+from smeltery.llm.hashing import find_words, is_between, is_blank, span_hashes
 
-# The remembered words of a worker take at most about this much memory.
-MEMORY_BYTES = 128 << 20
+# A worker forgets its words when they have this many ids in all, which is some tens of megabytes.
+REMEMBERED_IDS = 1 << 23
 
-_ENTRY_BYTES = 130
 _WORDS_AT_ONCE = 1024
 
 
@@ -24,9 +23,11 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._specials = [
+            each.content for each in self._tokenizer.get_added_tokens_decoder().values()
+        ]
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, and their offsets."""
@@ -37,30 +38,57 @@ class Vocabulary:
         return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """`encode`, many times faster, for a vocabulary that splits at white space and drops it."""
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        data, edges = bytes_of(pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary()))
-        edges, entries = edges // self.id_type.itemsize, coded.indices.to_numpy()
-        lengths = np.diff(edges)[entries]
-        ids = data.view(self.id_type)[ranges(edges[entries], lengths)]
-        return ids, offsets_of(lengths)[words.offsets.to_numpy()]
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self._remembered_bytes > MEMORY_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            new = [words[place] for place in places]
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, self.id_type).tobytes()
-            edges = np.searchsorted(encoded.word_ids, range(len(new) + 1)) * self.id_type.itemsize
-            for place, word, (start, end) in zip(places, new, pairwise(edges.tolist())):
-                found[place] = self._remembered[word] = ids[start:end]
-            self._remembered_bytes += len(new) * _ENTRY_BYTES + sum(map(len, new)) + len(ids)
-        return found
+        """`encode`, many times faster, for a vocabulary of lower-case words.
+
+        It must drop white space, and let no token reach across that or from a letter to a full stop
+        or comma.
+        """
+        if len(self._ids) > REMEMBERED_IDS:
+            self._forget()
+        data, offsets = bytes_of(self._folded(texts))
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        cuts = np.concatenate([offsets, marks[is_between(data[marks - 1], "a", "z")]])
+        starts, ends, _ = find_words(~is_blank(data), cuts)
+        hashes, entries = np.unique(span_hashes(data, starts, ends), return_inverse=True)
+
+        example = np.empty(len(hashes), np.int64)
+        example[entries] = np.arange(len(entries))
+        new = self._hashes[np.searchsorted(self._hashes, hashes)] != hashes
+        if new.any():
+            whole, spans = data.tobytes(), np.column_stack([starts, ends])[example[new]].tolist()
+            self._remember(hashes[new], [whole[start:end].decode() for start, end in spans])
+
+        known = np.searchsorted(self._hashes, hashes)
+        firsts, counts = self._firsts[known][entries], self._counts[known][entries]
+        ids = self._ids[ranges(firsts, counts)]
+        return ids, offsets_of(counts)[np.searchsorted(starts, offsets)]
+
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """`texts` with A to Z in lower case, unless that could spell a special token."""
+        folded = pc.ascii_lower(texts)
+        whole = bytes_of(folded)[0].tobytes()
+        for special in (each for each in self._specials if each.lower().encode() in whole):
+            folded = pc.if_else(pc.match_substring(folded, special.lower()), texts, folded)
+        return folded
+
+    def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, counts = [self._ids], []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, self.id_type))
+            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        counts, places = np.concatenate(counts), np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._firsts = np.insert(self._firsts, places, len(self._ids) + offsets_of(counts)[:-1])
+        self._counts = np.insert(self._counts, places, counts)
+        self._ids = np.concatenate(ids)
+
+    def _forget(self) -> None:
+        """Words are kept by ascending hash. A last entry that is no word ends every search."""
+        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._firsts, self._counts = np.zeros((2, 1), np.int32)
+        self._ids = np.zeros(0, self.id_type)
 
 
 @lru_cache(maxsize=1)
