@@ -15,16 +15,15 @@ union of the group's tokens, so that one number can rule out the whole group.
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import as_lists, offsets_of, values_of
-from smeltery.llm.shingles import shared_shingle_counts, shingle_sets
+from smeltery.llm.arrays import as_lists, values_of
+from smeltery.llm.shingles import set_digests, shared_shingle_counts, shingle_sets
 from smeltery.llm.steps import stepwise
 from smeltery.llm.tasks import (
     Columns,
@@ -37,7 +36,7 @@ from smeltery.llm.tasks import (
 )
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
-from smeltery.scratch import materialize, materialize_measured
+from smeltery.scratch import materialize, materialize_measured, observe
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -69,24 +68,26 @@ def similarity_classes(
         raise ValueError("min_percent must be from 1 to 100")
     texts = id_and_text(docs).filter(F.isnotnull("doc_id"))
     with stepwise(docs.sparkSession) as keep:
-        counts = keep(shared_shingle_counts(texts, shingle_words))
-        hopeful = counts.filter(100 * F.col("shared") >= min_percent * F.col("smallest"))
-        sets = materialize(
-            map_texts(
-                lookup(texts, hopeful.select("doc_id"), "doc_id", "left_semi"),
-                partial(_token_sets, width=shingle_words),
-                "doc_id long, digest binary, min_hash long, size long, tokens array<long>",
-            )
+        profiles = map_texts(
+            texts,
+            partial(_profile, width=shingle_words),
+            "doc_id long, digest binary, min_hash long, size long",
         )
-        originals = materialize(_assign_groups(sets, group_tokens))
-        groups = materialize(_build_groups(sets, originals, min_percent))
-        copies = lookup(sets, originals.select("digest", "id"), "digest").select("doc_id", "id")
+        sets, counted = observe(profiles, tokens=F.zeroifnull(F.sum("size")))
+        sets = keep(sets)
+        shared = shared_shingle_counts(texts, shingle_words, counted.get["tokens"])
+        may_link = (F.col("size") > 0) & (100 * F.col("shared") >= min_percent * F.col("size"))
+        hopeful = materialize(lookup(sets, shared, "doc_id", "left_semi", may_link))
+
+        originals = hopeful.groupBy("digest", "min_hash", "size").agg(F.min("doc_id").alias("id"))
+        members = lookup(texts, _assign_groups(originals, group_tokens), "doc_id", "inner")
+        groups = materialize(_build_groups(members, shingle_words, min_percent))
+        copies = lookup(hopeful, originals.select("digest", "id"), "digest").select("doc_id", "id")
         within = groups.select(F.inline(F.arrays_zip("ids", "roots")))
         components = keep(_join_across_groups(groups, copies.union(within), min_percent))
-    return counts.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id",
-        F.col("largest").alias("n_shingles"),
-        F.coalesce("root", "doc_id").alias("component_id"),
+    sizes = sets.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
+    return sizes.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
@@ -103,48 +104,43 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     return kept.union(docs.filter(F.isnull("doc_id")))
 
 
-def _token_sets(batch: pa.RecordBatch, width: int) -> Columns:
+def _profile(batch: pa.RecordBatch, width: int) -> Columns:
     tokens, offsets = shingle_sets(batch["text"], width)
-    filled = np.flatnonzero(np.diff(offsets))
-    offsets = np.append(offsets[filled], len(tokens))
-    digests = [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(offsets.tolist())]
-    ids = batch["doc_id"].take(filled)
-    return ids, digests, tokens[offsets[:-1]], np.diff(offsets), as_lists(tokens, offsets)
+    min_hashes = np.append(tokens, 0)[offsets[:-1]]
+    return batch["doc_id"], set_digests(tokens, offsets), min_hashes, np.diff(offsets)
 
 
-def _assign_groups(sets: DataFrame, group_tokens: int) -> DataFrame:
-    """For each `digest` of a set, the smallest `id` that has it, and its `group`."""
-    originals = sets.groupBy("digest", "min_hash", "size").agg(F.min("doc_id").alias("id"))
+def _assign_groups(originals: DataFrame, group_tokens: int) -> DataFrame:
     load = F.sum(F.greatest("size", F.lit(_MEMBER_TOKENS)))
     splits = originals.groupBy("min_hash").agg(F.ceil(load / group_tokens).alias("splits"))
     group = F.xxhash64("min_hash", F.pmod(F.xxhash64("digest"), "splits"))
-    return lookup(originals, splits, "min_hash").select("digest", "id", group.alias("group"))
+    assigned = lookup(originals, splits.filter("splits > 1"), "min_hash")
+    return assigned.select(F.col("id").alias("doc_id"), "digest", group.alias("group"))
 
 
-def _build_groups(sets: DataFrame, originals: DataFrame, percent: int) -> DataFrame:
-    """A row per group: its token `union`, and its members' `ids`, `places` in it and `roots`."""
-    members = sets.select("digest", "tokens").dropDuplicates(["digest"]).join(originals, "digest")
+def _build_groups(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """A row per group: its token `union`, and its members' `ids`, `roots` and `places` in it."""
     return map_groups(
-        members.drop("digest"),
+        members,
         "group",
-        partial(_describe_groups, percent=percent),
+        partial(_describe_groups, width=width, percent=percent),
         "group long, union array<long>, ids array<long>, roots array<long>, "
         "places array<array<int>>",
     )
 
 
-def _describe_groups(batch: pa.RecordBatch, percent: int) -> Columns:
-    names, unions, roots, places = [], [], [], []
-    for group in each_group(batch, "group"):
-        tokens, offsets = values_of(group["tokens"])
-        union, own_places = np.unique(tokens, return_inverse=True)
-        names.append(group["group"][0])
-        unions.append(union)
-        places.append(own_places.astype(np.int32))
-        roots.append(group["id"].to_numpy()[_link_members(own_places, offsets, percent)])
-    members = offsets_of(list(map(len, roots)))
-    places = as_lists(np.concatenate(places), values_of(batch["tokens"])[1])
-    return names, unions, as_lists(batch["id"], members), roots, as_lists(places, members)
+def _describe_groups(batch: pa.RecordBatch, width: int, percent: int) -> Columns:
+    sets = shingle_sets(batch["text"], width)
+    # An id may have further texts, which belong to other groups.
+    is_meant = pc.equal(batch["digest"], pa.array(set_digests(*sets)))
+    members, described = batch.append_column("tokens", as_lists(*sets)).filter(is_meant), []
+    for group in each_group(members, "group"):
+        (tokens, offsets), ids = values_of(group["tokens"]), group["doc_id"].to_numpy()
+        union, places = np.unique(tokens, return_inverse=True)
+        roots = ids[_link_members(places, offsets, percent)]
+        per_member = np.split(places.astype(np.int32), offsets[1:-1])
+        described.append((group["group"][0].as_py(), union, ids, roots, per_member))
+    return as_columns(described, 5)
 
 
 def _link_members(places: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
@@ -175,6 +171,7 @@ def _similar(
 
 def _join_across_groups(groups: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The components of `links` and of all links between members of different groups."""
+    groups = materialize(_with_shared_tokens(groups.drop("ids"), percent))
     queries = materialize(_queries(groups, percent))
     # Sets that must have k tokens in common share one outside the last k - 1 of each. The larger
     # of the two is looked up, and the smaller, of which a greater part is common, is listed.
@@ -201,17 +198,22 @@ def _join_across_groups(groups: DataFrame, links: DataFrame, percent: int) -> Da
     return connected_components(components.union(more)) if found["rows"] else components
 
 
-def _queries(groups: DataFrame, percent: int) -> DataFrame:
-    """The members that have enough `tokens` in other groups, with those `shared`, rarest first."""
+def _with_shared_tokens(groups: DataFrame, percent: int) -> DataFrame:
+    """The groups that share enough tokens for a link, with those `shared`, rarest first."""
     matrix = groups.select("group", F.explode("union").alias("token"))
     spread = matrix.groupBy("token").count().filter("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     per_group = lookup(matrix, spread, "token", "inner").groupBy("group")
-    shared = per_group.agg(by_rarity.alias("shared"))
-    enough = F.lit(100).cast("long") * F.size("shared") >= percent * F.col("size")
+    smallest = F.array_min(F.transform("places", lambda own: F.size(own).cast("long")))
+    sharing = groups.join(per_group.agg(by_rarity.alias("shared")), "group")
+    return sharing.filter(F.size("shared") >= _ceiling(percent * smallest, 100))
+
+
+def _queries(groups: DataFrame, percent: int) -> DataFrame:
+    """The members that have enough `tokens` in other groups, each with its own `shared` ones."""
+    enough = F.size("shared") >= _ceiling(percent * F.col("size"), 100)
     return (
-        groups.join(shared, "group")
-        .select("group", "union", "shared", F.inline(F.arrays_zip("roots", "places")))
+        groups.select("group", "union", "shared", F.inline(F.arrays_zip("roots", "places")))
         .withColumn("size", F.size("places").cast("long"))
         .filter(enough)
         .withColumn("tokens", F.transform("places", lambda place: F.col("union")[place]))
@@ -234,7 +236,7 @@ def _open(visits: DataFrame, queries: DataFrame, groups: DataFrame, percent: int
         .groupBy("group", F.floor(F.col("query") / _QUERIES_PER_VISIT))
         .agg(F.collect_list(F.struct("root", "tokens")).alias("visitors"))
     )
-    met = lookup(visitors.select("group", "visitors"), groups.drop("ids"), "group", "inner")
+    met = lookup(visitors.select("group", "visitors"), groups, "group", "inner")
     return map_batches(met, partial(_compare, percent=percent), "one long, other long")
 
 

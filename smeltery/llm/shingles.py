@@ -6,12 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import (
     as_lists,
     bytes_of,
+    distinct,
     offsets_of,
     owners_of,
     ranges,
@@ -22,8 +23,8 @@ from smeltery.llm.hashing import GOLDEN_GAMMA, find_words, is_blank, scramble, s
 from smeltery.llm.tasks import Columns, map_groups, map_texts
 from smeltery.operators.sizing import shuffle_partitions
 
-# The shingles of about this much text are compared in one call.
-BUCKET_BYTES = 4 << 20
+# About this many shingles are compared in one call.
+BUCKET_SHINGLES = 1 << 20
 
 # A slice of this size has at most 2 ** 13 + 1 rows, whose numbers fit below a shingle's upper bits.
 _SLICE_BYTES, _ROW_BITS = 1 << 21, np.uint64(14)
@@ -55,62 +56,72 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[kept], np.searchsorted(kept, offsets)
 
 
-def shared_shingle_counts(texts: DataFrame, width: int) -> DataFrame:
-    """Per `doc_id`: its `largest` and `smallest` non-empty set, and a bound on those `shared`.
+def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
 
-    No more than that many of its shingles stand in any other row. Shingles travel as four bytes,
-    once per slice of rows, so one that a third of all documents hold weighs little in its bucket.
-    Shortened hashes that collide can only raise the bound.
+
+def shared_shingle_counts(texts: DataFrame, width: int, total: int) -> DataFrame:
+    """Per `doc_id`, a bound on how many of its shingles are `shared` with any other row, unless 0.
+
+    Each of the `total` shingles travels as four bytes, and only once per slice of rows, so one that
+    a third of all documents hold weighs little in its bucket. Shortened hashes that collide can
+    only raise the bound.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * shuffle_partitions(texts), size // BUCKET_BYTES)
+    homes = 1 + total // BUCKET_SHINGLES
+    # A task that is run again must cut the same slices, as some buckets may have read its first
+    # run.
     dealt = map_texts(
-        texts,
-        partial(_deal, width=width, buckets=buckets),
-        "bucket long, shingles array<int>, holders array<long>, "
-        "tallies array<struct<doc_id: long, size: long, shared: long>>",
+        texts.sortWithinPartitions("doc_id", "text"),
+        partial(_deal, width=width, buckets=max(homes, 2 * shuffle_partitions(texts))),
+        "bucket long, shingles array<int>, holders array<long>",
         slice_bytes=_SLICE_BYTES,
     )
-    tallies = map_groups(dealt, "bucket", _tally, "doc_id long, size long, shared long")
-    return tallies.groupBy("doc_id").agg(
-        F.max("size").alias("largest"),
-        F.min(F.nullif("size", F.lit(0))).alias("smallest"),
-        F.sum("shared").alias("shared"),
+    tallies = map_groups(
+        dealt,
+        "bucket",
+        partial(_tally, homes=homes),
+        "home long, holders array<long>, counts array<int>",
     )
+    return map_groups(tallies, "home", _add_up, "doc_id long, shared long")
 
 
 def _deal(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
-    """A row of distinct shingles per bucket, and a last row with what is known within the slice."""
+    """A row of shingles per bucket.
+
+    Those that the slice itself shows to be shared are sent once. To have them counted, each holder
+    sends as many of a stand-in of its own, and one more that they are sure to meet.
+    """
     shingles, offsets = shingle_sets(batch["text"], width)
     ids = batch["doc_id"].to_numpy()
     shingles, rows, shared = _sort(shingles.view(np.uint64) >> _ROW_BITS, owners_of(offsets))
-    within = np.bincount(rows[shared], minlength=len(ids))
-    tallies = pa.StructArray.from_arrays(
-        [ids, np.diff(offsets), within], ["doc_id", "size", "shared"]
-    )
+    once, sharers = run_starts(shingles), np.append(rows[shared], distinct(rows[shared]))
+    shingles = np.append(shingles[once], scramble(ids.view(np.uint64))[sharers] >> _ROW_BITS)
+    rows = np.append(rows[once], sharers)
 
-    once = run_starts(shingles)
-    shingles, rows = shingles[once], rows[once]
     bucket = ((shingles >> (_HALF - _ROW_BITS)) * np.uint64(buckets) >> _HALF).view(np.int64)
     # With a document's shingles side by side, the holders compress to almost nothing.
     order = np.argsort(bucket * len(ids) + rows)
-    starts = run_starts(bucket)
-    edges = np.append(starts, [len(order), len(order)])
-    return (
-        np.append(bucket[starts], ids[0] % buckets),
-        as_lists(shingles[order].astype(np.uint32).view(np.int32), edges),
-        as_lists(ids[rows[order]], edges),
-        as_lists(tallies, np.append(np.zeros(len(starts) + 1, np.int64), len(ids))),
-    )
+    return _lists_by(bucket[order], shingles[order].astype(np.int32), ids[rows[order]])
 
 
-def _tally(bucket: pa.RecordBatch) -> Columns:
+def _tally(bucket: pa.RecordBatch, homes: int) -> Columns:
     shingles = values_of(bucket["shingles"])[0].view(np.uint32).astype(np.uint64)
     _, places, shared = _sort(shingles, np.arange(len(shingles)), _HALF)
     holders, counts = np.unique(values_of(bucket["holders"])[0][places[shared]], return_counts=True)
-    passed_on = bucket["tallies"].flatten().flatten()
-    found = holders, np.zeros_like(counts), counts
-    return [np.concatenate([old.to_numpy(), new]) for old, new in zip(passed_on, found)]
+    home = (scramble(holders.view(np.uint64)) % np.uint64(homes)).view(np.int64)
+    order = np.argsort(home)
+    return _lists_by(home[order], holders[order], counts[order])
+
+
+def _add_up(tallies: pa.RecordBatch) -> Columns:
+    holders, entries = np.unique(values_of(tallies["holders"])[0], return_inverse=True)
+    return holders, np.bincount(entries, values_of(tallies["counts"])[0]).astype(np.int64)
+
+
+def _lists_by(sorted_keys: np.ndarray, *columns: np.ndarray) -> Columns:
+    starts = run_starts(sorted_keys)
+    edges = np.append(starts, len(sorted_keys))
+    return sorted_keys[starts], *(as_lists(column, edges) for column in columns)
 
 
 def _sort(

@@ -63,6 +63,12 @@ def test_one_row_of_each_class_stays_and_exactly_eighty_percent_is_enough(spark)
     assert_same_rows(kept.select("doc_id"), [(1,), (3,), (4,), (5,), (6,), (None,)])
 
 
+def test_an_id_with_two_texts_links_through_both(spark):
+    one, other = (" ".join(words(count, count)) for count in (30, 40))
+    docs = documents(spark, [(1, one), (2, other), (3, f"{one} end"), (3, other), (3, None)])
+    assert_same_rows(similarity_classes(docs), [(1, 26, 1), (2, 36, 1), (3, 36, 1)])
+
+
 def test_the_job_matches_its_sql(spark, sample):
     expected = rows_of_sql("near_duplicate_classes", sample)
     assert any(doc_id != component for doc_id, _, component in expected)
