@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.incremental.merges import MERGES, merge_delta
-from smeltery.layers.bronze import LOADED, numbered_rejects, parse_lines
+from smeltery.layers.bronze import LOADED, numbered_rejects, parse_lines, stored_blocks
 from smeltery.operators.rows import literal_rows, stacked
 from smeltery.schemas import REJECTED_LINES, SOURCE_COLUMNS
 from smeltery.scratch import materialize, short_lived_tables
@@ -27,8 +27,8 @@ def merge_extracts(warehouse: Warehouse, extracts: Extracts, extract_date: date)
     def merge_table(name: str) -> DataFrame:
         parsed = materialize(parse_lines(extracts[name], name))
         rows = parsed.filter(F.col("verdict") == LOADED).select(*SOURCE_COLUMNS[name])
-        # Numbering the rejects proves that the headers were told apart, so it precedes the merge.
-        rejected = materialize(numbered_rejects(parsed))
+        # Counting the blocks proves that the headers were told apart, so it precedes the merge.
+        rejected = numbered_rejects(parsed, stored_blocks(parsed))
         merge_delta(warehouse, name, rows.withColumn("extract_date", F.lit(extract_date)))
         return rejected.withColumn("extract_date", F.lit(extract_date))
 

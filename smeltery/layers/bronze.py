@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.rows import stacked
+from smeltery.operators.rows import stacked, with_known
 from smeltery.schemas import REJECTED_LINES, SOURCE_COLUMNS
-from smeltery.sources.extracts import WHOLE_FILE, line_table_extracts, source_name
+from smeltery.scratch import materialize
+from smeltery.sources.extracts import WHOLE_FILE, source_name
 from smeltery.warehouse.table import BIGINT, DATE, INT, LOCAL_TIME, TEXT
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
@@ -30,6 +31,8 @@ WRONG_FIELD_COUNT = "field_count"
 # The reason given for an invalid field of each type. A line gets the first that applies.
 REASONS = {"bad_integer": (INT, BIGINT), "bad_date": (DATE, LOCAL_TIME), "too_long": (TEXT,)}
 
+_BLOCK = ("source_name", "file_name", "block")
+
 
 def parse_lines(lines: DataFrame, table_name: str, *carried: str) -> DataFrame:
     """Judge each line of an extract against the declared columns of its table.
@@ -39,17 +42,13 @@ def parse_lines(lines: DataFrame, table_name: str, *carried: str) -> DataFrame:
     empty lines are skipped.
     """
     columns = SOURCE_COLUMNS[table_name]
-    text, rejected = F.col("line_text"), F.col("reason").isNotNull()
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    fields = {name: F.get("_fields", index) for index, name in enumerate(columns)}
-    has_data = ~F.col("is_header") & (text != "")
-    verdict = F.when(rejected, REJECTED).when(has_data, LOADED).otherwise(SKIPPED)
+    rejected, fields = F.col("reason").isNotNull(), _fields_of(columns)
+    verdict = F.when(rejected, REJECTED).when(F.col("_has_data"), LOADED).otherwise(SKIPPED)
+    reason = _reason(columns, {name: F.col(name) for name in columns})
     return (
-        lines.withColumn("line_text", without_cr)
-        # Through a generator, so that a later filter cannot repeat the split for every field.
-        .withColumn("_fields", F.explode(F.array(F.split(text, SEPARATOR))))
+        _split(lines)
         .withColumns({name: _typed(fields[name], kind) for name, kind in columns.items()})
-        .withColumn("reason", F.when(has_data, _reason(fields, columns)))
+        .withColumn("reason", F.when(F.col("_has_data"), reason))
         .select(
             verdict.alias("verdict"),
             F.lit(source_name(table_name)).alias("source_name"),
@@ -57,13 +56,29 @@ def parse_lines(lines: DataFrame, table_name: str, *carried: str) -> DataFrame:
             "block",
             F.when(rejected | (F.col("position") == 1), F.col("position")).alias("position"),
             "reason",
-            F.when(rejected, text).alias("line_text"),
+            F.when(rejected, F.col("line_text")).alias("line_text"),
             *columns,
             *carried,
         )
     )
 
 
+def _split(lines: DataFrame) -> DataFrame:
+    """`lines` without their CR, with their `_fields` and whether each `_has_data`."""
+    text = F.col("line_text")
+    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (
+        lines.withColumn("line_text", without_cr)
+        # Through a generator, so that a later filter cannot repeat the split for every field.
+        .withColumn("_fields", F.explode(F.array(F.split(text, SEPARATOR))))
+        .withColumn("_has_data", ~F.col("is_header") & (text != ""))
+    )
+
+
+def _fields_of(columns: Mapping[str, DataType]) -> dict[str, Column]:
+    return {name: F.get("_fields", index) for index, name in enumerate(columns)}
+
+
 def _typed(field: Column, kind: DataType) -> Column:
     """The value of a field; null if it is empty or invalid."""
     if kind == TEXT:
@@ -71,35 +86,40 @@ def _typed(field: Column, kind: DataType) -> Column:
     return F.when(field.rlike(rf"\A{SPELLINGS[kind]}\z"), field.try_cast(kind))
 
 
-def _reason(fields: Mapping[str, Column], columns: Mapping[str, DataType]) -> Column:
+def _reason(columns: Mapping[str, DataType], values: Mapping[str, Column]) -> Column:
+    """Why a line whose fields have these typed `values` is refused; null if it is not."""
+    fields = _fields_of(columns)
     reason = F.when(F.size("_fields") != len(columns), WRONG_FIELD_COUNT)
     for label, kinds in REASONS.items():
         invalid = [
-            F.isnull(name) & (fields[name] != "") for name in columns if columns[name] in kinds
+            values[name].isNull() & (fields[name] != "")
+            for name, kind in columns.items()
+            if kind in kinds
         ]
         if invalid:
             reason = reason.when(reduce(operator.or_, invalid), label)
     return reason
 
 
-def numbered_rejects(parsed: DataFrame) -> DataFrame:
-    """The rejected ones among all `parsed` lines, each with its line number in its file.
+def stored_blocks(parsed: DataFrame) -> DataFrame:
+    """A small table of the blocks in which the `parsed` lines were read, and their `line_count`.
 
-    Computing them fails if a block has no first line. Then it shared a task with another, which
-    happens if the lines are run in another session than their own, and headers may pass as data.
+    This fails if a block has no first line. Then it shared a task with another, which happens if
+    the lines are run in another session than their own, and headers may have passed as data.
     """
-    place = ["source_name", "file_name", "block"]
-    so_far = Window.partitionBy("source_name", "file_name").orderBy("block")
     counted_from_one = (F.count_if(F.col("position") == 1) > 0) | (F.col("block") == WHOLE_FILE)
     complaint = F.concat("file_name", F.lit(" was not read in a task of its own"))
-    blocks = parsed.groupBy(*place).agg(
-        F.when(counted_from_one, F.count("*")).otherwise(F.raise_error(complaint)).alias("count")
-    )
-    starts = blocks.select(*place, (F.sum("count").over(so_far) - F.col("count")).alias("before"))
-    # First lines stay until after the join, or Spark would skip the blocks if nothing is rejected.
-    rejects = lookup(starts, parsed.filter(F.isnotnull("position")), place, "inner")
+    line_count = F.when(counted_from_one, F.count("*")).otherwise(F.raise_error(complaint))
+    return materialize(parsed.groupBy(*_BLOCK).agg(line_count.alias("line_count")))
+
+
+def numbered_rejects(parsed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The rejected ones of the `parsed` lines, numbered in their files by the `stored_blocks`."""
+    in_file = Window.partitionBy("source_name", "file_name").orderBy("block")
+    before = F.sum("line_count").over(in_file) - F.col("line_count")
+    starts = blocks.select(*_BLOCK, before.alias("before"))
     return (
-        rejects.filter(F.isnotnull("reason") | F.isnull("before"))
+        lookup(with_known(parsed, "reason"), starts, _BLOCK, "inner")
         .withColumn("line_no", F.col("before") + F.col("position"))
         .select(*REJECTED_LINES.columns)
     )
@@ -130,10 +150,16 @@ def faulty_fields(rejects: DataFrame) -> DataFrame:
 
 def line_table_rejects(lines: DataFrame) -> DataFrame:
     """The lines that a load would refuse, from a delivery that came as a table of lines."""
-    return stacked(
-        parse_lines(extract, name)
-        .filter(F.col("verdict") == REJECTED)
-        .withColumnRenamed("position", "line_no")
+    reasons = []
+    for table_name, columns in SOURCE_COLUMNS.items():
+        values = {name: _typed(field, columns[name]) for name, field in _fields_of(columns).items()}
+        is_own = F.col("source_name") == source_name(table_name)
+        reasons.append(F.when(is_own, _reason(columns, values)))
+    # A filter on the reason would judge each rejected line twice; a generator does it once.
+    reason = F.explode(F.array_compact(F.array(F.coalesce(*reasons))))
+    return (
+        _split(lines.withColumn("is_header", F.col("line_no") == 1))
+        .filter("_has_data")
+        .withColumn("reason", reason)
         .select(*REJECTED_LINES.columns)
-        for name, extract in line_table_extracts(lines).items()
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
-from smeltery.layers.bronze import LOADED, REJECTED, numbered_rejects, parse_lines
+from smeltery.layers.bronze import LOADED, REJECTED, numbered_rejects, parse_lines, stored_blocks
 from smeltery.operators.rows import literal_rows
 from smeltery.schemas import BRONZE, REJECTED_LINES
 from smeltery.sources.extracts import Extracts, source_name
@@ -62,9 +62,9 @@ def read_verdicts(warehouse: Warehouse, extracts: Iterable[SortedExtract]) -> Da
 
 @dataclass(frozen=True)
 class BronzeResult:
-    """What `load_bronze` did, by table name."""
+    """What `load_bronze` did: the `blocks` that it read, and the rest by table name."""
 
-    warehouse: Warehouse
+    blocks: DataFrame
     extracts: Mapping[str, SortedExtract]
     seconds: Mapping[str, float]
 
@@ -74,13 +74,11 @@ class BronzeResult:
             (name, source_name(name), each.loaded.metrics["rows"], each.rejected_rows, seconds)
             for (name, each), seconds in zip(self.extracts.items(), self.seconds.values())
         ]
-        files = (
-            read_verdicts(self.warehouse, self.extracts.values())
-            .groupBy("source_name")
-            .agg(F.count_distinct("file_name").alias("file_count"))
+        files = self.blocks.groupBy("source_name").agg(
+            F.count_distinct("file_name").alias("file_count")
         )
         return (
-            literal_rows(self.warehouse.spark, REPORT_COLUMNS, rows)
+            literal_rows(self.blocks.sparkSession, REPORT_COLUMNS, rows)
             .join(files, "source_name", "left")
             .fillna({"file_count": 0})
             .select("table_name", "file_count", "loaded_rows", "rejected_rows", "seconds")
@@ -110,6 +108,8 @@ def load_bronze(load: Load, extracts: Extracts, max_rejects: int | None = None)
 
         reloaded = F.col("source_name").isin([source_name(name) for name in extracts])
         others = warehouse.read(REJECTED_LINES).filter(~reloaded)
-        rejects = numbered_rejects(read_verdicts(warehouse, done)).unionByName(others)
+        verdicts = read_verdicts(warehouse, done)
+        blocks = stored_blocks(verdicts)
+        rejects = numbered_rejects(verdicts, blocks).unionByName(others)
         load.publish(*(each.loaded for each in done), warehouse.write(REJECTED_LINES, rejects))
-    return BronzeResult(warehouse, dict(zip(extracts, done)), dict(zip(extracts, seconds)))
+    return BronzeResult(blocks, dict(zip(extracts, done)), dict(zip(extracts, seconds)))
