@@ -9,7 +9,7 @@ from smeltery.functions.codes import agreed_gender
 from smeltery.functions.dates import FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY, code_from_day
 from smeltery.functions.keys import match_key
 from smeltery.layers.silver import SALES_DATES
-from smeltery.operators.joins import attach_all, salted_lookup
+from smeltery.operators.joins import attach_all, salted_lookups
 from smeltery.operators.ordering import number_rows
 from smeltery.schemas import FACT_SALES, SourceTables
 
@@ -109,11 +109,11 @@ def keyed_sales(
         "_match": _matched_by(products, "product_number"),
         "sls_cust_id": customers.withColumn("sls_cust_id", F.col("customer_id")),
     }
-    lines = own
-    for key, dimension in dimensions.items():
-        wanted = dimension.select(key, *(name for name in dimension.columns if name in columns))
-        lines = salted_lookup(lines, wanted, key, keys_from=own)
-    return lines.select(*columns)
+    wanted = {
+        key: dimension.select(key, *(name for name in dimension.columns if name in columns))
+        for key, dimension in dimensions.items()
+    }
+    return salted_lookups(own, wanted).select(*columns)
 
 
 def date_dimension(sales: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from smeltery.concurrency import side_by_side
 from smeltery.functions.keys import match_key
 from smeltery.layers import gold
 from smeltery.layers.silver import snapshot_silver
-from smeltery.operators.joins import having_key, salted_lookup
+from smeltery.operators.joins import having_key, salted_lookups
 from smeltery.schemas import DIM_CUSTOMER, DIM_PRODUCT, STAR, SourceTables
 from smeltery.scratch import materialize
 from smeltery.sources.snapshot import DEFAULT_LOAD_DATE
@@ -35,12 +35,11 @@ class PublishedStar:
         self.customers, self.products, self._fact = warehouse.read_together(*STAR)
 
     def sales(self, *columns: str) -> DataFrame:
-        lines = self._fact
+        wanted = {}
         for key, dimension in (("product_key", self.products), ("customer_key", self.customers)):
             if attributes := [name for name in dimension.drop(key).columns if name in columns]:
-                wanted = dimension.select(key, *attributes)
-                lines = salted_lookup(lines, wanted, key, keys_from=self._fact)
-        return lines.select(*columns)
+                wanted[key] = dimension.select(key, *attributes)
+        return salted_lookups(self._fact, wanted).select(*columns)
 
 
 class DerivedStar:

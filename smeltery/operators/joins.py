@@ -5,7 +5,7 @@ Nothing here forces a broadcast. Spark broadcasts a side when its measured size
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,29 +57,39 @@ def salted_lookup(
     on: str | Sequence[str],
     how: str = "left",
     where: Column | None = None,
-    keys_from: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """`lookup` for the largest tables, which splits the hottest keys without waiting for Spark to.
 
     Unless `table` is small enough to be broadcast, a sample shows which keys would give more than
     `rows_per_task` joined rows. Their rows are spread over all tasks, and their matches are
-    repeated for each. The sample decides only where a row is joined, never whether. It is drawn
-    from `keys_from`, if that has the same keys as `rows` and is cheaper to read.
+    repeated for each. The sample decides only where a row is joined, never whether.
     """
     key = _listed(on)
     if can_broadcast(table):
         return lookup(rows, table, key, how, where)
-    hot, found = materialize_measured(_hot_keys(keys_from or rows, table, key, rows_per_task))
-    if not found["rows"]:
-        return lookup(rows, table, key, how, where)
-    salts = F.when(F.col("_hot"), shuffle_partitions(rows)).otherwise(1)
-    spread = lookup(rows.withColumn("_salt", F.spark_partition_id()), hot, key, nulls_match=True)
-    spread = spread.withColumn("_salt", F.col("_salt") % salts).drop("_hot")
-    repeated = lookup(table, hot, key).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return lookup(spread, repeated.drop("_hot"), [*key, "_salt"], how, where).drop("_salt")
+    hot = _hot_keys(_sampled_keys(rows, key, rows_per_task), table, key, rows_per_task)
+    return _lookup_spreading(hot, rows, table, key, how, where)
+
+
+def salted_lookups(
+    rows: DataFrame, tables: Mapping[str, DataFrame], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """A left `salted_lookup` in each of `tables`, by the column of `rows` that it is listed under.
+
+    One pass over `rows` samples all the keys.
+    """
+    large = [on for on, table in tables.items() if not can_broadcast(table)]
+    sample = _sampled_keys(rows, large, rows_per_task)
+    if len(large) > 1:
+        sample = materialize(sample)
+    for on, table in tables.items():
+        if on in large:
+            hot = _hot_keys(sample, table, [on], rows_per_task)
+            rows = _lookup_spreading(hot, rows, table, [on])
+        else:
+            rows = lookup(rows, table, on)
+    return rows
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -154,12 +164,37 @@ def _listed(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _sampled_keys(rows: DataFrame, columns: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The `columns` of a few `rows`, each with the number of rows that it `_stands_for`."""
+    share = min(1.0, SAMPLED_PER_HOT_KEY / rows_per_task)
+    return rows.select(*columns).sample(share, seed=0).withColumn("_stands_for", F.lit(1 / share))
+
+
 def _hot_keys(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], rows_per_task: int
+    sample: DataFrame, table: DataFrame, key: Sequence[str], rows_per_task: int
 ) -> DataFrame:
-    share = min(1.0, SAMPLED_PER_HOT_KEY / rows_per_task)
-    sampled = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
-    matches = table.groupBy(*key).agg(F.count("*").alias("matches")).filter("matches > 1")
-    joined_rows = F.col("count") / share * F.coalesce("matches", F.lit(1))
-    hot = sampled.join(matches, key, "left").filter(joined_rows > rows_per_task)
+    estimated = sample.groupBy(*key).agg(F.sum("_stands_for").alias("_rows"))
+    matches = table.groupBy(*key).agg(F.count("*").alias("_matches")).filter("_matches > 1")
+    joined_rows = F.col("_rows") * F.coalesce("_matches", F.lit(1))
+    hot = estimated.join(matches, key, "left").filter(joined_rows > rows_per_task)
     return hot.select(*key, F.lit(True).alias("_hot"))
+
+
+def _lookup_spreading(
+    hot: DataFrame,
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    hot, found = materialize_measured(hot)
+    if not found["rows"]:
+        return lookup(rows, table, key, how, where)
+    salts = F.when(F.col("_hot"), shuffle_partitions(rows)).otherwise(1)
+    spread = lookup(rows.withColumn("_salt", F.spark_partition_id()), hot, key, nulls_match=True)
+    spread = spread.withColumn("_salt", F.col("_salt") % salts).drop("_hot")
+    repeated = lookup(table, hot, key).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return lookup(spread, repeated.drop("_hot"), [*key, "_salt"], how, where).drop("_salt")

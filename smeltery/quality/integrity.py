@@ -11,7 +11,7 @@ from smeltery.functions.codes import if_known
 from smeltery.functions.dates import day_from_code, month_of
 from smeltery.functions.keys import match_key
 from smeltery.layers.gold import current_products
-from smeltery.operators.joins import lacking_key, lookup, salted_lookup
+from smeltery.operators.joins import lacking_key, lookup, salted_lookups
 from smeltery.operators.rows import stacked
 from smeltery.schemas import SourceTables
 from smeltery.scratch import materialize
@@ -87,10 +87,11 @@ def orphan_lines(silver: SourceTables) -> DataFrame:
     }
     searches = [lacking_key(own.select(*keys.columns).distinct(), keys) for keys in known.values()]
     strays = side_by_side(own.sparkSession, [partial(materialize, each) for each in searches])
-    lines = own
-    for flag, keys in zip(known, strays):
-        (key,) = keys.columns
-        lines = salted_lookup(lines, keys.withColumn(flag, F.lit(True)), key, keys_from=own)
+    flagged = {
+        keys.columns[0]: keys.withColumn(flag, F.lit(True)) for flag, keys in zip(known, strays)
+    }
+    lines = salted_lookups(own, flagged)
+    for flag, key in zip(known, flagged):
         lines = lines.withColumn(flag, F.isnull(key) | F.isnotnull(flag))
     return lines.filter(F.col("no_customer") | F.col("no_product")).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", *known

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.asof import join_as_of
 from smeltery.operators.components import connected_components
-from smeltery.operators.joins import attach_all, lookup, salted_lookup
+from smeltery.operators.joins import attach_all, lookup, salted_lookup, salted_lookups
 from smeltery.operators.ordering import number_rows, rank_with_running_total
 from smeltery.operators.quantiles import exact_quantiles
 from smeltery.operators.rows import literal_rows
@@ -96,6 +96,16 @@ def test_salting_a_lookup_does_not_change_its_result(shuffling, how):
     )
 
 
+def test_salting_two_lookups_from_one_sample_does_not_change_their_result(shuffling):
+    keys = "if(id % 3 = 0, 1, id) AS key", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN id END AS code"
+    rows = shuffling.range(500, numPartitions=7).selectExpr(*keys, "id")
+    details = numbers(shuffling, "key detail", [(1, 10), (1, 11), (2, 20), (None, 0)])
+    labels = numbers(shuffling, "code label", [(7, 70), (7, 71), (5, 50), (None, 0)])
+    joined = salted_lookups(rows, {"key": details, "code": labels}, rows_per_task=20)
+    plain = rows.join(details, "key", "left").join(labels, "code", "left")
+    assert_same_rows(joined, plain.select(*joined.columns))
+
+
 def test_salting_spreads_a_hot_key_without_adaptive_execution(shuffling):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     session = session_with(shuffling, settings)
