@@ -28,10 +28,13 @@ def code_from_day(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def is_impossible_code(code: Column) -> Column:
-    """Whether a code has the eight characters of a day, like 20230229, yet names none."""
+def is_impossible_code(code: Column, day: Column | None = None) -> Column:
+    """Whether a code has the eight characters of a day, like 20230229, yet names none.
+
+    Pass its `day_from_code` as `day` if that is already at hand.
+    """
     well_sized = code.between(*EIGHT_DIGITS) | code.between(*MINUS_AND_SEVEN_DIGITS)
-    return well_sized & day_from_code(code).isNull()
+    return well_sized & (day_from_code(code) if day is None else day).isNull()
 
 
 def not_after(day: Column, limit: date) -> Column:

@@ -14,6 +14,7 @@ from smeltery.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    SOURCE_COLUMNS,
     SourceTables,
 )
 from smeltery.sources.snapshot import DEFAULT_LOAD_DATE, read_sources
@@ -121,6 +122,16 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     return lines.withColumns(sales_repairs())
 
 
+def clean_sales_with_evidence(lines: DataFrame, evidence: str) -> DataFrame:
+    """`clean_sales`, with the raw line as the struct `evidence` for the `impossible_date_lines`."""
+    cleaned = clean_sales(lines.withColumn(evidence, F.struct(*SOURCE_COLUMNS[SALES])))
+    raw = F.col(evidence)
+    ordered, shipped, due = (
+        dates.is_impossible_code(raw[name], F.col(name)) for name in SALES_DATES
+    )
+    return cleaned.withColumn(evidence, F.when(ordered | shipped | due, raw))
+
+
 def impossible_date_lines(lines: DataFrame) -> DataFrame:
     """The raw order lines with a date code that looks like a day but is none."""
     ordered, shipped, due = (dates.is_impossible_code(F.col(name)) for name in SALES_DATES)

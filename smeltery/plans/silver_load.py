@@ -2,15 +2,15 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
-from smeltery.layers.silver import clean_sources, impossible_date_lines
-from smeltery.operators.rows import stacked
+from smeltery.layers.silver import clean_sales_with_evidence, clean_sources
+from smeltery.operators.rows import stacked, with_known
 from smeltery.schemas import SALES, SILVER, SOURCE_COLUMNS, SourceTables
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Draft, Warehouse
@@ -57,14 +57,14 @@ def load_silver(
     warehouse, silver, names = load.warehouse, clean_sources(bronze, load.load_date), list(names)
 
     def load_table(name: str) -> tuple[Draft, float]:
-        table = SILVER[name]
-        nulls = F.expr(" + ".join(f"count_if({column} IS NULL)" for column in table.columns))
         with load.step("silver", name) as step:
-            writes = [lambda: warehouse.write(table, silver[name], null_cells=nulls)]
             if name == SALES:
-                writes.append(lambda: _list_impossible_dates(warehouse, bronze.sales, strict_dates))
-            cleaned, *reports = side_by_side(warehouse.spark, writes)
-            load.publish(cleaned, *reports)
+                cleaned, impossible = _draft_sales(warehouse, bronze.sales)
+                _report_impossible_dates(impossible.metrics["rows"], strict_dates)
+                load.publish(cleaned, impossible)
+            else:
+                cleaned = warehouse.write(SILVER[name], silver[name], null_cells=_null_cells(name))
+                load.publish(cleaned)
             step.row_count = cleaned.metrics["rows"]
         return cleaned, step.seconds
 
@@ -74,11 +74,27 @@ def load_silver(
     return SilverResult(bronze, dict(zip(names, done)))
 
 
-def _list_impossible_dates(warehouse: Warehouse, raw_sales: DataFrame, strict: bool) -> Draft:
-    draft = warehouse.write(IMPOSSIBLE_DATES, impossible_date_lines(raw_sales))
-    if count := draft.metrics["rows"]:
+def _null_cells(name: str) -> Column:
+    return F.expr(" + ".join(f"count_if({column} IS NULL)" for column in SILVER[name].columns))
+
+
+def _draft_sales(warehouse: Warehouse, raw_sales: DataFrame) -> tuple[Draft, Draft]:
+    """Draft the silver sales and `IMPOSSIBLE_DATES` from a single pass over the raw sales.
+
+    The files get one column beyond the table's own, which is null except on the offending lines.
+    It takes almost no room, and the list is read from it alone.
+    """
+    table, evidence = SILVER[SALES], "impossible_line"
+    wider = replace(table, tracking={**table.tracking, evidence: IMPOSSIBLE_DATES.schema})
+    cleaned = clean_sales_with_evidence(raw_sales, evidence)
+    draft = warehouse.write(wider, cleaned, null_cells=_null_cells(SALES))
+    lines = with_known(warehouse.read_draft(draft, evidence), evidence).select(f"{evidence}.*")
+    return replace(draft, table=table), warehouse.write(IMPOSSIBLE_DATES, lines)
+
+
+def _report_impossible_dates(count: int, strict: bool) -> None:
+    if count:
         message = f"{count} order lines have a date code that names no day"
         if strict:
             raise ImpossibleDates(message)
         log.info("%s; see %s", message, IMPOSSIBLE_DATES.full_name)
-    return draft
