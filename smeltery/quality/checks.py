@@ -12,7 +12,7 @@ from smeltery.functions import codes
 from smeltery.functions.dates import FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY, day_from_code
 from smeltery.functions.keys import match_key
 from smeltery.functions.text import is_padded
-from smeltery.layers.silver import SALES_AMOUNTS, SALES_DATES
+from smeltery.layers.silver import SALES_AMOUNTS, SALES_DATES, clean_sales
 from smeltery.operators.rows import stacked
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SourceTables
 
@@ -91,22 +91,38 @@ def bad_date_codes(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def _has_backward_dates() -> Column:
+    return F.col("sls_order_dt") > F.least("sls_ship_dt", "sls_due_dt")
+
+
+def _has_inconsistent_amounts() -> Column:
+    amount, quantity, price = map(F.col, SALES_AMOUNTS)
+    sound = (quantity > 0) & (price > 0) & (amount == quantity * price)
+    return ~sound.eqNullSafe(True)
+
+
 def backward_dates(sales: DataFrame) -> DataFrame:
     """The order lines that were shipped or due before they were ordered."""
-    return sales.filter(F.col("sls_order_dt") > F.least("sls_ship_dt", "sls_due_dt"))
+    return sales.filter(_has_backward_dates())
 
 
 def inconsistent_amounts(sales: DataFrame) -> DataFrame:
     """Each combination of amount, quantity and price that is not positive or does not add up."""
-    amount, quantity, price = map(F.col, SALES_AMOUNTS)
-    sound = (quantity > 0) & (price > 0) & (amount == quantity * price)
     return (
-        sales.filter(~sound.eqNullSafe(True))
+        sales.filter(_has_inconsistent_amounts())
         .groupBy(*SALES_AMOUNTS)
         .agg(F.count("*").alias("line_count"))
     )
 
 
+def suspect_lines(raw_sales: DataFrame) -> DataFrame:
+    """The raw order lines with a due code out of range, or bad dates or amounts once cleaned."""
+    cleaned = clean_sales(raw_sales.withColumn("_raw", F.struct("*")))
+    bad_code = is_out_of_range(F.col("_raw.sls_due_dt"))
+    suspects = cleaned.filter(bad_code | _has_backward_dates() | _has_inconsistent_amounts())
+    return suspects.select("_raw.*")
+
+
 def implausible_birthdates(demographics: DataFrame, load_date: date) -> DataFrame:
     """Each birth date before `EARLIEST_BIRTHDATE` or after `load_date`, with its number of rows."""
     return (

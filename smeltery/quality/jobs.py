@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.layers.bronze import faulty_fields, line_table_rejects
-from smeltery.layers.silver import (
-    SALES_AMOUNTS,
-    clean_sources,
-    impossible_date_lines,
-    snapshot_silver,
-)
+from smeltery.layers.silver import SALES_AMOUNTS, impossible_date_lines, snapshot_silver
 from smeltery.layers.star import DerivedStar
 from smeltery.operators.rows import stacked
 from smeltery.plans.gold_load import load_star
 from smeltery.quality import checks, integrity, rule_audit, sales_audit
-from smeltery.quality.suites import check_gold, check_silver
+from smeltery.quality.suites import check_gold, check_sources
 from smeltery.sources.snapshot import DEFAULT_LOAD_DATE, EXTRACT_LINES, read_sources, read_table
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Warehouse
@@ -26,9 +21,7 @@ def dq_silver_suite(
     spark: SparkSession, folder: str, root: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Run the eleven silver assertions, keep their offending rows and report which pass."""
-    load = Load(Warehouse.at(spark, root), load_date)
-    bronze = read_sources(spark, folder)
-    return check_silver(load, bronze, clean_sources(bronze, load_date))
+    return check_sources(Load(Warehouse.at(spark, root), load_date), read_sources(spark, folder))
 
 
 def dq_gold_suite(

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.functions.keys import match_key
+from smeltery.layers.silver import clean_sources
 from smeltery.layers.star import Star
 from smeltery.operators.joins import lacking_key
 from smeltery.operators.rows import literal_rows
 from smeltery.quality import checks
 from smeltery.quality.integrity import repeated_keys
-from smeltery.schemas import CATEGORIES, CUSTOMERS, FACT_SALES, PRODUCTS, SourceTables
+from smeltery.schemas import CATEGORIES, CUSTOMERS, FACT_SALES, PRODUCTS, SALES, SourceTables
+from smeltery.scratch import materialize, short_lived_tables
 from smeltery.warehouse.journal import Load
 from smeltery.warehouse.store import Draft
 from smeltery.warehouse.table import BIGINT, BOOLEAN, TEXT, Table
@@ -82,6 +84,25 @@ def check_silver(load: Load, bronze: SourceTables, silver: SourceTables) -> Data
     return run_suite(load, SILVER_RESULTS, assertions, listings)
 
 
+def check_sources(load: Load, bronze: SourceTables) -> DataFrame:
+    """`check_silver` for what a load of `bronze` would give, without loading it.
+
+    The sales are read once, for the few lines that any check would report, and the tables whose
+    cleaning needs a shuffle are cleaned once for all their checks.
+    """
+    narrowed = SourceTables(
+        lambda name: materialize(checks.suspect_lines(bronze.sales))
+        if name == SALES
+        else bronze[name]
+    )
+    cleaned = clean_sources(narrowed, load.load_date)
+    silver = SourceTables(
+        lambda name: materialize(cleaned[name]) if name in (CUSTOMERS, PRODUCTS) else cleaned[name]
+    )
+    with short_lived_tables():
+        return check_silver(load, narrowed, silver)
+
+
 def check_gold(load: Load, star: Star) -> DataFrame:
     """Assert that the star holds together: unique keys, no fan-out, and sales that find both."""
     fact = star.sales(*FACT_SALES.columns)

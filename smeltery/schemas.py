@@ -1,6 +1,7 @@
 """The declared tables of the sources and of the three layers. No schema is ever inferred."""
 
 import functools
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -190,13 +191,18 @@ CHANGES = {
 
 
 class SourceTables:
-    """The six source tables as one layer holds them. Each is opened when first used."""
+    """The six source tables as one layer holds them.
+
+    Each is opened when first used, and only once even if several threads ask for it together.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = functools.cache(open_table)
+        self._locks = {name: threading.Lock() for name in SOURCE_COLUMNS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(name)
+        with self._locks[name]:
+            return self._open_table(name)
 
     def with_table(self, name: str, rows: DataFrame) -> "SourceTables":
         """The same tables, with `rows` standing in for one of them."""
