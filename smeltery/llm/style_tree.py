@@ -13,7 +13,7 @@ the doubt.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -22,15 +22,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.markup import Node, Page, child_labels
-from smeltery.llm.tasks import Columns, as_columns, each_group, map_groups, map_texts, whole_text
+from smeltery.llm.tasks import (
+    BatchFunction,
+    Columns,
+    as_columns,
+    each_group,
+    map_groups,
+    map_texts,
+    whole_text,
+)
 from smeltery.operators.joins import lookup
-from smeltery.scratch import materialize, short_lived_tables
+from smeltery.operators.rows import stacked
+from smeltery.scratch import materialize, materialize_measured, short_lived_tables
 
 MIN_IMPORTANCE = 0.4
 # Each further style of a node shifts weight from its children's importance to its own.
 ATTENUATION = 0.9
-# A node on fewer of its site's pages is no template. This bounds a site's tree to 200 mean pages.
-TEMPLATE_SHARE = 0.005
+# The nodes that one task judges differ by less than this factor in their numbers of pages, so they
+# amount to at most so many mean pages. This decides where a node is judged, never whether.
+TIER_RATIO = 200
 # A node starts out as if so many pages had shown it to be important, outside and inside an article.
 DOUBT_PAGES = {False: 0.5, True: 6.0}
 
@@ -38,23 +48,26 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/:?#]*)"
 _NODE = ["site", "node", "parent", "depth"]
 
 
-def site_templates(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
-    """Per `site`, from all its `pages`: the `noisy_branches`, and the nodes with `noisy_texts`.
+def site_templates(
+    pages: DataFrame, min_importance: float = MIN_IMPORTANCE, tier_ratio: float = TIER_RATIO
+) -> DataFrame:
+    """Each noisy `node` of each `site`, and whether its `whole_branch` is noise or only its text.
 
-    Trees are merged by aggregation, so no task ever holds the pages of a large site.
+    Every node that two different `pages` share is judged. Trees are merged by aggregation and
+    judged in parts, so no task ever holds the pages or the whole tree of a large site.
     """
-    seen = map_texts(
-        _by_site(pages).filter(F.isnotnull("site")).select("site", "html"),
+    seen = _map_site_pages(
+        pages,
         _observe,
         "site long, node long, parent long, depth int, in_article boolean, is_style boolean, "
-        "value long, pages long, chars long",
-        column="html",
-        slice_bytes=1 << 22,
+        "value long, pages long, chars long, first_page long, last_page long",
     )
+    page_range = F.min("first_page").alias("first_page"), F.max("last_page").alias("last_page")
     values = seen.groupBy(*_NODE, "is_style", "value").agg(
         F.max("in_article").alias("in_article"),
         F.sum("pages").alias("pages"),
         F.sum("chars").alias("chars"),
+        *page_range,
     )
     style, text = F.col("is_style").cast("long"), (~F.col("is_style")).cast("long")
     nodes = values.groupBy(*_NODE).agg(
@@ -65,19 +78,15 @@ def site_templates(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) ->
         F.sum(style * F.col("pages") * F.log("pages")).alias("style_spread"),
         F.sum(text * F.col("chars")).alias("own_chars"),
         F.sum(text * F.col("chars") * F.log("pages")).alias("text_spread"),
+        *page_range,
     )
     with short_lived_tables() as keep:
-        nodes = materialize(nodes.filter("pages > 1"))
-        roots = nodes.filter("depth = 0").select("site", F.col("pages").alias("site_pages"))
-        common = F.col("pages") >= TEMPLATE_SHARE * F.col("site_pages")
-        return keep(
-            map_groups(
-                lookup(nodes, roots, "site", "left_semi", common),
-                "site",
-                partial(_judge_sites, min_importance=min_importance),
-                "site long, noisy_branches array<long>, noisy_texts array<long>",
-            )
+        nodes, found = materialize_measured(
+            _shared_nodes(materialize(nodes.filter("pages > 1")), min_importance, tier_ratio),
+            tiers=F.collect_set("tier"),
         )
+        judged = _judge_tiers(nodes, found["tiers"] or [0])
+        return keep(judged.filter("is_noisy").select("site", "node", "whole_branch"))
 
 
 def extract_main_text(
@@ -93,8 +102,19 @@ def extract_main_text(
     `page_id` is only passed on, so it may be null or repeat; other columns are ignored.
     """
     templates = site_templates(pages) if templates is None else templates
+    nodes = _map_site_pages(pages, _list_nodes, "site long, page long, nodes array<long>")
+    nodes = nodes.select("site", "page", F.explode("nodes").alias("node"))
+    whole_branch, node = F.col("whole_branch"), F.col("node")
+    noise = (
+        lookup(nodes, templates, ["site", "node"], "inner")
+        .groupBy("site", "page")
+        .agg(
+            F.collect_set(F.when(whole_branch, node)).alias("noisy_branches"),
+            F.collect_set(F.when(~whole_branch, node)).alias("noisy_texts"),
+        )
+    )
     return map_texts(
-        lookup(_by_site(pages), templates, "site"),
+        lookup(_by_site(pages), noise, ["site", "page"]),
         partial(_extract, trust_markup=trust_markup),
         "page_id long, url string, text string",
         column="html",
@@ -102,6 +122,7 @@ def extract_main_text(
 
 
 def _by_site(pages: DataFrame) -> DataFrame:
+    """`pages` with the hashes of their host, as `site`, and of their HTML, as `page`."""
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
     site = F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1))
     return pages.select(
@@ -109,7 +130,12 @@ def _by_site(pages: DataFrame) -> DataFrame:
         F.col("url").cast("string"),
         site.alias("site"),
         whole_text("html"),
-    )
+    ).withColumn("page", F.xxhash64("html"))
+
+
+def _map_site_pages(pages: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    of_sites = _by_site(pages).filter(F.isnotnull("site")).select("site", "page", "html")
+    return map_texts(of_sites, function, schema, column="html", slice_bytes=1 << 22)
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -144,10 +170,19 @@ def _own_chars(page: Page) -> dict[Node, int]:
     return {node: sum(map(len, node.texts)) for node in page.nodes}
 
 
+def _list_nodes(batch: pa.RecordBatch) -> Columns:
+    pages = zip(batch["site"].to_pylist(), batch["html"].to_pylist())
+    nodes = [list(_path_names(Page(html), site).values()) for site, html in pages]
+    return batch["site"], batch["page"], nodes
+
+
 def _observe(batch: pa.RecordBatch) -> Columns:
-    """For each style and each text of each node, the pages that have it and their characters."""
-    seen = defaultdict(lambda: [0, 0])
-    for site, html in zip(batch["site"].to_pylist(), batch["html"].to_pylist()):
+    """For each style and each text of each node, the pages that have it and their characters.
+
+    A style also gets the least and the greatest hash of its pages, which are equal for mere copies.
+    """
+    seen, styled = defaultdict(lambda: [0, 0]), defaultdict(list)
+    for site, page_hash, html in zip(*batch.select(["site", "page", "html"]).to_pydict().values()):
         page = Page(html)
         names, chars = _path_names(page, site), _branch_sums(page, _own_chars(page))
         places = {None: (site, None, None, -1, False)}
@@ -156,47 +191,105 @@ def _observe(batch: pa.RecordBatch) -> Columns:
             place = site, names[node], parent, depth + 1, in_article or node.kind.is_article
             places[node] = place
             values = {(False, _hash(text)): len(text) for text in node.texts}
-            style = " ".join(child.kind.signature for child in node.children)
-            values[True, _hash(style)] = chars[node]
+            style = True, _hash(" ".join(child.kind.signature for child in node.children))
+            values[style] = chars[node]
+            styled[place + style].append(page_hash)
             for value, size in values.items():
                 counts = seen[place + value]
                 counts[0] += 1
                 counts[1] += size
-    return as_columns([(*key, *counts) for key, counts in seen.items()], 9)
+    ends = {key: (min(hashes), max(hashes)) for key, hashes in styled.items()}
+    rows = [(*key, *counts, *ends.get(key, (None, None))) for key, counts in seen.items()]
+    return as_columns(rows, 11)
 
 
-def _judge_sites(batch: pa.RecordBatch, min_importance: float) -> Columns:
-    sites = (site.to_pylist() for site in each_group(batch, "site"))
-    return as_columns([(tree[0]["site"], *_find_noise(tree, min_importance)) for tree in sites], 3)
+def _shared_nodes(nodes: DataFrame, min_importance: float, tier_ratio: float) -> DataFrame:
+    """The `nodes` that different pages share, with their site's `bar` and their `tier` of rarity.
 
-
-def _find_noise(tree: list[dict], min_importance: float) -> tuple[list[int], list[int]]:
-    """From the leaves up: the branches in which nothing is important, and the unimportant texts."""
-    tree.sort(key=lambda node: (-node["depth"], node["node"]))
+    The root is in tier 0. No node is on more pages than its parent, so none is in a lower tier.
+    """
     # Where pages are mostly copies of one another, everything repeats and the bar must be lower.
-    repeated = sum(node["text_spread"] / math.log(node["pages"]) for node in tree)
-    bar = min(min_importance, (1 - repeated / max(tree[-1]["branch_chars"], 1)) * 0.8)
+    repeated = F.sum(F.col("text_spread") / F.log("pages"))
+    novel = 1 - repeated / F.greatest(F.max("branch_chars"), F.lit(1))
+    sites = nodes.groupBy("site").agg(
+        F.least(F.lit(min_importance), novel * 0.8).alias("bar"), F.max("pages").alias("site_pages")
+    )
+    tier = F.floor(F.log(F.col("site_pages") / F.col("pages")) / math.log(tier_ratio))
+    return lookup(nodes.filter("first_page != last_page"), sites, "site").withColumn("tier", tier)
 
-    dull_chars, has_important_child, branches, texts = defaultdict(float), set(), [], []
-    for node in tree:
-        name, chars = node["node"], max(node["branch_chars"], 1)
+
+def _judge_tiers(nodes: DataFrame, tiers: list[int]) -> DataFrame:
+    """A verdict on each of `nodes`. The rarest go first, and hand their sums up to their parents.
+
+    There are only a few tiers, however deeply pages are nested.
+    """
+    judged = []
+    for tier in sorted(tiers, reverse=True):
+        parts = nodes.filter(F.col("tier") == tier)
+        parts = _with_parts(parts) if tier else parts.withColumn("part", F.col("site"))
+        if judged:
+            tops = stacked(judged).filter("node = part")
+            handed_up = tops.groupBy("site", F.col("parent").alias("node")).agg(
+                F.sum("dull_chars").alias("dull_below"),
+                F.max("is_important").alias("important_below"),
+            )
+            parts = lookup(parts, handed_up, ["site", "node"])
+        verdicts = map_groups(
+            parts,
+            "part",
+            _judge_parts,
+            "site long, part long, node long, parent long, dull_chars double, "
+            "is_important boolean, is_noisy boolean, whole_branch boolean",
+        )
+        judged.append(materialize(verdicts))
+    return stacked(judged)
+
+
+def _with_parts(nodes: DataFrame) -> DataFrame:
+    """`nodes` with their `part`: the topmost of them on the way to the root.
+
+    Each pass doubles the distance that a node looks up.
+    """
+    parents = nodes.select("site", F.col("node").alias("parent"), F.col("node").alias("part"))
+    links = lookup(nodes, parents, ["site", "parent"])
+    links = links.select("site", "node", F.coalesce("part", "node").alias("part"))
+    while True:
+        onward = links.select("site", F.col("node").alias("part"), F.col("part").alias("higher"))
+        jumped, counted = materialize_measured(
+            lookup(links, onward, ["site", "part"]),
+            moved=F.count_if(F.col("higher") != F.col("part")),
+        )
+        links = jumped.select("site", "node", F.col("higher").alias("part"))
+        if not counted["moved"]:
+            return lookup(nodes, links, ["site", "node"])
+
+
+def _judge_parts(batch: pa.RecordBatch) -> Columns:
+    parts = (part.to_pylist() for part in each_group(batch, "part"))
+    return as_columns([verdict for part in parts for verdict in _find_noise(part)], 8)
+
+
+def _find_noise(part: list[dict]) -> Iterator[tuple]:
+    """From the leaves up, a verdict on each node: whether its branch or its text is unimportant."""
+    part.sort(key=lambda node: (-node["depth"], node["node"]))
+    dull_chars = defaultdict(float, {node["node"]: node.get("dull_below") or 0 for node in part})
+    has_important_child = {node["node"] for node in part if node.get("important_below")}
+    for node in part:
+        name, chars, bar = node["node"], max(node["branch_chars"], 1), node["bar"]
         presentation = _importance(node, node["style_spread"] / node["pages"])
         content = _importance(node, node["text_spread"] / max(node["own_chars"], 1))
-        # Characters in children too rare to be in the tree count as fully important.
+        # Characters in children that only one page has count as fully important.
         below = 1 - (dull_chars[name] + (1 - content) * node["own_chars"]) / chars
         weight = ATTENUATION ** node["styles"]
         composite = (1 - weight) * presentation + weight * below
-        dull_chars[node["parent"]] += (1 - composite) * node["branch_chars"]
-        if not node["branch_chars"]:
-            continue
-        text_matters = node["own_chars"] and content >= bar
-        if composite < bar and not text_matters and name not in has_important_child:
-            branches.append(name)
-        else:
+        dull = (1 - composite) * node["branch_chars"]
+        dull_chars[node["parent"]] += dull
+        has_text, text_matters = node["branch_chars"] > 0, node["own_chars"] and content >= bar
+        whole_branch = composite < bar and not text_matters and name not in has_important_child
+        if important := has_text and not whole_branch:
             has_important_child.add(node["parent"])
-            if content < bar:
-                texts.append(name)
-    return branches, texts
+        noisy = has_text and (whole_branch or content < bar)
+        yield node["site"], node["part"], name, node["parent"], dull, important, noisy, whole_branch
 
 
 def _importance(node: dict, mean_log_pages: float) -> float:

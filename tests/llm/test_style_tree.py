@@ -1,7 +1,9 @@
 """Extracting main text. The sites and pages are made up for the tests."""
 
+import random
+
 from smeltery.llm.markup import Page
-from smeltery.llm.style_tree import extract_main_text
+from smeltery.llm.style_tree import extract_main_text, site_templates
 from smeltery.operators.rows import literal_rows
 from smeltery.warehouse.table import BIGINT, TEXT
 from tests.llm.corpus import with_clashes, words
@@ -33,9 +35,19 @@ def unmarked_page(number: int) -> tuple[str, str]:
     return f"{html}<div>Fine print</div>", " ".join(paragraphs)
 
 
+def pages_of(spark, rows):
+    return with_clashes(literal_rows(spark, {"page_id": BIGINT, "url": TEXT, "html": TEXT}, rows))
+
+
 def extracted(spark, rows, **settings):
-    pages = literal_rows(spark, {"page_id": BIGINT, "url": TEXT, "html": TEXT}, rows)
-    return extract_main_text(with_clashes(pages), **settings).select("page_id", "text")
+    return extract_main_text(pages_of(spark, rows), **settings).select("page_id", "text")
+
+
+def assert_texts_on_a_large_host(spark, pages: list[tuple[str, str]], others: int):
+    pages = pages + [(f"<p>{sentence(-n)}", sentence(-n)) for n in range(10_000, 10_000 + others)]
+    rows = [(n, f"http://large.test/{n}", html) for n, (html, _) in enumerate(pages)]
+    expected = [(n, text) for n, (_, text) in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows, trust_markup=False), expected)
 
 
 def test_entropy_alone_finds_the_template_of_each_host(shuffling):
@@ -47,6 +59,32 @@ def test_entropy_alone_finds_the_template_of_each_host(shuffling):
     assert_same_rows(extracted(shuffling, rows, trust_markup=False), expected)
 
 
+def test_a_small_section_of_a_large_host_loses_its_template(shuffling):
+    copies = [(f"<pre>{sentence(5)}</pre>", sentence(5))] * 3
+    assert_texts_on_a_large_host(shuffling, [*map(unmarked_page, range(30)), *copies], 7000)
+
+
+def test_a_deeply_nested_template_of_only_two_pages_goes(spark):
+    page = "<div>" * 300 + "<p>{}</p><div>Fine print</div>"
+    pages = [(page.format(sentence(n)), sentence(n)) for n in range(2)]
+    assert_texts_on_a_large_host(spark, pages, 500)
+
+
+def test_a_tree_judged_in_parts_has_the_template_of_the_whole(spark):
+    draw = random.Random(1)
+
+    def box(depth: int) -> str:
+        name = draw.choices("abc", [9, 3, 1])[0]
+        text = sentence(draw.randrange(10**6), 9) if draw.random() < 0.1 else "Read on"
+        inner = "".join(box(depth - 1) for _ in range(draw.randrange(3) if depth else 0))
+        return f"<div class={name}>{text}{inner}</div>"
+
+    pages = pages_of(spark, [(n, f"http://{n % 2}.test/", box(5)) for n in range(300)])
+    whole = site_templates(pages, tier_ratio=1000)
+    assert {row.whole_branch for row in whole.collect()} == {False, True}
+    assert_same_rows(site_templates(pages, tier_ratio=5), whole)
+
+
 def test_copies_of_a_page_keep_their_article(spark):
     numbers = [1] * 80 + list(range(2, 22))
     rows = [(n, "http://mirror.test/", unmarked_page(n)[0]) for n in numbers]
