@@ -13,10 +13,10 @@ from smeltery.llm.crf import logistic
 
 RANK = 4
 STEPS, SETS_PER_STEP = 400, 128
+# The standard deviation of the normal prior on each factor.
+FACTOR_PRIOR = 0.3
 
 _LEARNING_RATE = 0.06
-# The standard deviation of the normal prior on each factor.
-_FACTOR_PRIOR = 0.3
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,12 @@ def fit_machine(
     weight_priors: np.ndarray,
     rank: int = RANK,
     steps: int = STEPS,
+    factor_priors: np.ndarray | float = FACTOR_PRIOR,
 ) -> FactorizationMachine:
     """Minimise the logistic loss by Adam, on seeded batches with as many sets of each label.
 
-    `weight_priors` are the standard deviations of the features' weights. Without both labels there
-    is nothing to learn but the share of each.
+    `weight_priors` and `factor_priors` are the standard deviations of the features' weights and
+    factors. Without both labels there is nothing to learn but the share of each.
     """
     width, draw = len(weight_priors), np.random.RandomState(0)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -56,7 +57,7 @@ def fit_machine(
         return FactorizationMachine(base, np.zeros(width), np.zeros((rank, width)))
 
     # Each parameter is learned in units of its prior, so one step size and one penalty fit all.
-    priors = np.concatenate([[4.0], weight_priors, np.full(rank * width, _FACTOR_PRIOR)])
+    priors = np.concatenate([[4.0], weight_priors, np.full((rank, width), factor_priors).ravel()])
     units = np.concatenate([np.zeros(1 + width), draw.normal(0, 0.1, rank * width)])
     momentum, variance = np.zeros_like(units), np.zeros_like(units)
 

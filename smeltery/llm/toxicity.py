@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import as_lists, bytes_of, distinct, owners_of, values_of
 from smeltery.llm.crf import logistic
-from smeltery.llm.factorization import RANK, FactorizationMachine, fit_machine
+from smeltery.llm.factorization import FACTOR_PRIOR, RANK, FactorizationMachine, fit_machine
 from smeltery.llm.hashing import find_words, is_between, span_hashes
 from smeltery.llm.labelled import labelled_sample
 from smeltery.llm.tasks import Columns, id_and_text, map_batches, map_texts
@@ -24,17 +24,26 @@ from smeltery.scratch import materialize_measured, short_lived_tables
 MIN_SCORE = 0.5
 # The bounds of the sample that the machine is fitted on.
 MAX_DOCUMENTS, MAX_BYTES = 30_000, 96 << 20
-# The machine knows the terms that tell most by themselves, and the commonest, which may in pairs.
+# The terms that tell most by themselves, and the commonest, each have a feature of their own.
 TELLING_TERMS, COMMON_TERMS = 2_000, 2_000
+# All other terms share so many features, by their hashes.
+BUCKETS = 1 << 16
 # The first bytes of a word are terms too, so that its rarer forms are recognised.
 STEM_BYTES = (4, 6, 8)
 
 _FILTER_SIZE = 1 << 18
+# Buckets are so many that under wider priors they would learn the training texts by heart.
+_BUCKET_WEIGHT_PRIOR, _BUCKET_FACTOR_PRIOR = 0.02, 0.03
+# A text whose score lies further than this from its label is not explained by the model.
+_MAX_ERROR = 0.25
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The ascending `hashes` of the terms that a model knows; a term's place is its feature."""
+    """The ascending `hashes` of the chosen terms, whose places are their features.
+
+    The features after those are the buckets of all other terms.
+    """
 
     hashes: np.ndarray
 
@@ -47,9 +56,11 @@ class Terms:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features among the `hashes` of each of `count` texts, and their offsets."""
         likely = np.flatnonzero(self._may_be_known[hashes & (_FILTER_SIZE - 1)])
-        features = np.searchsorted(self.hashes[:-1], hashes[likely])
-        known = self.hashes[features] == hashes[likely]
-        return _distinct_per_owner(features[known], owners[likely[known]], count)
+        places = np.searchsorted(self.hashes[:-1], hashes[likely])
+        known = self.hashes[places] == hashes[likely]
+        features = len(self.hashes) + (hashes & (BUCKETS - 1))
+        features[likely[known]] = places[known]
+        return _distinct_per_owner(features, owners, count)
 
 
 @dataclass(frozen=True)
@@ -87,10 +98,14 @@ def train_toxicity_model(
             sets = terms.feature_sets(hashes, owners_of(offsets), len(batch))
             return batch["draw"], batch["label"], as_lists(*sets)
 
-        rows = map_batches(term_sets, to_features, "draw long, label int, features array<short>")
+        rows = map_batches(term_sets, to_features, "draw long, label int, features array<int>")
         rows = rows.toArrow().sort_by("draw")
-    features, offsets = values_of(rows["features"].combine_chunks())
-    machine = fit_machine(features, offsets, rows["label"].to_numpy(), priors, rank)
+    examples = *values_of(rows["features"].combine_chunks()), rows["label"].to_numpy()
+    weight_priors = np.append(priors, np.full(BUCKETS, _BUCKET_WEIGHT_PRIOR))
+    machine = fit_machine(*examples, weight_priors, rank=0)
+    if rank:
+        factor_priors = _factor_priors(rows, machine)
+        machine = fit_machine(*examples, weight_priors, rank, factor_priors=factor_priors)
     return ToxicityModel(terms, machine)
 
 
@@ -98,7 +113,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """A row for each of `docs`: `doc_id` and the probability, as `score`, that it is toxic.
 
     Only the text is looked at, and all of it; a term counts once however long the text is. A null
-    or empty text gets the score of having no known term. Rows are scored each on its own, so they
+    or empty text gets the score of having no term. Rows are scored each on its own, so they
     may repeat or lack an id.
     """
 
@@ -137,7 +152,7 @@ def _term_sets(batch: pa.RecordBatch) -> Columns:
 
 
 def _choose_terms(term_sets: DataFrame, documents: int, toxic: int) -> tuple[Terms, np.ndarray]:
-    """The terms to learn from, and how large each one's weight may be expected to get.
+    """The terms with a feature of their own, and how large each weight may be expected to get.
 
     Among many thousands of terms some lean to one label by chance. A weight is given room only as
     far as its term's log-likelihood ratio exceeds what the best of that many would reach.
@@ -160,3 +175,23 @@ def _choose_terms(term_sets: DataFrame, documents: int, toxic: int) -> tuple[Ter
     hashes = sorted(chosen)
     real = logistic(np.array([chosen[term] for term in hashes]) - np.log1p(counted["rows"]))
     return Terms(np.array(hashes, np.int64)), 0.1 + 8 * real
+
+
+def _factor_priors(rows: pa.Table, linear: FactorizationMachine) -> np.ndarray:
+    """How large each feature's factors may be expected to get.
+
+    A term that matters only in pairs gathers in the texts that the `linear` model cannot explain. A
+    bucket is given room as far as it does so more than the best of all buckets would by chance.
+    """
+    width = len(linear.weights)
+    texts, unexplained = np.zeros((2, width))
+    for batch in rows.to_batches(1024):
+        features, offsets = values_of(batch["features"])
+        errors = np.abs(logistic(linear.log_odds(features, offsets)) - batch["label"].to_numpy())
+        texts += np.bincount(features, minlength=width)
+        unexplained += np.bincount(features, (errors > _MAX_ERROR)[owners_of(offsets)], width)
+    texts, unexplained = texts[-BUCKETS:], unexplained[-BUCKETS:]
+    expected = (texts + 0.5) * (unexplained.sum() + 0.5) / (texts.sum() + 1)
+    seen = np.maximum(unexplained, expected)
+    real = logistic(seen * np.log(seen / expected) - (seen - expected) - np.log(BUCKETS))
+    return np.append(np.full(width - BUCKETS, FACTOR_PRIOR), _BUCKET_FACTOR_PRIOR + real)

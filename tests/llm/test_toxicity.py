@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from smeltery.llm import jobs
 from smeltery.llm.factorization import FactorizationMachine, loss_gradient
 from smeltery.llm.labelled import in_fold
-from smeltery.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
+from smeltery.llm.toxicity import hashed_terms, score_toxicity, train_toxicity_model
+from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, words
 from tests.scoring import area_under_roc
 from tests.support import assert_same_rows
 
@@ -67,6 +67,25 @@ def test_pairs_find_what_no_weights_can(spark):
     assert with_pairs >= 0.95 and linear <= 0.8
 
 
+def test_pairs_are_learned_of_words_that_are_neither_common_nor_telling(spark):
+    draw, vocabulary = random.Random(1), words(1200, 3)
+
+    def with_pair(number: int) -> tuple[str, int]:
+        insult, group = number % 2, number // 2 % 2
+        pair = [["Grobnik", "Snarful"][insult], ["zorbs", "quils"][group]]
+        return " ".join(pair + draw.sample(vocabulary, 8)), int(insult == group)
+
+    rows = [(" ".join(draw.sample(vocabulary, 200)) + " vorpish" * n, n) for n in [0, 1] * 800]
+    texts, marks = zip(*rows, *map(with_pair, range(200)))
+    docs, known = documents(spark, enumerate(texts)), labels(spark, "toxic", enumerate(marks))
+    model = train_toxicity_model(docs, known)
+    rare, _ = hashed_terms(pa.array(["Grobnik Snarful zorbs quils"]))
+    assert not np.isin(rare, model.terms.hashes).any()
+
+    texts, marks = zip(*map(with_pair, range(400)))
+    assert np.mean((model.scores(pa.array(texts)) >= 0.5) == marks) >= 0.95
+
+
 def test_an_insult_is_found_at_the_end_of_a_long_text_and_odd_rows_are_harmless(spark):
     rows = [
         (seed, prose(1 + seed % 40, seed) + " grobnik" * (seed % 7 == 0)) for seed in range(400)
