@@ -100,18 +100,19 @@ def train_randomness_model(docs: DataFrame, samples: DataFrame | None = None) ->
     return RandomnessModel(np.array(secret), np.array(ordinary))
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """A row for each of `docs`: `doc_id` and the `spans` (`kind`, `start`, `end`) of its secrets.
 
     Spans count code points, exclude their end, and come by start and then in the order of
     `PATTERNS`. Kinds may overlap. A `random` span is added unless known secrets already cover it.
+    The span of an assignment is its value or, with `whole_matches`, starts at its keyword.
 
     A null or empty text has no spans, and long texts are scanned whole. Rows are scanned each on
     its own, so they may repeat or lack an id; other columns are ignored.
     """
 
     def scan(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], find_secrets(batch["text"], model)
+        return batch["doc_id"], find_secrets(batch["text"], model, whole_matches)
 
     spans = "spans array<struct<kind: string, start: long, end: long>>"
     return map_texts(id_and_text(docs), scan, f"doc_id long, {spans}")
@@ -123,11 +124,13 @@ def mask_secrets(docs: DataFrame, model: RandomnessModel, mask: str = MASK) -> D
     return docs.withColumn("text", F.coalesce(masked(whole_text()), F.col("text")))
 
 
-def find_secrets(texts: pa.Array, model: RandomnessModel) -> list[list[Span]]:
+def find_secrets(
+    texts: pa.Array, model: RandomnessModel, whole_matches: bool = False
+) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     # Arrow's automaton rules out the clean texts much faster than `re` can search them.
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_PATTERN)).to_pylist():
-        found[row] = _known_secrets(texts[row].as_py())
+        found[row] = _known_secrets(texts[row].as_py(), whole_matches)
     for owner, spans in model.random_spans(texts).items():
         text, covered = texts[owner].as_py(), merge_ranges(span[1:] for span in found[owner])
         for start, end in spans:
@@ -137,9 +140,9 @@ def find_secrets(texts: pa.Array, model: RandomnessModel) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def _known_secrets(text: str) -> list[Span]:
+def _known_secrets(text: str, whole_matches: bool) -> list[Span]:
     return [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= least

@@ -89,7 +89,7 @@ def test_odd_rows_are_scanned_and_masked_whole(spark, model):
 def test_the_job_digests_the_known_kinds_and_lists_all(spark, tmp_path):
     rows = [(1, f"{RANDOM} token={HEX}"), (2, None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    known = "assign:31:63,hex:31:63"
+    known = "assign:25:63,hex:31:63"
     assert_same_rows(
         jobs.secret_findings(spark, str(tmp_path)),
         [
@@ -97,3 +97,13 @@ def test_the_job_digests_the_known_kinds_and_lists_all(spark, tmp_path):
             (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
         ],
     )
+
+
+def test_the_job_locates_an_assignment_from_its_keyword_on(spark, tmp_path):
+    text = f'😀 "Api_Key" : "{ACCESS}" token=short {"0" * 23}apikey=abc.def'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    known = "assign:3:35,access:15:35,hex:49:73,assign:72:86"
+    assert_same_rows(
+        jobs.secret_findings(spark, str(tmp_path)).drop("spans"),
+        [(1, 2, 1, 1, hashlib.sha256(known.encode()).hexdigest())],
+    )
