@@ -40,13 +40,18 @@ def namesakes(profiles: DataFrame) -> DataFrame:
 
 
 def one_edit_apart(people: DataFrame) -> DataFrame:
-    """The pairs of groups of `namesakes`, `group_a` and `group_b`, that differ by one edit."""
+    """The pairs of groups of `namesakes`, `group_a` and `group_b`, that differ by one edit.
+
+    Spark takes the patterns to be smaller than the stored names, though each name has some twenty,
+    and would broadcast them. So these joins are told to sort and merge.
+    """
     names = _first_of_group(people).select("group", *FULL_NAME)
     patterns = names.withColumn(
         "place", F.explode(F.sequence(F.lit(0), 2 * F.length("last_name")))
     ).select("group", _pattern(F.col("place")).alias("pattern"))
+    partners = patterns.toDF("group_b", "pattern").hint("merge")
     pairs = (
-        lookup(patterns.toDF("group_a", "pattern"), patterns.toDF("group_b", "pattern"), "pattern")
+        lookup(patterns.toDF("group_a", "pattern"), partners, "pattern", "inner")
         .filter(F.col("group_a") < F.col("group_b"))
         .select("group_a", "group_b")
         .distinct()
@@ -55,7 +60,7 @@ def one_edit_apart(people: DataFrame) -> DataFrame:
     for side in "ab":
         spelled = names.select("group", F.struct(*AGREEING), "last_name")
         spelled = spelled.toDF(f"group_{side}", f"agreeing_{side}", f"name_{side}")
-        pairs = lookup(pairs, spelled, f"group_{side}", "inner")
+        pairs = lookup(pairs, spelled.hint("merge"), f"group_{side}", "inner")
     agree = F.col("agreeing_a") == F.col("agreeing_b")
     one_edit = F.levenshtein("name_a", "name_b", threshold=1) == 1
     return pairs.filter(agree & one_edit).select("group_a", "group_b")

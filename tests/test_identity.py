@@ -5,11 +5,11 @@ from itertools import combinations, product
 
 from smeltery.identity.golden import PERSON_IDS
 from smeltery.identity.jobs import customer_golden_record
-from smeltery.identity.namesakes import duplicate_candidates
+from smeltery.identity.namesakes import duplicate_candidates, name_links
 from smeltery.operators.rows import literal_rows
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from smeltery.warehouse.table import BIGINT, DATE, TEXT
-from tests.support import assert_same_rows, write_snapshot
+from tests.support import assert_same_rows, final_plan, write_snapshot
 
 BORN = date(1990, 5, 5)
 
@@ -89,3 +89,14 @@ def test_strangers_who_once_held_one_key_stay_apart(spark, warehouse, tmp_path):
         tables[DEMOGRAPHICS].append((f"KV{number}", born and date(born, 1, 1), None))
     customer_golden_record(spark, write_snapshot(tmp_path, tables), warehouse.root.path)
     assert_same_rows(warehouse.read(PERSON_IDS), enumerate([0, 1, 2, 3, 4, 5, 6, 7, 7, 9, 9]))
+
+
+def test_the_patterns_of_the_names_are_never_broadcast(spark):
+    profiles = literal_rows(
+        spark,
+        {"customer_id": BIGINT, "birthdate": DATE, "first_name": TEXT, "last_name": TEXT},
+        [(number, BORN, "Ann", name) for number, name in enumerate(["Berg", "Burg", "Lind"])],
+    )
+    links = name_links(profiles)
+    assert "Broadcast" not in final_plan(links)
+    assert_same_rows(links, [(0, 0), (1, 1), (2, 2), (0, 1)])
