@@ -18,19 +18,22 @@ def member_pairs(
     `group_b`, which may be the same. Each link gives one row per pair, `member_a` below `member_b`,
     with the link's other columns. Groups are cut into tiles, and pairs of tiles are dealt out to
     all tasks before they are expanded.
+
+    There may be as many groups as members, and they take far more memory than Spark expects from
+    their files, so they are never broadcast.
     """
     tile_counts = members.groupBy("group").agg(
         F.ceil(F.count("*") / members_per_tile).alias("tiles")
     )
     tiles = (
-        lookup(members, tile_counts, "group", "inner")
+        lookup(members, tile_counts.hint("merge"), "group", "inner")
         .groupBy("group", F.pmod(F.xxhash64("member"), "tiles").alias("tile"))
         .agg(F.collect_list("member").alias("members"))
     )
     paired = links
     for side in "ab":
         renamed = tiles.toDF(*(f"{name}_{side}" for name in tiles.columns))
-        paired = lookup(paired, renamed, f"group_{side}", "inner")
+        paired = lookup(paired, renamed.hint("merge"), f"group_{side}", "inner")
 
     within_group = F.col("group_a") == F.col("group_b")
     within_tile = within_group & (F.col("tile_a") == F.col("tile_b"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from smeltery.identity.jobs import customer_duplicate_candidates
 from smeltery.layers.silver import snapshot_silver
 from smeltery.layers.star import snapshot_star
 from smeltery.reports import jobs as reports
@@ -40,3 +41,8 @@ def test_a_report_reads_only_its_columns(spark, awkward):
     plan = final_plan(reports.rolling_active_customers(spark, awkward))
     assert plan.count("FileScan") == 1
     assert "ReadSchema: struct<sls_cust_id:bigint,sls_order_dt:int>" in plan
+
+
+def test_listing_duplicate_candidates_broadcasts_no_names_or_groups(spark, awkward):
+    plan = final_plan(customer_duplicate_candidates(spark, awkward))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
