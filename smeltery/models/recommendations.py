@@ -6,15 +6,18 @@ ranking which they lack. Unlike scoring every customer against every product, th
 with the number of purchases.
 """
 
+from math import ceil
+
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.models.training import SEED, k_means, tasks_for
-from smeltery.operators.joins import lookup, salted_lookup
+from smeltery.operators.joins import lookup
 from smeltery.operators.ordering import number_rows
+from smeltery.operators.rows import stacked
 from smeltery.scratch import materialize, materialize_measured
 
 TASTES = 8
@@ -23,6 +26,10 @@ TASTE_FACTORS = 6
 TASTE_WEIGHT = 0.6
 # The ranking of a customer who owns very many products is searched in stretches of this length.
 PLACES_PER_ROW = 10_000
+# In every pass a customer's factors travel to each block of products that they bought from, so
+# those blocks are few and large. Their number has no bearing on what is learned.
+PURCHASES_PER_PRODUCT_BLOCK = 12_000_000
+MIN_PRODUCT_BLOCKS = 4
 
 
 def recommend(orders: DataFrame, list_length: int = 10) -> DataFrame:
@@ -32,28 +39,47 @@ def recommend(orders: DataFrame, list_length: int = 10) -> DataFrame:
         owned.groupBy("product_number").agg(F.count("*").alias("buyers")), purchases=F.sum("buyers")
     )
     customers = _with_tastes(owned, found["purchases"])
-    ranking = _rankings(owned, customers, products, found["purchases"])
+    bought = materialize(lookup(owned, customers, "customer_id", "inner"))
+    place, start = F.col("place"), F.col("start")
+    ranking = _rankings(bought, products, found["purchases"]).select(
+        "taste", "product_number", ((place - 1) % found["rows"] + 1).alias("place")
+    )
 
     # Even if all they own ranks first, a customer's list is full this far down the ranking.
     depth = F.least(F.col("owned") + list_length, F.lit(found["rows"]))
-    spans = customers.select(
-        "customer_id",
-        (F.col("taste").cast("bigint") * found["rows"]).alias("offset"),
-        depth.alias("depth"),
-        F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW))).alias("start"),
+    stretches = customers.withColumn(
+        "start", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW)))
     )
-    offset, start = F.col("offset"), F.col("start")
-    end = F.least(start + PLACES_PER_ROW - 1, "depth")
-    places = spans.repartition("customer_id", start).select(
-        "customer_id", F.explode(F.sequence(offset + start, offset + end)).alias("place")
+    taken = (
+        _found_in(ranking, bought, "product_number", depth)
+        .filter(place <= depth)
+        .withColumn("start", place - (place - 1) % PLACES_PER_ROW)
     )
-    offers = salted_lookup(places, ranking.select("place", "product_number"), "place", "inner")
-    list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    return (
-        offers.join(owned, owned.columns, "left_anti")
-        .select("customer_id", list_rank.alias("list_rank"), "product_number")
-        .filter(F.col("list_rank") <= list_length)
+    stretch = F.sequence(start, F.least(start + PLACES_PER_ROW - 1, depth))
+    free = F.array_except(stretch, F.collect_list(place))
+    offers = (
+        stacked([taken, stretches])
+        .groupBy(*stretches.columns)
+        .agg(F.slice(free, 1, list_length).alias("free"))
+        .groupBy("customer_id", "taste")
+        .agg(F.sort_array(F.flatten(F.collect_list("free"))).alias("free"))
+        .select("*", F.posexplode(F.slice("free", 1, list_length)).alias("index", "place"))
     )
+    return _found_in(ranking, offers, "place", place).select(
+        "customer_id", (F.col("index") + 1).alias("list_rank"), "product_number"
+    )
+
+
+def _found_in(ranking: DataFrame, rows: DataFrame, by: str, reach: Column) -> DataFrame:
+    """`rows` with their entry in their taste's ranking; one beyond place `reach` may be left out.
+
+    The first stretches have a fixed size and are broadcast. Only rows that reach further down are
+    shuffled to meet the rest.
+    """
+    key, is_first = ["taste", by], F.col("place") <= PLACES_PER_ROW
+    near = lookup(rows, F.broadcast(ranking.filter(is_first)), key, "inner")
+    far = lookup(rows.filter(reach > PLACES_PER_ROW), ranking.filter(~is_first), key, "inner")
+    return near.union(far)
 
 
 def _with_tastes(owned: DataFrame, purchases: int | None) -> DataFrame:
@@ -66,9 +92,10 @@ def _with_tastes(owned: DataFrame, purchases: int | None) -> DataFrame:
     learner = ALS(
         rank=TASTE_FACTORS, maxIter=8, implicitPrefs=True, alpha=10, userCol="id", seed=SEED
     )
-    model = learner.setNumBlocks(tasks_for(owned, purchases)).fit(
-        owned.select(user, item, F.lit(1).alias("rating"))
-    )
+    tasks = tasks_for(owned, purchases)
+    product_blocks = max(MIN_PRODUCT_BLOCKS, ceil(purchases / PURCHASES_PER_PRODUCT_BLOCK))
+    learner.setNumUserBlocks(tasks).setNumItemBlocks(min(tasks, product_blocks))
+    model = learner.fit(owned.select(user, item, F.lit(1).alias("rating")))
     # The length of a customer's factors only tells how much they buy, not what.
     factors = model.userFactors.select("id", array_to_vector(F.col("features")).alias("factors"))
     points = Normalizer(inputCol="factors", outputCol="features").transform(factors)
@@ -77,13 +104,9 @@ def _with_tastes(owned: DataFrame, purchases: int | None) -> DataFrame:
     return materialize(customers.select("*", user).join(tastes, "id").drop("id"))
 
 
-def _rankings(
-    owned: DataFrame, customers: DataFrame, products: DataFrame, purchases: int
-) -> DataFrame:
+def _rankings(bought: DataFrame, products: DataFrame, purchases: int) -> DataFrame:
     """All products once per taste, numbered as `place`: taste after taste, best first."""
-    in_taste = materialize(
-        lookup(owned, customers, "customer_id", "inner").groupBy("taste", "product_number").count()
-    )
+    in_taste = materialize(bought.groupBy("taste", "product_number").count())
     sizes = dict(in_taste.groupBy("taste").agg(F.sum("count")).collect())
     weights = [TASTE_WEIGHT / sizes.get(taste, 1) for taste in range(TASTES)]
     overall = (1 - TASTE_WEIGHT) * F.col("buyers") / F.lit(purchases)

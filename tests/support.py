@@ -106,6 +106,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles in the plan of `rows` write."""
+
+    def written(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        if kind == "ShuffleExchangeExec":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def write_csv_files(folder: Path, lines: Iterable[Sequence]) -> str:
     """Write rows of file name, source name, line number and text as the files they describe."""
     for file_name, rows in groupby(sorted(lines), key=lambda row: row[0]):

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from smeltery.concurrency import side_by_side
 from smeltery.jobs import jobs_of
 from smeltery.layers.silver import snapshot_silver
-from smeltery.models import jobs, recommendations
+from smeltery.models import jobs, recommendations, training
 from smeltery.models.repeat_purchase import repeat_probabilities
 from smeltery.operators.rows import literal_rows
 from smeltery.schemas import CATEGORIES, PRODUCTS, SALES
+from smeltery.session import session_with
 from smeltery.warehouse.table import BIGINT, TEXT
 from tests import scoring
-from tests.support import assert_same_rows, write_snapshot
+from tests.support import assert_same_rows, shuffled_rows, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +103,23 @@ def test_those_who_own_nearly_everything_get_what_is_left(shuffling, monkeypatch
     )
 
 
+def test_recommending_uses_few_product_blocks_and_shuffles_only_taken_places(spark, monkeypatch):
+    blocks, fit = [], recommendations.ALS.fit
+
+    def noting_blocks(learner, ratings):
+        blocks.append((learner.getNumUserBlocks(), learner.getNumItemBlocks()))
+        return fit(learner, ratings)
+
+    monkeypatch.setattr(recommendations.ALS, "fit", noting_blocks)
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 100)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orders = session.range(4000).selectExpr("id % 40 AS customer_id", "'P' || id AS product_number")
+    lists = recommendations.recommend(orders)
+    assert shuffled_rows(lists) < 4000 and blocks == [(8, 4)]
+    new = [row[:2] for row in lists.collect() if int(row[2][1:]) % 40 != row.customer_id]
+    assert sorted(new) == [(customer, rank) for customer in range(40) for rank in range(1, 11)]
+
+
 def test_most_listed_categories_are_found_from_the_name_alone(spark, sample):
     suggestions = jobs.product_category_suggestions(spark, sample).toPandas()
     listed = suggestions.dropna(subset="listed_id")
