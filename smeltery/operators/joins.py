@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.rows import stacked
-from smeltery.operators.sizing import can_broadcast, shuffle_partitions
+from smeltery.operators.rows import stacked, with_known
+from smeltery.operators.sizing import broadcast_limit, can_broadcast, shuffle_partitions
 from smeltery.scratch import materialize, materialize_measured
 
 # The rows of one key that a single task may join.
@@ -20,6 +20,10 @@ ROWS_PER_TASK = 1_000_000
 SAMPLED_PER_HOT_KEY = 1_000
 # The details of one key that a row meets at a time: the most that a task multiplies its rows.
 MATCHES_PER_SHARE = 32
+# The most used keys of a large table are recognised in this share of the rows.
+USAGE_SAMPLE = 0.1
+# Setting those keys apart costs a second scan, so it must spare this share of the rows a shuffle.
+MIN_SPARED = 0.25
 
 
 def lookup(
@@ -77,19 +81,37 @@ def salted_lookups(
 ) -> DataFrame:
     """A left `salted_lookup` in each of `tables`, by the column of `rows` that it is listed under.
 
-    One pass over `rows` samples all the keys.
+    One pass over `rows` samples all the keys. Of a table that is too large to be broadcast, the
+    most used part still is, and only rows with other keys are shuffled. Broadcast attributes are
+    attached after all shuffles, so that none carries them. `rows` may be read several times.
     """
+    added = {on: table.drop(on).columns for on, table in tables.items()}
+    columns = [*rows.columns, *(name for names in added.values() for name in names)]
     large = [on for on, table in tables.items() if not can_broadcast(table)]
-    sample = _sampled_keys(rows, large, rows_per_task)
-    if len(large) > 1:
+    # A single attribute, such as a surrogate key, is no wider than the key that it stands in for.
+    early = [on for on in tables if on not in large and len(added[on]) <= 1]
+    sample = _sampled_keys(rows, large, rows_per_task, USAGE_SAMPLE)
+    if large:
         sample = materialize(sample)
-    for on, table in tables.items():
-        if on in large:
-            hot = _hot_keys(sample, table, [on], rows_per_task)
+    most_used = {on: _most_used(sample, tables[on], on) for on in large}
+
+    for on in early:
+        rows = lookup(rows, tables[on], on)
+    for on, used in most_used.items():
+        table = tables[on]
+        hot = _hot_keys(sample, table, [on], rows_per_task)
+        if used is None:
             rows = _lookup_spreading(hot, rows, table, [on])
         else:
+            keys = used.select(on)
+            rare = _lookup_spreading(lacking_key(hot, keys), lacking_key(rows, keys), table, [on])
+            rows = stacked([rare, having_key(rows, keys)])
+    for on, table in tables.items():
+        if most_used.get(on) is not None:
+            rows = _completed_from(rows, most_used[on], on)
+        elif on not in (*early, *large):
             rows = lookup(rows, table, on)
-    return rows
+    return rows.select(*columns)
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -164,12 +186,49 @@ def _listed(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _sampled_keys(rows: DataFrame, columns: Sequence[str], rows_per_task: int) -> DataFrame:
+def _sampled_keys(
+    rows: DataFrame, columns: Sequence[str], rows_per_task: int, least_share: float = 0.0
+) -> DataFrame:
     """The `columns` of a few `rows`, each with the number of rows that it `_stands_for`."""
-    share = min(1.0, SAMPLED_PER_HOT_KEY / rows_per_task)
+    share = min(1.0, max(least_share, SAMPLED_PER_HOT_KEY / rows_per_task))
     return rows.select(*columns).sample(share, seed=0).withColumn("_stands_for", F.lit(1 / share))
 
 
+def _most_used(sample: DataFrame, table: DataFrame, on: str) -> DataFrame | None:
+    """All rows of `table` for the commonest keys of `sample`, as many as Spark will broadcast.
+
+    None if too few rows have these keys.
+    """
+    if broadcast_limit(table) <= 0:
+        return None
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    row_bytes = 8 * (len(table.columns) + 1) + F.zeroifnull(F.avg(F.octet_length(text)))
+    room = broadcast_limit(table) / table.agg(row_bytes).first()[0]
+    uses = with_known(sample, on).groupBy(on).agg(F.count("*").alias("_uses"))
+    uses = materialize(uses.filter(F.col("_uses") > 1))
+    chosen = spared = least_uses = 0
+    for times, key_count in sorted(uses.groupBy("_uses").count().collect(), reverse=True):
+        chosen += key_count
+        if chosen > room:
+            break
+        # Keys that were chosen for their count in a sample are a little rarer outside it.
+        least_uses, spared = times, spared + (times - 1) * key_count
+    if spared <= MIN_SPARED * sample.count():
+        return None
+    keys = materialize(uses.filter(F.col("_uses") >= least_uses).select(on))
+    used, found = materialize_measured(having_key(table, keys))
+    # Repeats of a key take next to no room in a file, but their full size in memory.
+    return used if found["rows"] <= 2 * room and can_broadcast(used) else None
+
+
+def _completed_from(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A left `lookup` into columns that `rows` already have, null wherever `table` has a match."""
+    twins = {name: f"_late_{name}" for name in table.drop(on).columns}
+    joined = lookup(rows, table.withColumnsRenamed(twins), on)
+    filled = {name: F.coalesce(name, twin) for name, twin in twins.items()}
+    return joined.withColumns(filled).select(*rows.columns)
+
+
 def _hot_keys(
     sample: DataFrame, table: DataFrame, key: Sequence[str], rows_per_task: int
 ) -> DataFrame:

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast `rows` in a join of its own accord."""
-    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= broadcast_limit(rows)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session of `rows` broadcasts; negative if it never does."""
+    return _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def fits_one_task(rows: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from smeltery.operators.tiles import member_pairs
 from smeltery.operators.versions import close_intervals
 from smeltery.session import session_with
 from smeltery.warehouse.table import BIGINT, DATE, TEXT
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, shuffled_rows
 
 
 @pytest.fixture
@@ -106,6 +106,22 @@ def test_salting_two_lookups_from_one_sample_does_not_change_their_result(shuffl
     assert_same_rows(joined, plain.select(*joined.columns))
 
 
+def test_rows_with_the_most_used_keys_of_large_tables_are_not_shuffled(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    keys = (
+        "CASE id % 20 WHEN 0 THEN id DIV 9 WHEN 1 THEN NULL ELSE id % 7 - 1 END AS key",
+        "'P' || if(id % 11 = 0, id DIV 11, id % 5) AS code",
+    )
+    rows = session.range(40_000, numPartitions=2).selectExpr(*keys, "id")
+    listed = session.range(3002, numPartitions=1)
+    details = listed.selectExpr("id % 3000 AS key", "nullif(id, 2) AS detail", "-id AS other")
+    labels = listed.selectExpr("'P' || (id % 3001) AS code", "id AS label")
+    joined = salted_lookups(rows, {"key": details, "code": labels})
+    assert shuffled_rows(joined) < 40_000 / 2
+    plain = rows.join(details, "key", "left").join(labels, "code", "left")
+    assert_same_rows(joined, plain.select("key", "code", "id", "detail", "other", "label"))
+
+
 def test_salting_spreads_a_hot_key_without_adaptive_execution(shuffling):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     session = session_with(shuffling, settings)
