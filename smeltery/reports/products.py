@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import margin, total
 from smeltery.layers.star import Star
+from smeltery.operators.distinct import distinct_rows
 from smeltery.operators.joins import lookup
 from smeltery.operators.ordering import rank_with_running_total
 from smeltery.operators.rows import with_known
-from smeltery.scratch import materialize
+from smeltery.scratch import materialize, materialize_measured
 
 # A product is in the first class whose percentage of all revenue the better sellers do not reach.
 CLASS_LIMITS = {"A": 80, "B": 95}
@@ -62,10 +63,9 @@ def summaries(star: Star) -> DataFrame:
     lines = star.sales(
         "product_key", "order_number", "customer_key", "order_date", "sales_amount", "quantity"
     )
+    lines, found = materialize_measured(with_known(lines, "product_key"))
     costable = F.isnotnull("sales_amount") & F.isnotnull("quantity")
     sold = lines.groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
         F.sum("quantity").alias("units"),
         F.sum("sales_amount").alias("revenue"),
         F.sum(F.when(costable, F.col("quantity"))).alias("costed_units"),
@@ -73,6 +73,11 @@ def summaries(star: Star) -> DataFrame:
         F.min("order_date").alias("first_sale"),
         F.max("order_date").alias("last_sale"),
     )
+    # Counted along with the sums, every order and buyer of a product would hold all of them too.
+    for column, name in (("order_number", "order_count"), ("customer_key", "customer_count")):
+        pairs = with_known(lines, column).select("product_key", column)
+        reach = distinct_rows(pairs, found["rows"]).groupBy("product_key")
+        sold = sold.join(reach.agg(F.count("*").alias(name)), "product_key", "left")
     earned = margin(F.col("costed_revenue"), F.col("costed_units"), F.col("product_cost"))
     counters = ["order_count", "customer_count", "units", "revenue"]
     products = materialize(

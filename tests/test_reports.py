@@ -3,12 +3,15 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.jobs import jobs_of
+from smeltery.operators.distinct import distinct_rows
 from smeltery.quality.jobs import dq_sales_amounts, dq_value_domains
-from smeltery.reports import jobs
+from smeltery.reports import jobs, products
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from tests.support import assert_same_rows, write_snapshot
+from smeltery.scratch import materialize
+from tests.support import assert_same_rows, final_plan, shuffled_rows, write_snapshot
 
 SHOP = {
     CUSTOMERS: [
@@ -101,3 +104,25 @@ def test_listings_come_sorted_with_nulls_first(shuffling, awkward, job):
     rows = job(shuffling, awkward).collect()
     assert len(rows) > 10 and any(None in tuple(row) for row in rows)
     assert rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def test_the_product_report_does_not_multiply_lines_to_count_reach(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(products, "materialize", noting_plan)
+    jobs.product_report(spark, write_snapshot(tmp_path, SHOP))
+    assert plans and not any("Expand" in plan for plan in plans)
+
+
+def test_repeats_are_dropped_in_small_tasks_that_no_frequent_row_floods(spark):
+    value = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id DIV 6 END AS value"
+    rows = spark.range(30_000, numPartitions=2).selectExpr(value)
+    found = distinct_rows(rows, 30_000, rows_per_task=3000)
+    assert shuffled_rows(found) == 10_000
+    assert_same_rows(found, [(value,) for value in (None, *range(-1, 5000))])
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 600
