@@ -14,8 +14,9 @@ from smeltery.layers import gold
 from smeltery.operators.joins import lookup
 from smeltery.operators.ordering import number_rows
 from smeltery.operators.rows import stacked
+from smeltery.operators.sieve import matching
 from smeltery.schemas import CHANGES, DIM_CUSTOMER, DIM_PRODUCT, RETIRED_ROWS, SILVER, SourceTables
-from smeltery.scratch import materialize_measured, short_lived_tables
+from smeltery.scratch import materialize, materialize_measured, short_lived_tables
 from smeltery.warehouse.journal import Run
 from smeltery.warehouse.store import Draft, Warehouse
 from smeltery.warehouse.table import Table
@@ -130,15 +131,26 @@ def _draft_sync(warehouse: Warehouse, dimension: Dimension) -> Sync:
     return Sync(drafts, changes, found["reshaped"])
 
 
+def _unsettled_members(both: DataFrame, values: Sequence[str]) -> DataFrame:
+    """All members but those with one stored and one wanted row whose digests of `values` agree."""
+    # The hash skips nulls, so it is told where they stand.
+    digest = F.xxhash64(*values, *map(F.isnull, values))
+    settled = (F.count("*") == 2) & (F.count_if("is_stored") == 1) & (F.bit_xor(digest) == 0)
+    members = both.groupBy("member").agg(settled.alias("settled"))
+    return materialize(members.filter(~F.col("settled")).select("member"))
+
+
 def _differences(dimension: Dimension, stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows to update, insert and retire. A member's rows pair off in the order of their keys.
 
     They are numbered by one range sort, as a window per member would not split a crowded one.
     """
+    wanted = materialize(wanted)
     both = stacked(
         rows.withColumns({"member": dimension.member(), "is_stored": F.lit(rows is stored)})
         for rows in (stored, wanted)
     )
+    both = matching(both, _unsettled_members(both, wanted.columns), ["member"])
     numbered = number_rows(both, "number", ["is_stored", "member", dimension.key, *dimension.order])
     is_stored, values = F.col("is_stored"), F.struct(*wanted.columns)
     firsts = numbered.groupBy("member").agg(

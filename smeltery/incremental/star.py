@@ -11,6 +11,7 @@ from smeltery.incremental.merges import INSERTED
 from smeltery.layers.gold import keyed_sales
 from smeltery.operators.joins import having_key, lookup
 from smeltery.operators.rows import stacked, with_known
+from smeltery.operators.sieve import matching
 from smeltery.schemas import FACT_SALES, SALES, SILVER
 from smeltery.scratch import materialize, materialize_measured, short_lived_tables
 from smeltery.warehouse.journal import Run
@@ -108,7 +109,7 @@ def _incomplete(fact: DataFrame) -> DataFrame:
 def _within(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The `lines` of `orders`, whose numbers are stored so that Spark knows their size."""
     numbers = materialize(orders.select("sls_ord_num").distinct())
-    return lookup(lines, numbers, "sls_ord_num", "left_semi", nulls_match=True)
+    return matching(lines, numbers, ["sls_ord_num"])
 
 
 def _without(lines: DataFrame, orders: DataFrame) -> DataFrame:

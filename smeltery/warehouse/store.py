@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.files import Folder
-from smeltery.operators.joins import lookup
 from smeltery.operators.rows import literal_rows, stacked
+from smeltery.operators.sieve import not_matching
 from smeltery.schemas import SourceTables
 from smeltery.scratch import observe, scratch_path
 from smeltery.warehouse.catalog import name_table
@@ -138,7 +138,7 @@ class Warehouse:
                 scan([path], key).withColumn("_removed", F.lit(age)) for age, path in paths
             )
             older = F.col("_added") < F.col("_removed")
-            rows = lookup(rows, keys, key, "left_anti", older, nulls_match=True)
+            rows = not_matching(rows, keys, key, older)
         return rows.select(*wanted)
 
     def read_layer(self, tables: Mapping[str, Table]) -> SourceTables:

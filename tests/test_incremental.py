@@ -6,7 +6,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.incremental import stable_keys
+from smeltery.incremental import dimensions, stable_keys
 from smeltery.incremental.dimensions import synced_rows
 from smeltery.incremental.jobs import catalog_follows_loads, gold_fact_incremental
 from smeltery.incremental.mart import MONTHLY_PRODUCTS, build_mart
@@ -14,11 +14,14 @@ from smeltery.incremental.merges import KEPT, MERGES, merge_delta
 from smeltery.incremental.star import update_star
 from smeltery.layers.silver import clean_sales, snapshot_silver
 from smeltery.layers.star import PublishedStar
+from smeltery.operators.ordering import number_rows
+from smeltery.operators.rows import literal_rows
 from smeltery.plans.silver_load import load_silver
 from smeltery.schemas import (
     BRONZE,
     CATEGORIES,
     CUSTOMERS,
+    DIM_CUSTOMER,
     KEYLESS_ROWS,
     PRODUCTS,
     SALES,
@@ -206,3 +209,23 @@ def test_a_reader_of_the_catalog_sees_each_stage(spark, small_shop):
             (3, None, None, 1, 7, 0),
         ],
     )
+
+
+def test_only_members_that_changed_are_sorted_and_compared(spark, monkeypatch):
+    def customers(names: dict):
+        rows = [(key, key, "KV", *name, *[None] * 5) for key, name in names.items()]
+        return literal_rows(spark, DIM_CUSTOMER.columns, rows)
+
+    def noting_members(rows, *settings):
+        compared.update(row.member for row in rows.collect())
+        return number_rows(rows, *settings)
+
+    compared = set()
+    monkeypatch.setattr(dimensions, "number_rows", noting_members)
+    # The names are made up for the test.
+    stored = customers({1: ("Ann", "Berg"), 2: ("Lind", None), 3: ("Cy", "Moss")})
+    wanted = customers({1: ("Ann", "Berg"), 2: (None, "Lind"), 4: ("Di", "Ito")})
+    found = dimensions._differences(dimensions.DIMENSIONS[0], stored, wanted.drop("customer_key"))
+    expected = [(2, "updated"), (3, "retired"), (4, "inserted")]
+    assert_same_rows(found.select("member", "outcome"), expected)
+    assert compared == {2, 3, 4}

@@ -14,7 +14,7 @@ from smeltery.warehouse import store
 from smeltery.warehouse.inventory import row_counts
 from smeltery.warehouse.store import ConcurrentChange, Warehouse
 from smeltery.warehouse.table import BIGINT, TEXT, SchemaMismatch, Table
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, shuffled_rows
 
 NOTES = Table("desk", "notes", {"id": BIGINT, "note": TEXT}, folders={"tens": "id DIV 10"})
 DRAFTS = Table("desk", "drafts", NOTES.columns)
@@ -158,3 +158,14 @@ def test_short_lived_tables_go_and_kept_ones_stay(spark):
         kept = keep(passing)
     assert not any(Path(urlsplit(path).path).exists() for path in passing.inputFiles())
     assert kept.count() == 3
+
+
+def test_reading_after_a_large_merge_shuffles_little_more_than_the_merged_rows(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    warehouse, note = Warehouse(session, str(tmp_path)), "md5(string(nullif(id, 0))) AS note"
+    warehouse.replace(DRAFTS, session.range(20_000).selectExpr("id", note))
+    merged = session.range(500).selectExpr("-id - 1 AS id", note)
+    warehouse.publish(warehouse.rewrite(DRAFTS, merged.select("note"), merged))
+    ids = warehouse.read(DRAFTS).select("id")
+    assert shuffled_rows(ids) < 20_000 / 5
+    assert sorted(row.id for row in ids.collect()) == [*range(-500, 0), *range(500, 20_000)]
