@@ -4,8 +4,11 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.functions.amounts import total
 from smeltery.layers.star import PublishedStar, Star
+from smeltery.operators.joins import lookup, salted_lookups
 from smeltery.reports import customers, fulfilment, products, sales
 from smeltery.schemas import SALES, SILVER
 from smeltery.warehouse.store import Warehouse
@@ -41,13 +44,27 @@ def run_report(warehouse: Warehouse, name: str, as_of: date) -> DataFrame:
 
 
 def totals_by_name(spark: SparkSession, prefix: str = "") -> DataFrame:
-    """Lines, revenue and cost by marital status and category, by the star's SQL names alone."""
-    return spark.sql(
-        f"""SELECT marital_status, category, count(*) AS line_count,
-                   zeroifnull(sum(sales_amount)) AS revenue,
-                   zeroifnull(sum(bigint(quantity) * product_cost)) AS cost
-            FROM {prefix}gold.fact_sales
-            LEFT JOIN {prefix}gold.dim_customer USING (customer_key)
-            LEFT JOIN {prefix}gold.dim_product USING (product_key)
-            GROUP BY marital_status, category"""
+    """Lines, revenue and cost by marital status and category, by the star's SQL names alone.
+
+    The lines are totalled per customer and category first, so only those totals meet the customers.
+    """
+    fact = spark.table(f"{prefix}gold.fact_sales")
+    customers = spark.table(f"{prefix}gold.dim_customer").select("customer_key", "marital_status")
+    products = spark.table(f"{prefix}gold.dim_product").select(
+        "product_key", "category", "product_cost"
+    )
+    measures = {
+        "line_count": F.count("*"),
+        "revenue": F.sum("sales_amount"),
+        "cost": F.sum(F.col("quantity").cast("bigint") * F.col("product_cost")),
+    }
+    per_customer = (
+        salted_lookups(fact, {"product_key": products})
+        .groupBy("customer_key", "category")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    return (
+        lookup(per_customer, customers, "customer_key")
+        .groupBy("marital_status", "category")
+        .agg(*(total(name).alias(name) for name in measures))
     )

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from smeltery.operators.sieve import Sieve
 from smeltery.warehouse.parts import generations, removals
 from smeltery.warehouse.table import Table
 
@@ -22,11 +23,11 @@ def name_table(
         location = folder.rpartition("/")[0].replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS {_query(table, folder, paths)}")
+    spark.sql(f"{verb} VIEW {name} AS {_query(spark, table, folder, paths)}")
     return name
 
 
-def _query(table: Table, folder: str, paths: Sequence[str]) -> str:
+def _query(spark: SparkSession, table: Table, folder: str, paths: Sequence[str]) -> str:
     """The table's folder names are columns here, so that a filter on them skips whole folders."""
     kinds = {column.name: column.dataType.simpleString() for column in table.schema}
     kinds |= dict.fromkeys(table.folders, "string")
@@ -44,11 +45,26 @@ def _query(table: Table, folder: str, paths: Sequence[str]) -> str:
         for age, some in generations(paths)
         for source in (map(files, some) if table.folders else [files(*some)])
     )
-    query = f"SELECT * EXCEPT (_added) FROM ({rows}) AS kept"
     for key, some in removals(paths).items():
         keys = " UNION ALL ".join(
             f"SELECT *, {age} AS _removed FROM {files(path)}" for age, path in some
         )
-        same = " AND ".join(f"kept.`{name}` <=> gone.`{name}`" for name in key)
-        query += f" ANTI JOIN ({keys}) AS gone ON {same} AND _added < _removed"
-    return query
+        rows = _not_superseded(rows, keys, key, Sieve.of(spark.sql(keys), key))
+    return f"SELECT * EXCEPT (_added) FROM ({rows})"
+
+
+def _not_superseded(rows: str, keys: str, key: Sequence[str], sieve: Sieve | None) -> str:
+    """SQL for the `rows` without a later entry in `keys`. A `sieve` spares most the join."""
+    same = " AND ".join(f"kept.`{name}` <=> gone.`{name}`" for name in key)
+    unless_gone = f"AS kept ANTI JOIN ({keys}) AS gone ON {same} AND _added < _removed"
+    if sieve is None:
+        return f"SELECT * FROM ({rows}) {unless_gone}"
+    words = f"SELECT {sieve.word} AS _word, bit_or({sieve.bits}) AS _bits FROM ({keys})"
+    tried = (
+        f"SELECT /*+ BROADCAST(words) */ tried.* FROM ({rows}) AS tried "
+        f"LEFT JOIN ({words} GROUP BY ALL) AS words ON {sieve.word} = _word"
+    )
+    return (
+        f"{tried} WHERE NOT {sieve.caught} "
+        f"UNION ALL SELECT * FROM ({tried} WHERE {sieve.caught}) {unless_gone}"
+    )
