@@ -10,6 +10,8 @@ built in shards that need no merging:
 2. Each shard is sorted by the difference-cover algorithm, and adjacent prefixes are compared.
 3. The pieces of an anchor that would overfill a shard are dealt again by longer grams, and at last
    by the whole prefix. A passage in a third of all documents therefore burdens no single task.
+4. The ranges found in a piece go back to its *places*. All copies of a text share theirs, and a
+   piece that recurs without a gap, as in periodic text, has one place for the whole stretch.
 """
 
 from functools import partial
@@ -59,8 +61,9 @@ def remove_repeats(
         text.alias("text"),
     )
     with stepwise(docs.sparkSession) as keep:
-        found = _repeated_ranges(texts.drop("doc_id"), -(-min_bytes // 4), min_bytes, anchor_bytes)
-        per_text = found.distinct().groupBy("text_id")
+        counted = texts.select("text_id", "text", F.lit(1).alias("copies"))
+        found = _repeated_ranges(counted, -(-min_bytes // 4), min_bytes, anchor_bytes)
+        per_text = found.groupBy("text_id")
         covered = keep(per_text.agg(F.collect_list(F.array("start", "end")).alias("ranges")))
     return map_texts(
         lookup(texts, covered, "text_id").drop("text_id"),
@@ -70,20 +73,25 @@ def remove_repeats(
 
 
 def _repeated_ranges(texts: DataFrame, gram: int, length: int, anchor_bytes: int) -> DataFrame:
-    """Ranges (`text_id`, `start`, `end`) that together cover all repeats, by anchors of `gram`."""
+    """Ranges (`text_id`, `start`, `end`) that together cover all repeats, by anchors of `gram`.
+
+    Each row of `texts` stands for as many `copies` of its text.
+    """
     places = _places_with_company(texts, gram, length)
     pieces, found = materialize_measured(
         _distinct_pieces(places, texts, anchor_bytes), crowded=F.count_if("crowded")
     )
     if found["crowded"] and gram < length:
         crowd = pieces.filter("crowded").select(F.col("piece").alias("text_id"), "text", "copies")
-        twice = crowd.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-        again = _repeated_ranges(twice, length - (length - gram) // 10, length, anchor_bytes)
+        again = _repeated_ranges(crowd, length - (length - gram) // 10, length, anchor_bytes)
         repeats = _search_shards(pieces.filter("NOT crowded"), length).union(_merged(again))
     else:
         repeats = _search_shards(pieces, length)
+    # A piece that occurs twice is one whole range, so none has both many places and many ranges.
     return lookup(places, repeats, "piece", "inner").select(
-        "text_id", *((F.col("at") + F.col(side)).alias(side) for side in ("start", "end"))
+        "text_id",
+        (F.col("at") + F.col("start")).alias("start"),
+        (F.col("last_at") + F.col("end")).alias("end"),
     )
 
 
@@ -101,18 +109,25 @@ def _merged(found: DataFrame) -> DataFrame:
 
 
 def _places_with_company(texts: DataFrame, gram: int, length: int) -> DataFrame:
-    """Where each piece stands whose anchor occurs more than once. No text is shuffled for this."""
+    """Where each piece stands whose anchor occurs more than once. No text is shuffled for this.
+
+    A place reaches from the occurrence `at` to that `last_at`, and counts them all as `copies`.
+    """
     places = materialize(
         map_texts(
             texts,
             partial(_anchor_suffixes, gram=gram, length=length),
-            "anchor long, piece binary, text_id binary, at long, size int, periodic boolean",
+            "anchor long, piece binary, text_id binary, at long, last_at long, size int, "
+            "copies long, periodic boolean",
             slice_bytes=1 << 16,
         )
     )
-    occurrences = F.sum(F.when(F.col("periodic"), 2).otherwise(1)).alias("occurrences")
+    per_place = F.col("copies") * F.when(F.col("periodic"), 2).otherwise(1)
+    occurrences = F.sum(per_place).alias("occurrences")
     shared = places.groupBy("anchor").agg(occurrences).filter("occurrences > 1").select("anchor")
-    return materialize(lookup(places, shared, "anchor", "left_semi"))
+    with_company = lookup(places, shared, "anchor", "left_semi")
+    same_place = with_company.groupBy("anchor", "piece", "text_id", "at", "last_at", "size")
+    return materialize(same_place.agg(F.sum("copies").alias("copies")))
 
 
 def _anchor_suffixes(batch: pa.RecordBatch, gram: int, length: int) -> Columns:
@@ -135,20 +150,38 @@ def _anchor_suffixes(batch: pa.RecordBatch, gram: int, length: int) -> Columns:
     led_by_anchor = np.flatnonzero(anchors == grams[: len(anchors)])
     before, until_last = np.searchsorted(led_by_anchor, [starts, ends - length])
     view = memoryview(data)
+    digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    pieces = pa.array(digests, pa.binary())
+    firsts, lasts, counts = _stretches(pieces, texts[runs], starts, ends)
+    owners = texts[runs[firsts]]
     return (
-        anchors[starts].view(np.int64),
-        [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())],
-        batch["text_id"].take(texts[runs]),
-        starts - offsets[texts[runs]],
-        ends - starts,
-        until_last > before,
+        anchors[starts[firsts]].view(np.int64),
+        pieces.take(firsts),
+        batch["text_id"].take(owners),
+        starts[firsts] - offsets[owners],
+        starts[lasts] - offsets[owners],
+        (ends - starts)[firsts],
+        counts * batch["copies"].to_numpy()[owners],
+        (until_last > before)[firsts],
     )
 
 
+def _stretches(
+    pieces: pa.Array, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first, the last and the number of the equal `pieces` that overlap or touch in a text."""
+    names = pieces.dictionary_encode().indices.to_numpy()
+    order = np.argsort(names, kind="stable")
+    gaps = np.cumsum(starts[order] > np.roll(ends[order], 1))
+    firsts = run_starts(names[order], texts[order], gaps)
+    counts = np.diff(firsts, append=len(order))
+    return order[firsts], order[firsts + counts - 1], counts
+
+
 def _distinct_pieces(places: DataFrame, texts: DataFrame, anchor_bytes: int) -> DataFrame:
     """Each piece with its text, its `copies` (1 or 2) and whether its anchor is `crowded`."""
     pieces = places.groupBy("anchor", "piece", "size").agg(
-        F.least(F.count("*"), F.lit(2)).alias("copies"),
+        F.least(F.sum("copies"), F.lit(2)).alias("copies"),
         F.min(F.struct("text_id", "at")).alias("first"),
     )
     loads = pieces.groupBy("anchor").agg(
@@ -156,7 +189,7 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame, anchor_bytes: int) ->
     )
     wish = F.struct("anchor", "piece", "copies", "crowded", "first.at", "size")
     wanted = lookup(pieces, loads, "anchor").groupBy("first.text_id")
-    sources = texts.dropDuplicates(["text_id"])
+    sources = texts.drop("copies").dropDuplicates(["text_id"])
     return map_texts(
         sources.join(wanted.agg(F.collect_list(wish).alias("pieces")), "text_id"),
         _read_pieces,

@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from smeltery.llm import jobs
+from smeltery.llm import jobs, repeats
 from smeltery.llm.arrays import merge_ranges
 from smeltery.llm.difference_cover import suffix_array
 from smeltery.llm.repeats import remove_repeats
+from smeltery.operators.joins import lookup
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of_sql
 from tests.support import assert_same_rows
 
@@ -30,6 +31,21 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return expected
 
 
+@pytest.fixture
+def placed_ranges(monkeypatch) -> list[int]:
+    """The rows of each join that hands the ranges of pieces to the texts they stand in."""
+    counts = []
+
+    def counting(rows, table, on, *how):
+        joined = lookup(rows, table, on, *how)
+        if on == "piece":
+            counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(repeats, "lookup", counting)
+    return counts
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.integers(1, 3), max_size=90), st.integers(1, 4), st.integers(1, 400))
 def test_suffixes_are_sorted_to_the_depth_asked_for(symbols, times, depth):
@@ -62,6 +78,37 @@ def test_exactly_the_repeated_bytes_go_also_from_crowded_anchors(shuffling, leng
     assert_same_rows(found, by_brute_force(rows, length))
 
 
+def test_crowded_periodic_text_takes_rows_by_its_period_not_by_its_length(spark, placed_ranges):
+    # Made-up spam: one pair of words over and over, in runs of 1,800 bytes and more.
+    rows = [(n, f"{prose(2, n)}{'to be ' * (300 + n)}{prose(2, 50 + n)}") for n in range(20)]
+    found = remove_repeats(documents(spark, rows), anchor_bytes=4096)
+    assert_same_rows(found, by_brute_force(rows, 400))
+    assert len(placed_ranges) > 2
+    assert sum(placed_ranges) < 30 * len(rows)
+
+
+def test_copies_of_a_text_get_its_ranges_only_once(spark, placed_ranges):
+    for copies in (2, 200):
+        rows = list(enumerate([prose(30, 1)] * copies))
+        assert_same_rows(remove_repeats(documents(spark, rows)), by_brute_force(rows, 400))
+    few, many = placed_ranges
+    assert many == few
+
+
+@pytest.mark.parametrize(("length", "anchor_bytes"), [(1, 1 << 19), (9, 1 << 19), (24, 30)])
+def test_what_stands_between_runs_of_one_period_is_kept(spark, length, anchor_bytes):
+    draw = random.Random(5)
+
+    def run() -> str:
+        return (draw.choice(["a", "ab", "abcab", "é-long-unit"]) * 99)[: draw.randrange(99)]
+
+    texts = ["".join(run() + chr(draw.randrange(65, 600)) for _ in range(5)) for _ in range(40)]
+    texts += ["z" * length, "z" * length, "qr" * length, f"{'s' * length}!{'s' * length}"]
+    rows = list(enumerate(texts))
+    found = remove_repeats(documents(spark, rows), length, anchor_bytes)
+    assert_same_rows(found, by_brute_force(rows, length))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
