@@ -1,6 +1,7 @@
 """Suffix sorting by the difference cover {1, 2} modulo 3 (Kärkkäinen and Sanders, 2003)."""
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _COMPARED_AT_ONCE = 1 << 20
 
@@ -16,15 +17,16 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     if size < 2:
         return np.arange(size)
     singles = np.concatenate([symbols, np.zeros(4, np.int64)])
-    base = max(int(singles.max()), size) + 1
-    pairs = singles[:-1] * base + singles[1:]
+    alphabet = int(singles.max()) + 1
+    base = max(alphabet, size + 1)
+    pairs = singles[:-1] * alphabet + singles[1:]
     if base**3 >= 1 << 63:
         pairs = np.unique(pairs, return_inverse=True)[1]
 
     # The first class always ends in a padded triple, which keeps it apart from the second.
     sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])
-    triples = pairs[sample] * base + singles[sample + 2]
-    order = np.argsort(triples)
+    triples = pairs[sample] * alphabet + singles[sample + 2]
+    order = _radix_order(triples)
     if depth > 3:
         sorted_names = np.cumsum(np.diff(triples[order], prepend=-1) != 0)
         if sorted_names[-1] < len(sample):
@@ -47,9 +49,10 @@ def _merge_remaining(
     rank = np.zeros(size + 2, np.int64)
     rank[sample] = np.arange(1, len(sample) + 1)
     one_step, two_steps = singles * base + rank[1:-1], pairs * base + rank[2:]
-    remaining = 3 * np.argsort(one_step[::3])
-    sampled_before = np.searchsorted(np.sort(one_step[1::3]), one_step[remaining])
-    sampled_before += np.searchsorted(np.sort(two_steps[2::3]), two_steps[remaining])
+    remaining, first_class = _one_back(sample, 0, singles), _one_back(sample, 1, singles)
+    second_class = _one_back(remaining[remaining > 0], 2, singles)
+    sampled_before = np.searchsorted(one_step[first_class], one_step[remaining])
+    sampled_before += np.searchsorted(two_steps[second_class], two_steps[remaining])
     # Suffixes that tie to the full depth may be counted in different orders by the two steps.
     places = np.maximum.accumulate(sampled_before) + np.arange(len(remaining))
     merged = np.full(size, -1)
@@ -58,12 +61,25 @@ def _merge_remaining(
     return merged
 
 
+def _one_back(suffixes: np.ndarray, residue: int, singles: np.ndarray) -> np.ndarray:
+    """The suffixes that start at `residue` modulo 3, by their symbol and the next of `suffixes`."""
+    starts = np.append(len(singles), suffixes) - 1
+    starts = starts.compress(starts - starts // 3 * 3 == residue)
+    return starts[_radix_order(singles[starts])]
+
+
+def _radix_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of `keys` from 0 up, by digits of 16 bits, which numpy sorts by counting."""
+    shifts = range(0, int(keys.max(initial=1)).bit_length(), 16)
+    return np.lexsort([(keys >> shift).astype(np.uint16) for shift in shifts])
+
+
 def shares_prefix(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Which of the sorted `suffixes` have their first `length` bytes in common with a neighbour."""
-    prefixes = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
+    """Which of the sorted `suffixes` share their first `length` symbols with a neighbour."""
+    prefixes = sliding_window_view(data, length)
     like_previous = np.zeros(len(suffixes) + 1, bool)
     step = max(1, _COMPARED_AT_ONCE // length)
     for first in range(0, len(suffixes), step):
         some = prefixes[suffixes[first : first + step + 1]]
-        like_previous[first + 1 : first + len(some)] = some[1:] == some[:-1]
+        like_previous[first + 1 : first + len(some)] = (some[1:] == some[:-1]).all(axis=1)
     return like_previous[:-1] | like_previous[1:]

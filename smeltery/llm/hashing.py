@@ -67,6 +67,15 @@ def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of the `width` bytes from each position that has as many left, built by doubling."""
     covered = min(width, 8)
     hashes = scramble(_octets(data)[: max(len(data) - covered + 1, 0)] & _LOW_BYTES[covered])
+    return _doubled(hashes, covered, width)
+
+
+def word_gram_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` words from each position that has as many left."""
+    return _doubled(word_hashes, 1, width)
+
+
+def _doubled(hashes: np.ndarray, covered: int, width: int) -> np.ndarray:
     while covered < width:
         step = min(covered, width - covered)
         left = hashes[:-step] * GOLDEN_GAMMA

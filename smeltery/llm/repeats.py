@@ -12,9 +12,13 @@ built in shards that need no merging:
    by the whole prefix. A passage in a third of all documents therefore burdens no single task.
 4. The ranges found in a piece go back to its *places*. All copies of a text share theirs, and a
    piece that recurs without a gap, as in periodic text, has one place for the whole stretch.
+
+Repeats of a number of words are found by the same steps, with each word's hash in place of a byte.
 """
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bytes_of, merge_ranges, owners_of, ranges, run_starts
 from smeltery.llm.difference_cover import shares_prefix, suffix_array
-from smeltery.llm.hashing import gram_hashes
+from smeltery.llm.hashing import find_words, gram_hashes, is_blank, span_hashes, word_gram_hashes
 from smeltery.llm.steps import stepwise
 from smeltery.llm.tasks import Columns, map_groups, map_texts
 from smeltery.operators.joins import lookup
@@ -39,8 +43,35 @@ SHARD_BYTES = 1 << 15
 PIECE_SUFFIXES = 2048
 
 
+class _Unit(NamedTuple):
+    """What lengths and positions count: symbols of `width` bytes, read with their offsets."""
+
+    width: int
+    read_texts: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    read_pieces: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    hash_grams: Callable[[np.ndarray, int], np.ndarray]
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(texts)
+    words = find_words(~is_blank(data), offsets)
+    return span_hashes(data, words.starts, words.ends), words.offsets
+
+
+def _stored_hashes(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(pieces)
+    return data.view(np.uint64), offsets // 8
+
+
+_BYTES = _Unit(1, bytes_of, bytes_of, gram_hashes)
+_WORDS = _Unit(8, _hash_words, _stored_hashes, word_gram_hashes)
+
+
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: int = ANCHOR_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    anchor_bytes: int = ANCHOR_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
@@ -49,44 +80,60 @@ def remove_repeats(
     Every occurrence goes, also the first. Occurrences may overlap or lie in one document, but none
     reaches across two. `anchor_bytes` bounds a task's memory and has no effect on the result.
 
+    Many short words can stay under `min_bytes`. With `min_words`, a further column locates, without
+    removing them, the maximal `passages` covered by that many words in a row that also start
+    anywhere else: their byte range and number of `words`. Any ASCII white space separates words.
+
     A null text is empty, and long texts are searched whole. Repeated rows are repeats like any
     other. `doc_id` is only passed on, so it may be null or repeat; other columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("text_id"),
         text.alias("text"),
     )
-    with stepwise(docs.sparkSession) as keep:
+    covered = _ranges_per_text(texts, _BYTES, min_bytes, anchor_bytes)
+    schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    if min_words is not None:
+        by_words = _ranges_per_text(texts, _WORDS, min_words, anchor_bytes)
+        covered = covered.join(by_words.toDF("text_id", "word_ranges"), "text_id", "full")
+        schema += ", passages array<struct<start: long, end: long, words: long>>"
+    finish = _cut_out if min_words is None else _cut_out_and_locate
+    return map_texts(lookup(texts, covered, "text_id").drop("text_id"), finish, schema)
+
+
+def _ranges_per_text(texts: DataFrame, unit: _Unit, length: int, anchor_bytes: int) -> DataFrame:
+    """The `ranges` that cover the repeats of each `text_id` which has any."""
+    with stepwise(texts.sparkSession) as keep:
         counted = texts.select("text_id", "text", F.lit(1).alias("copies"))
-        found = _repeated_ranges(counted, -(-min_bytes // 4), min_bytes, anchor_bytes)
+        found = _repeated_ranges(counted, unit, -(-length // 4), length, anchor_bytes)
         per_text = found.groupBy("text_id")
-        covered = keep(per_text.agg(F.collect_list(F.array("start", "end")).alias("ranges")))
-    return map_texts(
-        lookup(texts, covered, "text_id").drop("text_id"),
-        _cut_out,
-        "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
-    )
+        return keep(per_text.agg(F.collect_list(F.array("start", "end")).alias("ranges")))
 
 
-def _repeated_ranges(texts: DataFrame, gram: int, length: int, anchor_bytes: int) -> DataFrame:
+def _repeated_ranges(
+    texts: DataFrame, unit: _Unit, gram: int, length: int, anchor_bytes: int
+) -> DataFrame:
     """Ranges (`text_id`, `start`, `end`) that together cover all repeats, by anchors of `gram`.
 
     Each row of `texts` stands for as many `copies` of its text.
     """
-    places = _places_with_company(texts, gram, length)
+    places = _places_with_company(texts, unit, gram, length)
     pieces, found = materialize_measured(
-        _distinct_pieces(places, texts, anchor_bytes), crowded=F.count_if("crowded")
+        _distinct_pieces(places, texts, unit, anchor_bytes), crowded=F.count_if("crowded")
     )
     if found["crowded"] and gram < length:
         crowd = pieces.filter("crowded").select(F.col("piece").alias("text_id"), "text", "copies")
-        again = _repeated_ranges(crowd, length - (length - gram) // 10, length, anchor_bytes)
-        repeats = _search_shards(pieces.filter("NOT crowded"), length).union(_merged(again))
+        stored, longer = unit._replace(read_texts=unit.read_pieces), length - (length - gram) // 10
+        again = _repeated_ranges(crowd, stored, longer, length, anchor_bytes)
+        repeats = _search_shards(pieces.filter("NOT crowded"), unit, length).union(_merged(again))
     else:
-        repeats = _search_shards(pieces, length)
+        repeats = _search_shards(pieces, unit, length)
     # A piece that occurs twice is one whole range, so none has both many places and many ranges.
     return lookup(places, repeats, "piece", "inner").select(
         "text_id",
@@ -108,7 +155,7 @@ def _merged(found: DataFrame) -> DataFrame:
     )
 
 
-def _places_with_company(texts: DataFrame, gram: int, length: int) -> DataFrame:
+def _places_with_company(texts: DataFrame, unit: _Unit, gram: int, length: int) -> DataFrame:
     """Where each piece stands whose anchor occurs more than once. No text is shuffled for this.
 
     A place reaches from the occurrence `at` to that `last_at`, and counts them all as `copies`.
@@ -116,10 +163,10 @@ def _places_with_company(texts: DataFrame, gram: int, length: int) -> DataFrame:
     places = materialize(
         map_texts(
             texts,
-            partial(_anchor_suffixes, gram=gram, length=length),
+            partial(_anchor_suffixes, unit=unit, gram=gram, length=length),
             "anchor long, piece binary, text_id binary, at long, last_at long, size int, "
             "copies long, periodic boolean",
-            slice_bytes=1 << 16,
+            slice_bytes=unit.width << 16,
         )
     )
     per_place = F.col("copies") * F.when(F.col("periodic"), 2).otherwise(1)
@@ -130,9 +177,9 @@ def _places_with_company(texts: DataFrame, gram: int, length: int) -> DataFrame:
     return materialize(same_place.agg(F.sum("copies").alias("copies")))
 
 
-def _anchor_suffixes(batch: pa.RecordBatch, gram: int, length: int) -> Columns:
-    data, offsets = bytes_of(batch["text"])
-    anchors = grams = gram_hashes(data, gram)
+def _anchor_suffixes(batch: pa.RecordBatch, unit: _Unit, gram: int, length: int) -> Columns:
+    data, offsets = unit.read_texts(batch["text"])
+    anchors = grams = unit.hash_grams(data, gram)
     covered = gram
     while covered < length:
         step = min(covered - gram + 1, length - covered)
@@ -178,7 +225,9 @@ def _stretches(
     return order[firsts], order[firsts + counts - 1], counts
 
 
-def _distinct_pieces(places: DataFrame, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+def _distinct_pieces(
+    places: DataFrame, texts: DataFrame, unit: _Unit, anchor_bytes: int
+) -> DataFrame:
     """Each piece with its text, its `copies` (1 or 2) and whether its anchor is `crowded`."""
     pieces = places.groupBy("anchor", "piece", "size").agg(
         F.least(F.sum("copies"), F.lit(2)).alias("copies"),
@@ -192,34 +241,35 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame, anchor_bytes: int) ->
     sources = texts.drop("copies").dropDuplicates(["text_id"])
     return map_texts(
         sources.join(wanted.agg(F.collect_list(wish).alias("pieces")), "text_id"),
-        _read_pieces,
+        partial(_read_pieces, unit=unit),
         "anchor long, piece binary, copies long, crowded boolean, text binary",
     )
 
 
-def _read_pieces(batch: pa.RecordBatch) -> Columns:
-    data, offsets = bytes_of(batch["text"])
+def _read_pieces(batch: pa.RecordBatch, unit: _Unit) -> Columns:
+    data, offsets = unit.read_texts(batch["text"])
     *described, at, size = batch["pieces"].flatten().flatten()
     starts = offsets[owners_of(batch["pieces"].offsets.to_numpy())] + at.to_numpy()
-    whole = data.tobytes()
-    return *described, [whole[a : a + n] for a, n in zip(starts.tolist(), size.to_pylist())]
+    spans = zip(starts.tolist(), size.to_pylist())
+    return *described, [data[a : a + n].tobytes() for a, n in spans]
 
 
-def _search_shards(pieces: DataFrame, length: int) -> DataFrame:
+def _search_shards(pieces: DataFrame, unit: _Unit, length: int) -> DataFrame:
     return map_groups(
         pieces.drop("crowded"),
         "anchor",
-        partial(_repeats_in_shard, length=length),
+        partial(_repeats_in_shard, unit=unit, length=length),
         "piece binary, start long, end long",
-        SHARD_BYTES,
+        SHARD_BYTES * unit.width,
     )
 
 
-def _repeats_in_shard(shard: pa.RecordBatch, length: int) -> Columns:
+def _repeats_in_shard(shard: pa.RecordBatch, unit: _Unit, length: int) -> Columns:
     """The ranges of each piece that are covered by a prefix which an adjacent suffix has too."""
     second_copies = shard["text"].filter(shard["copies"].to_numpy() > 1)
-    data, offsets = bytes_of(pa.concat_arrays([shard["text"], second_copies]))
-    suffixes = suffix_array(data.astype(np.int64) + 1, length)
+    data, offsets = unit.read_pieces(pa.concat_arrays([shard["text"], second_copies]))
+    names = data if unit.width == 1 else pa.array(data).dictionary_encode().indices.to_numpy()
+    suffixes = suffix_array(names.astype(np.int64) + 1, length)
     pieces = owners_of(offsets)
     suffixes = suffixes[suffixes + length <= offsets[1:][pieces[suffixes]]]
     repeated = np.sort(suffixes[shares_prefix(data, suffixes, length)])
@@ -240,3 +290,17 @@ def _cut_out(batch: pa.RecordBatch) -> Columns:
         removed.append(runs)
         kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
     return batch["doc_id"], list(map(len, texts)), removed, kept
+
+
+def _cut_out_and_locate(batch: pa.RecordBatch) -> Columns:
+    passages = [[] for _ in range(len(batch))]
+    covered = batch["word_ranges"].to_pylist()
+    rows = np.flatnonzero(batch["word_ranges"].is_valid())
+    data, offsets = bytes_of(batch["text"].take(rows))
+    words = find_words(~is_blank(data), offsets)
+    for row, offset, first in zip(rows, offsets, words.offsets):
+        passages[row] = [
+            (words.starts[first + a] - offset, words.ends[first + b - 1] - offset, b - a)
+            for a, b in merge_ranges(covered[row])
+        ]
+    return *_cut_out(batch), passages

@@ -1,6 +1,7 @@
 """Suffix sorting and the removal of repeats, against sorting and counting every string."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from smeltery.llm.arrays import merge_ranges
 from smeltery.llm.difference_cover import suffix_array
 from smeltery.llm.repeats import remove_repeats
 from smeltery.operators.joins import lookup
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of_sql
+from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of_sql, words
 from tests.support import assert_same_rows
 
 
@@ -31,6 +32,21 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return expected
 
 
+def passages_by_brute_force(rows: list[tuple], length: int) -> list[list[tuple]]:
+    texts = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text in rows]
+    phrases = [
+        [tuple(word[0] for word in text[at : at + length]) for at in range(len(text) - length + 1)]
+        for text in texts
+    ]
+    counts, expected = Counter(phrase for own in phrases for phrase in own), []
+    for text, own in zip(texts, phrases):
+        runs = merge_ranges(
+            (at, at + length) for at, phrase in enumerate(own) if counts[phrase] > 1
+        )
+        expected.append([(text[a].start(), text[b - 1].end(), b - a) for a, b in runs])
+    return expected
+
+
 @pytest.fixture
 def placed_ranges(monkeypatch) -> list[int]:
     """The rows of each join that hands the ranges of pieces to the texts they stand in."""
@@ -121,3 +137,40 @@ def test_the_job_matches_its_sql_at_the_limit_and_across_documents(spark, tmp_pa
     found = sorted(jobs.repeated_passages(spark, str(tmp_path)).collect())
     assert [row.n_removed for row in found[:10]] == [400, 400, 0, 0, 0, 0, 0, 0, 402, 0]
     assert_same_rows(found, rows_of_sql("repeated_passages", str(tmp_path)))
+
+
+def test_the_job_counts_repeats_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    quote, shorter, split = " ".join(words(51, 1)), " ".join(words(50, 2)), words(60, 3)
+    assert len(quote) < 400
+    texts = [f"One {quote} two", f"Three {quote}", quote.replace(" ", "\n"), f"{quote} or {quote}"]
+    texts += [f"Four {shorter} five", f"Six {shorter} seven", None]
+    texts += [" ".join(part) for part in (split, split[:30], split[30:])]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(jobs.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in found] == [0] * 10
+    assert [row.n_repeated_words for row in found] == [51, 51, 51, 102, 0, 0, 0, 0, 0, 0]
+    assert_same_rows(found, rows_of_sql("repeated_passages", str(tmp_path)))
+
+
+@pytest.mark.parametrize(("length", "anchor_bytes"), [(1, 1 << 19), (6, 1 << 19), (20, 30)])
+def test_exactly_the_repeated_words_are_located(shuffling, length, anchor_bytes):
+    draw, passage = random.Random(7), words(60, 1)
+
+    def noise() -> list[str]:
+        return draw.choices(["a", "A", "é", "a-rather-long-word"], k=draw.randrange(25))
+
+    def text() -> str:
+        some = noise() + passage[draw.randrange(20) : draw.randrange(20, 60)] + noise()
+        return "".join(word + draw.choice([" ", " ", "\n", "\t\r\n"]) for word in some)
+
+    texts = [*ODD_TEXTS, prose(2000, 2), *(text() for _ in range(100))]
+    rows = [*enumerate(texts), (None, prose(5, 3)), (5, prose(5, 4)), *[(-1, prose(5, 5))] * 2]
+    found = remove_repeats(documents(shuffling, rows), anchor_bytes=anchor_bytes, min_words=length)
+    expected = zip(by_brute_force(rows, 400), passages_by_brute_force(rows, length))
+    assert_same_rows(found, [(*row, passages) for row, passages in expected])
+
+
+@pytest.mark.parametrize("texts", [[], [None, " \n"]])
+def test_a_corpus_without_words_has_no_passages(spark, texts):
+    found = remove_repeats(documents(spark, enumerate(texts)), min_words=3).collect()
+    assert [row.passages for row in found] == [[]] * len(texts)
